@@ -13,12 +13,13 @@ from cohortflow.plans import (
     offences,
     people,
     quality,
+    steps,
     upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (model_tables, quality, upkeep, durations, flows, offences, people, estimates)
+TOPICS = (model_tables, steps, quality, upkeep, durations, flows, offences, people, estimates)
 
 QUERIES: dict[str, Query] = {
     name: function

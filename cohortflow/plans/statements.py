@@ -29,12 +29,14 @@ SHORTHANDS = {
 }
 
 
-def complete_statement(body: str) -> str:
+def complete_statement(body: str, records: str = "custody_records") -> str:
     """Make a statement self-contained: add the shared relations and expand the shorthands.
 
-    ``result_of(<query>)`` stands for the rows of another query's statement.
+    ``result_of(<query>)`` stands for the rows of another query's statement. ``records`` is the
+    table or subquery from which the shared relations take their raw records.
     """
-    text = f"{(SQL_FOLDER / SHARED_RELATIONS).read_text('utf-8')}SELECT * FROM (\n{body}\n)"
+    shared = (SQL_FOLDER / SHARED_RELATIONS).read_text("utf-8").replace("custody_records", records)
+    text = f"{shared}SELECT * FROM (\n{body}\n)"
     while found := re.search(r"result_of\((\w+)\)", text):
         text = text.replace(found[0], f"(\n{_body(found[1])})")
     shorthand = rf"\b({'|'.join(SHORTHANDS)})\(([\w.]+)\)"

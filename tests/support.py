@@ -80,9 +80,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def select(data_dir: str, body: str) -> list[tuple]:
+def select(data_dir: str, body: str, records: str = "custody_records") -> list[tuple]:
     """The rows of a DuckDB statement that may use the shared relations, such as ``stays``."""
-    return duckdb_over(data_dir).sql(complete_statement(body)).fetchall()
+    return duckdb_over(data_dir).sql(complete_statement(body, records)).fetchall()
 
 
 def _order(row: tuple) -> tuple:
