@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cohortflow.conventions import BASE_YEAR
 from cohortflow.functions.text import ColumnOrName, as_column, is_filled
 
-SLASH_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
-ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+SLASH_DATE = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
+ISO_DATE = r"(?!0000)(\d{4})-(\d\d)-(\d\d)"
+WHOLE_TEXT = rf"(?s)\A(?:{SLASH_DATE}|{ISO_DATE}|.*)\z"
 
 
 def parse_date(column: ColumnOrName, strict: bool = False) -> Column:
@@ -19,15 +20,9 @@ def parse_date(column: ColumnOrName, strict: bool = False) -> Column:
     fails the job; blanks still give null. A column that is already a date passes through.
     """
     text = as_column(column).cast("string")
-    month_and_day = F.substring_index(text, "/", 2)
-    year_first = F.concat_ws(
-        "-",
-        F.substring_index(text, "/", -1),
-        F.substring_index(text, "/", 1),
-        F.substring_index(month_and_day, "/", -1),
-    )
-    day = F.when(text.rlike(SLASH_DATE), year_first).when(text.rlike(ISO_DATE), text)
-    day = day.try_cast("date")
+    # One rewrite puts either format year first and reduces any other text to two dashes.
+    year_first = F.regexp_replace(F.when(text != "", text), WHOLE_TEXT, "$3$4-$1$5-$2$6")
+    day = year_first.try_cast("date")
     if not strict:
         return day
     refusal = F.raise_error(F.concat(F.lit("not a date: "), text))

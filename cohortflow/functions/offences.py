@@ -1,6 +1,8 @@
 """Expressions over a record's charge slots."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,17 +31,13 @@ def most_serious_offence(slots: Slots = CHARGE_SLOTS) -> tuple[Column, Column]:
     The first slot always competes, so it wins whenever its class is blank. The others compete
     only up to the first blank class among them, which hides the slots after it.
     """
-    competing = [or_blank(slots[0][1])]
-    unbroken = F.lit(True)
-    for _, felony_class in slots[1:]:
-        unbroken = unbroken & is_filled(felony_class)
-        competing.append(F.when(unbroken, F.col(felony_class)))
-    gravest = F.least(*competing)
-    descriptions = (
-        F.when(felony_class == gravest, or_blank(description))
-        for (description, _), felony_class in zip(slots, competing)
-    )
-    return F.coalesce(*descriptions), gravest
+    descriptions, classes = ([F.col(name) for name in names] for names in zip(*slots))
+    lead = F.lit(1)
+    for place, challenger in enumerate(classes[1:], start=1):
+        competes = [felony_class != "" for felony_class in classes[1 : place + 1]]
+        is_graver = [challenger < earlier for earlier in classes[:place]]
+        lead = F.when(reduce(and_, competes + is_graver), place + 1).otherwise(lead)
+    return or_blank(F.elt(lead, *descriptions)), or_blank(F.elt(lead, *classes))
 
 
 def charges(slots: Slots = CHARGE_SLOTS) -> Column:

@@ -17,7 +17,7 @@ from cohortflow.operators.cleaning import interpret, is_stay, stay_columns
 from cohortflow.operators.shaping import constant_rows
 from cohortflow.schemas import STAYS
 from cohortflow.sources import files
-from cohortflow.sources.yearly_files import scan_years, year_path, years_present
+from cohortflow.sources.yearly_files import scan_years, year_of_path, year_path, years_present
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def _receipt_path(destination: str, year: int) -> str:
 def receipts(spark: SparkSession, destination: str) -> dict[int, dict]:
     """The receipts of the completely loaded years. A voided or cut-off receipt is none."""
     found = {}
-    for entry in files.matching(spark, f"{destination}/loaded/*.json"):
+    for entry in files.matching(spark, destination, "loaded/*.json"):
         try:
             receipt = json.loads(files.first_line(spark, entry.path))
         except json.JSONDecodeError:
@@ -38,9 +38,19 @@ def receipts(spark: SparkSession, destination: str) -> dict[int, dict]:
     return found
 
 
-def _delivery(spark: SparkSession, input_folder: str, year: int) -> str:
-    entry = files.describe(spark, year_path(input_folder, year))
-    return f"{entry.size} bytes changed at {entry.changed}"
+def _deliveries(spark: SparkSession, input_folder: str) -> dict[int, str]:
+    """For each year present, the number, size and latest change of its files. None is opened."""
+    years = years_present(spark, input_folder)
+    paths = [files.literal(year_path(input_folder, year)) for year in years]
+    mark = F.format_string(
+        "%d files, %d bytes, changed at %d",
+        F.count("*"),
+        F.sum("length"),
+        F.unix_millis(F.max("modificationTime")),
+    )
+    listing = spark.read.format("binaryFile").load(paths)
+    marks = dict(listing.groupBy(year_of_path("path")).agg(mark).collect())
+    return {year: marks.get(year, "empty") for year in years}
 
 
 def _replace_years(records: DataFrame, years: Sequence[int], table: str) -> dict[int, int]:
@@ -72,9 +82,7 @@ def load_years(
     ``years_per_commit`` years share one Spark job, which is also the most that a stop can undo.
     """
     loaded = receipts(spark, destination)
-    deliveries = {
-        year: _delivery(spark, input_folder, year) for year in years_present(spark, input_folder)
-    }
+    deliveries = _deliveries(spark, input_folder)
     due = [
         year
         for year, delivery in deliveries.items()
@@ -95,7 +103,7 @@ def load_years(
 def read_loaded_stays(spark: SparkSession, destination: str) -> DataFrame:
     """The stored stays of the completely loaded years."""
     table = f"{destination}/stays"
-    paths = [f"{table}/source_year={year}" for year in receipts(spark, destination)]
+    paths = [files.literal(f"{table}/source_year={year}") for year in receipts(spark, destination)]
     reader = spark.read.schema(STAYS)
     return (reader.option("basePath", table) if paths else reader).parquet(*paths).to(STAYS)
 

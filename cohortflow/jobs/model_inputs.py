@@ -19,7 +19,8 @@ from cohortflow.operators.model_tables import (
 )
 from cohortflow.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from cohortflow.session import run_together
-from cohortflow.sources.csv_files import read_csv, write_csv_stamped
+from cohortflow.sources.csv_files import BadInputError, read_csv, write_csv_stamped
+from cohortflow.sources.tables import read_parquet
 from cohortflow.sources.yearly_files import scan_years
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def report_funnel(tallies: Tallies) -> dict[str, int]:
 
 def _tagged_paths(destination: str, tag: str) -> dict[str, str]:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", tag):
-        raise ValueError(f"a run tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
+        raise BadInputError(f"a run tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
     return {name: f"{destination}/{name}/tag={tag}" for name in ModelTables._fields}
 
 
@@ -94,7 +95,7 @@ def read_published(spark: SparkSession, destination: str, tag: str) -> ModelTabl
     """The tables published under a tag."""
     paths = _tagged_paths(destination, tag)
     return ModelTables(
-        *(spark.read.schema(PUBLISHED_SCHEMAS[name]).parquet(paths[name]) for name in paths)
+        **{name: read_parquet(spark, paths[name], PUBLISHED_SCHEMAS[name]) for name in paths}
     )
 
 

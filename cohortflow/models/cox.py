@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortflow.conventions import LATER_ERA_START
 from cohortflow.functions.dates import parse_date
 from cohortflow.functions.text import is_filled
+from cohortflow.models.training import weighted_sum
 from cohortflow.operators.minimums import attach_minimums
 from cohortflow.operators.series import from_here_on
 from cohortflow.operators.shaping import computed_once, constant_rows
@@ -25,6 +26,7 @@ MAX_STEP = 5.0
 TOLERANCE = 1e-8
 # Information below this, per event and unit of variance, means a flat or unbounded direction.
 LEAST_INFORMATION = 1e-10
+LEAST_RISK = 1e-300
 LONGEST_MINIMUM_YEARS = 25.0
 
 
@@ -84,9 +86,9 @@ class _PartialLikelihood:
 
     def at(self, coefficients: np.ndarray) -> _Point:
         """One pass over the rows."""
-        score = " + ".join(f"{x:.17e}D * {name}" for x, name in zip(coefficients, self._factors))
+        risk = F.greatest(F.exp(weighted_sum(self._factors, coefficients)), F.lit(LEAST_RISK))
         totals = (
-            self._centred.withColumn("risk", F.expr(f"greatest(exp({score}), 1e-300D)"))
+            self._centred.withColumn("risk", risk)
             .groupBy("stratum", "time")
             .agg(F.count_if("event").alias("events"), *self._per_day)
             .select("events", *self._risk_sets)

@@ -1,16 +1,18 @@
-"""The chance of a return to prison within three years, by logistic regression."""
+"""The chance of a return to prison within three years, by logistic regression.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+The log odds are a sum of effects of age, length of stay, sex and class, plus an offset for the
+offence. The traits come in coarse steps, so their regression sees a few thousand counts at most,
+whatever the number of releases. Offences are too many for that, and get their offsets in Spark.
+"""
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.conventions import CLASSES
 from cohortflow.functions.dates import parse_date
 from cohortflow.functions.lengths import cap_duration
-from cohortflow.functions.text import or_blank
-from cohortflow.models.training import is_held_out
+from cohortflow.models.training import is_held_out, weighted_sum
 from cohortflow.operators.cleaning import interpret
 from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.people import FOLLOW_UP_DAYS, days_to_return, is_followed_release
@@ -18,68 +20,78 @@ from cohortflow.session import materialize
 
 PLAUSIBLE_AGES = (14, 100)
 TYPICAL_AGE, TYPICAL_MONTHS = 35, 24
-HASHED_FEATURES = 1 << 14
-# The ridge penalty is a normal prior with this standard deviation on each log odds ratio.
-PRIOR_SPREAD = 0.3
+# The standard deviations of the normal priors on a trait's effect and on an offence's offset.
+TRAIT_SPREAD, OFFENCE_SPREAD = 1.0, 0.3
+NEWTON_STEPS = 25
 
 
-def _features() -> dict[str, Column]:
-    """Centred features in coarse steps, so that many releases share the same values."""
+def _traits() -> dict[str, Column]:
     age = (F.datediff("admitted", "born") + F.col("los_days")) / 365.25
-    decades = F.when(age.between(*PLAUSIBLE_AGES), F.round((age - TYPICAL_AGE) / 5) / 2)
-    return {
+    decades = F.when(age.between(*PLAUSIBLE_AGES), F.rint((age - TYPICAL_AGE) / 5) / 2)
+    traits = {
+        "constant": F.lit(1),
         "age_at_release": F.zeroifnull(decades),
-        "age_unknown": decades.isNull().cast("double"),
-        "stay_doublings": F.round(F.log2(cap_duration() / TYPICAL_MONTHS)),
-        "sex": or_blank("sex"),
-        "crime_class": F.col("crime_class"),
-        "crime_type": F.col("crime_type"),
+        "age_unknown": decades.isNull(),
+        "stay_doublings": F.rint(F.log2(cap_duration() / TYPICAL_MONTHS)),
+        "female": F.col("sex").eqNullSafe("FEMALE"),
+        **{f"class_{name}": F.col("crime_class") == name for name in CLASSES},
     }
+    return {name: value.cast("double") for name, value in traits.items()}
 
 
-def _labelled_releases(records: DataFrame, features: dict[str, Column]) -> DataFrame:
-    """Every followed release with its features and whether it ``returned``."""
+def _labelled_releases(records: DataFrame) -> DataFrame:
+    """Every followed release with what the model may see, and whether it ``returned``."""
     release = ["person_id", "released_on"]
     returns = days_to_return(records).where(F.col("days_to_return") <= FOLLOW_UP_DAYS)
     returns = materialize(returns.select(*release, F.lit(True).alias("returned")))
+    known = ["record_id", "admitted", "los_days", "los_months", "sex", "crime_class", "crime_type"]
     releases = (
         interpret(records)
         .where(is_followed_release())
-        .withColumn("born", parse_date("dob"))
-        .withColumns(features)
-        .select("record_id", "admitted", *release, *features)
+        .select(*release, *known, parse_date("dob").alias("born"))
     )
     return join_keyed(releases, returns, release, "left").drop(*release).fillna(False)
 
 
-def predict_return_rates(records: DataFrame) -> DataFrame:
-    """Train on most releases, and give each held-out one its outcome and learned probability.
+def _trait_effects(training: DataFrame, traits: list[str]) -> np.ndarray | None:
+    """Ridge logistic regression by Newton's method on counts; None without training releases."""
+    counts = training.groupBy(*traits).agg(F.count("*"), F.count_if("returned")).collect()
+    if not counts:
+        return None
+    table = np.array(sorted(counts))
+    design, releases, returns = table[:, :-2], table[:, -2], table[:, -1]
+    effects, penalty = np.zeros(len(traits)), np.eye(len(traits)) / TRAIT_SPREAD**2
+    for _ in range(NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-design @ effects))
+        gradient = design.T @ (returns - releases * chance) - penalty @ effects
+        information = design.T * (releases * chance * (1 - chance)) @ design + penalty
+        effects += np.linalg.solve(information, gradient)
+    return effects
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
-    The features are age at release, length of stay, sex, class and offence. The regression runs
-    on weighted counts of equal releases, so its iterations do not reread the records.
-    """
-    features = _features()
-    releases = materialize(_labelled_releases(records, features))
-    label = F.col("returned").cast("double").alias("label")
-    cells = materialize(releases.where(~is_held_out()).groupBy(*features, label).count())
-    totals = dict(cells.groupBy("label").sum("count").collect())
 
-    held_out = releases.where(is_held_out())
-    if not totals:
-        held_out, probability = held_out.limit(0), F.lit(0.0)
-    elif len(totals) == 1:
-        probability = F.lit(next(iter(totals)))
-    else:
-        hasher = FeatureHasher(
-            inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
-        )
-        regression = LogisticRegression(
-            weightCol="count",
-            regParam=1 / (PRIOR_SPREAD**2 * sum(totals.values())),
-            standardization=False,
-            maxIter=30,
-            tol=1e-4,
-        )
-        held_out = Pipeline(stages=[hasher, regression]).fit(cells).transform(held_out)
-        probability = vector_to_array(F.col("probability"))[1]
-    return held_out.select("record_id", "admitted", "returned", probability.alias("probability"))
+def predict_return_rates(records: DataFrame) -> DataFrame:
+    """Train on most releases, and give each held-out one its outcome and learned probability."""
+    traits = _traits()
+    releases = materialize(_labelled_releases(records)).withColumns(traits)
+    training, held_out = releases.where(~is_held_out()), releases.where(is_held_out())
+    outcome = ["record_id", "admitted", "returned"]
+    effects = _trait_effects(training, list(traits))
+    if effects is None:
+        return held_out.limit(0).select(*outcome, F.lit(0.0).alias("probability"))
+
+    # One penalized Newton step from zero, so an offence with few releases hardly moves.
+    log_odds = weighted_sum(traits, effects)
+    surprise = F.count_if("returned") - F.sum("usual")
+    weight = F.sum(F.col("usual") * (1 - F.col("usual"))) + OFFENCE_SPREAD**-2
+    offsets = (
+        training.withColumn("usual", _chance(log_odds))
+        .groupBy("crime_type")
+        .agg((surprise / weight).alias("offset"))
+    )
+    return join_keyed(held_out, materialize(offsets), ["crime_type"], "left").select(
+        *outcome, _chance(log_odds + F.zeroifnull("offset")).alias("probability")
+    )

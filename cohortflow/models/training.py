@@ -1,4 +1,6 @@
-"""What the learned models share: the held-out split, and shrinking sparse counts to a prior."""
+"""What the models share: the held-out split, linear scores, and shrinking towards a prior."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,11 @@ def is_held_out() -> Column:
     return F.day("admitted") % 5 == 0
 
 
+def weighted_sum(columns: Iterable[str], weights: Iterable[float]) -> Column:
+    """The sum of the named columns, each times its weight."""
+    return F.expr(" + ".join(f"{weight:.17e}D * {name}" for name, weight in zip(columns, weights)))
+
+
 def shrunk_share(count: Column, total: Column, prior: Column | float, strength: float) -> Column:
     """``count / total`` pulled towards ``prior``, which weighs as ``strength`` observations."""
     return (F.zeroifnull(count) + prior * strength) / (F.zeroifnull(total) + strength)

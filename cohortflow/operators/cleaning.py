@@ -29,18 +29,20 @@ def essential_columns(records: DataFrame) -> DataFrame:
 
 
 @cache
-def _date_columns() -> dict[str, Column]:
-    admitted = parse_date("date_received_original")
-    released = parse_date("latest_release_date")
+def _date_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The dates that are always parsed, and those that mostly follow from them without parsing."""
+    parsed = {
+        "admitted": parse_date("date_received_original"),
+        "released_on": parse_date("latest_release_date"),
+    }
     written_alike = F.col("date_received_current") == F.col("date_received_original")
-    return {
-        "admitted": admitted,
-        "last_received": F.when(written_alike, admitted).otherwise(
+    following = {
+        "last_received": F.when(written_alike, F.col("admitted")).otherwise(
             parse_date("date_received_current")
         ),
-        "released_on": released,
-        "end_date": end_date(released, projected_release()),
+        "end_date": end_date("released_on", projected_release()),
     }
+    return parsed, following
 
 
 @cache
@@ -64,8 +66,9 @@ def interpret(records: DataFrame) -> DataFrame:
     stay in ``los_days`` and ``los_months`` and the admission month ``time_step``. The most serious
     charge gives ``crime_class`` and the offence key ``crime_type``.
     """
-    dates = _date_columns()
-    return computed_once(records.withColumns(dates), *dates).withColumns(_derived_columns())
+    parsed, following = _date_columns()
+    dated = computed_once(records.withColumns(parsed).withColumns(following), *parsed, *following)
+    return dated.withColumns(_derived_columns())
 
 
 def is_first_admission() -> Column:

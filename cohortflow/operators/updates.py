@@ -64,17 +64,18 @@ def admission_changes(records: DataFrame, winners: DataFrame) -> DataFrame:
 def _merge_runs(periods: DataFrame, lane: str) -> DataFrame:
     """Fuse neighbouring periods of equal status within each record's ``lane``.
 
-    A period without ``valid_to`` ends where the lane's next one begins. ``is_first`` marks the run
-    that opens the lane.
+    A period that has a ``valid_to`` was ended by another status, and continues into nothing. Any
+    other ends where the lane's next one begins. ``is_first`` marks the run that opens the lane.
     """
     in_order = Window.partitionBy("record_id", lane).orderBy("valid_from")
     status = F.col("custody_status")
     differs = ~F.lag(status).over(in_order).eqNullSafe(status)
     follows = F.lag("valid_from").over(in_order).isNotNull()
+    after_an_end = F.lag("valid_to").over(in_order).isNotNull()
     return (
         periods.withColumns(
             {
-                "breaks": follows & differs,
+                "breaks": after_an_end | (follows & differs),
                 "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
             }
         )

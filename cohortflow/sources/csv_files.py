@@ -8,7 +8,7 @@ import time
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,26 +20,35 @@ from cohortflow.sources import files
 SAVED_ADMISSIONS_FILE = schema_of(moNo=INT, crime=TEXT, moBin=LONG)
 MINIMUMS_FILE = schema_of(CRIME=TEXT, MM=TEXT)
 
+# Inner quotes are doubled. By default Spark would also give backslash and NUL a meaning.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 class BadInputError(ValueError):
-    """An input file is missing or cannot be used. Raised before anything is written."""
+    """An input is missing or cannot be used. Raised before anything is written."""
+
+
+def file_path() -> Column:
+    """``_path``, the file from which a row was read."""
+    return F.col("_metadata.file_path").alias("_path")
 
 
-def csv_reader(spark: SparkSession, schema: StructType, multi_line: bool = True) -> DataFrameReader:
-    """A reader for files with a header, doubled inner quotes and text that is kept as written."""
-    return spark.read.schema(schema).options(header=True, escape='"', multiLine=multi_line)
+def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader for files with a header, whose quoted fields may span lines."""
+    return spark.read.schema(schema).options(header=True, multiLine=True, **QUOTING)
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer whose files :func:`csv_reader` reads back unchanged."""
     return frame.write.options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **QUOTING
     )
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read CSV files, failing on a header or a value that does not fit the schema."""
-    return csv_reader(spark, schema).options(mode="FAILFAST", enforceSchema=False).csv(path)
+    paths = list(map(files.literal, [path] if isinstance(path, str) else path))
+    return csv_reader(spark, schema).options(mode="FAILFAST", enforceSchema=False).csv(paths)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
@@ -79,9 +88,9 @@ def write_csv_stamped(
 def scan_saved_admissions(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     """Read every saved ``<prefix><stamp>.csv`` of monthly admissions; its stamp is its export."""
     stamped = rf"/{re.escape(prefix)}(-?\d+)\.csv"
-    candidates = (entry.path for entry in files.matching(spark, f"{folder}/*.csv"))
+    candidates = (entry.path for entry in files.matching(spark, folder, "*.csv"))
     paths = [path for path in candidates if re.search(f"{stamped}$", path)]
-    stamp = F.regexp_extract("_metadata.file_path", f"{stamped}(?:/[^/]+)?$", 1)
+    stamp = F.regexp_extract(file_path(), f"{stamped}(?:/[^/]+)?$", 1)
     return read_csv(spark, paths, SAVED_ADMISSIONS_FILE).select(
         stamp.cast("long").alias("export_id"),
         F.col("moNo").alias("mo_no"),

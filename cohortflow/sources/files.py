@@ -1,18 +1,20 @@
 """Metadata calls on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+READ_BYTES = 4096
+
 
 class Entry(NamedTuple):
-    """A file or folder, with its size in bytes and its last change in epoch milliseconds."""
+    """A file or folder, with its size in bytes."""
 
     path: str
     is_folder: bool
     size: int
-    changed: int
 
     @property
     def name(self) -> str:
@@ -26,8 +28,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def _entry(status: JavaObject) -> Entry:
-    path = status.getPath().toString()
-    return Entry(path, status.isDirectory(), status.getLen(), status.getModificationTime())
+    return Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path as one."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,16 +42,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def describe(spark: SparkSession, path: str) -> Entry:
-    """The file or folder at the path. A folder's size is that of all files below it."""
-    system, location = _locate(spark, path)
-    size = system.getContentSummary(location).getLength()
-    return _entry(system.getFileStatus(location))._replace(size=size)
-
-
-def matching(spark: SparkSession, pattern: str) -> list[Entry]:
-    """The files and folders that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
+    """The files and folders below a folder that match a glob pattern."""
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return [_entry(status) for status in system.globStatus(location) or ()]
 
 
@@ -61,14 +60,15 @@ def first_data_file(spark: SparkSession, path: str) -> Entry | None:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, without its ending."""
+    """The first line of a UTF-8 file with its ending, and without any byte order mark."""
     system, location = _locate(spark, path)
-    decoded = getattr(spark._jvm, "java.io.InputStreamReader")(system.open(location), "UTF-8")
-    reader = getattr(spark._jvm, "java.io.BufferedReader")(decoded)
+    stream, start = system.open(location), b""
     try:
-        return reader.readLine() or ""
+        while len(start.splitlines()) < 2 and (more := stream.readNBytes(READ_BYTES)):
+            start += more
     finally:
-        reader.close()
+        stream.close()
+    return b"".join(start.splitlines(keepends=True)[:1]).decode("utf-8-sig", "replace")
 
 
 def write_line(spark: SparkSession, path: str, line: str) -> None:

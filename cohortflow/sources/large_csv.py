@@ -1,0 +1,106 @@
+"""Reading CSV files that are too large for one task, although quoted fields may span lines.
+
+Spark splits a CSV file only if every record is one line. Where that does not hold, the file is
+split as plain text and its broken records are put together again. A record that spans lines has
+exactly two lines with an odd number of quotes, its first and its last, so counting the odd lines
+from the top of the file tells which lines belong together. Only those lines are shuffled.
+"""
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cohortflow.functions.csv_lines import WELL_FORMED_LINE
+from cohortflow.operators.joins import join_keyed
+from cohortflow.operators.series import up_to_here
+from cohortflow.operators.shaping import one_row_each
+from cohortflow.session import materialize
+from cohortflow.sources.csv_files import QUOTING, csv_reader, file_path
+
+log = logging.getLogger(__name__)
+
+LARGE_FILE_SETTING = "spark.cohortflow.largeFileBytes"
+DEFAULT_LARGE_FILE_BYTES = 256 << 20
+
+BLOCK = ["_path", "block"]
+
+
+def is_large(spark: SparkSession, size: int) -> bool:
+    """Whether a file of ``size`` bytes is above ``spark.cohortflow.largeFileBytes``."""
+    return size > int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+
+
+def _lines(spark: SparkSession, paths: list[str], ending: str) -> DataFrame:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(paths, lineSep=ending).select(
+        file_path(),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
+        (quotes % 2).alias("odd"),
+    )
+
+
+def _with_odd_count(lines: DataFrame) -> DataFrame:
+    """Drop the headers, and add each line's ``place`` and its file's ``odd_so_far``.
+
+    Within a task the count needs no window: if odd lines are doubled, a second row counter runs
+    ahead of the first by exactly their number. The blocks' totals then carry it across tasks.
+    """
+    counted = materialize(
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), "odd")))
+        .withColumn("odd_in_task", F.monotonically_increasing_id() - F.col("place"))
+        .where(F.col("copy") == F.col("odd"))
+        .drop("copy")
+    )
+    blocks = counted.groupBy(*BLOCK).agg(
+        F.sum("odd").alias("odd"),
+        F.max("odd_in_task").alias("odd_in_task"),
+        F.when(F.col("block") == 0, F.min("place")).alias("header"),
+    )
+    carry = F.sum("odd").over(up_to_here(["_path"], "block")) - F.col("odd_in_task")
+    return (
+        join_keyed(counted, materialize(blocks.select(*BLOCK, "header", carry.alias("carry"))), BLOCK)
+        .where(~F.col("place").eqNullSafe(F.col("header")))
+        .withColumn("odd_so_far", F.col("odd_in_task") + F.col("carry"))
+    )
+
+
+def _rejoined(lines: DataFrame, ending: str) -> DataFrame | None:
+    """``_path`` and the whole text of each record, or None if a stray quote upsets the count."""
+    lines, odd_so_far = _with_odd_count(lines), F.col("odd_so_far")
+    starts_inside, ends_inside = (odd_so_far - F.col("odd")) % 2 == 1, odd_so_far % 2 == 1
+    pieces = lines.where(starts_inside | ends_inside)
+
+    def quote_if(condition: Column) -> Column:
+        return F.when(condition, '"').otherwise("")
+
+    completed = F.concat(quote_if(starts_inside), "value", quote_if(ends_inside))
+    if not pieces.where(~completed.rlike(WELL_FORMED_LINE)).isEmpty():
+        return None
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
+    spanning = pieces.groupBy("_path", F.ceil(odd_so_far / 2)).agg(
+        F.array_join(in_order["value"], ending).alias("value")
+    )
+    single = lines.where(~starts_inside & ~ends_inside & (F.col("value") != ""))
+    return single.select("_path", "value").unionByName(spanning.select("_path", "value"))
+
+
+def read_large_files(
+    spark: SparkSession, paths: list[str], schema: StructType, ending: str
+) -> DataFrame | None:
+    """Each record's ``_path`` and fields, read by many tasks; None if that cannot be done safely.
+
+    Files whose records span lines are copied once to the shared folder on the way.
+    """
+    lines = _lines(spark, paths, ending)
+    if lines.where(F.col("odd") == 1).isEmpty():
+        reader = csv_reader(spark, schema).options(multiLine=False, lineSep=ending)
+        return reader.csv(paths).select(file_path(), "*")
+    texts = _rejoined(lines, ending)
+    if texts is None:
+        log.warning("stray quotes keep these files from being split: %s", ", ".join(paths))
+        return None
+    return texts.select("_path", one_row_each(F.from_csv("value", schema.toDDL(), QUOTING)))

@@ -6,10 +6,12 @@ The schemas are declared, so planning a query reads no file footers.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortflow import schemas
 from cohortflow.operators.cleaning import clean_stays
 from cohortflow.session import run_together
+from cohortflow.sources import files
 
 TABLE_SCHEMAS = {
     "custody_records": schemas.RECORDS,
@@ -21,9 +23,14 @@ TABLE_SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet file or folder at a path."""
+    return spark.read.schema(schema).parquet(files.literal(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in :data:`TABLE_SCHEMAS`; it may be a file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +58,4 @@ def write_new_tables(destination: str, **tables: DataFrame) -> dict[str, DataFra
     spark = next(iter(tables.values())).sparkSession
     paths = {name: f"{destination}/{name}.parquet" for name in tables}
     run_together(spark, *(partial(tables[name].write.parquet, paths[name]) for name in tables))
-    return {name: spark.read.schema(tables[name].schema).parquet(paths[name]) for name in tables}
+    return {name: read_parquet(spark, paths[name], tables[name].schema) for name in tables}

@@ -21,7 +21,7 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The complete versions in rising order, optionally only those below ``before``."""
-        markers = files.matching(self.spark, f"{self.root}/version=*/_SUCCESS")
+        markers = files.matching(self.spark, self.root, "version=*/_SUCCESS")
         numbers = (int(marker.path.split("/")[-2].removeprefix("version=")) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
@@ -44,7 +44,7 @@ class VersionedTable:
         if like is None and not versions:
             raise FileNotFoundError(f"{self.root} holds no complete version")
         reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        return reader.parquet(*map(self._path, versions))
+        return reader.parquet(*(files.literal(self._path(version)) for version in versions))
 
     def latest(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The newest complete version, optionally the newest below ``before``."""

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.conventions import YEARS
@@ -25,7 +25,8 @@ from cohortflow.schemas import (
     year_file_name,
 )
 from cohortflow.sources import files
-from cohortflow.sources.csv_files import BadInputError, csv_reader
+from cohortflow.sources.csv_files import BadInputError, csv_reader, file_path
+from cohortflow.sources.large_csv import is_large, read_large_files
 
 YEAR_FILE = r"inmates(0|-?[1-9]\d*)\.csv"
 
@@ -34,7 +35,9 @@ class _Layout(NamedTuple):
     """What files must have in common to be read by one scan."""
 
     header: tuple[str, ...]
+    ending: str
     in_parts: bool
+    is_large: bool
 
 
 def year_path(folder: str, year: int) -> str:
@@ -42,9 +45,15 @@ def year_path(folder: str, year: int) -> str:
     return f"{folder}/{year_file_name(year)}"
 
 
+def year_of_path(path: str) -> Column:
+    """The year that a column of paths names, for a yearly file or a part of one; else null."""
+    year = F.regexp_extract(path, f"/{YEAR_FILE}(?:/[^/]+)?$", 1)
+    return F.nullif(year, F.lit("")).cast("int")
+
+
 def years_present(spark: SparkSession, folder: str) -> list[int]:
     """The years that have a file in the folder, in order. Other names are passed over."""
-    names = (entry.name for entry in files.matching(spark, f"{folder}/*.csv"))
+    names = (entry.name for entry in files.matching(spark, folder, "*.csv"))
     return sorted(int(found[1]) for name in names if (found := re.fullmatch(YEAR_FILE, name)))
 
 
@@ -54,11 +63,13 @@ def _layout(spark: SparkSession, path: str) -> _Layout:
         raise BadInputError(f"{path} is missing")
     first = files.first_data_file(spark, path)
     line = files.first_line(spark, first.path) if first else ""
-    header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
+    header = tuple(next(csv.reader([line])))
     lacking = [name for name in map(header_name, REQUIRED_COLUMNS) if name not in header[1:]]
     if lacking:
         raise BadInputError(f"{path} lacks the columns {', '.join(lacking)}")
-    return _Layout(header, in_parts=first.name != path.rpartition("/")[2])
+    ending = line[len(line.rstrip("\r\n")) :] or "\n"
+    in_parts = first.name != path.rpartition("/")[2]
+    return _Layout(header, ending, in_parts, not in_parts and is_large(spark, first.size))
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:
@@ -70,31 +81,45 @@ def _distinct_names(header: Sequence[str]) -> list[str]:
     ]
 
 
-def _scan(spark: SparkSession, paths: list[str], layout: _Layout, multi_line: bool) -> DataFrame:
-    """One scan of files of the same layout. Spark checks that all parts repeat the header."""
+def _read_fields(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+    """Each row's file ``_path``, then its fields. Spark checks that all parts repeat the header."""
+    schema = schema_of(**dict.fromkeys(_distinct_names(layout.header), TEXT))
+    patterns = list(map(files.literal, paths))
+    split = read_large_files(spark, patterns, schema, layout.ending) if layout.is_large else None
+    if split is not None:
+        return split
+    options = {"lineSep": layout.ending, "enforceSchema": not layout.in_parts}
+    return csv_reader(spark, schema).options(**options).csv(patterns).select(file_path(), "*")
+
+
+def _scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+    """One scan of files of the same layout."""
     header = layout.header
-    schema = schema_of(**dict.fromkeys(_distinct_names(header), TEXT))
-    reader = csv_reader(spark, schema, multi_line).option("enforceSchema", not layout.in_parts)
-    year = F.regexp_extract("_metadata.file_path", f"/{YEAR_FILE}(?:/[^/]+)?$", 1)
-    fields = reader.csv(paths).select(F.nullif(year, F.lit("")).cast("int"), "*")
-    fields = fields.toDF("source_year", *(f"field{place}" for place in range(len(header))))
+    fields = (
+        _read_fields(spark, paths, layout)
+        .toDF("_path", *(f"field{place}" for place in range(len(header))))
+        .withColumn("source_year", year_of_path("_path"))
+    )
 
     def bound(column: str) -> str:
-        name = header_name(column)
-        text = f"nvl(field{header.index(name, 1)}, '')" if name in header[1:] else "NULL"
-        return f"try_cast({text} AS {RECORDS[column].dataType.simpleString()}) AS {column}"
+        name, kind = header_name(column), RECORDS[column].dataType.simpleString()
+        if name not in header[1:]:
+            return f"cast(NULL AS {kind}) AS {column}"
+        field = f"field{header.index(name, 1)}"
+        value = f"nvl({field}, '')" if kind == "string" else f"try_cast({field} AS {kind})"
+        return f"{value} AS {column}"
 
     return fields.selectExpr(
         "nvl(field0, '') AS record_id", "source_year", *map(bound, FILE_COLUMNS)
     )
 
 
-def scan_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def scan_records(spark: SparkSession, path: str) -> DataFrame:
     """Read one record file. Empty fields are ``''``, and columns that it lacks are null.
 
     ``source_year`` comes from the file's name, and is null if that is not a yearly one.
     """
-    return _scan(spark, [path], _layout(spark, path), multi_line)
+    return _scan(spark, [path], _layout(spark, path))
 
 
 def union_years(frames: Iterable[DataFrame]) -> DataFrame:
@@ -102,19 +127,14 @@ def union_years(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def scan_years(
-    spark: SparkSession, folder: str, years: Iterable[int] = YEARS, multi_line: bool = True
-) -> DataFrame:
+def scan_years(spark: SparkSession, folder: str, years: Iterable[int] = YEARS) -> DataFrame:
     """Read the files of ``years``; a missing file or required column fails at once.
 
-    Years with the same header share one scan. A file whose quoted fields may span lines cannot be
-    split between tasks, so deliver a large year in parts, or pass ``multi_line=False`` if no
-    field holds a line break.
+    Years with the same header share one scan. Parts and small files are read side by side, and a
+    large single file is split between tasks; see :mod:`cohortflow.sources.large_csv`.
     """
     paths_by_layout = defaultdict(list)
     for year in years:
         path = year_path(folder, year)
         paths_by_layout[_layout(spark, path)].append(path)
-    return union_years(
-        _scan(spark, paths, layout, multi_line) for layout, paths in paths_by_layout.items()
-    )
+    return union_years(_scan(spark, paths, layout) for layout, paths in paths_by_layout.items())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortflow.sources import files
 from cohortflow.sources.versions import VersionedTable
 
 
@@ -14,10 +15,8 @@ def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder or below it, as a stream."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(
-        folder
-    )
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**options).parquet(files.literal(folder))
 
 
 def stored_table(spark: SparkSession, destination: str, name: str) -> VersionedTable:

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from cohortflow.session import SHARED_FOLDER_SETTING, build_session
+from tests.awkward import awkward_rows
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +33,18 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[dict]]:
+    return awkward_rows()
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(awkward, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

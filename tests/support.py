@@ -1,7 +1,9 @@
 """Builders of small made-up inputs, and comparisons of results."""
 
+import csv
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import random
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cohortflow.operators.cleaning import clean_stays
 from cohortflow.plans.statements import complete_statement
-from cohortflow.schemas import RECORDS
+from cohortflow.schemas import FILE_COLUMNS, RECORDS, header_name
 from cohortflow.sources.tables import TABLE_SCHEMAS
 
 FEED_START = datetime(2021, 3, 1, tzinfo=timezone.utc)
@@ -71,6 +73,27 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_record_file(
+    path: Path, rows: Iterable[Mapping], columns: Sequence[str] = FILE_COLUMNS, ending: str = "\n"
+) -> str:
+    """Write records as another tool would: a blank first header cell, then the given columns."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator=ending)
+        writer.writerow(["", *map(header_name, columns)])
+        writer.writerows([row.get(name) for name in ("record_id", *columns)] for row in rows)
+    return str(path)
+
+
+def write_year_files(folder: Path, rows: Sequence[Mapping], years: Iterable[int]) -> str:
+    """Write a file per year, in three different orders of the columns."""
+    for year in years:
+        columns = random.Random(year % 3).sample(FILE_COLUMNS, len(FILE_COLUMNS))
+        own = (row for row in rows if row["source_year"] == year)
+        write_record_file(folder / f"inmates{year}.csv", own, columns)
+    return str(folder)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with the folder's tables as views."""
     connection = duckdb.connect()
