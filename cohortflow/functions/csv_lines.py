@@ -12,22 +12,23 @@ from cohortflow.functions.text import ColumnOrName, as_column
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 WELL_FORMED_LINE = rf"\A(?>{FIELD})(?:,(?>{FIELD}))*+\z"
+# A comma and the field after it, capturing the field without its outer quotes.
+NEXT_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,"]*+)"?+'
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a well-formed line with their quotes still on; null for any other line.
+    """The fields of a well-formed line, with inner quotes still doubled; null for any other line.
 
     A field is well-formed if it has no comma and no quote, or is wrapped in quotes with inner
     ones doubled.
     """
     line = as_column(line)
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"))
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(NEXT_FIELD))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(WELL_FORMED_LINE), quoted_fields
     )
 
 
 def unquote(field: Column) -> Column:
-    """The text of one well-formed field."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text of a field from :func:`split_fields`."""
+    return F.replace(field, F.lit('""'), F.lit('"'))

@@ -23,6 +23,11 @@ def is_filled(text: ColumnOrName) -> Column:
     return or_blank(text) != ""
 
 
+def occurrences(text: ColumnOrName, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def plain_form(text: ColumnOrName) -> Column:
     """The text without spaces and with a-z raised to A-Z; other characters stay."""
     return F.translate(text, ascii_lowercase + " ", ascii_uppercase)

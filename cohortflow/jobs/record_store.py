@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators.updates import apply_updates, winning_updates
-from cohortflow.session import materialize
+from cohortflow.session import materialize, run_together
 from cohortflow.sources.versions import VersionedTable
 
 
@@ -71,8 +71,11 @@ def merge_record_updates(
     The table is rewritten once at the end, however many batches there are.
     """
     store = RecordStore(records.sparkSession, destination)
-    store.create(records)
-    for batch in arrival_batches(updates, batches):
-        store.apply(batch)
+
+    def apply_feed() -> None:
+        for batch in arrival_batches(updates, batches):
+            store.apply(batch)
+
+    run_together(records.sparkSession, lambda: store.create(records), apply_feed)
     store.consolidate()
     return store.read()

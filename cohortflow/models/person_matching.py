@@ -24,79 +24,81 @@ TRAITS = ("sex", "ethnicity", "county")
 BLOCK = ["rule", "key"]
 TYPO_PARTS = 3
 
+# The rules, each with what two identities must share. The last two only place an identity whose
+# own birth date is unreadable.
+RULES = {
+    "misspelt_name": ("near_name", "born"),
+    "other_given_name": ("surname", "born"),
+    "other_surname": ("given_name", "born", "sex", "ethnicity"),
+    "other_surname_same_county": ("given_name", "born", "sex", "county"),
+    "no_birth_date": ("name", "sex"),
+    "no_birth_date_same_county": ("name", "sex", "county"),
+}
+
 
 def _match_keys() -> Column:
     """Rows of ``(rule, key, seeks)``; ``seeks`` says whether the rule may place this identity."""
-    name, born, sex, ethnicity, county = map(F.col, ("name", "born", *TRAITS))
-    surname, given = (F.nullif(F.substring_index(name, ",", side), F.lit("")) for side in (1, -1))
-
-    def key(rule: str, *parts: Column, seeks: Column | bool = True) -> Column:
-        known = name.isNotNull()
-        for part in parts:
-            known &= part.isNotNull()
-        return row_of(rule=rule, key=F.when(known, F.xxhash64(*parts)), seeks=seeks)
-
-    return one_row_each(
-        *(key("misspelt_name", variant, born) for variant in typo_keys(name, TYPO_PARTS)),
-        key("other_given_name", surname, born),
-        key("other_surname", given, born, sex, ethnicity),
-        key("other_surname_same_county", given, born, sex, county),
-        key("no_birth_date", name, sex, seeks=born.isNull()),
-        key("no_birth_date_same_county", name, sex, county, seeks=born.isNull()),
-    )
+    keys = []
+    for number, parts in enumerate(RULES.values()):
+        exact = [part for part in parts if part != "near_name"]
+        known = F.expr(" AND ".join(f"{part} IS NOT NULL" for part in exact))
+        seeks = F.lit(True) if "born" in parts else F.col("born").isNull()
+        for variant in typo_keys("name", TYPO_PARTS) if "near_name" in parts else [F.lit(0)]:
+            key = F.when(known, F.xxhash64(variant, *exact))
+            keys.append(row_of(rule=number, key=key, seeks=seeks))
+    return one_row_each(*keys)
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
     """Each row's keys. Without a birth date, a name links nothing, so the record stands alone."""
+    surname, given_name = (F.substring_index("name", ",", side) for side in (1, -1))
     identity = F.xxhash64("name", "born", F.when(F.col("born").isNull(), F.col("record_id")))
-    keys = rows.select("group", "is_identified", identity.alias("identity"), _match_keys())
-    return keys.where(F.col("key").isNotNull())
+    return (
+        rows.where(F.col("name").isNotNull())
+        .withColumns({"surname": surname, "given_name": given_name, "identity": identity})
+        .replace("", None, ["surname", "given_name", *TRAITS])
+        .select("group", "is_identified", "identity", _match_keys())
+        .where(F.col("key").isNotNull())
+    )
 
 
-def _shared_blocks(rows: DataFrame) -> DataFrame:
+def _shared_blocks(keys: DataFrame) -> DataFrame:
     """Per key that different identities share: whom it points to, and its hits and misses.
 
-    A key points to its one identified person or, if it has none, joins two unidentified ones.
-    A hidden identity is a hit if only other identities of its own person hold the key, and a miss
-    if only one other person does.
+    A key points to its one identified person or, failing that, joins its only two holders. Hiding
+    an identity gives a hit where one person holds the key under several identities, and a miss
+    where different people hold it; a key counts for two trials at most.
     """
-    identified, varied, seeks = F.col("is_identified"), F.col("varied"), F.col("seeks")
-    holders = (
-        _keyed(rows)
-        .groupBy(*BLOCK, "group", "is_identified")
-        .agg(
-            (F.min("identity") != F.max("identity")).alias("varied"),
-            F.max("seeks").alias("seeks"),
-            F.min("seeks").alias("all_seek"),
-        )
-    )
-    people, everyone = F.count_if(identified), F.count("*")
-    target = F.when(people == 1, F.min(F.when(identified, F.col("group")))).when(
-        (people == 0) & (everyone == 2), F.min("group")
-    )
-    seekers = seeks.cast("int") + F.col("all_seek").cast("int")
-    hits = F.when(people == 1, F.sum(F.when(identified & varied, seekers)))
-    misses = F.when(people == 2, F.count_if(identified & seeks & ~varied))
-    blocks = holders.groupBy(*BLOCK).agg(
-        F.when(everyone > people, target).alias("target"),
-        F.zeroifnull(hits).alias("hits"),
-        F.zeroifnull(misses).alias("misses"),
+    identified = F.col("is_identified")
+
+    def varies(value: Column) -> Column:
+        return F.min(value) != F.max(value)
+
+    person, identity = (F.when(identified, F.col(name)) for name in ("group", "identity"))
+    is_pair = (F.count("*") == 2) & varies(F.col("group"))
+    target = F.when(~varies(person), F.min(person)).when(is_pair, F.min("group"))
+    trials = F.least(F.count_if(identified & F.col("seeks")), F.lit(2))
+    blocks = keys.groupBy(*BLOCK).agg(
+        F.when(F.count_if(~identified) > 0, target).alias("target"),
+        F.when(~varies(person) & varies(identity), trials).otherwise(0).alias("hits"),
+        F.when(varies(person), trials).otherwise(0).alias("misses"),
     )
     return blocks.where(F.col("target").isNotNull() | (F.col("hits") + F.col("misses") > 0))
 
 
 def _best_matches(rows: DataFrame, min_precision: float) -> DataFrame:
     """For each unidentified ``group`` that a trusted rule can place, the most trusted proposal."""
-    blocks = materialize(_shared_blocks(rows))
+    keys = _keyed(rows)
+    blocks = materialize(_shared_blocks(keys))
     precision = (F.sum("hits") + 1) / (F.sum("hits") + F.sum("misses") + 2)
-    rules = dict(blocks.groupBy("rule").agg(precision).collect())
-    log.info("precision of the match rules: %s", rules)
-    precisions = F.map_from_arrays(F.lit(list(rules)), F.lit(list(rules.values())))
-    confidence = precisions.cast("map<string, double>")[F.col("rule")]
-    trusted = blocks.where(F.col("target").isNotNull() & (confidence >= min_precision))
+    measured = dict(blocks.groupBy("rule").agg(precision).collect())
+    precisions = [measured.get(number, 0.0) for number in range(len(RULES))]
+    log.info("precision of the match rules: %s", dict(zip(RULES, precisions)))
 
-    seeking = _keyed(rows.where(~F.col("is_identified"))).where(F.col("seeks"))
-    proposal = row_of(confidence=confidence, matched_by=F.col("rule"), target=F.col("target"))
+    confidence, rule_name = (F.lit(values)[F.col("rule")] for values in (precisions, list(RULES)))
+    trusted = blocks.where(F.col("target").isNotNull() & (confidence >= min_precision))
+    seeking = keys.where(~F.col("is_identified") & F.col("seeks"))
+    proposal = row_of(confidence=confidence, matched_by=rule_name, target=F.col("target"))
     return (
         join_keyed(seeking, trusted.select(*BLOCK, "target"), BLOCK)
         .where(F.col("group") != F.col("target"))
@@ -114,14 +116,17 @@ def match_persons_fuzzy(records: DataFrame, min_precision: float = 0.9) -> DataF
     precision; they are null where exact links sufficed or nothing matched. A group without an id
     joins at most one other, so two people who both have ids are never merged by a guess.
     """
-    identities = with_identity(records.replace("", None, list(TRAITS)))
-    linked = with_linked_group(identities, "person_id", "name", "born", *TRAITS)
-    anonymous = linked.groupBy("group").agg((F.count("person_id") > 0).alias("is_identified"))
-    anonymous = materialize(anonymous.where(~F.col("is_identified")))
+    linked = with_linked_group(with_identity(records), "person_id", "name", "born", *TRAITS)
+    # Numbers aggregate without sorting. A 64-bit collision is far rarer than a wrong match.
+    linked = linked.withColumn("group", F.xxhash64("group"))
+    groups = linked.groupBy("group").agg((F.count("person_id") > 0).alias("is_identified"))
+    anonymous = materialize(groups.where(~F.col("is_identified")))
     rows = join_keyed(linked, anonymous, ["group"], "left").fillna(True, ["is_identified"])
+    rows = materialize(rows.drop("person_id"))
 
     matches = materialize(_best_matches(rows, min_precision))
     labels = connected_components(matches.select("group", "target").toDF("a", "b"))
-    members = join_keyed(linked.select("record_id", "group").distinct(), matches, ["group"], "left")
-    people = name_groups(relabel(members.drop("target"), "group", labels))
+    moves = materialize(labels.toDF("group", "label").join(matches, "group", "left").drop("target"))
+    members = join_keyed(rows.select("record_id", "group").distinct(), moves, ["group"], "left")
+    people = name_groups(members.withColumn("group", F.coalesce("label", "group")).drop("label"))
     return people.select("record_id", "person_key", "records", "matched_by", "confidence")

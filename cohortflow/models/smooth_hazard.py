@@ -20,6 +20,8 @@ from cohortflow.session import materialize
 
 # How many stays the prior is worth for an offence, for a class and for all stays.
 OFFENCE_PRIOR, CLASS_PRIOR, OVERALL_PRIOR = 4.0, 10.0, 20.0
+# Keeps every rate off 0 and 1 in floating point, however many stays there are.
+LEAST_CHANCE = 1e-9
 
 
 def _smoothed(counts: DataFrame, by: Sequence[str], bandwidth: float) -> DataFrame:
@@ -66,7 +68,7 @@ def smooth_release_hazard(stays: DataFrame, bandwidth: float = 0.4) -> DataFrame
 
     offences = _smoothed(counts, ["crime_type"], bandwidth)
     offences = offences.withColumn("family", class_of_key("crime_type"))
-    chance = shrunk_share(mass, total, prior, OFFENCE_PRIOR)
+    chance = shrunk_share(mass, total, prior, OFFENCE_PRIOR) + LEAST_CHANCE
     still_inside = F.sum(chance).over(from_here_on(["crime_type"], "duration"))
     return join_keyed(offences, materialize(classes), ["family", "duration"]).select(
         "crime_type",

@@ -1,7 +1,5 @@
 """Connected components by repeated contraction, for chains of links of any length."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +37,10 @@ def _tidy(edges: DataFrame) -> DataFrame:
     )
 
 
-def _absorptions(edges: DataFrame, seed: int) -> DataFrame:
+def _absorptions(edges: DataFrame) -> DataFrame:
     """``(node, label)``: the node itself or the neighbour that comes first in a hashed order."""
     a, b = F.col("a"), F.col("b")
-    first = F.least(*(row_of(place=F.xxhash64(F.lit(seed), end), node=end) for end in (a, b)))
+    first = F.least(*(row_of(place=F.xxhash64(end), node=end) for end in (a, b)))
     ends = edges.select(first.alias("first"), one_row_each(row_of(node=a), row_of(node=b)))
     return materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("label")))
 
@@ -51,18 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for every node that an edge ``(a, b)`` joins to another.
 
     Nodes share a label, which is one of them, exactly if a chain of edges joins them. Each step
-    moves every node onto a neighbour chosen by a fresh hash, which shrinks all components by a
-    constant factor on average, so the number of steps is logarithmic even for long chains
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    moves every node onto the neighbour with the smallest hash. That collapses a star in two steps
+    and about halves a chain in each, whatever the order of its names, and finished components drop
+    out (compare Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    steps = []
     edges = _tidy(edges)
-    for seed in count():
-        moves = _absorptions(edges, seed)
+    steps = []
+    while not steps or not edges.isEmpty():
+        moves = _absorptions(edges)
         steps.append(moves)
         edges = _tidy(relabel(relabel(edges, "a", moves), "b", moves))
-        if edges.isEmpty():
-            break
     labels = steps.pop()
     for moves in reversed(steps):
         labels = materialize(relabel(moves, "label", labels))

@@ -47,7 +47,13 @@ def name_groups(members: DataFrame) -> DataFrame:
     people = members.groupBy("group").agg(
         F.min("record_id").alias("person_key"), F.count("*").alias("records")
     )
-    return join_keyed(members, materialize(people), ["group"])
+    several = materialize(people.where(F.col("records") > 1))
+    return join_keyed(members, several, ["group"], "left").withColumns(
+        {
+            "person_key": F.coalesce("person_key", "record_id"),
+            "records": F.coalesce("records", F.lit(1)),
+        }
+    )
 
 
 def link_persons(records: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ def monthly_population_series(saved: DataFrame) -> DataFrame:
     ``observed`` is 0 where a snapshot lacks the offence and null where the month has no snapshot.
     ``filled`` carries the last observation forward, and ``from_step`` says when that was.
     """
-    # One row per calendar month, which bounds both the broadcast and the collected set.
-    latest = saved.groupBy("time_step").agg(F.max("export_id").alias("export_id"))
+    latest = materialize(saved.groupBy("time_step").agg(F.max("export_id").alias("export_id")))
+    # The calendar bounds this set.
     months = latest.agg(F.collect_set("time_step")).scalar()
-    counts = saved.join(F.broadcast(latest), ["time_step", "export_id"], "left_semi").select(
+    counts = join_keyed(saved, latest, ["time_step", "export_id"], "left_semi").select(
         "crime_type", "time_step", "total_population"
     )
     has_snapshot = F.array_contains(months, F.col("time_step"))

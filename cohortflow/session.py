@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -15,8 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.checkpoint.compress": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -51,9 +52,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, so that it outlives the loss of executors."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into the shared folder, so that it outlives the loss of executors.
+
+    It is written as Parquet rather than checkpointed. A checkpoint inherits the size estimate of
+    its plan, which joins in a loop inflate until planning takes longer than the work.
+    """
+    spark = frame.sparkSession
+    path = new_work_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(files.literal(path))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:

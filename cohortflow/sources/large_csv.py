@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.functions.csv_lines import WELL_FORMED_LINE
+from cohortflow.functions.text import occurrences
 from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.series import up_to_here
 from cohortflow.operators.shaping import one_row_each
@@ -33,12 +34,11 @@ def is_large(spark: SparkSession, size: int) -> bool:
 
 
 def _lines(spark: SparkSession, paths: list[str], ending: str) -> DataFrame:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(paths, lineSep=ending).select(
         file_path(),
         F.col("_metadata.file_block_start").alias("block"),
         "value",
-        (quotes % 2).alias("odd"),
+        (occurrences("value", '"') % 2).alias("odd"),
     )
 
 

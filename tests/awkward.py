@@ -33,7 +33,7 @@ TERMS = [
 STATUSES = ["IN CUSTODY", "IN CUSTODY", "RELEASED", "DISCHARGED", "In Custody", "", None]
 MINIMUMS = {
     "THEFT|D": 1.0, "THEFT|B": 1.5, "THEFT|E": 0.0, "theft|D": 0.3, "A|B|C": 100.0, "😀|B": 2.0,
-    "OTHER|D": 0.0, "ÉTAIN|C": -1.0, "NEVER SEEN|E": 3.0, "|": 0.04, "A|D": 1e6, "": 1.0,
+    "OTHER|D": 0.0, "ÉTAIN|C": -1.0, "NEVER SEEN|E": 3.0, "|": 0.04, "A|D": 1e300, "": 1.0,
 }
 
 

@@ -3,6 +3,7 @@
 import csv
 import math
 import random
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
@@ -129,11 +130,16 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
             assert same, f"{got} is not {wanted}"
 
 
+def _kind(arrow_type: pa.DataType) -> str:
+    """The type without the zone in which a session happens to show its timestamps."""
+    return re.sub(r"tz=[^]]+", "zoned", str(arrow_type))
+
+
 def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the columns, types and rows of a DuckDB statement."""
     found, expected = result.toArrow(), pa.table(duckdb_over(data_dir).sql(statement))
     assert found.schema.names == expected.schema.names
-    assert found.schema.types == expected.schema.types
+    assert list(map(_kind, found.schema.types)) == list(map(_kind, expected.schema.types))
     assert_rows(found, tuples(expected))
 
 
