@@ -29,12 +29,12 @@ def refresh_admissions(records: DataFrame, updates: DataFrame, destination: str)
     changes = admission_changes(records, materialize(winning_updates(feed)))
     before = table.read([0], like=original).toDF(*CELL, "stays_before")
     stored = table.latest(like=original).toDF(*CELL, "stored")
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("stays_before", "stored", "change"))
+    counts = ("stays_before", "stored", "change")
     cells = materialize(
         before.unionByName(stored, allowMissingColumns=True)
         .unionByName(changes, allowMissingColumns=True)
         .groupBy(*CELL)
-        .agg(*totals)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
         .withColumn("stays_after", F.col("stays_before") + F.col("change"))
     )
 

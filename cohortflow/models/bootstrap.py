@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.lengths import cap_duration
 
-RESAMPLES_PER_BLOCK = 100
+# Resamples are drawn this many at a time, which bounds a task's memory.
+BLOCK_SIZE = 100
 
 
 def bootstrap_mean_stay(
@@ -20,14 +21,14 @@ def bootstrap_mean_stay(
     draw over those kinds. That is the exact bootstrap, at a cost that ignores how many people
     there are. The draws depend only on ``seed`` and the offence.
     """
-    blocks = -(-resamples // RESAMPLES_PER_BLOCK)
+    blocks = [min(BLOCK_SIZE, resamples - done) for done in range(0, resamples, BLOCK_SIZE)]
 
     # Nested functions travel to the executors by value, so the package need not be installed there.
     def spread_of_one(
         key: int, people: np.ndarray, visits: np.ndarray, months: np.ndarray
     ) -> tuple[float, ...]:
         random, size = np.random.default_rng([seed, int(key) % 2**64]), people.sum()
-        draws = (random.multinomial(size, people / size, RESAMPLES_PER_BLOCK) for _ in range(blocks))
+        draws = (random.multinomial(size, people / size, block) for block in blocks)
         means = np.concatenate([(drawn @ months) / (drawn @ visits) for drawn in draws])
         return means.std(ddof=1), *np.percentile(means, [2.5, 97.5])
 

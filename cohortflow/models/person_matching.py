@@ -1,9 +1,10 @@
 """Learned matching of records to people, where misspellings and aliases defeat exact links.
 
-A *rule* turns a record's identity into keys that survive one kind of error. Records that have a
-person id show how far each rule can be trusted: hide one identity at a time, let the rule propose
-a person for it, and count how often that is right. The trusted rules then place the people who
-have no id. Keys are only ever counted and joined to one row each, so no pairs are compared.
+A *rule* turns a record into keys that survive one kind of error. A key that exactly two groups of
+records hold proposes that they are one person; a key that more hold is too common to say. Person
+ids show how far each rule can be trusted, and the proposals of trusted rules are accepted. Keys are
+only ever aggregated, so no pairs are compared, and a rule that coincidence overwhelms in a larger
+population drops out by itself.
 """
 
 import logging
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import typo_keys
-from cohortflow.operators.components import connected_components, relabel
+from cohortflow.operators.components import connected_components
 from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.linkage import name_groups, with_identity, with_linked_group
 from cohortflow.operators.shaping import one_row_each, row_of
@@ -21,112 +22,125 @@ from cohortflow.session import materialize
 log = logging.getLogger(__name__)
 
 TRAITS = ("sex", "ethnicity", "county")
-BLOCK = ["rule", "key"]
 TYPO_PARTS = 3
+# Ids are taken to be at least this stable, so that a rule without trials is never trusted.
+LEAST_ID_STABILITY = 0.75
 
-# The rules, each with what two identities must share. The last two only place an identity whose
-# own birth date is unreadable.
+# What two records must share under each rule. The first is the exact link, which only measures
+# how often one person keeps one id. The last two need a record without a readable birth date.
 RULES = {
-    "misspelt_name": ("near_name", "born"),
-    "other_given_name": ("surname", "born"),
+    "exact": ("name", "born"),
+    "misspelt_name": ("near_name", "born", "sex", "ethnicity"),
+    "other_given_name": ("surname", "born", "sex", "ethnicity"),
     "other_surname": ("given_name", "born", "sex", "ethnicity"),
     "other_surname_same_county": ("given_name", "born", "sex", "county"),
-    "no_birth_date": ("name", "sex"),
+    "other_birth_year": ("name", "birthday"),
+    "no_birth_date": ("name", "sex", "ethnicity"),
     "no_birth_date_same_county": ("name", "sex", "county"),
 }
 
 
-def _match_keys() -> Column:
-    """Rows of ``(rule, key, seeks)``; ``seeks`` says whether the rule may place this identity."""
+def _keys(rows: DataFrame) -> DataFrame:
+    """Each row's ``(rule, key)``, whether the rule ``applies`` to it, and its ``variant``.
+
+    Rows are of one variant if the exact link joins them anyway. Those without a birth date get the
+    negative variants.
+    """
+    undated = F.col("born").isNull()
+    by_record = F.shiftrightunsigned(F.xxhash64("record_id"), 1)
+    by_name = F.shiftrightunsigned(F.xxhash64("name", "born"), 1)
+    named = rows.where(F.col("name").isNotNull()).withColumns(
+        {
+            "surname": F.substring_index("name", ",", 1),
+            "given_name": F.substring_index("name", ",", -1),
+            "birthday": F.month("born") * 100 + F.day("born"),
+            "identity": F.when(undated, -by_record).otherwise(by_name),
+        }
+    )
     keys = []
-    for number, parts in enumerate(RULES.values()):
+    for number, (rule, parts) in enumerate(RULES.items()):
         exact = [part for part in parts if part != "near_name"]
         known = F.expr(" AND ".join(f"{part} IS NOT NULL" for part in exact))
-        seeks = F.lit(True) if "born" in parts else F.col("born").isNull()
-        for variant in typo_keys("name", TYPO_PARTS) if "near_name" in parts else [F.lit(0)]:
-            key = F.when(known, F.xxhash64(variant, *exact))
-            keys.append(row_of(rule=number, key=key, seeks=seeks))
-    return one_row_each(*keys)
-
-
-def _keyed(rows: DataFrame) -> DataFrame:
-    """Each row's keys. Without a birth date, a name links nothing, so the record stands alone."""
-    surname, given_name = (F.substring_index("name", ",", side) for side in (1, -1))
-    identity = F.xxhash64("name", "born", F.when(F.col("born").isNull(), F.col("record_id")))
+        applies = F.lit(True) if {"born", "birthday"} & set(parts) else undated
+        variant = by_record if rule == "exact" else F.col("identity")
+        for near in typo_keys("name", TYPO_PARTS) if "near_name" in parts else [F.lit(0)]:
+            key = F.when(known, F.xxhash64(near, *exact))
+            keys.append(row_of(rule=number, key=key, applies=applies, variant=variant))
     return (
-        rows.where(F.col("name").isNotNull())
-        .withColumns({"surname": surname, "given_name": given_name, "identity": identity})
-        .replace("", None, ["surname", "given_name", *TRAITS])
-        .select("group", "is_identified", "identity", _match_keys())
+        named.replace("", None, ["surname", "given_name", *TRAITS])
+        .select("group", "person_id", one_row_each(*keys))
         .where(F.col("key").isNotNull())
     )
 
 
-def _shared_blocks(keys: DataFrame) -> DataFrame:
-    """Per key that different identities share: whom it points to, and its hits and misses.
+def _evidence(keys: DataFrame) -> DataFrame:
+    """Per shared key, the groups ``a`` and ``b`` that it would join, and its trial of the rule.
 
-    A key points to its one identified person or, failing that, joins its only two holders. Hiding
-    an identity gives a hit where one person holds the key under several identities, and a miss
-    where different people hold it; a key counts for two trials at most.
+    The trial asks whether two different variants with the key have the ``same_id``.
     """
-    identified = F.col("is_identified")
-
-    def varies(value: Column) -> Column:
-        return F.min(value) != F.max(value)
-
-    person, identity = (F.when(identified, F.col(name)) for name in ("group", "identity"))
-    is_pair = (F.count("*") == 2) & varies(F.col("group"))
-    target = F.when(~varies(person), F.min(person)).when(is_pair, F.min("group"))
-    trials = F.least(F.count_if(identified & F.col("seeks")), F.lit(2))
-    blocks = keys.groupBy(*BLOCK).agg(
-        F.when(F.count_if(~identified) > 0, target).alias("target"),
-        F.when(~varies(person) & varies(identity), trials).otherwise(0).alias("hits"),
-        F.when(varies(person), trials).otherwise(0).alias("misses"),
-    )
-    return blocks.where(F.col("target").isNotNull() | (F.col("hits") + F.col("misses") > 0))
-
 
-def _best_matches(rows: DataFrame, min_precision: float) -> DataFrame:
-    """For each unidentified ``group`` that a trusted rule can place, the most trusted proposal."""
-    keys = _keyed(rows)
-    blocks = materialize(_shared_blocks(keys))
-    precision = (F.sum("hits") + 1) / (F.sum("hits") + F.sum("misses") + 2)
-    measured = dict(blocks.groupBy("rule").agg(precision).collect())
-    precisions = [measured.get(number, 0.0) for number in range(len(RULES))]
-    log.info("precision of the match rules: %s", dict(zip(RULES, precisions)))
+    def identified(name: str) -> Column:
+        return F.when(F.col("person_id").isNotNull(), F.col(name))
 
-    confidence, rule_name = (F.lit(values)[F.col("rule")] for values in (precisions, list(RULES)))
-    trusted = blocks.where(F.col("target").isNotNull() & (confidence >= min_precision))
-    seeking = keys.where(~F.col("is_identified") & F.col("seeks"))
-    proposal = row_of(confidence=confidence, matched_by=rule_name, target=F.col("target"))
+    variant = identified("variant")
+    has_trial = (F.min(variant) != F.max(variant)) & F.bool_or(identified("applies"))
+    same_id = F.min_by("person_id", variant) == F.max_by("person_id", variant)
+    # Each group sets one of 64 bits, which tells two groups from more without collecting them.
+    two_groups = F.expr("min(group) != max(group) AND bit_count(bit_or(1L << int(group & 63))) < 3")
     return (
-        join_keyed(seeking, trusted.select(*BLOCK, "target"), BLOCK)
-        .where(F.col("group") != F.col("target"))
-        .groupBy("group")
-        .agg(F.max(proposal).alias("best"))
-        .select("group", "best.*")
+        keys.groupBy("rule", "key")
+        .agg(
+            F.when(has_trial, same_id).alias("same_id"),
+            (two_groups & F.bool_or("applies")).alias("proposes"),
+            F.min("group").alias("a"),
+            F.max("group").alias("b"),
+            (F.min(identified("group")) != F.max(identified("group"))).alias("ids_differ"),
+        )
+        .where(F.col("proposes") | F.col("same_id").isNotNull())
+        .drop("key")
     )
 
 
-def match_persons_fuzzy(records: DataFrame, min_precision: float = 0.9) -> DataFrame:
+def _confidence(evidence: DataFrame) -> Column:
+    """The chance that a proposal is right, learned from the trials.
+
+    Ids are reissued, so even a perfect rule meets different ids as often as the exact link does.
+    Only the excess is coincidence, and it all falls on the proposals whose ids differ.
+    """
+    agreement = (F.count_if("same_id") + 1) / (F.count("same_id") + 2)
+    measured = dict(evidence.groupBy("rule").agg(agreement).collect())
+    shares = [measured.get(number, 0.5) for number in range(len(RULES))]
+    ceiling = max(shares[0], LEAST_ID_STABILITY)
+    precisions = [min(share / ceiling, 1.0) for share in shares]
+    despite_ids = [right * (1 - ceiling) / (1 - right * ceiling) for right in precisions]
+    log.info("precision of the match rules: %s", dict(zip(RULES, precisions)))
+    by_rule = F.when(F.col("ids_differ"), F.lit(despite_ids)).otherwise(F.lit(precisions))
+    return by_rule[F.col("rule")]
+
+
+def match_persons_fuzzy(records: DataFrame, min_confidence: float = 0.8) -> DataFrame:
     """Each record with its person, after exact links and then learned ones.
 
     ``person_key`` is the person's smallest record id and ``records`` their number of records.
-    ``matched_by`` and ``confidence`` give the rule that placed the record and its measured
-    precision; they are null where exact links sufficed or nothing matched. A group without an id
-    joins at most one other, so two people who both have ids are never merged by a guess.
+    ``matched_by`` and ``confidence`` give the best learned link of the record's exactly linked
+    group, and are null if it has none.
     """
     linked = with_linked_group(with_identity(records), "person_id", "name", "born", *TRAITS)
     # Numbers aggregate without sorting. A 64-bit collision is far rarer than a wrong match.
-    linked = linked.withColumn("group", F.xxhash64("group"))
-    groups = linked.groupBy("group").agg((F.count("person_id") > 0).alias("is_identified"))
-    anonymous = materialize(groups.where(~F.col("is_identified")))
-    rows = join_keyed(linked, anonymous, ["group"], "left").fillna(True, ["is_identified"])
-    rows = materialize(rows.drop("person_id"))
-
-    matches = materialize(_best_matches(rows, min_precision))
-    labels = connected_components(matches.select("group", "target").toDF("a", "b"))
-    moves = materialize(labels.toDF("group", "label").join(matches, "group", "left").drop("target"))
-    members = join_keyed(rows.select("record_id", "group").distinct(), moves, ["group"], "left")
+    rows = linked.withColumn("group", F.xxhash64("group"))
+    evidence = materialize(_evidence(_keys(rows)))
+    links = evidence.where("proposes").withColumn("confidence", _confidence(evidence))
+    links = links.where(F.col("confidence") >= min_confidence)
+
+    reason = row_of(confidence=F.col("confidence"), matched_by=F.lit(list(RULES))[F.col("rule")])
+    moves = (
+        links.withColumn("node", F.explode(F.array("a", "b")))
+        .groupBy("node")
+        .agg(F.max(reason).alias("best"))
+        .join(connected_components(links.select("a", "b")), "node")
+        .select(F.col("node").alias("group"), "label", "best.*")
+    )
+    members = rows.select("record_id", "group").distinct()
+    members = join_keyed(members, materialize(moves), ["group"], "left")
     people = name_groups(members.withColumn("group", F.coalesce("label", "group")).drop("label"))
     return people.select("record_id", "person_key", "records", "matched_by", "confidence")

@@ -1,14 +1,15 @@
-"""How intake develops: trends, totals by level, shifts in level, and re-entries."""
+"""How intake develops: trends, totals by level, shifts in level, re-entries and late filing."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.conventions import MODEL_START_STEP
+from cohortflow.conventions import MODEL_START_STEP, YEARS
 from cohortflow.functions.dates import month_index
 from cohortflow.functions.lengths import cap_duration
 from cohortflow.operators.cleaning import interpret, is_in_custody, known_offence
 from cohortflow.operators.outflows import monthly_admissions, step_bounds
 from cohortflow.operators.series import fill_steps, up_to_here, with_ranks
+from cohortflow.session import materialize
 
 
 def admission_trends(stays: DataFrame) -> DataFrame:
@@ -104,3 +105,41 @@ def reentry_flows(records: DataFrame) -> DataFrame:
             F.avg(days_since_first).alias("mean_days_since_first"),
         )
     )
+
+
+def admission_completeness(stays: DataFrame, years: range = YEARS) -> DataFrame:
+    """Per admission year and offence, the stays filed so far and those to expect in the end.
+
+    Records reach the yearly files late, so the last years look quieter than they were. This is
+    the chain-ladder estimate: older years show how much a count grows in each further year of
+    filing, and ``share_filed`` is what the growth still to come implies. All offences share it.
+    """
+    year, delay = F.col("admit_year"), F.col("delay")
+    counts = materialize(
+        stays.where(F.col("source_year").between(years[0], years[-1]))
+        .withColumn("admit_year", F.year("admitted"))
+        .where(year.between(years[0], years[-1]))
+        .withColumn("delay", F.greatest(F.col("source_year") - year, F.lit(0)))
+        .groupBy("admit_year", "crime_type", "delay")
+        .count()
+    )
+    filings = counts.groupBy("admit_year", "delay").agg(F.sum("count").alias("filed"))
+    triangle = fill_steps(filings, ["admit_year"], "delay", 0, years[-1] - year).withColumn(
+        "so_far", F.sum("filed").over(up_to_here(["admit_year"], "delay"))
+    )
+    known_before = 1 - F.zeroifnull(F.try_divide(F.sum("filed"), F.sum("so_far")))
+    shares = (
+        triangle.where(delay > 0)
+        .groupBy("delay")
+        .agg(known_before.alias("known_before"))
+        .withColumn("admit_year", F.explode(F.sequence(years[-1] + 1 - delay, F.lit(years[-1]))))
+        .groupBy("admit_year")
+        .agg(F.product("known_before").alias("share_filed"))
+    )
+    return (
+        counts.groupBy("admit_year", "crime_type")
+        .agg(F.sum("count").alias("stays"))
+        .join(shares, "admit_year", "left")
+        .fillna(1.0, ["share_filed"])
+        .withColumn("expected_stays", F.try_divide("stays", "share_filed"))
+    )

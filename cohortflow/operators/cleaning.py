@@ -18,7 +18,6 @@ from cohortflow.functions.lengths import (
     stay_months,
 )
 from cohortflow.functions.offences import most_serious_offence, offence_key
-from cohortflow.functions.text import or_blank
 from cohortflow.operators.shaping import computed_once
 from cohortflow.schemas import REQUIRED_COLUMNS, STAYS
 
@@ -140,8 +139,8 @@ def drop_reason() -> Column:
 
 def dropped_records(records: DataFrame) -> DataFrame:
     """The records that are not stays, unchanged, each with its ``reason``."""
-    judged = interpret(records).select(*records.columns, drop_reason().alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    with_reason = interpret(records).select(*records.columns, drop_reason().alias("reason"))
+    return with_reason.where(F.col("reason").isNotNull())
 
 
 def funnel_counts() -> list[Column]:

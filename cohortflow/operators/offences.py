@@ -1,12 +1,15 @@
-"""Which offences occur, how often, and which are charged together."""
+"""Which offences occur, how often, how they are spelt, and which are charged together."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.conventions import SLOTS
-from cohortflow.functions.offences import charges
+from cohortflow.functions.offences import charges, class_of_key
+from cohortflow.functions.text import plain_form, typo_keys
 from cohortflow.session import materialize
 
+TYPO_PARTS = 10
+
 
 def distinct_offences(stays: DataFrame) -> DataFrame:
     """The offence keys that occur. Every spelling is an offence of its own."""
@@ -55,3 +58,40 @@ def charge_pairs(records: DataFrame) -> DataFrame:
         .withColumn("lift", F.col("together") * charged_rows / by_chance)
         .select("charge_a", "charge_b", "together", "rows_a", "rows_b", "lift")
     )
+
+
+def _misspelt_families(families: DataFrame, dominance: int) -> DataFrame:
+    """Each ``plain`` form that is a slip of a far commoner one, with the spelling ``meant``."""
+    plain = F.col("plain")
+    kept = class_of_key(plain), F.regexp_replace(plain, "[^0-9]", "")
+    keys = [F.xxhash64(key, *kept) for key in typo_keys(plain, TYPO_PARTS)]
+    keyed = families.withColumn("key", F.explode(F.array(*keys)))
+    leaders = keyed.groupBy("key").agg(F.max(F.struct("stays", "plain", "usual")).alias("leader"))
+    slips = materialize(
+        keyed.join(leaders, "key")
+        .where(F.col("leader.stays") >= F.col("stays") * dominance)
+        .where(F.levenshtein(plain, "leader.plain", 2) > 0)
+        .groupBy("plain")
+        .agg(F.max("leader").alias("leader"))
+        .selectExpr("plain", "leader.plain AS target", "leader.usual AS meant")
+    )
+    themselves_slips = slips.select(plain.alias("target"))
+    return slips.join(themselves_slips, "target", "left_anti").drop("target")
+
+
+def canonical_offences(stays: DataFrame, dominance: int = 10) -> DataFrame:
+    """Each offence key with the ``canonical`` spelling that it stands for, often itself.
+
+    The model takes every spelling for an offence, so a misspelling gets a release curve drawn from
+    a single stay. Keys that differ only in spaces or ASCII case take their commonest spelling. They
+    yield to an offence a typing slip away that has ``dominance`` times their stays, unless class or
+    digits differ, since those tell one degree of an offence from the next.
+    """
+    spellings = materialize(offence_frequency(stays).withColumn("plain", plain_form("crime_type")))
+    commonest = F.min_by("crime_type", F.struct(-F.col("stays"), "crime_type")).alias("usual")
+    families = spellings.groupBy("plain").agg(F.sum("stays").alias("stays"), commonest)
+    return (
+        spellings.join(families.drop("stays"), "plain")
+        .join(_misspelt_families(families, dominance), "plain", "left")
+        .select("crime_type", "stays", F.coalesce("meant", "usual").alias("canonical"))
+    )

@@ -19,7 +19,7 @@ HLL_LOG2_BUCKETS = 14
 def approx_stay_quantiles(
     stays: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Approximate percentiles of ``los_days`` per county and class; each is a length that occurs."""
+    """Approximate percentiles of ``los_days`` per county and class, as lengths that occur."""
     shares = [percent / 100 for percent in percentiles]
     groups = stays.groupBy(or_blank("county").alias("county"), "crime_class").agg(
         F.count("*").alias("stays"),

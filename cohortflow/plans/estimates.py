@@ -7,6 +7,7 @@ from cohortflow.models import (
     clusters,
     cox,
     forecast,
+    hindcast,
     minimum_effect,
     offence_class,
     raking,
@@ -65,6 +66,11 @@ def forecast_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_admissions(read_stays(spark, data_dir))
 
 
+def hindcast_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offence's past population, beside what the model's release rates would have given."""
+    return hindcast.hindcast_population(read_stays(spark, data_dir))
+
+
 def cluster_offences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offences in five groups of similar release curves."""
     return clusters.cluster_offences(read_stays(spark, data_dir))

@@ -44,3 +44,8 @@ def population_by_age_and_time_served(spark: SparkSession, data_dir: str) -> Dat
 def supervision_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly number of released people under supervision, per county."""
     return population.supervision_caseload(read_records(spark, data_dir))
+
+
+def admission_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly admissions per offence, corrected for the records that are still to be filed."""
+    return admissions.admission_completeness(read_stays(spark, data_dir))

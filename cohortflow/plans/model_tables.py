@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.operators import cleaning, model_tables, numbering, population
+from cohortflow.operators import cleaning, model_tables, numbering, population, scenarios
 from cohortflow.operators import outflows as outflow_steps
 from cohortflow.operators import transitions as transition_steps
-from cohortflow.sources.tables import read_records, read_stays
+from cohortflow.sources.tables import read_minimums, read_records, read_stays
 
 
 def clean_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,17 @@ def transitions_absorbing(spark: SparkSession, data_dir: str) -> DataFrame:
     return transition_steps.transitions_absorbing(read_stays(spark, data_dir))
 
 
+def transitions_observed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transitions with each class's observed returns in place of the fixed schedule."""
+    return scenarios.transitions_observed_returns(read_records(spark, data_dir))
+
+
+def transitions_without_minimums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transitions if stays sentenced at exactly the minimum were a quarter shorter."""
+    stays, lookup = read_stays(spark, data_dir), read_minimums(spark, data_dir)
+    return scenarios.transitions_without_minimums(stays, lookup)
+
+
 def total_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """People in custody per offence at the snapshot month."""
     return population.total_population(read_stays(spark, data_dir))

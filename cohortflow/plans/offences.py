@@ -13,6 +13,11 @@ def top_offences(spark: SparkSession, data_dir: str) -> DataFrame:
     return offences.top_offences(read_stays(spark, data_dir))
 
 
+def canonical_offences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proper spelling that each offence key stands for, learned from the stays alone."""
+    return offences.canonical_offences(read_stays(spark, data_dir))
+
+
 def offence_cohort(spark: SparkSession, data_dir: str, key: str = INSPECTED_OFFENCE) -> DataFrame:
     """The stays of one offence, to inspect what lies behind its rates."""
     return cleaning.offence_cohort(read_stays(spark, data_dir), key)

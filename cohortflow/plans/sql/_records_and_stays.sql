@@ -25,7 +25,8 @@ WITH resolved AS (
         ((los_days * 12 + 364) // 365)::INT AS los_months,
         month_no(admitted) AS time_step,
         [k1, k2, k3, k4][lead_slot] AS crime_class,
-        coalesce([crime1, crime2, crime3, crime4][lead_slot], '') || '|' || crime_class AS crime_type,
+        coalesce([crime1, crime2, crime3, crime4][lead_slot], '') AS lead_crime,
+        lead_crime || '|' || crime_class AS crime_type,
         coalesce(custody_status = 'IN CUSTODY', false) AS held,
         CASE WHEN admitted IS NULL OR last_received IS NULL THEN 'no_receipt_date'
              WHEN admitted <> last_received THEN 'reentry'

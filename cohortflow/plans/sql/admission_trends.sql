@@ -1,6 +1,7 @@
 WITH grid AS (
     SELECT crime_type,
-        unnest((SELECT generate_series(min(time_step), max(time_step)) FROM stays))::INT AS time_step
+        unnest((SELECT generate_series(min(time_step), max(time_step)) FROM stays))::INT
+            AS time_step
     FROM result_of(distinct_offences)
 ), sums AS (
     SELECT crime_type, time_step, coalesce(m.admissions, 0) AS admissions,

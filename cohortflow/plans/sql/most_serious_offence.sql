@@ -1,3 +1 @@
-SELECT record_id, source_year, coalesce([crime1, crime2, crime3, crime4][lead_slot], '') AS crime,
-    crime_class, crime_type
-FROM interpreted
+SELECT record_id, source_year, lead_crime AS crime, crime_class, crime_type FROM interpreted

@@ -61,8 +61,9 @@ def _with_odd_count(lines: DataFrame) -> DataFrame:
         F.when(F.col("block") == 0, F.min("place")).alias("header"),
     )
     carry = F.sum("odd").over(up_to_here(["_path"], "block")) - F.col("odd_in_task")
+    carries = materialize(blocks.select(*BLOCK, "header", carry.alias("carry")))
     return (
-        join_keyed(counted, materialize(blocks.select(*BLOCK, "header", carry.alias("carry"))), BLOCK)
+        join_keyed(counted, carries, BLOCK)
         .where(~F.col("place").eqNullSafe(F.col("header")))
         .withColumn("odd_so_far", F.col("odd_in_task") + F.col("carry"))
     )

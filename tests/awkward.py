@@ -104,12 +104,12 @@ class Maker:
 
         return ",".join(quoted((field or "").replace("\n", " ")) for field in fields)
 
-    def _file(self, lines: int) -> list[str]:
+    def _file(self) -> list[str]:
         columns = self.random.sample(COMMITMENT_COLUMNS, self._often(23, 0.6, [0, 3, 21]))
         columns += self._often([], 0.5, [["crime1"], ["county"]])
         label = self.pick(["", "label", "crime1"])
         texts = [self._line([label, *map(header_name, columns)])]
-        for _ in range(lines):
+        for _ in range(self.pick([0, 3, 9])):
             row = self.record()
             texts.append(self._line([row[name] for name in ["record_id", *columns]]))
         return [
@@ -123,7 +123,7 @@ class Maker:
             {"delivery_id": delivery, "file_name": name, "line_no": number, "line_text": text}
             for delivery in (1, 2)
             for name in self.random.sample(names, 20)
-            for number, text in enumerate(self._file(self.pick([0, 3, 9])), self._often(1, 0.9, [2]))
+            for number, text in enumerate(self._file(), self._often(1, 0.9, [2]))
         ]
 
     def saved_populations(self) -> list[dict]:

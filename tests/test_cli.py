@@ -61,9 +61,9 @@ def test_reshape_admissions(run, tmp_path):
     assert written(tmp_path) == ["export_id=7"]
 
 
-@pytest.mark.parametrize("command", ["load-deliveries", "quarantine", "merge", "refresh", "restamp"])
-def test_jobs_on_tables(run, small_tables, tmp_path, command):
-    run(command, "--tables", small_tables)
+@pytest.mark.parametrize("job", ["load-deliveries", "quarantine", "merge", "refresh", "restamp"])
+def test_jobs_on_tables(run, small_tables, tmp_path, job):
+    run(job, "--tables", small_tables)
     assert written(tmp_path)
 
 

@@ -129,7 +129,7 @@ def test_one_year_exports_are_named_ordered_and_replaced(spark, tmp_path):
 
 def test_a_load_resumes_after_a_stop_and_replaces_a_redelivered_year(spark, tmp_path, monkeypatch):
     rows = [record(f"{year}-01-11", days) for year in (2001, 2002, 2003) for days in (10, 10, 0)]
-    inbox, store = write_year_files(tmp_path / "in", rows, [2001, 2002, 2003]), str(tmp_path / "out")
+    inbox, store = write_year_files(tmp_path / "in", rows, range(2001, 2004)), str(tmp_path / "out")
     (tmp_path / "in" / "inmates2002 (copy).csv").write_text("not a yearly file")
 
     write_line = load_years.files.write_line

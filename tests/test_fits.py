@@ -44,7 +44,8 @@ def test_weibull_fits_solve_the_likelihood_equations(spark, data_dir):
 def test_weibull_handles_extreme_shapes_and_skips_offences_without_a_maximum(spark):
     lengths = {"STEEP": [3000] * 40 + [2999], "FLAT": [1] * 40 + [4000], "SAME": [50] * 40}
     rows = [record(days=days, crime1=name) for name in lengths for days in lengths[name]]
-    fits = {fit.crime_type: fit for fit in weibull.fit_stay_weibull(stays_of(spark, rows)).collect()}
+    result = weibull.fit_stay_weibull(stays_of(spark, rows))
+    fits = {fit.crime_type: fit for fit in result.collect()}
     assert fits.keys() == {"STEEP|D", "FLAT|D"}
     for key, fit in fits.items():
         assert_weibull_is_at_its_maximum(lengths[key[:-2]], [True] * 41, fit.shape, fit.scale_days)
@@ -72,7 +73,8 @@ def test_cox_fit_is_where_the_gradient_vanishes(spark, request, tables):
         WHERE as_date(dob) < admitted
     """
     strata, times, events, *factors = map(np.array, zip(*select(data_dir, body)))
-    names, ratios, errors, stays, releases = zip(*tuples(estimates.fit_release_cox(spark, data_dir)))
+    result = estimates.fit_release_cox(spark, data_dir)
+    names, ratios, errors, stays, releases = zip(*tuples(result))
     assert names == ("female", "age_decades", "second_charge", "since_2010", "minimum_years")
     assert set(zip(stays, releases)) == {(len(events), events.sum())}
     matrix = np.array(factors, dtype=float).T
@@ -122,7 +124,8 @@ def test_raking_equals_adjusting_every_stay(spark, awkward_tables, sweeps, max_c
         factors = {value: total and targets[value] / total for value, total in totals.items()}
         weights = [weight * factors[cell[margin]] for cell, weight in zip(cells, weights)]
     assert 0.0 in weights
-    expected = [(*cell, size, weight) for (cell, weight), size in Counter(zip(cells, weights)).items()]
+    sizes = Counter(zip(cells, weights))
+    expected = [(*cell, size, weight) for (cell, weight), size in sizes.items()]
     found = raking.reweight_stays(
         read_stays(spark, awkward_tables),
         years=range(2019, 2020),

@@ -1,16 +1,20 @@
 """Matching of records to people, and of misspelt offences to the lookup."""
 
+import itertools
 import random
+import string
 from collections import defaultdict
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from cohortflow.models.person_matching import match_persons_fuzzy
 from cohortflow.operators.linkage import link_persons
+from cohortflow.operators.offences import canonical_offences
 from cohortflow.plans import offences, people
 from tests.brute_force import components, day_of, edit_distance, plain
-from tests.support import assert_rows, frame, record, select, tuples
+from tests.support import assert_rows, frame, record, select, stays_of, tuples
 
 
 def stored_records(data_dir):
@@ -70,16 +74,56 @@ def test_learned_links_recover_people_whose_id_was_hidden(spark, sample_tables):
     result = tuples(match_persons_fuzzy(frame(spark, masked)))
     assert sorted(row[0] for row in result) == sorted(truth)
     fuzzy = placed(result)
-    assert all(fuzzy[rid] == exact[rid] for rid in hidden if exact[rid])
+    assert all(fuzzy[rid] >= exact[rid] for rid in hidden)
 
+    # Only where the true person is still on file can the ids refute a guess: any other guess may
+    # have found the same person under a reissued id.
     findable = {truth[rid] for rid in identified - hidden}
     lost = [rid for rid in hidden if not exact[rid] and truth[rid] in findable]
-    guesses = [fuzzy[rid] == {truth[rid]} for rid in hidden if fuzzy[rid] and not exact[rid]]
+    guesses = [fuzzy[rid] == {truth[rid]} for rid in lost if fuzzy[rid]]
     assert len(lost) > 100
-    assert sum(guesses) / len(guesses) > 0.95
+    assert sum(guesses) / len(guesses) > 0.98
     assert sum(guesses) / len(lost) > 0.85
 
 
+def people_with_errors(count):
+    """Three made-up records a person, labelled ``<person>/<n>``, with deliberate slips and gaps."""
+    draw = random.Random(0)
+    names = ["".join(draw.choices(string.ascii_uppercase, k=7)) for _ in range(500)]
+    for person in range(count):
+        surname, given = draw.sample(names, 2)
+        born = date(1970, 1, 1) + timedelta(draw.randrange(3000))
+        traits = {"sex": "MALE", "ethnicity": draw.choice("PQR"), "county": draw.choice(names[:9])}
+        errors = [
+            {"full_name": f"{surname[:3]}{surname[4:]}, {given}"},
+            {"full_name": f"{draw.choice(names)}, {given}"},
+            {"full_name": f"{surname}, {given} JR"},
+            {"dob": "UNKNOWN"},
+            {"dob": f"20{born:%y-%m-%d}"},
+        ]
+        for number, error in enumerate([{}, {}, draw.choice(errors)]):
+            [person_id] = draw.choices([person, None, -person - 1], [80, 15, 5])
+            identity = {"full_name": f"{surname}, {given}", "dob": str(born), **traits, **error}
+            yield record(record_id=f"{person}/{number}", person_id=person_id, **identity)
+
+
+def test_learned_links_join_reissued_ids_and_keep_strangers_apart(spark):
+    def pairs(assignments):
+        people = defaultdict(list)
+        for record_id, person, *_ in sorted(assignments):
+            people[person].append(record_id)
+        return {pair for ids in people.values() for pair in itertools.combinations(ids, 2)}
+
+    rows = list(people_with_errors(4000))
+    true = pairs((row["record_id"], row["record_id"].split("/")[0]) for row in rows)
+    exact = pairs(linked_by_hand(rows))
+    fuzzy = pairs(tuples(match_persons_fuzzy(frame(spark, rows))))
+    assert exact <= fuzzy
+    added = fuzzy - exact
+    assert len(added & true) > 0.95 * len(added)
+    assert len(added & true) > 0.85 * len(true - exact)
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 def test_suggestions_equal_a_search_of_the_whole_lookup(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -91,3 +135,35 @@ def test_suggestions_equal_a_search_of_the_whole_lookup(spark, request, tables):
             found = (best, distance, lookup[best]) if distance <= 2 else (None, None, None)
             expected.append((key, stays, *found))
     assert_rows(offences.suggest_minimum_keys(spark, data_dir), expected)
+
+
+def test_slips_yield_to_the_common_spelling_but_other_degrees_and_classes_do_not(spark):
+    # The misspellings are made up for the test.
+    proper = "KILN SABOTAGE 1ST|D"
+    expected = [
+        (proper, 200, proper),
+        (" kiln  Sabotage 1st|d", 90, proper),
+        ("KILN SABOTGE 1ST|D", 20, proper),
+        ("KILN SAOBTAGE 1ST|D", 1, proper),
+        ("KLN SABOTGE 1ST|D", 1, "KLN SABOTGE 1ST|D"),
+        ("KILT SABOTAGE 1ST|D", 30, "KILT SABOTAGE 1ST|D"),
+        ("KILN SABOTAGE 2ST|D", 1, "KILN SABOTAGE 2ST|D"),
+        ("KILN SABOTAGE 1ST|E", 1, "KILN SABOTAGE 1ST|E"),
+        ("|", 1, "|"),
+    ]
+    rows = [
+        record(crime1=key.split("|")[0], class1=key.split("|")[1])
+        for key, stays, _ in expected
+        for _ in range(stays)
+    ]
+    assert_rows(canonical_offences(stays_of(spark, rows)), expected)
+
+
+def test_canonical_spellings_agree_with_the_lookup_that_they_never_saw(spark, sample_tables):
+    canonical = dict(tuples(offences.canonical_offences(spark, sample_tables).drop("stays")))
+    assert all(canonical[spelling] == spelling for spelling in canonical.values())
+    suggested = tuples(offences.suggest_minimum_keys(spark, sample_tables).dropna())
+    assert len(suggested) > 30
+    for key, _, suggestion, *_ in suggested:
+        same_class = plain(key).split("|")[-1] == suggestion.split("|")[-1]
+        assert (canonical[key] == suggestion) == same_class

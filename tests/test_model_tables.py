@@ -1,7 +1,6 @@
 """Cleaning and the three model tables, on records whose results were worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortflow.operators import cleaning, model_tables, outflows, population, transitions
 from cohortflow.sources.tables import read_records

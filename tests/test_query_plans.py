@@ -8,7 +8,7 @@ from cohortflow.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortflow.plans.catalog import QUERIES
 from tests.support import assert_rows, settings, tuples
 
-FITTED_IN_PYTHON = {"fit_stay_weibull", "bootstrap_mean_stay", "reweight_stays"}
+WITH_NUMPY = {"bootstrap_mean_stay", "fit_stay_weibull", "hindcast_population", "reweight_stays"}
 ROW_BY_ROW = ["clean_stays", "offence_cohort", "contradictory_records", "attach_minimums"]
 WITH_KEYED_JOINS = [
     "attach_minimums",
@@ -42,7 +42,7 @@ def test_no_plan_pairs_all_rows_windows_a_whole_table_or_rereads_it(spark, small
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
     assert len(re.findall("FileScan.*custody_records", plan)) <= 1
-    assert bool(re.search("Python|InPandas", plan)) == (name in FITTED_IN_PYTHON)
+    assert bool(re.search("Python|InPandas", plan)) == (name in WITH_NUMPY)
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
