@@ -141,9 +141,9 @@ def export_model_inputs(
 ) -> Run:
     """Export the model tables as time-stamped CSV, with outflows not yet discounted.
 
-    With ``save`` off, the files are checked and counted and nothing is exported.
+    With ``save`` off, the files are checked and counted, and nothing is written anywhere.
     """
-    tallies = tally(scan_years(spark, input_folder, years))
+    tallies = tally(scan_years(spark, input_folder, years), store=save)
     funnel, tables = report_funnel(tallies), undiscounted_inputs(tallies)
     return Run(funnel, tables, write_exports(tables, destination, stamp) if save else {})
 
@@ -157,6 +157,6 @@ def export_no_return_inputs(
     stamp: int | None = None,
 ) -> Run:
     """Like :func:`export_model_inputs`, for a model in which nobody returns to prison."""
-    tallies = tally(scan_years(spark, input_folder, years))
+    tallies = tally(scan_years(spark, input_folder, years), store=save)
     funnel, tables = report_funnel(tallies), no_return_inputs(tallies)
     return Run(funnel, tables, write_exports(tables, destination, stamp) if save else {})

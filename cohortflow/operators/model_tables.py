@@ -47,14 +47,16 @@ class Tallies:
     custody: DataFrame
 
 
-def tally(records: DataFrame, length: str = "los_months", cap: int = CAP_MONTHS) -> Tallies:
+def tally(
+    records: DataFrame, length: str = "los_months", cap: int = CAP_MONTHS, store: bool = True
+) -> Tallies:
     """Count raw records by admission month and by capped ``length`` in a single scan.
 
-    Only the counts are materialized. Keeping the cleaned stays for one pass per table would
-    store a row for every record.
+    Only the counts are materialized; keeping the cleaned stays for one pass per table would take
+    a row for every record. With ``store`` off nothing is written, and each use scans again.
     """
     by_month, by_duration = ["crime_type", "time_step"], ["crime_type", "duration"]
-    counts = materialize(
+    counts = (
         interpret(records)
         .withColumn("duration", F.when(is_stay(), cap_duration(length, cap)))
         .groupingSets([by_month, by_duration], "crime_type", "time_step", "duration")
@@ -64,6 +66,8 @@ def tally(records: DataFrame, length: str = "los_months", cap: int = CAP_MONTHS)
             *funnel_counts(),
         )
     )
+    if store:
+        counts = materialize(counts)
     monthly, lengths = counts.where(F.col("is_monthly")), counts.where(~F.col("is_monthly"))
     stays = F.col("stays")
     return Tallies(

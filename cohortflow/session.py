@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep their intermediate tables."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -38,11 +39,12 @@ def shared_folder(spark: SparkSession) -> str:
     would exist on one machine only, so there the setting is required.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return f"{configured.rstrip('/')}/cohortflow-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cohortflow-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortflow-"))
     return context.getCheckpointDir()
 
 

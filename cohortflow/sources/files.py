@@ -60,9 +60,12 @@ def first_data_file(spark: SparkSession, path: str) -> Entry | None:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file with its ending, and without any byte order mark."""
+    """The first line of a UTF-8 file, compressed or not, with its ending but no byte order mark."""
     system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     stream, start = system.open(location), b""
+    if codec := codecs(system.getConf()).getCodec(location):
+        stream = codec.createInputStream(stream)
     try:
         while len(start.splitlines()) < 2 and (more := stream.readNBytes(READ_BYTES)):
             start += more

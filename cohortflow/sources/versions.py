@@ -48,6 +48,9 @@ class VersionedTable:
 
     def latest(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The newest complete version, optionally the newest below ``before``."""
+        # A stream asks for the batch just before its own, which needs no listing of its history.
+        if before is not None and files.exists(self.spark, f"{self._path(before - 1)}/_SUCCESS"):
+            return self.read([before - 1], like)
         return self.read(self.versions(before)[-1:], like)
 
     def _path(self, version: int) -> str:

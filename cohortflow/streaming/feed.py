@@ -42,17 +42,20 @@ def _batch_holdings(updates: DataFrame, batch: int) -> DataFrame:
     return winning_updates(holdings).withColumn("batch", F.lit(batch))
 
 
-def _population_changes(holdings: DataFrame, batch: int) -> DataFrame:
-    """Credit the holdings that rank first now, and debit those that did before ``batch``.
+def _ranked(holdings: DataFrame, batch: int) -> DataFrame:
+    """Mark each record's holdings that rank first ``now``, and that did ``before`` this batch.
 
-    A record has at most one row per batch, besides one per offence from the start.
+    A record has one row per recent batch at most, besides one per offence from the start.
     """
     record = Window.partitionBy("record_id")
     rank = F.struct(precedence(), "batch")
-    counts_now = rank == F.max(rank).over(record)
-    counted_before = rank.eqNullSafe(F.max(F.when(F.col("batch") < batch, rank)).over(record))
-    change = (counts_now.cast("int") - counted_before.cast("int")) * F.col("population")
-    return holdings.select("crime_type", change.alias("population"))
+    earlier_rank = F.when(F.col("batch") < batch, rank)
+    return holdings.withColumns(
+        {
+            "now": rank == F.max(rank).over(record),
+            "before": rank.eqNullSafe(F.max(earlier_rank).over(record)),
+        }
+    )
 
 
 def _population_table(entries: DataFrame) -> DataFrame:
@@ -61,31 +64,44 @@ def _population_table(entries: DataFrame) -> DataFrame:
 
 
 def stream_total_population(
-    updates: DataFrame, records: DataFrame, destination: str, interval: str | None = None
+    updates: DataFrame,
+    records: DataFrame,
+    destination: str,
+    interval: str | None = None,
+    batches_per_compaction: int = 50,
 ) -> StreamingQuery:
     """Keep ``total_population`` current, starting from the batch table ``records``.
 
     The records are read once, on the first start. From then on the narrow table ``holdings`` says
-    what each record adds to the population, and a batch shuffles only the records it touches.
+    what each record adds to the population, and a batch shuffles only the records it touches. Each
+    batch adds its own ``holding_changes``, which are folded into the holdings now and then.
     """
-    holdings = stored_table(updates.sparkSession, destination, "holdings")
-    population = stored_table(updates.sparkSession, destination, "total_population")
+    holdings, changes, population = (
+        stored_table(updates.sparkSession, destination, name)
+        for name in ("holdings", "holding_changes", "total_population")
+    )
     opening = _opening_holdings(records)
     if not population.versions():
         holdings.write(opening, OPENING)
         population.write(_population_table(holdings.read([OPENING], like=opening)), OPENING)
     layout = _population_table(opening)
+    gain = (F.col("now").cast("int") - F.col("before").cast("int")) * F.col("population")
 
     def update(batch: DataFrame, version: int) -> None:
-        holdings.write(_batch_holdings(batch, version), version)
-        touched = holdings.read([version], like=opening).select("record_id")
-        so_far = holdings.read(holdings.versions(before=version + 1), like=opening)
-        history = join_keyed(so_far, touched, ["record_id"], "left_semi")
+        changes.write(_batch_holdings(batch, version), version)
+        folded = holdings.versions(before=version)[-1]
+        recent = changes.read(range(folded + 1, version + 1), like=opening)
+        known = holdings.read([folded], like=opening).unionByName(recent)
+
+        touched = changes.read([version], like=opening).select("record_id")
+        ranked = _ranked(join_keyed(known, touched, ["record_id"], "left_semi"), version)
         previous = population.latest(before=version, like=layout).select(
             "crime_type", F.col("total_population").alias("population")
         )
-        entries = previous.unionByName(_population_changes(history, version))
+        entries = previous.unionByName(ranked.select("crime_type", gain.alias("population")))
         population.write(_population_table(entries), version)
+        if version - folded >= batches_per_compaction:
+            holdings.write(_ranked(known, version).where("now").select(known.columns), version)
 
     return start_batches(updates, "append", update, destination, interval)
 

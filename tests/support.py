@@ -143,6 +143,19 @@ def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -
     assert_rows(found, tuples(expected))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """A collected result's plan, without the initial plans that adaptive execution also prints."""
+    kept, skip_from = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(re.match(r"[ :+-]*", line)[0])
+        if "== Initial Plan ==" in line and skip_from is None:
+            skip_from = indent
+        elif skip_from is None or indent < skip_from:
+            skip_from = None
+            kept.append(line)
+    return "\n".join(kept)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from cohortflow.conventions import YEARS
 from cohortflow.jobs import intake, load_years, model_inputs, one_year, saved_exports
 from cohortflow.schemas import FILE_COLUMNS, RECORDS
+from cohortflow.session import shared_folder
 from cohortflow.sources.csv_files import BadInputError
 from cohortflow.sources.tables import read_records
 from tests.support import assert_rows, record, select, write_record_file, write_year_files
@@ -93,9 +94,11 @@ def test_exports_hold_whole_counts_and_spare_earlier_ones(spark, year_files, sta
         assert_rows(table, stated(query))
 
 
-def test_with_saving_off_nothing_is_exported(spark, year_files, stated, tmp_path):
+def test_with_saving_off_nothing_is_written(spark, year_files, stated, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*"))
     run = model_inputs.export_model_inputs(spark, year_files, str(tmp_path), save=False)
-    assert not run.paths and not contents(tmp_path)
+    assert not run.paths and not contents(tmp_path) and set(shared.glob("*")) == before
     assert_rows(run.tables.total_population, stated("total_population"))
 
 
@@ -156,6 +159,12 @@ def test_a_load_resumes_after_a_stop_and_replaces_a_redelivered_year(spark, tmp_
     assert contents(f"{store}/stays/source_year=2001") == finished
 
 
+def test_a_year_without_records_is_loaded_as_such(spark, tmp_path):
+    inbox, store = write_year_files(tmp_path / "in", [], [2010]), str(tmp_path / "out [1]")
+    assert load_years.load_years(spark, inbox, store) == [2010]
+    assert_rows(load_years.load_summary(spark, store), [(2010, 0, 0, 0, 0)])
+
+
 def test_a_part_rewritten_at_the_same_size_counts_as_a_redelivery(spark, tmp_path):
     part, store = tmp_path / "inmates2010.csv" / "part.csv", str(tmp_path / "out")
     for days, changed in ((10, 1_600_000_000), (11, 1_600_000_060)):

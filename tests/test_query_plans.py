@@ -6,9 +6,8 @@ import pytest
 
 from cohortflow.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortflow.plans.catalog import QUERIES
-from tests.support import assert_rows, settings, tuples
+from tests.support import assert_rows, executed_plan, settings, tuples
 
-WITH_NUMPY = {"bootstrap_mean_stay", "fit_stay_weibull", "hindcast_population", "reweight_stays"}
 ROW_BY_ROW = ["clean_stays", "offence_cohort", "contradictory_records", "attach_minimums"]
 WITH_KEYED_JOINS = [
     "attach_minimums",
@@ -22,27 +21,8 @@ WITH_KEYED_JOINS = [
 
 
 def final_plan(result) -> str:
-    """The plan as it ran, without the initial plans that adaptive execution also prints."""
     result.toArrow()
-    kept, skip_from = [], None
-    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
-        indent = len(re.match(r"[ :+-]*", line)[0])
-        if "== Initial Plan ==" in line and skip_from is None:
-            skip_from = indent
-        elif skip_from is None or indent < skip_from:
-            skip_from = None
-            kept.append(line)
-    return "\n".join(kept)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_plan_pairs_all_rows_windows_a_whole_table_or_rereads_it(spark, small_tables, name):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(QUERIES[name](spark, small_tables))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
-    assert len(re.findall("FileScan.*custody_records", plan)) <= 1
-    assert bool(re.search("Python|InPandas", plan)) == (name in WITH_NUMPY)
+    return executed_plan(result)
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
@@ -51,8 +31,7 @@ def test_row_by_row_queries_do_not_shuffle(spark, small_tables, name):
 
 
 def test_the_scan_gets_the_filters_and_reads_no_personal_details(spark, small_tables):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(QUERIES["total_population"](spark, small_tables))
+    plan = final_plan(QUERIES["total_population"](spark, small_tables))
     assert "EqualNullSafe(custody_status,IN CUSTODY)" in plan
     assert not re.search("ReadSchema.*(full_name|remarks|dob|record_id)", plan)
 

@@ -1,5 +1,6 @@
 """CSV files in and out, versioned tables, and the shared folder."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -97,6 +98,14 @@ def test_absent_columns_are_null_and_the_first_of_two_alike_counts(spark, tmp_pa
     assert_rows(read.select("source_year", "crime1", "crime2", "dob"), [(2001, "THEFT", "", None)])
 
 
+def test_parts_may_be_compressed(spark, tmp_path):
+    text = Path(write_record_file(tmp_path / "plain.csv", [record()])).read_bytes()
+    (tmp_path / "inmates2010.csv").mkdir()
+    (tmp_path / "inmates2010.csv" / "part.csv.gz").write_bytes(gzip.compress(text))
+    read = yearly_files.scan_years(spark, str(tmp_path), [2010])
+    assert_rows(read.select("source_year", "crime1"), [(2010, "THEFT")])
+
+
 def test_a_part_with_another_header_fails_instead_of_swapping_columns(spark, tmp_path):
     year = tmp_path / "inmates2010.csv"
     for part in ("a", "b"):
@@ -149,7 +158,7 @@ def test_an_unfinished_version_is_invisible_and_is_written_again(spark, tmp_path
 
 def test_the_shared_folder_is_the_configured_one_and_required_on_a_cluster(spark):
     configured = Path(spark.conf.get(SHARED_FOLDER_SETTING))
-    assert Path(shared_folder(spark).removeprefix("file:")).parent == configured
+    assert Path(shared_folder(spark)).parent == configured
 
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -1,17 +1,37 @@
-"""Every query against its DuckDB statement, on sample, awkward and empty tables."""
+"""Every query against its DuckDB statement, on sample, awkward and empty tables.
+
+The same runs check that no plan has a shape that would fail on a large cluster.
+"""
+
+import re
 
 import pytest
 
 from cohortflow.plans.catalog import QUERIES
 from cohortflow.plans.statements import stated_queries, statement
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, executed_plan
+
+WITH_NUMPY = {"bootstrap_mean_stay", "fit_stay_weibull", "hindcast_population", "reweight_stays"}
+
+
+def assert_plan_scales(name, result):
+    plan = executed_plan(result)
+    assert "isFinalPlan=false" not in plan.splitlines()[0]
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan), "pairs all rows"
+    unpartitioned = r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
+    assert not re.search(unpartitioned, plan), "runs a window in one task"
+    assert len(re.findall("FileScan.*custody_records", plan)) <= 1, "scans the records twice"
+    assert "BatchEvalPython" not in plan, "calls Python row by row"
+    assert name in WITH_NUMPY or not re.search("Python|InPandas", plan), "leaves the JVM"
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_returns_what_its_statement_says(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_statement(QUERIES[name](spark, data_dir), statement(name), data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_statement(result, statement(name), data_dir)
+    assert_plan_scales(name, result)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - stated_queries()))
@@ -20,5 +40,6 @@ def test_query_without_a_statement_keeps_its_columns_on_empty_tables(
 ):
     filled, empty = (QUERIES[name](spark, tables) for tables in (awkward_tables, empty_tables))
     assert filled.collect()
+    assert_plan_scales(name, filled)
     assert empty.dtypes == filled.dtypes
     assert len(empty.collect()) == (5 if name == "fit_release_cox" else 0)

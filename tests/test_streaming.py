@@ -60,8 +60,10 @@ def test_release_rates_equal_the_batch_life_table(play, awkward_tables):
     assert_rows(table.latest(), select(awkward_tables, body))
 
 
-def test_population_equals_that_of_the_merged_records(spark, play, awkward_tables):
-    job = partial(feed.stream_total_population, records=read_records(spark, awkward_tables))
+@pytest.mark.parametrize("compaction", [1, 50])
+def test_population_equals_that_of_the_merged_records(spark, play, awkward_tables, compaction):
+    original = read_records(spark, awkward_tables)
+    job = partial(feed.stream_total_population, records=original, batches_per_compaction=compaction)
     table = play(job, "record_updates", "total_population")
     body = "SELECT * EXCLUDE time_step FROM result_of(total_population)"
     assert_rows(table.latest(), select(awkward_tables, body, "result_of(merge_record_updates)"))
