@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.cleaning import clean_stays, essential_columns
+from cohortflow.operators.cleaning import clean_stays
 from cohortflow.operators.outflows import monthly_admissions
-from cohortflow.operators.updates import admission_changes, winning_updates
+from cohortflow.operators.updates import admission_changes
 from cohortflow.session import materialize
 from cohortflow.sources.versions import VersionedTable
 
@@ -13,20 +13,25 @@ CELL = ["time_step", "crime_type"]
 
 
 def refresh_admissions(records: DataFrame, updates: DataFrame, destination: str) -> DataFrame:
-    """Bring the admissions table at ``destination`` up to date, and report the revised counts.
+    """Bring ``<destination>/admissions`` up to date, and report the counts that were revised.
 
-    Version 0 of the table counts the original ``records`` and is written on the first run.
-    ``updates`` is the whole feed since then; only the records that it touches are cleaned again.
-    Revised counts are upserted, and those that fall to zero deleted, as one new version. A refresh
-    that revises nothing writes nothing. The report compares the original counts with the new.
+    The first run stores the month and offence of each original stay, and their counts as version
+    0. Later runs do not read ``records`` again. ``updates`` is the whole feed since then. Revised
+    counts are upserted, and those that fall to zero deleted, as one new version; a refresh that
+    revises nothing writes none. The report compares the original counts with the new.
     """
-    table = VersionedTable(records.sparkSession, destination)
-    original = monthly_admissions(clean_stays(records))
+    spark = records.sparkSession
+    table = VersionedTable(spark, f"{destination}/admissions")
+    counted = VersionedTable(spark, f"{destination}/counted_stays")
+    stays = clean_stays(records).select("record_id", *CELL)
+    if not counted.versions():
+        counted.write(stays, 0)
+    stays = counted.read([0], like=stays)
+    original = monthly_admissions(stays)
     if 0 not in table.versions():
         table.write(original, 0)
 
-    feed = updates.select("update_id", "op", "changed_at", *essential_columns(updates).columns)
-    changes = admission_changes(records, materialize(winning_updates(feed)))
+    changes = admission_changes(stays, updates)
     before = table.read([0], like=original).toDF(*CELL, "stays_before")
     stored = table.latest(like=original).toDF(*CELL, "stored")
     counts = ("stays_before", "stored", "change")

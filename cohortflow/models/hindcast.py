@@ -10,7 +10,7 @@ from cohortflow.functions.lengths import cap_duration
 from cohortflow.operators.shaping import one_row_each, row_of
 
 ENTERS, LEAVES, LASTS = range(3)
-RESULT = "crime_type string, time_step int, population bigint, modelled_population double"
+SERIES = {"time_step": "int", "population": "bigint", "modelled_population": "double"}
 
 
 def hindcast_population(stays: DataFrame, last_step: int = SNAPSHOT_STEP) -> DataFrame:
@@ -22,25 +22,23 @@ def hindcast_population(stays: DataFrame, last_step: int = SNAPSHOT_STEP) -> Dat
     """
 
     # Nested functions travel to the executors by value, so the package need not be installed there.
-    def series(key: tuple[str], counts: pd.DataFrame) -> pd.DataFrame:
-        event, month, size = counts[["event", "month", "count"]].to_numpy().T
-        first = month[event == ENTERS].min()
-        steps = np.arange(first, max(first, last_step) + 1)
+    def series_of_one(
+        event: np.ndarray, month: np.ndarray, size: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        steps = np.arange(month[event == ENTERS].min(), last_step + 1)
 
         def per_month(kind: int, start: int, length: int) -> np.ndarray:
             return np.bincount(month[event == kind] - start, size[event == kind], length)[:length]
 
-        admitted, lengths = per_month(ENTERS, first, len(steps)), per_month(LASTS, 1, CAP_MONTHS)
+        entering, leaving = (per_month(kind, steps[0], len(steps)) for kind in (ENTERS, LEAVES))
+        lengths = per_month(LASTS, 1, CAP_MONTHS)
         still_inside = lengths[::-1].cumsum()[::-1] / lengths.sum()
-        seen = (admitted - per_month(LEAVES, first, len(steps))).cumsum()
-        return pd.DataFrame(
-            {
-                "crime_type": key[0],
-                "time_step": steps,
-                "population": seen.astype("int64"),
-                "modelled_population": np.convolve(admitted, still_inside)[: len(steps)],
-            }
-        )
+        modelled = np.convolve(entering, still_inside)[: len(steps)]
+        return steps.astype("int32"), (entering - leaving).cumsum().astype("int64"), modelled
+
+    @F.pandas_udf(", ".join(f"{name} array<{kind}>" for name, kind in SERIES.items()))
+    def series(event: pd.Series, month: pd.Series, size: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(series_of_one, event, month, size), columns=list(SERIES))
 
     step = F.col("time_step")
     events = one_row_each(
@@ -48,5 +46,17 @@ def hindcast_population(stays: DataFrame, last_step: int = SNAPSHOT_STEP) -> Dat
         row_of(event=LEAVES, month=step + cap_duration()),
         row_of(event=LASTS, month=cap_duration()),
     )
-    counts = stays.select("crime_type", events).groupBy("crime_type", "event", "month").count()
-    return counts.groupBy("crime_type").applyInPandas(series, RESULT).where(step <= last_step)
+    return (
+        stays.select("crime_type", events)
+        .groupBy("crime_type", "event", "month")
+        .count()
+        .groupBy("crime_type")
+        .agg(
+            F.collect_list(F.struct("event", "month", "count")).alias("counts"),
+            F.min(F.when(F.col("event") == ENTERS, F.col("month"))).alias("first_step"),
+        )
+        .where(F.col("first_step") <= last_step)
+        .withColumn("series", series("counts.event", "counts.month", "counts.count"))
+        .select("crime_type", "series.*")
+        .select("crime_type", F.inline(F.arrays_zip(*SERIES)))
+    )

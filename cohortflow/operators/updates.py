@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import or_blank
-from cohortflow.operators.cleaning import clean_stays, essential_columns
+from cohortflow.operators.cleaning import interpret, is_stay
 from cohortflow.operators.joins import join_keyed
+from cohortflow.session import materialize
 
 
 def is_delete() -> Column:
@@ -42,20 +43,22 @@ def apply_updates(records: DataFrame, winners: DataFrame) -> DataFrame:
     return rewritten.unionByName(untouched, allowMissingColumns=True)
 
 
-def admission_changes(records: DataFrame, winners: DataFrame) -> DataFrame:
-    """The non-zero net ``change`` that winning updates make to admissions per month and offence.
+def admission_changes(stays: DataFrame, updates: DataFrame) -> DataFrame:
+    """The non-zero net ``change`` that a feed makes to the admissions per month and offence.
 
-    Only the touched records are cleaned: their old rows count against, their new rows in favour.
+    The old stays of each touched record count against, and its winning update, if a stay, in
+    favour. ``stays`` needs only ``record_id``, ``time_step`` and ``crime_type``.
     """
-    touched = winners.select("record_id")
-    replaced = join_keyed(essential_columns(records), touched, ["record_id"], "left_semi")
-    rewritten = essential_columns(winners.where(~is_delete()))
-    signed = replaced.withColumn("sign", F.lit(-1)).unionByName(
-        rewritten.withColumn("sign", F.lit(1))
+    cell = ["time_step", "crime_type"]
+    outcomes = interpret(updates).select(
+        "record_id", "changed_at", "update_id", *cell, (is_stay() & ~is_delete()).alias("counts")
     )
+    winners = materialize(winning_updates(outcomes))
+    replaced = join_keyed(stays, winners.select("record_id"), ["record_id"], "left_semi")
     return (
-        clean_stays(signed)
-        .groupBy("time_step", "crime_type")
+        replaced.select(*cell, F.lit(-1).alias("sign"))
+        .unionByName(winners.where("counts").select(*cell, F.lit(1).alias("sign")))
+        .groupBy(*cell)
         .agg(F.sum("sign").alias("change"))
         .where(F.col("change") != 0)
     )

@@ -57,7 +57,7 @@ def test_a_refresh_equals_a_recount_and_repeats_without_a_write(spark, request,
     revised = [(*cell, before[cell], after[cell]) for cell in before | after]
     revised = [row for row in revised if row[2] != row[3]]
 
-    table = VersionedTable(spark, str(tmp_path))
+    table = VersionedTable(spark, str(tmp_path / "admissions"))
     early = feed.where(F.col("arrived_at") < FEED_START + timedelta(20))
     refresh_admissions(records, early, str(tmp_path))
     for _ in range(2):
