@@ -14,14 +14,17 @@ class RecordStore:
     """A table of records and the batches of changes made to it.
 
     Applying a batch writes only that batch's winning updates, to ``changes/version=<n>``, so its
-    cost does not depend on the size of the table. Deletes stay there as tombstones, which is why
-    a late, older update can undo nothing. ``records/version=<n>`` is the whole table after batch
-    ``n``; :meth:`consolidate` writes one, and :meth:`read` merges any later batches into it.
+    cost does not depend on the size of the table. ``records/version=<n>`` is the whole table after
+    batch ``n``; :meth:`consolidate` writes one, and :meth:`read` merges any later batches into it.
+
+    ``winners/version=<n>`` remembers when each record last changed, deletes included. That is why
+    a late, older update can undo nothing, and why batches up to ``n`` are never read again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._records = VersionedTable(spark, f"{root}/records")
         self._changes = VersionedTable(spark, f"{root}/changes")
+        self._winners = VersionedTable(spark, f"{root}/winners")
 
     def create(self, records: DataFrame) -> None:
         """Store the original records, unless the store already has them."""
@@ -30,25 +33,38 @@ class RecordStore:
 
     def apply(self, updates: DataFrame) -> None:
         """Apply a batch of updates, all or nothing. Applying one again changes no record."""
-        self._changes.write(winning_updates(updates), self._last_batch() + 1)
+        last_batch = max(self._pending(), default=self._consolidated())
+        self._changes.write(winning_updates(updates), last_batch + 1)
 
     def read(self) -> DataFrame:
         """The current records, each with the ``update_id`` that wrote it, or null."""
-        if self._is_consolidated():
-            return self._records.latest()
-        winners = winning_updates(self._changes.read(self._changes.versions()))
-        return apply_updates(self._records.latest(), materialize(winners))
+        if pending := self._pending():
+            return self._merged(materialize(self._winners_after(pending)))
+        return self._records.latest()
 
     def consolidate(self) -> None:
         """Write the current records out as one plain Parquet table, if any batch is pending."""
-        if not self._is_consolidated():
-            self._records.write(self.read(), self._last_batch())
-
-    def _last_batch(self) -> int:
-        return max(self._changes.versions(), default=0)
-
-    def _is_consolidated(self) -> bool:
-        return self._last_batch() in self._records.versions()
+        if pending := self._pending():
+            winners, batch = self._winners_after(pending), pending[-1]
+            self._winners.write(winners, batch)
+            self._records.write(self._merged(self._winners.read([batch], like=winners)), batch)
+
+    def _consolidated(self) -> int:
+        return max(self._records.versions(), default=0)
+
+    def _pending(self) -> list[int]:
+        done = self._consolidated()
+        return [batch for batch in self._changes.versions() if batch > done]
+
+    def _winners_after(self, pending: list[int]) -> DataFrame:
+        """Each record's winning update. One that is already in the table has no ``op`` or values."""
+        changes, done = self._changes.read(pending), self._consolidated()
+        earlier = self._winners.read([done] if done else [], like=changes)
+        marks = earlier.select("record_id", "changed_at", "update_id")
+        return winning_updates(changes.unionByName(marks, allowMissingColumns=True))
+
+    def _merged(self, winners: DataFrame) -> DataFrame:
+        return apply_updates(self._records.latest(), winners.where(F.col("op").isNotNull()))
 
 
 def arrival_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from cohortflow.conventions import LATER_ERA_START
 from cohortflow.functions.dates import parse_date
 from cohortflow.functions.text import is_filled
-from cohortflow.models.training import weighted_sum
 from cohortflow.operators.minimums import attach_minimums
 from cohortflow.operators.series import from_here_on
-from cohortflow.operators.shaping import computed_once, constant_rows
+from cohortflow.operators.shaping import computed_once, constant_rows, one_row_each, row_of
 from cohortflow.operators.survival import observed_stays
 from cohortflow.session import materialize
 
@@ -62,7 +61,9 @@ class _PartialLikelihood:
         self.rows, self.events = summary[:2]
         self._means, self.spreads, event_means = np.array(summary[2:], dtype=float)
         self._event_sums = self.events * (event_means - self._means)
-        self._factors = factors
+        self._weights = [f"weight{i}" for i in range(len(factors))]
+        score = " + ".join(f"{weight} * {name}" for weight, name in zip(self._weights, factors))
+        self._risk = F.greatest(F.exp(F.expr(score)), F.lit(LEAST_RISK))
         self._centred = rows.withColumns(
             {name: F.col(name) - float(mean) for name, mean in zip(factors, self._means)}
         )
@@ -85,10 +86,14 @@ class _PartialLikelihood:
         ]
 
     def at(self, coefficients: np.ndarray) -> _Point:
-        """One pass over the rows."""
-        risk = F.greatest(F.exp(weighted_sum(self._factors, coefficients)), F.lit(LEAST_RISK))
+        """One pass over the rows.
+
+        The coefficients enter as data, not as constants, so all passes share their compiled code.
+        """
+        weights = row_of(**dict(zip(self._weights, coefficients.tolist())))
         totals = (
-            self._centred.withColumn("risk", risk)
+            self._centred.select("*", one_row_each(weights))
+            .withColumn("risk", self._risk)
             .groupBy("stratum", "time")
             .agg(F.count_if("event").alias("events"), *self._per_day)
             .select("events", *self._risk_sets)

@@ -1,5 +1,7 @@
 """Connected components by repeated contraction, for chains of links of any length."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.shaping import one_row_each, row_of
 from cohortflow.session import materialize
 
+MAX_EDGES_IN_ONE_TASK = 250_000
+
 
 def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace values of ``column`` by a stored ``(node, label)`` table; others stay as they are."""
@@ -45,21 +49,42 @@ def _absorptions(edges: DataFrame) -> DataFrame:
     return materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("label")))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _solve_small_graph(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for a graph that has been counted and fits in one task."""
+
+    def solve(graph: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(graph["a"].chunks + graph["b"].chunks).dictionary_encode()
+        nodes, links = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[links[0]] != root[links[1]]).any():
+            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.table({"a": nodes, "b": nodes.take(root)})
+
+    return edges.groupBy().applyInArrow(solve, edges.schema).toDF("node", "label")
+
+
+def connected_components(
+    edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
+) -> DataFrame:
     """``(node, label)`` for every node that an edge ``(a, b)`` joins to another.
 
     Nodes share a label, which is one of them, exactly if a chain of edges joins them. Each step
     moves every node onto the neighbour with the smallest hash. That collapses a star in two steps
     and about halves a chain in each, whatever the order of its names, and finished components drop
     out (compare Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+
+    A step takes a dozen Spark jobs however few edges are left, so the last
+    ``max_edges_in_one_task`` are solved at once.
     """
     edges = _tidy(edges)
     steps = []
-    while not steps or not edges.isEmpty():
+    while edges.count() > max_edges_in_one_task:
         moves = _absorptions(edges)
         steps.append(moves)
         edges = _tidy(relabel(relabel(edges, "a", moves), "b", moves))
-    labels = steps.pop()
+    labels = materialize(_solve_small_graph(edges))
     for moves in reversed(steps):
         labels = materialize(relabel(moves, "label", labels))
     return labels

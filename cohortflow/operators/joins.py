@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.sketches import frequent_values
+
 BROADCAST_LIMIT_SETTING = "spark.cohortflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
@@ -42,13 +44,13 @@ def _join_salting_hot_keys(
 ) -> DataFrame:
     """Spread each frequent key over many tasks, and copy only those keys on the other side.
 
-    The frequent-items sketch names at most ``1 / HOT_KEY_SHARE`` keys and misses none above that
-    share. The salt is the input partition's number: unlike a hash of the row it separates
-    identical copies, and unlike a random number it is the same when a task is retried.
+    At most about ``1 / HOT_KEY_SHARE`` keys are frequent. The salt is the input partition's number:
+    unlike a hash of the row it separates identical copies, and unlike a random number it is the
+    same when a task is retried.
     """
     key_hash = F.xxhash64(*on)
-    hot_keys = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{key}L' for key in hot_keys) or 'NULL'})")
+    hot = frequent_values(rows.select(key_hash.alias("key")), "key", HOT_KEY_SHARE).collect()
+    is_hot = F.col("_key_hash").isin([row.key for row in hot])
     salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)

@@ -1,5 +1,6 @@
 """Quick looks at very large extracts. Each task sends summaries of bounded size, not rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,24 @@ from cohortflow.operators.shaping import computed_once
 # A rank error of at most 1/1000 for percentiles, and a standard error of 0.8% for head counts.
 PERCENTILE_ACCURACY = 1000
 HLL_LOG2_BUCKETS = 14
+# Counters for each value that could be frequent. They hold the error under 6% of the threshold.
+COUNTERS_PER_VALUE = 50
+
+
+def frequent_values(frame: DataFrame, column: str, min_share: float) -> DataFrame:
+    """The values on ``min_share`` of the rows, with their ``estimated_rows`` and ``total_rows``.
+
+    One pass fills a frequent-items sketch, so rare values never cross a shuffle. Its estimates err
+    only upwards: no frequent value is missed, but one just short of the share may be named.
+    """
+    most = math.ceil(1 / min_share)
+    sizes = F.lit(2 * most), F.lit(COUNTERS_PER_VALUE * most)
+    summary = frame.agg(
+        F.call_function("approx_top_k", F.col(column), *sizes).alias("top"),
+        F.count("*").alias("total_rows"),
+    )
+    listed = summary.select(F.inline("top").alias(column, "estimated_rows"), "total_rows")
+    return listed.where(F.col("estimated_rows") / F.col("total_rows") >= min_share)
 
 
 def approx_stay_quantiles(
@@ -61,23 +80,7 @@ def approx_distinct_people(records: DataFrame, years: range = YEARS, span: int =
 
 
 def approx_frequent_charge_sets(records: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The whole combinations of charges held by at least ``min_share`` of the charged records.
-
-    A frequent-items sketch names at most ``2 / min_share`` candidates and misses no frequent
-    set. A second pass counts only those, so the very many rare sets never cross a shuffle.
-    """
+    """The whole combinations of charges held by about ``min_share`` or more of charged records."""
     listed = records.select(F.array_join(charges(), " + ").alias("charge_set"))
-    charge_set = F.col("charge_set")
-    sets = computed_once(listed, "charge_set").where(charge_set != "")
-    candidates = sets.freqItems(["charge_set"], min_share / 2).first()[0]
-    counts = sets.groupBy(F.when(charge_set.isin(candidates), charge_set).alias("charge_set")).agg(
-        F.count("*").alias("estimated_rows")
-    )
-    summary = counts.agg(
-        F.collect_list(F.struct(*counts.columns)).alias("sets"),
-        F.sum("estimated_rows").alias("total_rows"),
-    )
-    is_frequent = F.col("estimated_rows") / F.col("total_rows") >= min_share
-    return summary.select(F.inline("sets"), "total_rows").where(
-        charge_set.isNotNull() & is_frequent
-    )
+    charged = computed_once(listed, "charge_set").where(F.col("charge_set") != "")
+    return frequent_values(charged, "charge_set", min_share)

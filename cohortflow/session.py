@@ -57,11 +57,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that it outlives the loss of executors.
 
     It is written as Parquet rather than checkpointed. A checkpoint inherits the size estimate of
-    its plan, which joins in a loop inflate until planning takes longer than the work.
+    its plan, which joins in a loop inflate until planning takes longer than the work. The write
+    refuses a folder that exists, so the one that is removed at exit is always this call's own.
     """
     spark = frame.sparkSession
     path = new_work_folder(spark, "step")
-    frame.write.parquet(path)
+    frame.write.mode("errorifexists").parquet(path)
+    files.remove_at_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(files.literal(path))
 
 

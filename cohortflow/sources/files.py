@@ -82,3 +82,9 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         stream.write(f"{line}\n".encode())
     finally:
         stream.close()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)

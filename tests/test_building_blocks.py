@@ -60,14 +60,16 @@ def test_series_are_filled_and_carried_forward_within_their_group(spark):
     assert_rows(own_span, [("a", 2, 5), ("a", 3, 0), ("a", 4, 6), ("b", 3, 7)])
 
 
-def test_components_of_a_long_chain_a_large_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("in_one_task", [0, 300, 10_000], ids=["never", "at the end", "at once"])
+def test_components_of_a_long_chain_a_large_star_and_a_random_graph(spark, in_one_task):
     draw = random.Random(3)
     edges = [(f"chain{i}", f"chain{i + 1}") for i in range(500)]
     edges += [(f"ray{i}", "star") for i in range(500)]
+    edges += [("nul\x00a", "left"), ("nul\x00b", "right")]
     edges += [tuple(map(str, draw.sample(range(600), 2))) for _ in range(330)]
     table = spark.createDataFrame(pa.table(dict(zip("ab", zip(*edges, ("loop", "loop"))))))
     members = defaultdict(set)
-    for node, label in tuples(connected_components(table)):
+    for node, label in tuples(connected_components(table, in_one_task)):
         members[label].add(node)
     assert set(map(frozenset, members.values())) == components(edges)
     assert all(label in nodes for label, nodes in members.items())

@@ -63,3 +63,13 @@ def test_frequent_charge_sets_are_exactly_those_above_the_share(spark, data_dir)
     total = sets.total()
     expected = [(name, rows, total) for name, rows in sets.items() if rows * 200 >= total]
     assert_rows(offences.approx_frequent_charge_sets(spark, data_dir), expected)
+
+
+def test_frequent_values_stay_within_their_error_among_very_many_rare_ones(spark):
+    place = F.col("id") * 7919 % 400_000
+    value = F.when(place < 130_000, -1).when(place < 132_000, -2).when(place < 133_800, -3)
+    rows = spark.range(400_000, numPartitions=4).select(value.otherwise(place).alias("value"))
+    found = sorted(tuples(sketches.frequent_values(rows, "value", 0.005)))
+    assert [(name, total) for name, _, total in found] == [(-2, 400_000), (-1, 400_000)]
+    for (_, estimate, _), exact in zip(found, (2000, 130_000)):
+        assert exact <= estimate <= exact + 0.06 * 2000

@@ -1,6 +1,7 @@
 """The batch jobs over the feed of changes: merging, refreshing and status history."""
 
 import random
+import shutil
 from collections import Counter
 from datetime import timedelta
 
@@ -46,6 +47,20 @@ def test_a_late_older_update_revives_nothing_and_a_failed_batch_changes_nothing(
     assert_rows(store.read().select("record_id", "update_id"), [("other", None)])
 
 
+def test_consolidated_batches_can_be_expired_without_forgetting_a_delete(spark, tmp_path):
+    store = RecordStore(spark, str(tmp_path))
+    store.create(frame(spark, [record()]))
+    batches = [update(5, changed=10, op="delete")], [update(6, changed=11, record_id="new")]
+    for batch in batches:
+        store.apply(frame(spark, batch, UPDATES))
+        store.consolidate()
+        shutil.rmtree(tmp_path / "changes")
+
+    older = [update(7, changed=1), update(8, changed=2, record_id="new", op="delete")]
+    store.apply(frame(spark, older, UPDATES))
+    assert_rows(store.read().select("record_id", "update_id"), [("new", 6)])
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_a_refresh_equals_a_recount_and_repeats_without_a_write(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
