@@ -5,10 +5,11 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow import schemas
-from cohortflow.conventions import MODEL_START_STEP, RETURN_RATE, SNAPSHOT_STEP, YEARS
+from cohortflow.conventions import CAP_MONTHS, MODEL_START_STEP, RETURN_RATE, SNAPSHOT_STEP, YEARS
 from cohortflow.jobs import (
     intake,
     load_years,
@@ -18,9 +19,10 @@ from cohortflow.jobs import (
     refresh,
     saved_exports,
 )
-from cohortflow.plans.catalog import QUERIES
+from cohortflow.operators import model_checks
+from cohortflow.plans.catalog import QUERIES, parameters_of
 from cohortflow.session import build_session
-from cohortflow.sources import csv_files, tables, yearly_files
+from cohortflow.sources import csv_files, saved_files, tables, yearly_files
 from cohortflow.streaming import feed, records
 from cohortflow.streaming.batches import arriving_files
 
@@ -47,6 +49,23 @@ def year_range(text: str) -> range:
     return years
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """Read ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _assumptions(args: Arguments) -> model_inputs.Assumptions:
+    return model_inputs.Assumptions(args.rate, args.month, args.cap, args.drop_repeats)
+
+
+def _write_or_show(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _print_run(run: model_inputs.Run) -> None:
     for name, value in {**run.funnel, **run.paths}.items():
         print(f"{name}: {value}")
@@ -55,13 +74,35 @@ def _print_run(run: model_inputs.Run) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Build the three model tables from yearly files and publish them under a run tag."""
     where = args.input, args.destination, args.tag
-    _print_run(model_inputs.publish_model_inputs(spark, *where, args.years, args.rate, args.month))
+    _print_run(model_inputs.publish_model_inputs(spark, *where, args.years, _assumptions(args)))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Build the three model tables from yearly files and export them as time-stamped CSV."""
     job = model_inputs.export_model_inputs if args.returns else model_inputs.export_no_return_inputs
-    _print_run(job(spark, args.input, args.destination, args.years, args.save))
+    options = {"save": args.save, "row_numbers": args.row_numbers}
+    _print_run(job(spark, args.input, args.destination, args.years, _assumptions(args), **options))
+
+
+def _check_run(spark: SparkSession, args: Arguments) -> None:
+    """Check the tables of a published run, and fail if they would mislead the model."""
+    published = model_inputs.read_published(spark, args.published, args.tag)
+    findings = model_checks.check_model_tables(published)
+    _write_or_show(findings.orderBy(F.desc("is_error"), "rule", "subject"), args.output)
+    if errors := findings.where("is_error").count():
+        raise csv_files.BadInputError(f"the run {args.tag} has errors: {errors}")
+
+
+def _compare_runs(spark: SparkSession, args: Arguments) -> None:
+    """Compare two published runs per offence, the largest change in population first."""
+
+    def steady_state(tag: str) -> DataFrame:
+        rate = model_inputs.published_facts(spark, args.published, tag)["rate"]
+        published = model_inputs.read_published(spark, args.published, tag)
+        return model_checks.steady_state_check(published, rate=rate)
+
+    changes = model_checks.compare_steady_states(*map(steady_state, (args.before, args.after)))
+    _write_or_show(changes.orderBy(F.abs("implied_change").desc(), "crime_type"), args.output)
 
 
 def _one_year(spark: SparkSession, args: Arguments) -> None:
@@ -81,6 +122,12 @@ def _import_years(spark: SparkSession, args: Arguments) -> None:
     tables.write_new_tables(args.destination, **found)
 
 
+def _import_snapshots(spark: SparkSession, args: Arguments) -> None:
+    """Stack saved population files into the table that the snapshot queries read."""
+    saved = saved_files.scan_saved_populations(spark, args.input, args.prefix)
+    tables.write_new_tables(args.destination, saved_populations=saved)
+
+
 def _load_years(spark: SparkSession, args: Arguments) -> None:
     """Load new and changed yearly files into a stored table of stays."""
     print("loaded:", *load_years.load_years(spark, args.input, args.destination))
@@ -133,11 +180,18 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query, and write its result as Parquet or show its first rows."""
-    result = QUERIES[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    query = QUERIES[args.name]
+    defaults = parameters_of(query)
+    try:
+        given = {name: type(defaults[name])(value) for name, value in args.set}
+    except (KeyError, ValueError) as fault:
+        raise csv_files.BadInputError(f"{args.name} takes {defaults or 'no parameters'}") from fault
+    _write_or_show(query(spark, args.tables, **given), args.output)
+
+
+def _query_help(name: str) -> str:
+    defaults = (f" [{key}={value}]" for key, value in parameters_of(QUERIES[name]).items())
+    return f"{name}{''.join(defaults)}: {QUERIES[name].__doc__}"
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -149,24 +203,36 @@ def build_parser() -> argparse.ArgumentParser:
         "tables": {"required": True, "help": "the folder of <table>.parquet tables"},
         "destination": {"required": True, "help": "the folder to write to"},
         "years": {"type": year_range, "default": YEARS, "help": "such as 2000-2020, the default"},
+        "rate": {"type": float, "default": RETURN_RATE, "help": "the share who return"},
+        "month": {"type": int, "default": SNAPSHOT_STEP, "help": "the snapshot's month number"},
+        "cap": {"type": int, "default": CAP_MONTHS, "help": "the longest stay, in months"},
+        "drop-repeats": {"action": "store_true", "help": "count each record once, as last filed"},
+        "published": {"required": True, "help": "the folder that runs were published to"},
+        "output": {"help": "a new folder for the result; without it, the first rows are shown"},
     }
+    modelling = ("input", "destination", "years", "rate", "month", "cap", "drop-repeats")
+    repeatable = {"action": "append", "type": assignment, "default": [], "metavar": "KEY=VALUE"}
 
     def command(name: str, handler: Handler, *options: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
-        sub.add_argument(
-            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-        )
+        sub.add_argument("--conf", help="a Spark setting", **repeatable)
         for option in options:
             sub.add_argument(f"--{option}", **shared[option])
         return sub
 
-    sub = command("publish", _publish, "input", "destination", "years")
+    sub = command("publish", _publish, *modelling)
     sub.add_argument("--tag", required=True, help="names the run; a rerun replaces its tables")
-    sub.add_argument("--rate", type=float, default=RETURN_RATE, help="the share who return")
-    sub.add_argument("--month", type=int, default=SNAPSHOT_STEP, help="the snapshot's month number")
 
-    sub = command("export", _export, "input", "destination", "years")
+    sub = command("check-run", _check_run, "published", "output")
+    sub.add_argument("tag")
+
+    sub = command("compare-runs", _compare_runs, "published", "output")
+    sub.add_argument("before", help="the tag of the earlier run")
+    sub.add_argument("after", help="the tag of the later run")
+
+    sub = command("export", _export, *modelling)
+    sub.add_argument("--row-numbers", action="store_true", help="number the rows in a first column")
     switch = {"action": argparse.BooleanOptionalAction, "default": True}
     sub.add_argument("--returns", help="whether released people return in the model", **switch)
     sub.add_argument("--save", help="whether to export, or only check and count", **switch)
@@ -178,6 +244,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("import-years", _import_years, "input", "destination", "years")
     sub.add_argument("--minimums", help="a CSV file with the header CRIME,MM")
 
+    sub = command("import-snapshots", _import_snapshots, "input", "destination")
+    sub.add_argument("--prefix", default="total_population", help="as in <prefix><stamp>.csv")
+
     sub = command("reshape-admissions", _reshape_admissions, "input", "destination")
     sub.add_argument("--prefix", required=True, help="the files are named <prefix><stamp>.csv")
 
@@ -195,11 +264,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--tables", help=shared["tables"]["help"])
     sub.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
 
-    sub = command("query", _query, "tables")
+    sub = command("query", _query, "tables", "output")
     sub.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
-    sub.add_argument("--output", help="a new folder for the result")
+    sub.add_argument("--set", help="a parameter of the query, as listed below", **repeatable)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items())
+    sub.epilog = "\n".join(map(_query_help, QUERIES))
     return parser
 
 
@@ -208,7 +277,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cohortflow").setLevel(logging.INFO)
-    spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
+    spark = build_session(dict(args.conf))
     try:
         args.handler(spark, args)
     except csv_files.BadInputError as refusal:

@@ -6,9 +6,8 @@ names the delivery it came from by size and time of change. A year without such
 whose file has changed since, is loaded again.
 """
 
-import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from cohortflow.operators.cleaning import interpret, is_stay, stay_columns
 from cohortflow.operators.shaping import constant_rows
 from cohortflow.schemas import STAYS
 from cohortflow.sources import files
+from cohortflow.sources.receipts import read_receipt, void_receipt, write_receipt
 from cohortflow.sources.yearly_files import scan_years, year_of_path, year_path, years_present
 
 log = logging.getLogger(__name__)
@@ -27,15 +27,10 @@ def _receipt_path(destination: str, year: int) -> str:
 
 
 def receipts(spark: SparkSession, destination: str) -> dict[int, dict]:
-    """The receipts of the completely loaded years. A voided or cut-off receipt is none."""
-    found = {}
-    for entry in files.matching(spark, destination, "loaded/*.json"):
-        try:
-            receipt = json.loads(files.first_line(spark, entry.path))
-        except json.JSONDecodeError:
-            continue
-        found[receipt["source_year"]] = receipt
-    return found
+    """The receipts of the completely loaded years."""
+    entries = files.matching(spark, destination, "loaded/*.json")
+    found = (read_receipt(spark, entry.path) for entry in entries)
+    return {receipt["source_year"]: receipt for receipt in found if receipt}
 
 
 def _deliveries(spark: SparkSession, input_folder: str) -> dict[int, str]:
@@ -92,28 +87,33 @@ def load_years(
         years = due[start : start + years_per_commit]
         records = scan_years(spark, input_folder, years)
         for year in loaded.keys() & years:
-            files.write_line(spark, _receipt_path(destination, year), "")
+            void_receipt(spark, _receipt_path(destination, year))
         for year, rows in _replace_years(records, years, f"{destination}/stays").items():
             receipt = {"source_year": year, "rows_read": rows, "delivery": deliveries[year]}
-            files.write_line(spark, _receipt_path(destination, year), json.dumps(receipt))
+            write_receipt(spark, _receipt_path(destination, year), receipt)
             log.info("loaded %d rows of %d", rows, year)
     return due
 
 
-def read_loaded_stays(spark: SparkSession, destination: str) -> DataFrame:
-    """The stored stays of the completely loaded years."""
+def _stays_of_years(spark: SparkSession, destination: str, years: Iterable[int]) -> DataFrame:
     table = f"{destination}/stays"
-    paths = [files.literal(f"{table}/source_year={year}") for year in receipts(spark, destination)]
+    paths = [files.literal(f"{table}/source_year={year}") for year in years]
     reader = spark.read.schema(STAYS)
     return (reader.option("basePath", table) if paths else reader).parquet(*paths).to(STAYS)
 
 
+def read_loaded_stays(spark: SparkSession, destination: str) -> DataFrame:
+    """The stored stays of the completely loaded years."""
+    return _stays_of_years(spark, destination, receipts(spark, destination))
+
+
 def load_summary(spark: SparkSession, destination: str) -> DataFrame:
     """Per loaded year: the rows read, and the stays, offences and days now stored."""
-    rows_read = [(year, entry["rows_read"]) for year, entry in receipts(spark, destination).items()]
+    loaded = receipts(spark, destination)
+    rows_read = [(year, receipt["rows_read"]) for year, receipt in loaded.items()]
     years = constant_rows(spark, rows_read, "source_year int, rows_read bigint")
     stored = (
-        read_loaded_stays(spark, destination)
+        _stays_of_years(spark, destination, loaded)
         .groupBy("source_year")
         .agg(
             F.count("*").alias("stays"),

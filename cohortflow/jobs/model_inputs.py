@@ -2,13 +2,14 @@
 
 import logging
 import re
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.conventions import RETURN_RATE, SNAPSHOT_STEP, YEARS
+from cohortflow.conventions import CAP_MONTHS, RETURN_RATE, SNAPSHOT_STEP, YEARS
+from cohortflow.operators.cleaning import essential_columns
 from cohortflow.operators.model_tables import (
     ModelTables,
     Tallies,
@@ -17,9 +18,13 @@ from cohortflow.operators.model_tables import (
     tally,
     undiscounted_inputs,
 )
+from cohortflow.operators.numbering import number_by_key
+from cohortflow.operators.quality import latest_filings
 from cohortflow.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from cohortflow.session import run_together
-from cohortflow.sources.csv_files import BadInputError, read_csv, write_csv_stamped
+from cohortflow.sources.csv_files import BadInputError, write_csv_stamped
+from cohortflow.sources.receipts import read_receipt, void_receipt, write_receipt
+from cohortflow.sources.saved_files import SAVED_POPULATION_FILE, read_saved
 from cohortflow.sources.tables import read_parquet
 from cohortflow.sources.yearly_files import scan_years
 
@@ -32,13 +37,12 @@ TRANSITIONS = schema_of(
     compartment_duration=INT,
     crime_type=TEXT,
 )
-POPULATION = schema_of(compartment=TEXT, total_population=LONG, time_step=INT, crime_type=TEXT)
 PUBLISHED_SCHEMAS = {
     "outflows": schema_of(
         time_step=INT, crime_type=TEXT, total_population=DOUBLE, compartment=TEXT, outflow_to=TEXT
     ),
     "transitions": TRANSITIONS,
-    "total_population": POPULATION,
+    "total_population": SAVED_POPULATION_FILE,
 }
 EXPORTED_SCHEMAS = {
     **PUBLISHED_SCHEMAS,
@@ -53,6 +57,30 @@ EXPORT_ORDER = {
 }
 
 
+@dataclass(frozen=True)
+class Assumptions:
+    """What a run takes as given.
+
+    ``rate`` is the share of released people who return, ``time_step`` the month that labels the
+    population, and ``cap`` the longest stay in months. With ``drop_repeats``, a record that was
+    filed several times counts once, as last filed.
+    """
+
+    rate: float = RETURN_RATE
+    time_step: int = SNAPSHOT_STEP
+    cap: int = CAP_MONTHS
+    drop_repeats: bool = False
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.rate < 1:
+            raise BadInputError(f"the return rate must be at least 0 and below 1, not {self.rate}")
+        if self.cap < 1:
+            raise BadInputError(f"the cap must be at least one month, not {self.cap}")
+
+
+USUAL_ASSUMPTIONS = Assumptions()
+
+
 @dataclass(frozen=True)
 class Run:
     """What a job did: the rows left by each cleaning step, its tables, and where they went."""
@@ -69,30 +97,57 @@ def report_funnel(tallies: Tallies) -> dict[str, int]:
     return funnel
 
 
-def _tagged_paths(destination: str, tag: str) -> dict[str, str]:
+def _tally_records(records: DataFrame, assumptions: Assumptions, store: bool = True) -> Tallies:
+    if assumptions.drop_repeats:
+        records = latest_filings(essential_columns(records))
+    return tally(records, cap=assumptions.cap, store=store)
+
+
+def _checked(tag: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", tag):
         raise BadInputError(f"a run tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-    return {name: f"{destination}/{name}/tag={tag}" for name in ModelTables._fields}
+    return tag
 
 
-def write_published(tables: ModelTables, destination: str, tag: str) -> dict[str, str]:
+def _tagged_paths(destination: str, tag: str) -> dict[str, str]:
+    return {name: f"{destination}/{name}/tag={_checked(tag)}" for name in ModelTables._fields}
+
+
+def _receipt_path(destination: str, tag: str) -> str:
+    return f"{destination}/_runs/{_checked(tag)}.json"
+
+
+def write_published(
+    tables: ModelTables, destination: str, tag: str, facts: Mapping[str, object]
+) -> dict[str, str]:
     """Write each table as Parquet to ``<destination>/<table>/tag=<tag>`` and return the paths.
 
     The tag's own folders are overwritten, even by an empty table, and other tags are left alone.
-    The three writes commit one by one, so after a failure publish the tag again.
+    The three writes commit one by one, so the tag counts as published only once the ``facts`` of
+    the run are in ``<destination>/_runs/<tag>.json``.
     """
-    paths = _tagged_paths(destination, tag)
+    spark, paths = tables.outflows.sparkSession, _tagged_paths(destination, tag)
 
     def write(name: str, table: DataFrame) -> None:
         table.to(PUBLISHED_SCHEMAS[name]).write.mode("overwrite").parquet(paths[name])
 
-    writes = (partial(write, name, table) for name, table in tables._asdict().items())
-    run_together(tables.outflows.sparkSession, *writes)
+    void_receipt(spark, _receipt_path(destination, tag))
+    run_together(spark, *(partial(write, name, table) for name, table in tables._asdict().items()))
+    write_receipt(spark, _receipt_path(destination, tag), facts)
     return paths
 
 
+def published_facts(spark: SparkSession, destination: str, tag: str) -> dict:
+    """The years, assumptions and row counts of a tag. Refuses one whose run did not finish."""
+    facts = read_receipt(spark, _receipt_path(destination, tag))
+    if facts is None:
+        raise BadInputError(f"{destination} holds no finished run tagged {tag}")
+    return facts
+
+
 def read_published(spark: SparkSession, destination: str, tag: str) -> ModelTables:
-    """The tables published under a tag."""
+    """The tables published under a tag. Refuses one whose run did not finish."""
+    published_facts(spark, destination, tag)
     paths = _tagged_paths(destination, tag)
     return ModelTables(
         **{name: read_parquet(spark, paths[name], PUBLISHED_SCHEMAS[name]) for name in paths}
@@ -104,30 +159,43 @@ def publish_model_inputs(
     input_folder: str,
     destination: str,
     tag: str,
-    years: Iterable[int] = YEARS,
-    rate: float = RETURN_RATE,
-    time_step: int = SNAPSHOT_STEP,
+    years: Sequence[int] = YEARS,
+    assumptions: Assumptions = USUAL_ASSUMPTIONS,
 ) -> Run:
     """Build the model tables from the yearly files and publish them under a run tag.
 
     A bad tag, a missing year or a missing column fails before anything is read or written.
     """
-    _tagged_paths(destination, tag)
-    tallies = tally(scan_years(spark, input_folder, years))
-    tables = model_inputs(tallies, rate, time_step)
-    return Run(report_funnel(tallies), tables, write_published(tables, destination, tag))
+    tag = _checked(tag)
+    tallies = _tally_records(scan_years(spark, input_folder, years), assumptions)
+    funnel = report_funnel(tallies)
+    tables = model_inputs(tallies, assumptions.rate, assumptions.time_step)
+    facts = {"years": list(years), **asdict(assumptions), **funnel}
+    return Run(funnel, tables, write_published(tables, destination, tag, facts))
+
+
+def write_exports(
+    tables: ModelTables, folder: str, stamp: int | None = None, row_numbers: bool = False
+) -> dict[str, str]:
+    """Export the tables, sorted by key, as ``<table><epoch seconds>.csv``; return the paths.
+
+    ``row_numbers`` adds a first column that counts from 0, for readers that expect an index.
+    """
 
+    def ordered(table: DataFrame, keys: list[str]) -> DataFrame:
+        return number_by_key(table, keys).orderBy("row_no") if row_numbers else table.orderBy(keys)
 
-def write_exports(tables: ModelTables, folder: str, stamp: int | None = None) -> dict[str, str]:
-    """Export the tables, sorted by key, as ``<table><epoch seconds>.csv``; return the paths."""
-    ordered = {name: table.orderBy(EXPORT_ORDER[name]) for name, table in tables._asdict().items()}
-    return write_csv_stamped(ordered, folder, stamp)
+    frames = {name: ordered(table, EXPORT_ORDER[name]) for name, table in tables._asdict().items()}
+    return write_csv_stamped(frames, folder, stamp)
 
 
 def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> ModelTables:
-    """The tables of one export, from the paths that its job returned."""
+    """The tables of one export, without row numbers, from the paths that its job returned."""
     return ModelTables(
-        **{name: read_csv(spark, paths[name], schema) for name, schema in EXPORTED_SCHEMAS.items()}
+        **{
+            name: read_saved(spark, [paths[name]], schema).select(schema.names)
+            for name, schema in EXPORTED_SCHEMAS.items()
+        }
     )
 
 
@@ -135,28 +203,38 @@ def export_model_inputs(
     spark: SparkSession,
     input_folder: str,
     destination: str,
-    years: Iterable[int] = YEARS,
+    years: Sequence[int] = YEARS,
+    assumptions: Assumptions = USUAL_ASSUMPTIONS,
+    *,
     save: bool = True,
     stamp: int | None = None,
+    row_numbers: bool = False,
 ) -> Run:
     """Export the model tables as time-stamped CSV, with outflows not yet discounted.
 
     With ``save`` off, the files are checked and counted, and nothing is written anywhere.
     """
-    tallies = tally(scan_years(spark, input_folder, years), store=save)
-    funnel, tables = report_funnel(tallies), undiscounted_inputs(tallies)
-    return Run(funnel, tables, write_exports(tables, destination, stamp) if save else {})
+    tallies = _tally_records(scan_years(spark, input_folder, years), assumptions, store=save)
+    funnel = report_funnel(tallies)
+    tables = undiscounted_inputs(tallies, assumptions.rate, assumptions.time_step)
+    paths = write_exports(tables, destination, stamp, row_numbers) if save else {}
+    return Run(funnel, tables, paths)
 
 
 def export_no_return_inputs(
     spark: SparkSession,
     input_folder: str,
     destination: str,
-    years: Iterable[int] = YEARS,
+    years: Sequence[int] = YEARS,
+    assumptions: Assumptions = USUAL_ASSUMPTIONS,
+    *,
     save: bool = True,
     stamp: int | None = None,
+    row_numbers: bool = False,
 ) -> Run:
     """Like :func:`export_model_inputs`, for a model in which nobody returns to prison."""
-    tallies = tally(scan_years(spark, input_folder, years), store=save)
-    funnel, tables = report_funnel(tallies), no_return_inputs(tallies)
-    return Run(funnel, tables, write_exports(tables, destination, stamp) if save else {})
+    tallies = _tally_records(scan_years(spark, input_folder, years), assumptions, store=save)
+    funnel = report_funnel(tallies)
+    tables = no_return_inputs(tallies, assumptions.time_step)
+    paths = write_exports(tables, destination, stamp, row_numbers) if save else {}
+    return Run(funnel, tables, paths)

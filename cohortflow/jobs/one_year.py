@@ -12,12 +12,8 @@ from cohortflow.operators.cleaning import clean_stays
 from cohortflow.operators.life_tables import daily_hazard, order_by_frequency, release_hazard
 from cohortflow.operators.model_tables import tally
 from cohortflow.schemas import DOUBLE, INT, TEXT, schema_of
-from cohortflow.sources.csv_files import (
-    SAVED_ADMISSIONS_FILE,
-    read_csv,
-    write_csv,
-    write_csv_stamped,
-)
+from cohortflow.sources.csv_files import read_csv, write_csv, write_csv_stamped
+from cohortflow.sources.saved_files import SAVED_ADMISSIONS_FILE
 from cohortflow.sources.yearly_files import scan_records, year_path
 
 DAILY_HAZARD_FILE = schema_of(LOS=INT, transition=DOUBLE, CRIME=TEXT)

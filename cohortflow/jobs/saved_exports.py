@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.conventions import MODEL_START_STEP
 from cohortflow.operators.outflows import reshape_saved_admissions
 from cohortflow.operators.snapshots import restamp_population
-from cohortflow.sources.csv_files import csv_writer, read_csv, scan_saved_admissions
+from cohortflow.sources.csv_files import csv_writer, read_csv
+from cohortflow.sources.saved_files import scan_saved_admissions
 from cohortflow.sources.tables import write_new_tables
 
 

@@ -13,7 +13,7 @@ from cohortflow.conventions import CAP_DAYS, CAP_MONTHS, RECENT_YEARS, steps_of
 from cohortflow.functions.lengths import cap_duration
 from cohortflow.functions.offences import offence_key
 from cohortflow.operators.numbering import number_by_key
-from cohortflow.operators.series import count_spans, from_here_on, up_to_here
+from cohortflow.operators.series import count_spans, fill_steps, from_here_on, up_to_here
 
 OFFENCE = ("crime_type",)
 
@@ -75,6 +75,24 @@ def daily_hazard(stays: DataFrame, cap: int = CAP_DAYS) -> DataFrame:
     return release_hazard(duration_histogram(stays, "los_days", cap))
 
 
+def remaining_stay(stays: DataFrame) -> DataFrame:
+    """Per offence and whole ``years_served``, how much longer those still inside go on to stay."""
+    year_of_exit = F.floor((cap_duration() - 1) / 12).cast("int").alias("years_served")
+    exits = stays.groupBy(*OFFENCE, year_of_exit).agg(
+        F.count("*").alias("exits"), F.sum(cap_duration()).alias("months")
+    )
+    later = from_here_on(OFFENCE, "years_served")
+    still_inside = F.sum("exits").over(later)
+    months_left = F.sum("months").over(later) - still_inside * F.col("years_served") * 12
+    return fill_steps(exits, OFFENCE, "years_served", first=0).select(
+        *OFFENCE,
+        "years_served",
+        still_inside.alias("still_inside"),
+        (months_left / still_inside).alias("mean_months_left"),
+        (F.col("exits") / still_inside).alias("share_out_in_a_year"),
+    )
+
+
 def pooled_hazard(stays: DataFrame, min_stays: int = 100) -> DataFrame:
     """Release rates with offences of fewer than ``min_stays`` pooled as ``OTHER|<class>``."""
     histogram = _with_cohort_size(duration_histogram(stays, by=("crime_type", "crime_class")))

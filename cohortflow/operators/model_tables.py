@@ -3,17 +3,10 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.conventions import (
-    CAP_MONTHS,
-    PRISON,
-    RECENT_YEARS,
-    RETURN_RATE,
-    SNAPSHOT_STEP,
-    steps_of,
-)
+from cohortflow.conventions import CAP_MONTHS, RETURN_RATE, SNAPSHOT_STEP
 from cohortflow.functions.lengths import cap_duration
 from cohortflow.operators.cleaning import funnel_counts, interpret, is_in_custody, is_stay
 from cohortflow.operators.outflows import (
@@ -129,44 +122,3 @@ def stacked(tables: ModelTables) -> DataFrame:
         .unionByName(rows("transitions", tables.transitions, "compartment_duration"))
         .unionByName(rows("total_population", population, "time_step"))
     )
-
-
-def steady_state_check(
-    tables: ModelTables, years: range = RECENT_YEARS, rate: float = RETURN_RATE
-) -> DataFrame:
-    """Set each offence's population against recent intake times mean stay (Little's law).
-
-    It reads only the model tables, so it can check published ones. ``rate`` is the return rate by
-    which their outflows were discounted.
-    """
-    months, value = F.col("compartment_duration"), F.col("total_population")
-    earlier = (
-        Window.partitionBy("crime_type").orderBy(months).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    mean_stay = (
-        tables.transitions.where(F.col("compartment") == PRISON)
-        .withColumn("reaching", F.coalesce(F.product(1 - value).over(earlier), F.lit(1.0)))
-        .groupBy("crime_type")
-        .agg(F.sum(months * value * F.col("reaching")).alias("mean_months"))
-    )
-    period = steps_of(years)
-    intake = (
-        tables.outflows.where(F.col("time_step").between(period[0], period[-1]))
-        .groupBy("crime_type")
-        .agg((F.sum(value) / (1.0 - rate) / len(period)).alias("monthly_admissions"))
-    )
-    held = tables.total_population.select("crime_type", value.alias("population"))
-    implied = F.col("monthly_admissions") * F.col("mean_months")
-    return (
-        mean_stay.join(intake, "crime_type", "left")
-        .join(held, "crime_type", "left")
-        .fillna(0, ["monthly_admissions", "population"])
-        .select(
-            "crime_type",
-            "mean_months",
-            "monthly_admissions",
-            implied.alias("implied_population"),
-            "population",
-            F.try_divide("population", implied).alias("ratio"),
-        )
-    )

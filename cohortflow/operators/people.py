@@ -5,17 +5,21 @@ id on a third of all records thus costs a window as long as the calendar, not as
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.lengths import stay_days, stay_months
 from cohortflow.operators.cleaning import interpret, is_stay
 from cohortflow.operators.shaping import one_row_each, row_of
+from cohortflow.operators.survival import kaplan_meier
 
 # Releases up to this day leave three full years in which to see a return.
 LAST_FOLLOWED_RELEASE = date(2017, 12, 31)
 FOLLOW_UP_DAYS = 1095
+# The yearly files show no new commitment after this day.
+LAST_FILED_DAY = date(2020, 12, 31)
 
 
 def _identified(rows: DataFrame) -> DataFrame:
@@ -83,6 +87,22 @@ def observed_return_schedule(records: DataFrame, until: date = LAST_FOLLOWED_REL
     )
 
 
+def return_curve(records: DataFrame, as_of: date = LAST_FILED_DAY) -> DataFrame:
+    """Per class and month since release, the chance of a return and the share still out.
+
+    Every release before ``as_of`` counts for as long as it could be followed, so unlike the
+    three-year schedule this uses recent releases too, and goes on beyond the third year.
+    """
+    followed, days = stay_days("released_on", F.lit(as_of)), F.col("days_to_return")
+    returns = F.when(days <= followed, F.col("releases")).otherwise(0)
+    counts = (
+        days_to_return(records, ["crime_class"], until=as_of - timedelta(days=1))
+        .groupBy("crime_class", stay_months(F.least(days, followed)).alias("duration"))
+        .agg(F.sum(returns).alias("returned"), F.sum(F.col("releases") - returns).alias("censored"))
+    )
+    return kaplan_meier(counts, "crime_class", "returned")
+
+
 def return_offence_matrix(stays: DataFrame) -> DataFrame:
     """How often a stay for one offence is followed by the same person's stay for another.
 

@@ -103,3 +103,15 @@ def repeated_records(records: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def latest_filings(records: DataFrame) -> DataFrame:
+    """One row per ``record_id``: the one in the latest yearly file, with the latest release.
+
+    The other columns settle any tie, so the choice does not depend on the order of the rows.
+    """
+    others = [name for name in records.columns if name not in ("record_id", "source_year")]
+    filing = F.struct("source_year", parse_date("latest_release_date").alias("_released"), *others)
+    latest = records.select("record_id", filing.alias("filing")).groupBy("record_id")
+    chosen = latest.agg(F.max("filing").alias("filing")).select("record_id", "filing.*")
+    return chosen.select(records.columns)

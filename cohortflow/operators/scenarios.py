@@ -1,33 +1,85 @@
-"""Transitions tables under other assumptions, in the layout that the population model reads."""
+"""Transitions tables under other assumptions, and what ending mandatory minimums would save."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.conventions import PRISON, RELEASE
-from cohortflow.functions.lengths import TERM_DAYS_PER_YEAR, sentence_days, stay_months
+from cohortflow.conventions import CAP_MONTHS, PRISON, RECENT_YEARS, RELEASE, steps_of
+from cohortflow.functions.lengths import (
+    TERM_DAYS_PER_YEAR,
+    cap_duration,
+    sentence_days,
+    stay_months,
+)
 from cohortflow.functions.offences import class_of_key
 from cohortflow.operators.cleaning import clean_stays
 from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.minimums import attach_minimums
 from cohortflow.operators.people import observed_return_schedule
-from cohortflow.operators.transitions import transitions
+from cohortflow.operators.survival import censored_survival
+from cohortflow.operators.transitions import (
+    append_transitions,
+    as_transitions,
+    schedule_per_offence,
+    transitions,
+)
 from cohortflow.session import materialize
 
+# How much shorter a stay on which the minimum binds is assumed to be without it.
+REDUCTION = 0.25
+
+
+def minimum_binds() -> Column:
+    """Whether the minimum term is exactly the mandatory one: the court gave only what it had to."""
+    required = F.col("mm") * TERM_DAYS_PER_YEAR
+    return (required > 0) & (sentence_days("min_sentence") == required)
+
+
+def _shortened_months(reduction: float) -> Column:
+    if not 0 <= reduction < 1:
+        raise ValueError(f"the reduction must be at least 0 and below 1, not {reduction}")
+    return stay_months(F.col("los_days") * (1.0 - reduction))
+
 
 def transitions_without_minimums(
-    stays: DataFrame, minimums: DataFrame, reduction: float = 0.25
+    stays: DataFrame, minimums: DataFrame, reduction: float = REDUCTION
+) -> DataFrame:
+    """The transitions if the stays on which a minimum binds were ``reduction`` shorter."""
+    months = F.when(minimum_binds(), _shortened_months(reduction)).otherwise(F.col("los_months"))
+    return transitions(attach_minimums(stays, minimums).withColumn("los_months", months))
+
+
+def beds_freed_without_minimums(
+    stays: DataFrame, minimums: DataFrame, reduction: float = REDUCTION, years: range = RECENT_YEARS
 ) -> DataFrame:
-    """The transitions if the stays on which a mandatory minimum binds were ``reduction`` shorter.
+    """Per offence, the beds freed in the long run if binding minimums were lifted.
 
-    A minimum binds where the minimum term given is exactly the mandatory one: the court went no
-    higher than it had to. ``reduction``, from 0 to below 1, is the assumption to vary.
+    The intake of ``years`` is taken to go on. The capped months that it would be spared, per month
+    of intake, are the fall in the standing population (Little's law).
     """
-    if not 0 <= reduction < 1:
-        raise ValueError(f"the reduction must be at least 0 and below 1, not {reduction}")
-    required = F.col("mm") * TERM_DAYS_PER_YEAR
-    binds = (required > 0) & (sentence_days("min_sentence") == required)
-    days = F.col("los_days") * F.when(binds, 1.0 - reduction).otherwise(1.0)
-    return transitions(attach_minimums(stays, minimums).withColumn("los_months", stay_months(days)))
+    period, saved = steps_of(years), cap_duration() - cap_duration(_shortened_months(reduction))
+    return (
+        attach_minimums(stays.where(F.col("time_step").between(period[0], period[-1])), minimums)
+        .where(minimum_binds())
+        .groupBy("crime_type", "mm")
+        .agg(F.count("*").alias("bound_stays"), F.sum(saved).alias("months_saved"))
+        .withColumn("beds_freed", F.col("months_saved") / len(period))
+    )
+
+
+def transitions_censored(stays: DataFrame, cap: int = CAP_MONTHS) -> DataFrame:
+    """The transitions from actual releases only, with no projected date taken for a release.
+
+    The model needs every curve to end at 1. Where the observed one does not, because people are
+    still inside, it is closed at ``cap``; that overstates the stays of a rare or new offence.
+    """
+    table = censored_survival(stays)
+    is_edge = (F.col("releases") > 0) & (F.col("duration") < cap)
+    last_rows = table.where(F.col("at_risk") == F.col("releases") + F.col("censored"))
+    closing = last_rows.where(~is_edge | (F.col("censored") > 0)).withColumns(
+        {"duration": F.lit(cap), "hazard": F.lit(1.0)}
+    )
+    releases = as_transitions(table.where(is_edge).unionByName(closing))
+    return append_transitions(releases, schedule_per_offence(last_rows))
 
 
 def transitions_observed_returns(records: DataFrame, min_releases: int = 100) -> DataFrame:

@@ -23,20 +23,26 @@ def observed_stays(stays: DataFrame, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     )
 
 
+def kaplan_meier(counts: DataFrame, by: str, events: str) -> DataFrame:
+    """Add ``at_risk``, ``hazard`` and ``survival`` to ``events`` and ``censored`` per duration."""
+    at_risk = F.sum(F.col(events) + F.col("censored")).over(from_here_on([by], "duration"))
+    survival = F.product(1 - F.col("hazard")).over(up_to_here([by], "duration"))
+    return (
+        counts.select(by, "duration", at_risk.alias("at_risk"), events, "censored")
+        .withColumn("hazard", F.col(events) / F.col("at_risk"))
+        .withColumn("survival", survival)
+    )
+
+
 def censored_survival(stays: DataFrame, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """The Kaplan-Meier table per offence and month of stay."""
     released = F.col("is_released")
-    at_risk = F.sum(F.col("releases") + F.col("censored"))
-    survival = F.product(1 - F.col("hazard"))
-    return (
+    counts = (
         observed_stays(stays, as_of)
         .groupBy("crime_type", stay_months("observed_days").alias("duration"))
         .agg(F.count_if(released).alias("releases"), F.count_if(~released).alias("censored"))
-        .withColumn("at_risk", at_risk.over(from_here_on(["crime_type"], "duration")))
-        .withColumn("hazard", F.col("releases") / F.col("at_risk"))
-        .withColumn("survival", survival.over(up_to_here(["crime_type"], "duration")))
-        .select("crime_type", "duration", "at_risk", "releases", "censored", "hazard", "survival")
     )
+    return kaplan_meier(counts, "crime_type", "releases")
 
 
 def release_log_rank(

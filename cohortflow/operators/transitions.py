@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.conventions import (
@@ -14,6 +14,7 @@ from cohortflow.conventions import (
     RETURN_RATE,
     RETURN_SHARES,
 )
+from cohortflow.functions.dates import month_index
 from cohortflow.operators.life_tables import duration_histogram, release_hazard
 from cohortflow.operators.shaping import one_row_each, row_of
 
@@ -58,9 +59,27 @@ def as_transitions(hazard: DataFrame) -> DataFrame:
     )
 
 
+def _each_edge(schedule: Sequence[Edge]) -> Column:
+    return one_row_each(*(row_of(**edge._asdict()) for edge in schedule))
+
+
 def schedule_per_offence(keys: DataFrame, schedule: Sequence[Edge] = RETURN_SCHEDULE) -> DataFrame:
     """Repeat a fixed schedule for each ``crime_type`` row."""
-    return keys.select(one_row_each(*(row_of(**edge._asdict()) for edge in schedule)), "crime_type")
+    return keys.select(_each_edge(schedule), "crime_type")
+
+
+def scheduled_returns(stays: DataFrame, schedule: Sequence[Edge] = RETURN_SCHEDULE) -> DataFrame:
+    """The ``expected_returns`` per month and offence, if actual releases follow the schedule."""
+    due = (F.col("released_step") + F.col("compartment_duration")).alias("time_step")
+    return (
+        stays.where(F.col("released_on").isNotNull())
+        .groupBy("crime_type", month_index("released_on").alias("released_step"))
+        .count()
+        .select("*", _each_edge(schedule))
+        .where(F.col("outflow_to") == PRISON)
+        .groupBy(due, "crime_type")
+        .agg(F.sum(F.col("count") * F.col("total_population")).alias("expected_returns"))
+    )
 
 
 def absorbing_rows(keys: DataFrame) -> DataFrame:

@@ -27,3 +27,9 @@ QUERIES: dict[str, Query] = {
     for name, function in vars(topic).items()
     if inspect.isfunction(function) and function.__module__ == topic.__name__ and name[0] != "_"
 }
+
+
+def parameters_of(query: Query) -> dict[str, object]:
+    """The parameters that a query takes besides the session and the folder, with their defaults."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in optional}

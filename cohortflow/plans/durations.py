@@ -16,9 +16,14 @@ def period_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     return life_tables.period_hazard(read_stays(spark, data_dir))
 
 
-def pooled_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_hazard(spark: SparkSession, data_dir: str, min_stays: int = 100) -> DataFrame:
     """Release rates with rare offences pooled by class."""
-    return life_tables.pooled_hazard(read_stays(spark, data_dir))
+    return life_tables.pooled_hazard(read_stays(spark, data_dir), min_stays)
+
+
+def remaining_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer people stay, by offence and years already served."""
+    return life_tables.remaining_stay(read_stays(spark, data_dir))
 
 
 def censored_survival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.operators import cleaning, model_tables, numbering, population, scenarios
+from cohortflow.conventions import CAP_MONTHS, RETURN_RATE, SNAPSHOT_STEP
+from cohortflow.operators import (
+    cleaning,
+    model_checks,
+    model_tables,
+    numbering,
+    population,
+    scenarios,
+    updates,
+)
 from cohortflow.operators import outflows as outflow_steps
 from cohortflow.operators import transitions as transition_steps
-from cohortflow.sources.tables import read_minimums, read_records, read_stays
+from cohortflow.session import materialize
+from cohortflow.sources.tables import read_minimums, read_records, read_stays, read_updates
 
 
 def clean_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +28,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_funnel(read_records(spark, data_dir))
 
 
-def outflows(spark: SparkSession, data_dir: str) -> DataFrame:
+def outflows(spark: SparkSession, data_dir: str, rate: float = RETURN_RATE) -> DataFrame:
     """Monthly admissions per offence, with empty months filled and returns discounted."""
-    return outflow_steps.outflows(read_stays(spark, data_dir))
+    return outflow_steps.outflows(read_stays(spark, data_dir), rate)
 
 
 def outflows_plain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +38,17 @@ def outflows_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     return outflow_steps.outflows_plain(read_stays(spark, data_dir))
 
 
-def transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transitions(
+    spark: SparkSession, data_dir: str, rate: float = RETURN_RATE, cap: int = CAP_MONTHS
+) -> DataFrame:
     """Each offence's chance of release by month of stay, plus the schedule of returns."""
-    return transition_steps.transitions(read_stays(spark, data_dir))
+    schedule = transition_steps.return_schedule(rate)
+    return transition_steps.transitions(read_stays(spark, data_dir), cap, schedule)
 
 
-def transitions_absorbing(spark: SparkSession, data_dir: str) -> DataFrame:
+def transitions_absorbing(spark: SparkSession, data_dir: str, cap: int = CAP_MONTHS) -> DataFrame:
     """Each offence's chance of release by month of stay, with release as the final state."""
-    return transition_steps.transitions_absorbing(read_stays(spark, data_dir))
+    return transition_steps.transitions_absorbing(read_stays(spark, data_dir), cap)
 
 
 def transitions_observed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +56,24 @@ def transitions_observed_returns(spark: SparkSession, data_dir: str) -> DataFram
     return scenarios.transitions_observed_returns(read_records(spark, data_dir))
 
 
-def transitions_without_minimums(spark: SparkSession, data_dir: str) -> DataFrame:
+def transitions_censored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transitions from actual releases only, with no projected date taken for a release."""
+    return scenarios.transitions_censored(read_stays(spark, data_dir))
+
+
+def transitions_without_minimums(
+    spark: SparkSession, data_dir: str, reduction: float = scenarios.REDUCTION
+) -> DataFrame:
     """The transitions if stays sentenced at exactly the minimum were a quarter shorter."""
     stays, lookup = read_stays(spark, data_dir), read_minimums(spark, data_dir)
-    return scenarios.transitions_without_minimums(stays, lookup)
+    return scenarios.transitions_without_minimums(stays, lookup, reduction)
 
 
-def total_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_population(
+    spark: SparkSession, data_dir: str, time_step: int = SNAPSHOT_STEP
+) -> DataFrame:
     """People in custody per offence at the snapshot month."""
-    return population.total_population(read_stays(spark, data_dir))
+    return population.total_population(read_stays(spark, data_dir), time_step)
 
 
 def number_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +82,24 @@ def number_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbering.number_by_key(counts, ["time_step", "crime_type"])
 
 
+def _tables_of(records: DataFrame) -> model_tables.ModelTables:
+    return model_tables.model_inputs(model_tables.tally(records))
+
+
 def steady_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether recent intake times mean stay comes near the population in custody."""
-    tallies = model_tables.tally(read_records(spark, data_dir))
-    return model_tables.steady_state_check(model_tables.model_inputs(tallies))
+    return model_checks.steady_state_check(_tables_of(read_records(spark, data_dir)))
+
+
+def check_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults in the three tables that would mislead the model, and curves too thin to trust."""
+    return model_checks.check_model_tables(_tables_of(read_records(spark, data_dir)))
+
+
+def model_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offence's mean stay, intake and population before and after the feed of changes."""
+    records = cleaning.essential_columns(read_records(spark, data_dir))
+    feed = read_updates(spark, data_dir).select("update_id", "op", "changed_at", *records.columns)
+    merged = updates.apply_updates(records, materialize(updates.winning_updates(feed)))
+    states = (model_checks.steady_state_check(_tables_of(rows)) for rows in (records, merged))
+    return model_checks.compare_steady_states(*states)

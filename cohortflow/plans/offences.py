@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.operators import cleaning, minimums, offences, sketches
+from cohortflow.operators import cleaning, minimums, offences, scenarios, sketches
 from cohortflow.sources.tables import read_minimums, read_records, read_stays
 
 INSPECTED_OFFENCE = "BRINE SMUGGLING 3RD|B"
 
 
-def top_offences(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_offences(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
     """The 500 offences with most stays."""
-    return offences.top_offences(read_stays(spark, data_dir))
+    return offences.top_offences(read_stays(spark, data_dir), limit)
 
 
 def canonical_offences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +69,11 @@ def hazard_around_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release rates in the months before and after the mandatory minimum runs out."""
     stays, lookup = read_stays(spark, data_dir), read_minimums(spark, data_dir)
     return minimums.hazard_around_minimum(stays, lookup)
+
+
+def beds_freed_without_minimums(
+    spark: SparkSession, data_dir: str, reduction: float = scenarios.REDUCTION
+) -> DataFrame:
+    """The beds freed per offence if stays sentenced at the minimum were a quarter shorter."""
+    stays, lookup = read_stays(spark, data_dir), read_minimums(spark, data_dir)
+    return scenarios.beds_freed_without_minimums(stays, lookup, reduction)

@@ -12,6 +12,11 @@ def observed_return_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.observed_return_schedule(read_records(spark, data_dir))
 
 
+def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of a return in each month after release, using recent releases too."""
+    return people.return_curve(read_records(spark, data_dir))
+
+
 def return_offence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which offences people come back with."""
     return people.return_offence_matrix(read_stays(spark, data_dir))

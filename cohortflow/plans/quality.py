@@ -41,6 +41,11 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_records(read_records(spark, data_dir))
 
 
+def latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record once, as last filed, so that no commitment counts twice."""
+    return quality.latest_filings(read_records(spark, data_dir))
+
+
 def reconcile_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offence, the gap between all records in custody and the model's population."""
     return population.reconcile_population(read_records(spark, data_dir))

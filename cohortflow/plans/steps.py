@@ -1,7 +1,9 @@
 """The tables between the raw records and the model tables, for tracing a number to its source."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortflow.conventions import CAP_DAYS, MODEL_START_STEP, RETURN_RATE
 from cohortflow.functions import dates, lengths
 from cohortflow.functions import offences as slots
 from cohortflow.operators import cleaning, life_tables, offences, outflows, population, transitions
@@ -35,6 +37,18 @@ def known_offence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.known_offence(read_records(spark, data_dir)).select(*RECORD, "crime1", "class1")
 
 
+def fallback_on_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's conditional release as written, or its earliest one where that is NONE."""
+    text = lengths.fallback_on_token("conditional_release_date", "earliest_release_date")
+    return read_records(spark, data_dir).select(*RECORD, text.alias("projected_text"))
+
+
+def replace_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's projected release as written, with a far-off date in place of LIFE."""
+    text = lengths.replace_token("projected_text")
+    return fallback_on_token(spark, data_dir).withColumn("projected_text", text)
+
+
 def end_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's actual and projected release, and the end and length that follow."""
     return cleaning.interpret(read_records(spark, data_dir)).select(
@@ -48,6 +62,31 @@ def end_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stay_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of records by days from receipt to end, unusable lengths included."""
+    days = lengths.stay_days("admitted", "end_date").alias("los_days")
+    records = cleaning.interpret(read_records(spark, data_dir))
+    return records.groupBy(days).agg(F.count("*").alias("records"))
+
+
+def stay_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stays by uncapped months, with the fewest and most days among them."""
+    months = lengths.stay_months("los_days").alias("los_months")
+    days = F.min("los_days").alias("min_days"), F.max("los_days").alias("max_days")
+    return read_stays(spark, data_dir).groupBy(months).agg(F.count("*").alias("stays"), *days)
+
+
+def cap_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's length in days and in months, before and after the thirty-year cap."""
+    return read_stays(spark, data_dir).select(
+        *RECORD,
+        "los_days",
+        lengths.cap_duration("los_days", CAP_DAYS).alias("capped_days"),
+        "los_months",
+        lengths.cap_duration().alias("capped_months"),
+    )
+
+
 def positive_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that end after they begin, re-entries included, with their length."""
     records = cleaning.interpret(read_records(spark, data_dir))
@@ -65,6 +104,24 @@ def most_serious_offence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def offence_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offence keys of all four charge slots of each record."""
+    keys = (slots.offence_key(crime, grade).alias(crime) for crime, grade in slots.CHARGE_SLOTS)
+    return read_records(spark, data_dir).select(*RECORD, *keys)
+
+
+def month_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's day of admission, and the number of that month."""
+    step = dates.month_index("admitted").alias("time_step")
+    return read_stays(spark, data_dir).select(*RECORD, "admitted", step)
+
+
+def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admissions of all offences together, by month number and its label."""
+    months = read_stays(spark, data_dir).groupBy("time_step").agg(F.count("*").alias("admissions"))
+    return months.withColumn("month_label", dates.month_label(dates.month_start("time_step")))
+
+
 def in_custody(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays of the people held now: the rows behind the total population."""
     return cleaning.stay_columns(cleaning.in_custody(read_stays(spark, data_dir)))
@@ -75,6 +132,11 @@ def custody_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.custody_counts(read_stays(spark, data_dir))
 
 
+def as_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people held now in the model's layout, labelled with the month in which it starts."""
+    return population.as_population(custody_counts(spark, data_dir), MODEL_START_STEP)
+
+
 def distinct_offences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offence key that occurs among the stays."""
     return offences.distinct_offences(read_stays(spark, data_dir))
@@ -100,6 +162,17 @@ def fill_missing_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return outflows.fill_missing_steps(monthly_admissions(spark, data_dir))
 
 
+def as_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-filled admissions in the model's layout, still as whole counts."""
+    return outflows.as_outflows(fill_missing_steps(spark, data_dir))
+
+
+def discount_returns(spark: SparkSession, data_dir: str, rate: float = RETURN_RATE) -> DataFrame:
+    """Admissions per month and offence, beside what is left once returns are taken out."""
+    discounted = outflows.discount_returns("admissions", rate)
+    return monthly_admissions(spark, data_dir).withColumn("discounted", discounted)
+
+
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exits per offence and capped month of stay."""
     return life_tables.duration_histogram(read_stays(spark, data_dir))
@@ -115,6 +188,11 @@ def at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return life_tables.at_risk(duration_histogram(spark, data_dir))
 
 
+def order_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release rates by day of stay over all years, sorted with the largest offence first."""
+    return life_tables.order_by_frequency(life_tables.daily_hazard(read_stays(spark, data_dir)))
+
+
 def as_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's edges from prison to release."""
     hazard = life_tables.release_hazard(duration_histogram(spark, data_dir))
@@ -126,6 +204,12 @@ def schedule_per_offence(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.schedule_per_offence(distinct_offences(spark, data_dir))
 
 
+def return_schedule(spark: SparkSession, data_dir: str, rate: float = RETURN_RATE) -> DataFrame:
+    """The returns per month and offence that the fixed schedule implies for actual releases."""
+    schedule = transitions.return_schedule(rate)
+    return transitions.scheduled_returns(read_stays(spark, data_dir), schedule)
+
+
 def absorbing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's edges after release if nobody returns."""
     return transitions.absorbing_rows(distinct_offences(spark, data_dir))

@@ -1,9 +1,8 @@
-"""CSV exports, and readers for the CSV files that earlier runs and other teams hand over.
+"""Writing and reading CSV exports, and the lookup of minimums that comes as a CSV file.
 
 An export is a folder of part files, each with a header, so that no task has to write all of it.
 """
 
-import re
 import time
 from collections.abc import Mapping
 from functools import partial
@@ -13,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.functions.text import or_blank
-from cohortflow.schemas import INT, LONG, TEXT, schema_of
+from cohortflow.schemas import TEXT, schema_of
 from cohortflow.session import run_together
 from cohortflow.sources import files
 
-SAVED_ADMISSIONS_FILE = schema_of(moNo=INT, crime=TEXT, moBin=LONG)
 MINIMUMS_FILE = schema_of(CRIME=TEXT, MM=TEXT)
 
 # Inner quotes are doubled. By default Spark would also give backslash and NUL a meaning.
@@ -85,20 +83,6 @@ def write_csv_stamped(
     return chosen
 
 
-def scan_saved_admissions(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    """Read every saved ``<prefix><stamp>.csv`` of monthly admissions; its stamp is its export."""
-    stamped = rf"/{re.escape(prefix)}(-?\d+)\.csv"
-    candidates = (entry.path for entry in files.matching(spark, folder, "*.csv"))
-    paths = [path for path in candidates if re.search(f"{stamped}$", path)]
-    stamp = F.regexp_extract(file_path(), f"{stamped}(?:/[^/]+)?$", 1)
-    return read_csv(spark, paths, SAVED_ADMISSIONS_FILE).select(
-        stamp.cast("long").alias("export_id"),
-        F.col("moNo").alias("mo_no"),
-        or_blank("crime").alias("crime"),
-        F.col("moBin").alias("mo_bin"),
-    )
-
-
 def scan_minimums(spark: SparkSession, path: str) -> DataFrame:
     """Load the ``CRIME, MM`` lookup, refusing a repeated key or a minimum that is no number."""
     minimums = read_csv(spark, path, MINIMUMS_FILE).select(

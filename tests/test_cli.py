@@ -35,6 +35,23 @@ def test_publish_reports_the_funnel_and_writes_the_tables(run, years, tmp_path):
     assert written(tmp_path) == ["outflows", "total_population", "transitions"]
 
 
+def test_published_runs_are_checked_and_compared(spark, run, tmp_path, capsys):
+    rows = [record("2018-01-11", days) for days in (365, 3650)]
+    folder, out = write_year_files(tmp_path / "years", rows, [2018]), str(tmp_path / "out")
+    for tag, cap in (("long", 360), ("short", 60)):
+        run("publish", "--input", folder, "--years", 2018, "--tag", tag, "--cap", cap)
+
+    result = str(tmp_path / "result")
+    assert main(["compare-runs", "long", "short", "--published", out, "--output", result]) == 0
+    assert_rows(spark.read.parquet(result), [("THEFT|D", 66.0, 36.0, 2 / 60, 2 / 60, 0, 0, -1.0)])
+
+    assert main(["check-run", "long", "--published", out]) == 0
+    outflows = spark.read.parquet(f"{out}/outflows/tag=short")
+    outflows.write.mode("append").parquet(f"{out}/outflows/tag=long")
+    assert main(["check-run", "long", "--published", out]) == 1
+    assert "repeated_key" in capsys.readouterr().out
+
+
 def test_a_missing_year_is_an_error_message(spark, years, tmp_path, capsys):
     assert main(["export", "--input", years, "--destination", str(tmp_path / "out")]) == 1
     assert "inmates2000.csv is missing" in capsys.readouterr().err
@@ -55,6 +72,13 @@ def test_jobs_on_yearly_files(run, years, tmp_path, words, count):
     assert len(written(tmp_path)) == count
 
 
+def test_import_snapshots(run, tmp_path):
+    text = ",compartment,total_population,time_step,crime_type\n0,prison,3,254,X|D\n"
+    (tmp_path / "total_population7.csv").write_text(text)
+    run("import-snapshots", "--input", tmp_path)
+    assert written(tmp_path) == ["saved_populations.parquet"]
+
+
 def test_reshape_admissions(run, tmp_path):
     (tmp_path / "saved7.csv").write_text("moNo,crime,moBin\n1,X|D,3\n")
     run("reshape-admissions", "--input", tmp_path, "--prefix", "saved")
@@ -89,3 +113,12 @@ def test_a_query_without_an_output_is_shown(spark, small_tables, capsys):
     assert main(["query", "cleaning_funnel", "--tables", small_tables]) == 0
     [(stays,)] = select(small_tables, "SELECT count(*) FROM stays")
     assert f"|{stays}" in capsys.readouterr().out
+
+
+def test_a_query_takes_only_its_own_parameters(spark, small_tables, tmp_path, capsys):
+    words = ["query", "top_offences", "--tables", small_tables, "--output", str(tmp_path / "top")]
+    for wrong in ("cap=3", "limit=few"):
+        assert main([*words, "--set", wrong]) == 1
+        assert "takes {'limit': 500}" in capsys.readouterr().err
+    assert main([*words, "--set", "limit=3"]) == 0
+    assert spark.read.parquet(words[-1]).count() == 3

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cohortflow.conventions import YEARS
 from cohortflow.jobs import intake, load_years, model_inputs, one_year, saved_exports
 from cohortflow.schemas import FILE_COLUMNS, RECORDS
 from cohortflow.session import shared_folder
 from cohortflow.sources.csv_files import BadInputError
+from cohortflow.sources.saved_files import scan_saved_populations
 from cohortflow.sources.tables import read_records
 from tests.support import assert_rows, record, select, write_record_file, write_year_files
 
@@ -64,6 +66,64 @@ def test_a_rerun_replaces_its_own_tag_even_with_nothing(spark, year_files, tmp_p
     assert contents(destination / "outflows" / "tag=two") == other_tag
 
 
+def test_a_half_published_tag_is_refused_until_it_is_published_again(spark, tmp_path):
+    folder, out = write_year_files(tmp_path / "in", [record()], [2010]), str(tmp_path / "out")
+    run = model_inputs.publish_model_inputs(spark, folder, out, "base", [2010])
+    facts = model_inputs.published_facts(spark, out, "base")
+    assert (facts["years"], facts["rate"], facts["stays"]) == ([2010], 0.43, 1)
+
+    breaking = run.tables.outflows.withColumn("crime_type", F.raise_error("stop").cast("string"))
+    with pytest.raises(Exception, match="stop"):
+        model_inputs.write_published(run.tables._replace(outflows=breaking), out, "base", facts)
+    with pytest.raises(BadInputError, match="no finished run"):
+        model_inputs.read_published(spark, out, "base")
+
+    model_inputs.write_published(run.tables, out, "base", facts)
+    assert model_inputs.read_published(spark, out, "base").outflows.count() == 1
+
+
+def test_assumptions_reach_a_numbered_export_that_reads_back_as_a_snapshot(spark, tmp_path):
+    held = [record(days=None), record(days=None, record_id="r2", crime1="ARSON")]
+    folder = write_year_files(tmp_path / "in", held * 2, [2010])
+    given = model_inputs.Assumptions(rate=0.2, time_step=9, cap=24, drop_repeats=True)
+    run = model_inputs.export_model_inputs(
+        spark, folder, str(tmp_path), [2010], given, stamp=5, row_numbers=True
+    )
+    assert exported_lines(run.paths["total_population"]) == (
+        ("row_no", "compartment", "total_population", "time_step", "crime_type"),
+        [["0", "prison", "1", "9", "ARSON|D"], ["1", "prison", "1", "9", "THEFT|D"]],
+    )
+    edges = set(map(tuple, model_inputs.read_exports(spark, run.paths).transitions.collect()))
+    assert ("prison", "release", 1.0, 24, "THEFT|D") in edges
+    assert ("release", "prison", 0.1, 12, "THEFT|D") in edges
+    assert scan_saved_populations(spark, str(tmp_path), "total_population").count() == 2
+
+
+@pytest.mark.parametrize("given", [{"rate": 1.0}, {"rate": -0.1}, {"cap": 0}])
+def test_impossible_assumptions_are_refused(given):
+    with pytest.raises(BadInputError):
+        model_inputs.Assumptions(**given)
+
+
+def test_saved_snapshots_are_read_with_or_without_row_numbers(spark, tmp_path):
+    header = "compartment,total_population,time_step,crime_type"
+    (tmp_path / "held7.csv").write_text(f',{header}\n0,prison,3,250,Z|D\n1,prison,4,250," A, B|E"\n')
+    (tmp_path / "held8.csv").write_text(f"{header}\nprison,5,254,Z|D\nprison,6,254,B|E\n")
+    assert_rows(
+        scan_saved_populations(spark, str(tmp_path), "held"),
+        [
+            (7, 0, "prison", 3, 250, "Z|D"),
+            (7, 1, "prison", 4, 250, " A, B|E"),
+            (8, 0, "prison", 6, 254, "B|E"),
+            (8, 1, "prison", 5, 254, "Z|D"),
+        ],
+    )
+    swapped = ",compartment,time_step,total_population,crime_type\n0,prison,250,3,Z|D\n"
+    (tmp_path / "held9.csv").write_text(swapped)
+    with pytest.raises(Exception, match="CSV header"):
+        scan_saved_populations(spark, str(tmp_path), "held").collect()
+
+
 def test_bad_input_fails_before_any_write(spark, tmp_path):
     folder, destination = write_year_files(tmp_path, [record()], [2010]), tmp_path / "out"
     write_record_file(tmp_path / "inmates2011.csv", [], [c for c in FILE_COLUMNS if c != "class3"])
