@@ -7,11 +7,12 @@ delivery needs neither: a broken line must be seen as broken, and every file has
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortflow.functions.text import ColumnOrName, as_column
+from cohortflow.functions.text import ColumnOrName, as_column, occurrences
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-WELL_FORMED_LINE = rf"\A(?>{FIELD})(?:,(?>{FIELD}))*+\z"
+# A quoted field has nothing but a comma, or an end of the line, on either side.
+QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"(?![^,])'
+WELL_FORMED_LINE = rf'\A[^"]*+(?:{QUOTED_FIELD}[^"]*+)*+\z'
 # A comma and the field after it, capturing the field without its outer quotes.
 NEXT_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,"]*+)"?+'
 
@@ -29,6 +30,12 @@ def split_fields(line: ColumnOrName) -> Column:
     )
 
 
+def field_count(line: ColumnOrName) -> Column:
+    """The number of fields that :func:`split_fields` would give, at less than half its cost."""
+    bare = F.regexp_replace(line, QUOTED_FIELD, "")
+    return occurrences(bare, ",") + F.when(~bare.contains('"'), 1)
+
+
 def unquote(field: Column) -> Column:
     """The text of a field from :func:`split_fields`."""
     return F.replace(field, F.lit('""'), F.lit('"'))

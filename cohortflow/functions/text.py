@@ -33,17 +33,19 @@ def plain_form(text: ColumnOrName) -> Column:
     return F.translate(text, ascii_lowercase + " ", ascii_uppercase)
 
 
-def typo_keys(text: ColumnOrName, parts: int) -> list[Column]:
-    """Keys of which two texts share one if they differ by a single slip of the keyboard.
+def typo_key(text: ColumnOrName, parts: int, place: Column) -> Column:
+    """The key at ``place``, from 0 to below ``2 * parts``, among :func:`typo_keys`."""
+    length, part = F.length(text) - place % 2, F.floor(place / 2)
+    start, stop = (F.floor(length * (part + edge) / parts).cast("int") for edge in (0, 1))
+    return F.xxhash64(length, start, F.left(text, start), F.right(text, length - stop))
+
+
+def typo_keys(text: ColumnOrName, parts: int) -> Column:
+    """An array of keys, of which two texts share one if they differ by a single typing slip.
 
     Each key blanks out one of ``parts`` stretches of the text. The stretches are laid out for
     the text's own length and for one less, which covers a wrong, dropped or added character and
     a swap of neighbours. The keys grow in proportion to the text, and no pairs are compared.
     """
-    keys = []
-    for length in (F.length(text), F.length(text) - 1):
-        edges = [F.floor(length * part / parts).cast("int") for part in range(parts + 1)]
-        for start, stop in zip(edges, edges[1:]):
-            kept = F.left(text, start), F.right(text, length - stop)
-            keys.append(F.xxhash64(length, start, *kept))
-    return keys
+    places = F.sequence(F.lit(0), F.lit(2 * parts - 1))
+    return F.transform(places, lambda place: typo_key(text, parts, place))

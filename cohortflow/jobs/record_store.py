@@ -57,7 +57,7 @@ class RecordStore:
         return [batch for batch in self._changes.versions() if batch > done]
 
     def _winners_after(self, pending: list[int]) -> DataFrame:
-        """Each record's winning update. One that is already in the table has no ``op`` or values."""
+        """Each record's winning update. One already in the table has no ``op`` or values."""
         changes, done = self._changes.read(pending), self._consolidated()
         earlier = self._winners.read([done] if done else [], like=changes)
         marks = earlier.select("record_id", "changed_at", "update_id")

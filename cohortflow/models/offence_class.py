@@ -5,6 +5,7 @@ descriptions, descriptions a typing slip away, and the description itself. All o
 distinct description, ignoring spaces and ASCII case.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import add
 
@@ -30,16 +31,12 @@ def _clues(descriptions: DataFrame) -> DataFrame:
     plain = F.col("plain")
     starts = F.sequence(F.lit(1), F.greatest(F.length(plain) - (RUN_LENGTH - 1), F.lit(1)))
     runs = F.transform(starts, lambda start: F.xxhash64(F.substring(plain, start, RUN_LENGTH)))
-    kinds = (runs, F.array(*typo_keys(plain, TYPO_PARTS)), F.array(F.xxhash64(plain)))
+    kinds = (runs, typo_keys(plain, TYPO_PARTS), F.array(F.xxhash64(plain)))
     by_kind = one_row_each(*(row_of(evidence=e, clues=c) for e, c in zip(EVIDENCE, kinds)))
     each_clue = F.explode(F.array_distinct("clues"))
     return descriptions.select("*", by_kind).withColumn("clue", each_clue).drop("clues")
 
 
-def _total(votes: list[Column]) -> Column:
-    return reduce(add, votes)
-
-
 def _votes(training: DataFrame) -> DataFrame:
     """Per clue, one column of votes for each class.
 
@@ -48,12 +45,37 @@ def _votes(training: DataFrame) -> DataFrame:
     """
     counts = _clues(training).groupBy("evidence", "clue").pivot("grade", list(CLASSES)).sum("slots")
     slots = [F.zeroifnull(name) for name in CLASSES]
-    total = _total(slots)
+    total = reduce(add, slots)
     agreement = F.greatest(*slots) / total
     scale = F.when(F.col("evidence") == "letters", agreement**4 / total).otherwise(1.0)
     return counts.withColumns({name: count * scale for name, count in zip(CLASSES, slots)})
 
 
+def _updated(chances: Column, evidence: str) -> Column:
+    """An array of chances per class, moved towards the array of votes in column ``evidence``."""
+    total = F.aggregate(evidence, F.lit(0.0), lambda so_far, votes: so_far + F.zeroifnull(votes))
+    return F.zip_with(
+        evidence, chances, lambda votes, prior: shrunk_share(votes, total, prior, PRIOR_SLOTS)
+    )
+
+
+def _likeliest(voted_clues: DataFrame, overall: Mapping[str, int]) -> DataFrame:
+    """Per ``plain`` description, the ``best`` class and its chance, from ``overall`` slots on."""
+
+    def tally(evidence: str) -> Column:
+        sums = (f"sum({name}) FILTER (WHERE evidence = '{evidence}')" for name in CLASSES)
+        return F.expr(f"array({', '.join(sums)})").alias(evidence)
+
+    shares = [overall.get(name, 0) / max(sum(overall.values()), 1) for name in CLASSES]
+    candidates = F.zip_with(
+        reduce(_updated, EVIDENCE, F.lit(shares)),
+        F.lit(list(CLASSES)),
+        lambda chance, name: row_of(confidence=chance, predicted_class=name),
+    )
+    tallies = voted_clues.groupBy("plain").agg(*map(tally, EVIDENCE))
+    return tallies.select("plain", F.array_max(candidates).alias("best"))
+
+
 def impute_offence_class(records: DataFrame) -> DataFrame:
     """Each description that has unclassed slots, with its likeliest class and that likelihood."""
     slots = [row_of(crime=F.col(crime), grade=or_blank(grade)) for crime, grade in CHARGE_SLOTS]
@@ -67,25 +89,8 @@ def impute_offence_class(records: DataFrame) -> DataFrame:
     training, unclassed = counts.where(F.col("grade") != ""), counts.where(F.col("grade") == "")
     overall = dict(training.groupBy("grade").sum("slots").collect())
 
-    tallies = {
-        evidence: [
-            F.sum(F.when(F.col("evidence") == evidence, F.col(name))) for name in CLASSES
-        ]
-        for evidence in EVIDENCE
-    }
-    chances = [overall.get(name, 0) / max(sum(overall.values()), 1) for name in CLASSES]
-    for votes in tallies.values():
-        total = _total(votes)
-        chances = [shrunk_share(v, total, prior, PRIOR_SLOTS) for v, prior in zip(votes, chances)]
-    likeliest = F.greatest(
-        *(row_of(confidence=chance, predicted_class=name) for chance, name in zip(chances, CLASSES))
-    )
-    verdicts = (
-        _clues(unclassed.select("plain").distinct())
-        .join(_votes(training), ["evidence", "clue"], "left")
-        .groupBy("plain")
-        .agg(likeliest.alias("best"))
-    )
+    clues = _clues(unclassed.select("plain").distinct())
+    verdicts = _likeliest(clues.join(_votes(training), ["evidence", "clue"], "left"), overall)
     predictions = unclassed.join(verdicts, "plain").select(
         "crime", F.col("slots").alias("unclassed_slots"), "best.predicted_class", "best.confidence"
     )

@@ -12,11 +12,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.text import typo_keys
+from cohortflow.functions.text import typo_key
 from cohortflow.operators.components import connected_components
 from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.linkage import name_groups, with_identity, with_linked_group
-from cohortflow.operators.shaping import one_row_each, row_of
+from cohortflow.operators.shaping import computed_once, row_of
 from cohortflow.session import materialize
 
 log = logging.getLogger(__name__)
@@ -49,27 +49,37 @@ def _keys(rows: DataFrame) -> DataFrame:
     undated = F.col("born").isNull()
     by_record = F.shiftrightunsigned(F.xxhash64("record_id"), 1)
     by_name = F.shiftrightunsigned(F.xxhash64("name", "born"), 1)
+    near_names = [typo_key("name", TYPO_PARTS, F.lit(place)) for place in range(2 * TYPO_PARTS)]
     named = rows.where(F.col("name").isNotNull()).withColumns(
         {
+            "near_names": F.array(*near_names),
             "surname": F.substring_index("name", ",", 1),
             "given_name": F.substring_index("name", ",", -1),
             "birthday": F.month("born") * 100 + F.day("born"),
             "identity": F.when(undated, -by_record).otherwise(by_name),
         }
     )
-    keys = []
-    for number, (rule, parts) in enumerate(RULES.items()):
+    rules, keys = [], []
+    for number, parts in enumerate(RULES.values()):
         exact = [part for part in parts if part != "near_name"]
-        known = F.expr(" AND ".join(f"{part} IS NOT NULL" for part in exact))
-        applies = F.lit(True) if {"born", "birthday"} & set(parts) else undated
-        variant = by_record if rule == "exact" else F.col("identity")
-        for near in typo_keys("name", TYPO_PARTS) if "near_name" in parts else [F.lit(0)]:
-            key = F.when(known, F.xxhash64(near, *exact))
-            keys.append(row_of(rule=number, key=key, applies=applies, variant=variant))
+        known = " AND ".join(f"{part} IS NOT NULL" for part in exact)
+        spellings = [f"near_names[{place}]" for place in range(len(near_names))]
+        for spelling in spellings if "near_name" in parts else ["0"]:
+            rules.append(number)
+            keys.append(F.expr(f"if({known}, xxhash64({spelling}, {', '.join(exact)}), NULL)"))
+
+    rule = F.col("rule")
+    uses_birth = F.lit([bool({"born", "birthday"} & set(parts)) for parts in RULES.values()])
+    named = named.replace("", None, ["surname", "given_name", *TRAITS])
+    # In a single step, the keys would make a generated method too long for the JVM to compile.
     return (
-        named.replace("", None, ["surname", "given_name", *TRAITS])
-        .select("group", "person_id", one_row_each(*keys))
+        computed_once(named, "near_names", "surname", "given_name")
+        .select("*", F.posexplode(F.array(*keys)).alias("place", "key"))
         .where(F.col("key").isNotNull())
+        .withColumn("rule", F.lit(rules)[F.col("place")])
+        .withColumn("applies", undated | uses_birth[rule])
+        .withColumn("variant", F.when(rule == 0, by_record).otherwise(F.col("identity")))
+        .select("group", "person_id", "rule", "key", "applies", "variant")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.conventions import YEARS
-from cohortflow.functions.csv_lines import split_fields, unquote
+from cohortflow.functions.csv_lines import field_count, split_fields, unquote
 from cohortflow.functions.dates import parse_date
 from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.shaping import computed_once
@@ -59,14 +59,17 @@ def parse_deliveries(lines: DataFrame, years: range = YEARS) -> ParsedLines:
     expected = lines.where(F.col("file_name").isin([year_file_name(year) for year in years]))
     data = expected.where(F.col("line_no") > 1)
     bound = join_keyed(data, _layouts(expected), FILE, "left")
+
+    found, width = F.col("found"), F.col("width")
     reason = (
-        F.when(F.col("width").isNull(), "bad_header")
-        .when(F.col("fields").isNull(), "malformed")
-        .when(F.array_size("fields") != F.col("width"), "wrong_width")
+        F.when(width.isNull(), "bad_header")
+        .when(found.isNull(), "malformed")
+        .when(found != width, "wrong_width")
     )
-    split = computed_once(bound.withColumn("fields", split_fields("line_text")), "fields")
+    counted = computed_once(bound.withColumn("found", field_count("line_text")), "found")
 
-    texts = split.where(reason.isNull()).select(
+    split = computed_once(bound.withColumn("fields", split_fields("line_text")), "fields")
+    texts = split.where(F.array_size("fields") == width).select(
         "delivery_id",
         F.regexp_substr("file_name", F.lit(r"\d+")).cast("int").alias("source_year"),
         "line_no",
@@ -75,7 +78,7 @@ def parse_deliveries(lines: DataFrame, years: range = YEARS) -> ParsedLines:
     )
     return ParsedLines(
         records=texts.withColumns({name: parse_date(name) for name in DATE_COLUMNS}),
-        rejected=split.where(reason.isNotNull()).select(*lines.columns, reason.alias("reason")),
+        rejected=counted.where(reason.isNotNull()).select(*lines.columns, reason.alias("reason")),
     )
 
 
@@ -87,7 +90,7 @@ def audit_record_files(lines: DataFrame, years: range = YEARS) -> DataFrame:
     line_no, required = F.col("line_no"), [header_name(name) for name in REQUIRED_COLUMNS]
     widths = lines.groupBy(
         *FILE,
-        F.array_size(split_fields("line_text")).alias("width"),
+        field_count("line_text").alias("width"),
         F.when(line_no == 1, F.col("line_text")).alias("header"),
     ).agg(F.count_if(line_no > 1).alias("lines"))
 

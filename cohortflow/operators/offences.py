@@ -64,8 +64,8 @@ def _misspelt_families(families: DataFrame, dominance: int) -> DataFrame:
     """Each ``plain`` form that is a slip of a far commoner one, with the spelling ``meant``."""
     plain = F.col("plain")
     kept = class_of_key(plain), F.regexp_replace(plain, "[^0-9]", "")
-    keys = [F.xxhash64(key, *kept) for key in typo_keys(plain, TYPO_PARTS)]
-    keyed = families.withColumn("key", F.explode(F.array(*keys)))
+    keyed = families.withColumn("key", F.explode(typo_keys(plain, TYPO_PARTS)))
+    keyed = keyed.withColumn("key", F.xxhash64("key", *kept))
     leaders = keyed.groupBy("key").agg(F.max(F.struct("stays", "plain", "usual")).alias("leader"))
     slips = materialize(
         keyed.join(leaders, "key")

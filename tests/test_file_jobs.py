@@ -107,7 +107,8 @@ def test_impossible_assumptions_are_refused(given):
 
 def test_saved_snapshots_are_read_with_or_without_row_numbers(spark, tmp_path):
     header = "compartment,total_population,time_step,crime_type"
-    (tmp_path / "held7.csv").write_text(f',{header}\n0,prison,3,250,Z|D\n1,prison,4,250," A, B|E"\n')
+    numbered = f',{header}\n0,prison,3,250,Z|D\n1,prison,4,250," A, B|E"\n'
+    (tmp_path / "held7.csv").write_text(numbered)
     (tmp_path / "held8.csv").write_text(f"{header}\nprison,5,254,Z|D\nprison,6,254,B|E\n")
     assert_rows(
         scan_saved_populations(spark, str(tmp_path), "held"),
@@ -207,6 +208,7 @@ def test_a_load_resumes_after_a_stop_and_replaces_a_redelivered_year(spark, tmp_
         load_years.load_years(spark, inbox, store, years_per_commit=1)
     assert_rows(load_years.load_summary(spark, store), [(2001, 3, 2, 1, 20)])
 
+    assert_rows(load_years.read_loaded_stays(spark, store).select("source_year"), [(2001,)] * 2)
     finished = contents(f"{store}/stays/source_year=2001")
     assert load_years.load_years(spark, inbox, store) == [2002, 2003]
     assert load_years.load_years(spark, inbox, store) == []

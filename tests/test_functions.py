@@ -112,14 +112,18 @@ def test_plain_form_changes_only_spaces_and_ascii_case(spark):
 
 def test_every_short_line_is_split_or_refused_like_the_grammar_says(spark):
     lines = ["".join(s) for size in range(8) for s in itertools.product('é", ', repeat=size)]
+    lines += ['😀"a"', '"a"😀', '😀,"😀",😀']
     fields = F.transform(csv_lines.split_fields("value"), csv_lines.unquote)
-    assert evaluate(spark, fields, lines) == list(map(fields_of, lines))
+    expected = list(map(fields_of, lines))
+    assert evaluate(spark, fields, lines) == expected
+    widths = [found and len(found) for found in expected]
+    assert evaluate(spark, csv_lines.field_count("value"), lines) == widths
 
 
 def test_very_long_lines_do_not_overflow_the_stack(spark):
     lines = ['"' + 'a""' * 200_000 + '",b', '"a",' * 200_000, '"' + 'a""' * 200_000]
     widths = evaluate(spark, F.array_size(csv_lines.split_fields("value")), lines)
-    assert widths == [2, 200_001, None]
+    assert widths == evaluate(spark, csv_lines.field_count("value"), lines) == [2, 200_001, None]
 
 
 @pytest.mark.parametrize("parts", [3, 10])
@@ -131,6 +135,6 @@ def test_typo_keys_survive_any_single_slip_and_part_strangers(spark, parts):
         slips |= {head + "#" + tail, head + "#" + tail[1:], head + tail[1:]}
         slips.add(head + re.sub("^(.)(.)", r"\2\1", tail))
     stranger = "".join(random.Random(0).sample(word, len(word)))
-    own, other = (F.array(*text.typo_keys(side, parts)) for side in (F.lit(word), "value"))
+    own, other = (text.typo_keys(side, parts) for side in (F.lit(word), "value"))
     shared = evaluate(spark, F.arrays_overlap(own, other), [*slips, stranger])
     assert shared == [True] * len(slips) + [False]

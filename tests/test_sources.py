@@ -12,8 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortflow.schemas import FILE_COLUMNS, RECORDS, REQUIRED_COLUMNS, TEXT, schema_of
-from cohortflow.session import SHARED_FOLDER_SETTING, shared_folder
-from cohortflow.sources import csv_files, yearly_files
+from cohortflow.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from cohortflow.sources import csv_files, files, yearly_files
 from cohortflow.sources.csv_files import BadInputError
 from cohortflow.sources.large_csv import LARGE_FILE_SETTING
 from cohortflow.sources.versions import VersionedTable
@@ -163,3 +163,11 @@ def test_the_shared_folder_is_the_configured_one_and_required_on_a_cluster(spark
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_the_folder_of_an_intermediate_table_is_removed_at_exit(spark, monkeypatch):
+    marked = []
+    monkeypatch.setattr(files, "remove_at_exit", lambda _, path: marked.append(Path(path)))
+    before = set(Path(shared_folder(spark)).glob("*"))
+    assert_rows(materialize(spark.range(2)), [(0,), (1,)])
+    assert len(marked) == 1 and set(marked) == set(Path(shared_folder(spark)).glob("*")) - before
