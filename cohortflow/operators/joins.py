@@ -1,8 +1,8 @@
-"""A join of many rows to a table with one row per key, safe when some keys are very frequent."""
+"""Adding per-key values to many rows, safely even when one key holds a large share of them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.operators.sketches import frequent_values
@@ -21,6 +21,13 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"nvl(sum({row_size}), 0)").first()[0]
 
 
+def _has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a row's key is frequent among ``rows``; about ``1 / HOT_KEY_SHARE`` are at most."""
+    key_hash = F.xxhash64(*on)
+    hot = frequent_values(rows.select(key_hash.alias("key")), "key", HOT_KEY_SHARE).collect()
+    return key_hash.isin([row.key for row in hot])
+
+
 def join_keyed(
     rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -44,19 +51,25 @@ def _join_salting_hot_keys(
 ) -> DataFrame:
     """Spread each frequent key over many tasks, and copy only those keys on the other side.
 
-    At most about ``1 / HOT_KEY_SHARE`` keys are frequent. The salt is the input partition's number:
-    unlike a hash of the row it separates identical copies, and unlike a random number it is the
-    same when a task is retried.
+    The salt is the input partition's number: unlike a hash of the row it separates identical
+    copies, and unlike a random number it is the same when a task is retried.
     """
-    key_hash = F.xxhash64(*on)
-    hot = frequent_values(rows.select(key_hash.alias("key")), "key", HOT_KEY_SHARE).collect()
-    is_hot = F.col("_key_hash").isin([row.key for row in hot])
+    is_hot = _has_hot_key(rows, on)
     salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
     one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    left, right = (
-        side.withColumn("_key_hash", key_hash).withColumn("_salt", salt).drop("_key_hash")
-        for side, salt in ((rows, one_salt), (keyed, every_salt))
-    )
+    left, right = rows.withColumn("_salt", one_salt), keyed.withColumn("_salt", every_salt)
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's group to stored rows, whose ``key`` must not be null.
+
+    A window serves the ordinary groups in one shuffle. A frequent group would fill a task, so those
+    few are aggregated where they lie, and their totals are broadcast back.
+    """
+    is_hot, group = _has_hot_key(rows, [key]), Window.partitionBy(key)
+    ordinary, hot = rows.where(~is_hot), rows.where(is_hot)
+    windowed = ordinary.withColumns({name: total.over(group) for name, total in totals.items()})
+    hot_totals = hot.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return windowed.unionByName(hot.join(F.broadcast(hot_totals), key))

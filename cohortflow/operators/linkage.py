@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.dates import parse_date
 from cohortflow.functions.text import plain_form
 from cohortflow.operators.components import connected_components, edges_through_keys, relabel
-from cohortflow.operators.joins import join_keyed
+from cohortflow.operators.joins import with_group_totals
 from cohortflow.session import materialize
 
 
@@ -43,17 +43,8 @@ def with_linked_group(identities: DataFrame, *keep: str) -> DataFrame:
 
 def name_groups(members: DataFrame) -> DataFrame:
     """Add to distinct records their ``group``'s smallest record id and its number of records."""
-    members = materialize(members)
-    people = members.groupBy("group").agg(
-        F.min("record_id").alias("person_key"), F.count("*").alias("records")
-    )
-    several = materialize(people.where(F.col("records") > 1))
-    return join_keyed(members, several, ["group"], "left").withColumns(
-        {
-            "person_key": F.coalesce("person_key", "record_id"),
-            "records": F.coalesce("records", F.lit(1)),
-        }
-    )
+    totals = {"person_key": F.min("record_id"), "records": F.count("*")}
+    return with_group_totals(materialize(members), "group", **totals)
 
 
 def link_persons(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators import series
 from cohortflow.operators.components import connected_components
 from cohortflow.operators.edit_distance import join_within_edits
-from cohortflow.operators.joins import BROADCAST_LIMIT_SETTING, join_keyed
+from cohortflow.operators.joins import BROADCAST_LIMIT_SETTING, join_keyed, with_group_totals
 from cohortflow.operators.numbering import number_by_key
 from cohortflow.operators.shaping import constant_rows
 from tests.brute_force import components, edit_distance
@@ -43,6 +43,17 @@ def test_beyond_the_limit_a_hot_key_is_spread_over_tasks(spark, skewed):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
 
+def test_group_totals_are_exact_and_leave_a_hot_group_spread_over_tasks(spark):
+    rows = spark.range(6000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, -1, id div 4) key")
+    members = defaultdict(list)
+    for number, key in tuples(rows):
+        members[key].append(number)
+    result = with_group_totals(rows, "key", first=F.min("id"), size=F.count("*"))
+    assert_rows(result, [(n, key, min(ids), len(ids)) for key, ids in members.items() for n in ids])
+    tasks = [task for key, task in tuples(result.select("key", F.spark_partition_id())) if key < 0]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 8
+
+
 def test_numbering_runs_on_across_partitions(spark):
     rows = spark.range(1000).selectExpr("id * 7919 % 1000 AS key")
     with settings(spark, NO_COALESCING):
