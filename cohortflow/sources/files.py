@@ -1,6 +1,7 @@
 """Metadata calls on any file system that Spark can reach: local, HDFS or an object store."""
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -48,15 +49,14 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     return [_entry(status) for status in system.globStatus(location) or ()]
 
 
-def first_data_file(spark: SparkSession, path: str) -> Entry | None:
-    """The file at the path, or one in the folder there; empty and hidden files do not count."""
+def data_files(spark: SparkSession, path: str) -> Iterator[Entry]:
+    """The file at the path, or those in the folder there; empty and hidden files do not count."""
     system, location = _locate(spark, path)
     listing = system.listStatusIterator(location)
     while listing.hasNext():
         entry = _entry(listing.next())
         if entry.size and not entry.is_folder and not entry.name.startswith(("_", ".")):
-            return entry
-    return None
+            yield entry
 
 
 def first_line(spark: SparkSession, path: str) -> str:

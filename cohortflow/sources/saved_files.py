@@ -1,18 +1,18 @@
 """The ``<prefix><stamp>.csv`` files that earlier runs saved. The stamp is the ``export_id``.
 
-A saved file is one CSV file or a folder of parts. It may start with a column of row numbers, under
-any name or none, as pandas writes it.
+A saved file is one CSV file or a folder of parts. A model table may start with a column of row
+numbers, under any name or none, as pandas writes it.
 """
 
 import csv
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cohortflow.functions.text import or_blank
+from cohortflow.functions.text import ColumnOrName, or_blank
 from cohortflow.schemas import INT, LONG, SAVED_POPULATIONS, TEXT, schema_of
 from cohortflow.sources import files
 from cohortflow.sources.csv_files import csv_reader, file_path, read_csv
@@ -24,7 +24,7 @@ SAVED_POPULATION_FILE = schema_of(
 
 
 def _is_numbered(spark: SparkSession, path: str, schema: StructType) -> bool:
-    first = files.first_data_file(spark, path)
+    first = next(files.data_files(spark, path), None)
     header = next(csv.reader([files.first_line(spark, first.path)])) if first else []
     return header[1:] == schema.names
 
@@ -40,18 +40,23 @@ def read_saved(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
     )
 
 
-def _scan_exports(spark: SparkSession, folder: str, prefix: str, schema: StructType) -> DataFrame:
-    stamped = rf"/{re.escape(prefix)}(-?\d+)\.csv"
+def _stamped(prefix: str) -> str:
+    return rf"/{re.escape(prefix)}(-?\d+)\.csv"
+
+
+def _saved_paths(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     candidates = (entry.path for entry in files.matching(spark, folder, "*.csv"))
-    paths = [path for path in candidates if re.search(f"{stamped}$", path)]
-    stamp = F.regexp_extract("_path", f"{stamped}(?:/[^/]+)?$", 1)
-    return read_saved(spark, paths, schema).withColumn("export_id", stamp.cast("long"))
+    return [path for path in candidates if re.search(f"{_stamped(prefix)}$", path)]
+
+
+def _export_id(path: ColumnOrName, prefix: str) -> Column:
+    return F.regexp_extract(path, f"{_stamped(prefix)}(?:/[^/]+)?$", 1).cast("long")
 
 
 def scan_saved_admissions(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     """A folder's saved monthly admissions, in the layout of the table ``saved_admissions``."""
-    return _scan_exports(spark, folder, prefix, SAVED_ADMISSIONS_FILE).select(
-        "export_id",
+    return read_csv(spark, _saved_paths(spark, folder, prefix), SAVED_ADMISSIONS_FILE).select(
+        _export_id(file_path(), prefix).alias("export_id"),
         F.col("moNo").alias("mo_no"),
         or_blank("crime").alias("crime"),
         F.col("moBin").alias("mo_bin"),
@@ -65,8 +70,9 @@ def scan_saved_populations(spark: SparkSession, folder: str, prefix: str) -> Dat
     """
     by_offence = F.row_number().over(Window.partitionBy("export_id").orderBy("crime_type")) - 1
     return (
-        _scan_exports(spark, folder, prefix, SAVED_POPULATION_FILE)
+        read_saved(spark, _saved_paths(spark, folder, prefix), SAVED_POPULATION_FILE)
         .fillna("")
+        .withColumn("export_id", _export_id("_path", prefix))
         .withColumn("row_no", F.coalesce("row_no", by_offence))
         .select(SAVED_POPULATIONS.names)
     )

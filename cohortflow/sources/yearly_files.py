@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,7 +62,7 @@ def _layout(spark: SparkSession, path: str) -> _Layout:
     """Read and check the header at a path, without starting a Spark job."""
     if not files.exists(spark, path):
         raise BadInputError(f"{path} is missing")
-    first = files.first_data_file(spark, path)
+    first = next(files.data_files(spark, path), None)
     line = files.first_line(spark, first.path) if first else ""
     header = tuple(next(csv.reader([line])))
     lacking = [name for name in map(header_name, REQUIRED_COLUMNS) if name not in header[1:]]
@@ -69,7 +70,24 @@ def _layout(spark: SparkSession, path: str) -> _Layout:
         raise BadInputError(f"{path} lacks the columns {', '.join(lacking)}")
     ending = line[len(line.rstrip("\r\n")) :] or "\n"
     in_parts = first.name != path.rpartition("/")[2]
-    return _Layout(header, ending, in_parts, not in_parts and is_large(spark, first.size))
+    can_be_split = not in_parts or first.name.endswith(".csv")
+    return _Layout(header, ending, in_parts, can_be_split and is_large(spark, first.size))
+
+
+def _pieces(spark: SparkSession, path: str) -> dict[str, _Layout]:
+    """The paths to read for a file or folder, each with its layout.
+
+    Parts are read one per task, unless they are large and too few to keep the cluster busy. Then
+    each is taken as a file of its own, which can be split.
+    """
+    layout = _layout(spark, path)
+    if not (layout.in_parts and layout.is_large):
+        return {path: layout}
+    cores = spark.sparkContext.defaultParallelism
+    parts = list(islice(files.data_files(spark, path), cores))
+    if len(parts) == cores:
+        return {path: layout._replace(is_large=False)}
+    return {part.path: _layout(spark, part.path) for part in parts}
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:
@@ -114,27 +132,31 @@ def _scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
     )
 
 
+def union_years(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping repeats; a column that one lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _scan_all(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    by_layout = defaultdict(list)
+    for path in paths:
+        for piece, layout in _pieces(spark, path).items():
+            by_layout[layout].append(piece)
+    return union_years(_scan(spark, pieces, layout) for layout, pieces in by_layout.items())
+
+
 def scan_records(spark: SparkSession, path: str) -> DataFrame:
     """Read one record file. Empty fields are ``''``, and columns that it lacks are null.
 
     ``source_year`` comes from the file's name, and is null if that is not a yearly one.
     """
-    return _scan(spark, [path], _layout(spark, path))
-
-
-def union_years(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeats; a column that one lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    return _scan_all(spark, [path])
 
 
 def scan_years(spark: SparkSession, folder: str, years: Iterable[int] = YEARS) -> DataFrame:
     """Read the files of ``years``; a missing file or required column fails at once.
 
-    Years with the same header share one scan. Parts and small files are read side by side, and a
-    large single file is split between tasks; see :mod:`cohortflow.sources.large_csv`.
+    Years with the same header share one scan. Small files and parts are read side by side, and a
+    large one is split between tasks; see :mod:`cohortflow.sources.large_csv`.
     """
-    paths_by_layout = defaultdict(list)
-    for year in years:
-        path = year_path(folder, year)
-        paths_by_layout[_layout(spark, path)].append(path)
-    return union_years(_scan(spark, paths, layout) for layout, paths in paths_by_layout.items())
+    return _scan_all(spark, (year_path(folder, year) for year in years))

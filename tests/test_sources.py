@@ -67,6 +67,26 @@ def test_large_files_are_read_by_many_tasks(spark, tmp_path, remark):
         assert_rows(read.select(columns), [tuple(map(row.get, columns)) for row in rows])
 
 
+def test_a_year_in_one_large_part_is_read_by_many_tasks(spark, tmp_path):
+    rows = [record(record_id=f"r{i}", remarks="two\nlines" * (i % 7 == 0)) for i in range(100)]
+    write_record_file(tmp_path / "inmates2010.csv" / "part-0.csv", rows)
+    with settings(spark, IN_TINY_BLOCKS):
+        read = yearly_files.scan_years(spark, str(tmp_path), [2010])
+        assert read.select(F.spark_partition_id()).distinct().count() > 8
+        columns = ["record_id", "source_year", "remarks"]
+        assert_rows(read.select(columns), [tuple(map(row.get, columns)) for row in rows])
+
+
+def test_large_parts_that_fill_the_cluster_are_read_without_a_copy(spark, tmp_path):
+    parts = spark.sparkContext.defaultParallelism
+    for part in range(parts):
+        write_record_file(tmp_path / "inmates2010.csv" / f"{part}.csv", [record(remarks="a\nb")])
+    with settings(spark, IN_TINY_BLOCKS):
+        read = yearly_files.scan_years(spark, str(tmp_path), [2010])
+    assert all(path.endswith(".csv") for path in read.inputFiles())
+    assert_rows(read.select("remarks"), [("a\nb",)] * parts)
+
+
 def test_stray_quotes_in_a_large_file_do_not_glue_records_together(spark, tmp_path):
     path = tmp_path / "any.csv"
     write_record_file(path, [record(crime1="BLADE 5 INCH")] * 50)
