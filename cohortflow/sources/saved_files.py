@@ -32,12 +32,13 @@ def _is_numbered(spark: SparkSession, path: str, schema: StructType) -> bool:
 def read_saved(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Each row's file ``_path``, its ``row_no`` or null, and the columns of ``schema``."""
     numbered = {path for path in paths if _is_numbered(spark, path, schema)}
+    plain = read_csv(spark, [path for path in paths if path not in numbered], schema)
+    rows = plain.select(file_path(), F.lit(None).cast(LONG).alias("row_no"), "*")
+    if not numbered:
+        return rows
     reader = csv_reader(spark, StructType([StructField("row_no", LONG), *schema]))
     with_numbers = reader.csv(sorted(map(files.literal, numbered)), mode="FAILFAST")
-    without = read_csv(spark, [path for path in paths if path not in numbered], schema)
-    return with_numbers.select(file_path(), "*").unionByName(
-        without.select(file_path(), "*"), allowMissingColumns=True
-    )
+    return rows.unionByName(with_numbers.select(file_path(), "*"))
 
 
 def _stamped(prefix: str) -> str:
