@@ -1,20 +1,19 @@
 """Connected components by repeated contraction, for chains of links of any length."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.joins import join_keyed
+from cohortflow.operators.joins import HOT_KEY_SHARE, JoinProfile, join_keyed, total_bytes
 from cohortflow.operators.shaping import one_row_each, row_of
-from cohortflow.session import materialize
+from cohortflow.session import Scratch, materialize
 
-MAX_EDGES_IN_ONE_TASK = 250_000
 
-
-def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(
+    frame: DataFrame, column: str, labels: DataFrame, profile: JoinProfile | None = None
+) -> DataFrame:
     """Replace values of ``column`` by a stored ``(node, label)`` table; others stay as they are."""
-    joined = join_keyed(frame, labels.toDF(column, "_label"), [column], "left")
+    keyed = labels.select("node", "label").toDF(column, "_label")
+    joined = join_keyed(frame, keyed, [column], "left", profile)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)
 
 
@@ -34,58 +33,49 @@ def edges_through_keys(memberships: DataFrame) -> DataFrame:
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
-    """Store each edge between two different nodes once."""
+    """Each edge between two different nodes once."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(
-        proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
 
+def _absorptions(edges: DataFrame, count: int, scratch: Scratch) -> tuple[DataFrame, JoinProfile]:
+    """``(node, label)``: the node itself or the neighbour that comes first in a hashed order.
 
-def _absorptions(edges: DataFrame) -> DataFrame:
-    """``(node, label)``: the node itself or the neighbour that comes first in a hashed order."""
+    The table's size and the nodes of high degree are noted while it is written.
+    """
     a, b = F.col("a"), F.col("b")
     first = F.least(*(row_of(place=F.xxhash64(end), node=end) for end in (a, b)))
     ends = edges.select(first.alias("first"), one_row_each(row_of(node=a), row_of(node=b)))
-    return materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("label")))
-
-
-def _solve_small_graph(edges: DataFrame) -> DataFrame:
-    """``(node, label)`` for a graph that has been counted and fits in one task."""
-
-    # Nested functions travel to the executors by value, so the package need not be installed there.
-    def solve(graph: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays(graph["a"].chunks + graph["b"].chunks).dictionary_encode()
-        nodes, links = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[links[0]] != root[links[1]]).any():
-            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"a": nodes, "b": nodes.take(root)})
-
-    return edges.groupBy().applyInArrow(solve, edges.schema).toDF("node", "label")
-
+    moves = ends.groupBy("node").agg(
+        F.min("first")["node"].alias("label"), F.count("*").alias("degree")
+    )
+    hot_key = F.when(F.col("degree") > count * HOT_KEY_SHARE, F.xxhash64("node"))
+    stored, measured = scratch.keep_measured(
+        moves, size=total_bytes(moves), hot_keys=F.collect_list(hot_key)
+    )
+    return stored, JoinProfile(**measured)
 
-def connected_components(
-    edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
-    """``(node, label)`` for every node that an edge ``(a, b)`` joins to another.
 
-    Nodes share a label, which is one of them, exactly if a chain of edges joins them. Each step
-    moves every node onto the neighbour with the smallest hash. That collapses a star in two steps
-    and about halves a chain in each, whatever the order of its names, and finished components drop
-    out (compare Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A stored table ``(node, label)`` of every node that an edge ``(a, b)`` joins to another.
 
-    A step takes a dozen Spark jobs however few edges are left, so the last
-    ``max_edges_in_one_task`` are solved at once.
+    Nodes share a label, which is one of them, exactly if a chain of edges joins them. Each round
+    moves every node onto the neighbour with the smallest hash, until no edge is left. That
+    collapses a star in two rounds and about halves a chain in each, whatever the order of its
+    names, and finished components drop out (compare Boegeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
     """
-    edges = _tidy(edges)
-    steps = []
-    while edges.count() > max_edges_in_one_task:
-        moves = _absorptions(edges)
-        steps.append(moves)
-        edges = _tidy(relabel(relabel(edges, "a", moves), "b", moves))
-    labels = materialize(_solve_small_graph(edges))
-    for moves in reversed(steps):
-        labels = materialize(relabel(moves, "label", labels))
-    return labels
+    with Scratch() as scratch:
+        edges, count = scratch.keep_counted(_tidy(edges))
+        rounds = []
+        while count:
+            moves, profile = _absorptions(edges, count, scratch)
+            rounds.append(moves)
+            moved = relabel(relabel(edges, "a", moves, profile), "b", moves, profile)
+            left, count = scratch.keep_counted(_tidy(moved))
+            scratch.release(edges)
+            edges = left
+        labels = rounds.pop() if rounds else edges.toDF("node", "label")
+        for done, moves in enumerate(reversed(rounds)):
+            labels = relabel(moves, "label", scratch.keep(labels) if done else labels)
+        return materialize(labels.select("node", "label"))

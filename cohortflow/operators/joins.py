@@ -1,6 +1,7 @@
 """Adding per-key values to many rows, safely even when one key holds a large share of them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,22 @@ HOT_KEY_SHARE = 0.001
 MAX_SALTS = 4096
 
 
-def measured_bytes(frame: DataFrame) -> int:
-    """The size of a flat frame, measured on its rows: eight bytes a cell, plus its text."""
-    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    row_size = " + ".join([f"{8 * len(frame.columns)}L", *texts])
-    return frame.selectExpr(f"nvl(sum({row_size}), 0)").first()[0]
+class JoinProfile(NamedTuple):
+    """What a join needs to know: the keyed side's bytes, and ``xxhash64`` of the frequent keys."""
+
+    size: int
+    hot_keys: Sequence[int]
+
+
+def total_bytes(frame: DataFrame) -> Column:
+    """The aggregate size of a frame: eight bytes a cell, plus its text, bytes and nested values."""
+    sizes = [f"{8 * len(frame.columns)}L"]
+    for name, kind in frame.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"nvl(octet_length(`{name}`), 0)")
+        elif "<" in kind:
+            sizes.append(f"nvl(octet_length(to_json(`{name}`)), 0)")
+    return F.expr(f"nvl(sum({' + '.join(sizes)}), 0)")
 
 
 def _has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
@@ -29,32 +41,37 @@ def _has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
 
 
 def join_keyed(
-    rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    keyed: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    profile: JoinProfile | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a flat table with about one row per key; ``how`` is inner or a left kind.
+    """Join ``rows`` to a table with few rows per key; ``how`` is inner or a left kind.
 
     ``keyed`` is measured first, so it should be cheap to read twice: a stored or materialized
     table. Up to ``spark.cohortflow.broadcastBytes`` it is broadcast and ``rows`` stay where they
     are. Beyond that both sides are shuffled, with the frequent keys salted; a stream, whose keys
-    cannot be counted ahead, is shuffled as it is.
+    cannot be counted ahead, is shuffled as it is. A ``profile`` saves both measurements.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if measured_bytes(keyed) <= limit:
+    size = profile.size if profile else keyed.select(total_bytes(keyed)).first()[0]
+    if size <= limit:
         return rows.join(F.broadcast(keyed), list(on), how)
     if rows.isStreaming:
         return rows.join(keyed, list(on), how)
-    return _join_salting_hot_keys(rows, keyed, on, how)
+    is_hot = F.xxhash64(*on).isin(list(profile.hot_keys)) if profile else _has_hot_key(rows, on)
+    return _join_salting_hot_keys(rows, keyed, on, how, is_hot)
 
 
 def _join_salting_hot_keys(
-    rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str
+    rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str, is_hot: Column
 ) -> DataFrame:
     """Spread each frequent key over many tasks, and copy only those keys on the other side.
 
     The salt is the input partition's number: unlike a hash of the row it separates identical
     copies, and unlike a random number it is the same when a task is retried.
     """
-    is_hot = _has_hot_key(rows, on)
     salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

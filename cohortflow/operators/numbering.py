@@ -1,8 +1,9 @@
-"""Numbering of sorted rows without gathering them in one task."""
+"""Numbers and running totals of sorted rows, without gathering them in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import ColumnOrName
@@ -12,6 +13,14 @@ from cohortflow.session import materialize
 POSITION_BITS = 33
 
 
+def _total_before(stored: DataFrame, partition: Column, amount: Column) -> Column:
+    """The sum of ``amount`` over the earlier partitions; one number a partition is collected."""
+    totals = dict(stored.groupBy(partition).agg(F.sum(amount)).collect())
+    earlier = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    offsets = ", ".join(f"{offset}L" for offset in accumulate(earlier, initial=0))
+    return F.expr(f"array({offsets})")[partition]
+
+
 def number_by_key(
     frame: DataFrame, keys: Sequence[ColumnOrName], name: str = "row_no"
 ) -> DataFrame:
@@ -22,9 +31,17 @@ def number_by_key(
     """
     ordered = materialize(frame.orderBy(*keys).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", POSITION_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    offsets = [0]
-    for index in range(max(sizes, default=0)):
-        offsets.append(offsets[-1] + sizes.get(index, 0))
-    position = F.col("_id") % (1 << POSITION_BITS) + F.lit(offsets)[partition]
+    position = F.col("_id") % (1 << POSITION_BITS) + _total_before(ordered, partition, F.lit(1))
     return ordered.select(position.alias(name), *frame.columns)
+
+
+def with_running_total(
+    frame: DataFrame, keys: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """Add the sum of a whole ``amount`` over the rows that come earlier by their unique ``keys``."""
+    ranges = frame.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id())
+    stored = materialize(ranges)
+    so_far = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    within = F.sum(amount).over(so_far) - amount
+    before = _total_before(stored, F.col("_range"), amount)
+    return stored.withColumn(name, before + within).drop("_range")

@@ -7,7 +7,8 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.sources import files
 
@@ -53,18 +54,58 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _store(frame: DataFrame) -> tuple[DataFrame, str]:
+    """The write refuses a folder that exists, so the returned path is always this call's own."""
+    spark = frame.sparkSession
+    path = new_work_folder(spark, "step")
+    frame.write.mode("errorifexists").parquet(path)
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(frame.schema).parquet(files.literal(path)), path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that it outlives the loss of executors.
 
     It is written as Parquet rather than checkpointed. A checkpoint inherits the size estimate of
-    its plan, which joins in a loop inflate until planning takes longer than the work. The write
-    refuses a folder that exists, so the one that is removed at exit is always this call's own.
+    its plan, which joins in a loop inflate until planning takes longer than the work. The table
+    lasts until the application ends; see :class:`Scratch` for those that can go sooner.
     """
-    spark = frame.sparkSession
-    path = new_work_folder(spark, "step")
-    frame.write.mode("errorifexists").parquet(path)
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(frame.schema).parquet(files.literal(path))
+    return _store(frame)[0]
+
+
+class Scratch:
+    """Materialized tables that are removed at the end of a ``with`` block, or sooner."""
+
+    def __init__(self) -> None:
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._paths)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """The frame, computed once into the shared folder."""
+        stored, path = _store(frame)
+        self._paths[stored] = path
+        return stored
+
+    def keep_measured(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like :meth:`keep`, with aggregates of the rows that are taken as they are written."""
+        seen = Observation()
+        named = (measure.alias(name) for name, measure in measures.items())
+        return self.keep(frame.observe(seen, *named)), seen.get
+
+    def keep_counted(self, frame: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`keep`, with the number of rows."""
+        stored, measured = self.keep_measured(frame, rows=F.count("*"))
+        return stored, measured["rows"]
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove tables that :meth:`keep` returned, once nothing will read them again."""
+        for frame in stored:
+            files.remove(frame.sparkSession, self._paths.pop(frame))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:

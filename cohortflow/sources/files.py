@@ -74,16 +74,34 @@ def first_line(spark: SparkSession, path: str) -> str:
     return b"".join(start.splitlines(keepends=True)[:1]).decode("utf-8-sig", "replace")
 
 
-def write_line(spark: SparkSession, path: str, line: str) -> None:
-    """Write a UTF-8 file of one line."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(f"{line}\n".encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Write a UTF-8 file of one line."""
+    write_bytes(spark, path, f"{line}\n".encode())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made and no longer needs."""
+    system, location = _locate(spark, path)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     system, location = _locate(spark, path)

@@ -12,8 +12,10 @@ from cohortflow.operators import series
 from cohortflow.operators.components import connected_components
 from cohortflow.operators.edit_distance import join_within_edits
 from cohortflow.operators.joins import BROADCAST_LIMIT_SETTING, join_keyed, with_group_totals
-from cohortflow.operators.numbering import number_by_key
+from cohortflow.operators.numbering import number_by_key, with_running_total
 from cohortflow.operators.shaping import constant_rows
+from cohortflow.session import Scratch
+from cohortflow.sources import files
 from tests.brute_force import components, edit_distance
 from tests.support import assert_rows, settings, tuples
 
@@ -62,6 +64,26 @@ def test_numbering_runs_on_across_partitions(spark):
     assert_rows(numbered, [(place, 999 - place) for place in range(1000)])
 
 
+def test_running_totals_run_on_across_partitions(spark):
+    rows = spark.range(1000).selectExpr("id * 7919 % 1000 AS key")
+    with settings(spark, NO_COALESCING):
+        totalled = with_running_total(rows, ["key"], F.col("key") * 10**7, "before")
+    assert_rows(totalled, [(key, sum(range(key)) * 10**7) for key in range(1000)])
+
+
+def test_scratch_tables_are_counted_as_written_and_gone_after_the_block(spark):
+    with Scratch() as scratch:
+        stored, count = scratch.keep_counted(spark.range(7))
+        assert (count, scratch.keep_counted(stored.where("id < 0").distinct())[1]) == (7, 0)
+        part = stored.inputFiles()[0]
+        assert files.exists(spark, part)
+    assert not files.exists(spark, part)
+
+
+def test_a_graph_without_edges_has_no_components(spark):
+    assert_rows(connected_components(constant_rows(spark, [(1, 1)], "a int, b int")), [])
+
+
 def test_series_are_filled_and_carried_forward_within_their_group(spark):
     counts = constant_rows(spark, [("a", 2, 5), ("a", 4, 6), ("b", 3, 7)], "k string, t int, n int")
     filled = series.fill_steps(counts, ["k"], "t", first=2, last=5, filler=None)
@@ -71,8 +93,8 @@ def test_series_are_filled_and_carried_forward_within_their_group(spark):
     assert_rows(own_span, [("a", 2, 5), ("a", 3, 0), ("a", 4, 6), ("b", 3, 7)])
 
 
-@pytest.mark.parametrize("in_one_task", [0, 300, 10_000], ids=["never", "at the end", "at once"])
-def test_components_of_a_long_chain_a_large_star_and_a_random_graph(spark, in_one_task):
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_components_of_a_long_chain_a_large_star_and_a_random_graph(spark, joins):
     draw = random.Random(3)
     edges = [(f"chain{i}", f"chain{i + 1}") for i in range(500)]
     edges += [(f"ray{i}", "star") for i in range(500)]
@@ -80,8 +102,9 @@ def test_components_of_a_long_chain_a_large_star_and_a_random_graph(spark, in_on
     edges += [tuple(map(str, draw.sample(range(600), 2))) for _ in range(330)]
     table = spark.createDataFrame(pa.table(dict(zip("ab", zip(*edges, ("loop", "loop"))))))
     members = defaultdict(set)
-    for node, label in tuples(connected_components(table, in_one_task)):
-        members[label].add(node)
+    with settings(spark, joins):
+        for node, label in tuples(connected_components(table)):
+            members[label].add(node)
     assert set(map(frozenset, members.values())) == components(edges)
     assert all(label in nodes for label, nodes in members.items())
 
