@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import jaccard, packing, quality, sharding, url_filters
+from cohortflow.llm import (
+    decontamination,
+    jaccard,
+    packing,
+    quality,
+    sharding,
+    suffix_dedup,
+    surrogates,
+    url_filters,
+    warc_reader,
+    warc_writer,
+)
 from cohortflow.llm.corpus import read_table
 from cohortflow.session import new_work_folder
 
@@ -47,6 +58,36 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 100 bytes or more, and a digest of what is left."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages as they come back from WARC archives; stored payloads are measured afresh."""
+    folder = new_work_folder(spark, "archives")
+    warc_writer.write_archives(read_table(spark, data_dir, "pages"), folder)
+    pages = warc_reader.captured_pages(warc_reader.read_archives(spark, folder))
+    return pages.withColumn("sha1", F.sha1("payload")).select(
+        "page_id",
+        F.coalesce(F.length("payload"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(warc_writer.base32("sha1"), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and the number of replacements."""
+    return surrogates.pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failed rules and verdict under the production policy."""
     ledger = quality.apply_policy(quality.rule_ledger(read_table(spark, data_dir, "documents")))
@@ -55,3 +96,9 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select(
         "doc_id", *base, base_failed, "kept", "policy", "failures", "failed_rules", *others
     )
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(documents, benchmark)
