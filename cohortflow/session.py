@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -54,11 +56,26 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has its own."""
+    if spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def _store(frame: DataFrame) -> tuple[DataFrame, str]:
     """The write refuses a folder that exists, so the returned path is always this call's own."""
     spark = frame.sparkSession
     path = new_work_folder(spark, "step")
-    frame.write.mode("errorifexists").parquet(path)
+    # Nothing reads the shuffle files of a stored table again, so they need not wait for a GC.
+    with unless_set(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        frame.write.mode("errorifexists").parquet(path)
     files.remove_at_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(files.literal(path)), path
 
