@@ -36,6 +36,18 @@ def field_count(line: ColumnOrName) -> Column:
     return occurrences(bare, ",") + F.when(~bare.contains('"'), 1)
 
 
+def is_well_formed(line: ColumnOrName, opened: bool = False, unclosed: bool = False) -> Column:
+    """Whether a line is well-formed, if it begins or ends in the middle of a quoted field."""
+    whole = F.concat(F.lit('"' * opened), as_column(line), F.lit('"' * unclosed))
+    return whole.rlike(WELL_FORMED_LINE)
+
+
+def without_carriage_return(line: ColumnOrName) -> Column:
+    """A line that was split off at LF, without what is left of a CRLF ending."""
+    line = as_column(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def unquote(field: Column) -> Column:
     """The text of a field from :func:`split_fields`."""
     return F.replace(field, F.lit('""'), F.lit('"'))

@@ -1,6 +1,10 @@
 """Expressions that read dates from text and number calendar months."""
 
+import re
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,25 +12,72 @@ from pyspark.sql import functions as F
 from cohortflow.conventions import BASE_YEAR
 from cohortflow.functions.text import ColumnOrName, as_column, is_filled
 
-SLASH_DATE = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
-ISO_DATE = r"(?!0000)(\d{4})-(\d\d)-(\d\d)"
-WHOLE_TEXT = rf"(?s)\A(?:{SLASH_DATE}|{ISO_DATE}|.*)\z"
+DATE_FORMATS = ("M/D/YYYY", "YYYY-MM-DD")
+MICROS_PER_DAY = 86_400_000_000
 
+# What each field of a date format matches. Times are checked and dropped.
+FORMAT_FIELDS = {
+    "YYYY": r"(?!0000)(\d{4})",
+    "YY": r"(\d\d)",
+    "MM": r"(\d\d)",
+    "M": r"(\d\d?)",
+    "DD": r"(\d\d)",
+    "D": r"(\d\d?)",
+    "hh": r"(?:[01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
 
-def parse_date(column: ColumnOrName, strict: bool = False) -> Column:
-    """The day that the whole text names as ``M/D/YYYY`` or ``YYYY-MM-DD``, else null.
 
-    Impossible days, two-digit years and outer spaces are no dates. With ``strict``, such text
-    fails the job; blanks still give null. A column that is already a date passes through.
+@cache
+def date_rewrites(formats: tuple[str, ...]) -> list[tuple[str, str]]:
+    """Patterns and replacements that put dates year first and leave no day of any other text.
+
+    Formats with different separators cannot match the same text, so they share one rewrite.
+    """
+    layers, seen = defaultdict(list), Counter()
+    for name in formats or [""]:
+        fields = re.findall(f"{'|'.join(FORMAT_FIELDS)}|.", name)
+        if sorted(field[0] for field in fields if field[0] in "YMD") != ["D", "M", "Y"]:
+            raise ValueError(f"a date format needs one year, month and day: {name!r}")
+        separators = "".join(field for field in fields if field not in FORMAT_FIELDS)
+        layers[seen[separators], "20" if "YY" in fields else ""].append(fields)
+        seen[separators] += 1
+    rewrites = []
+    for (_, century), members in sorted(layers.items()):
+        shapes = ("".join(FORMAT_FIELDS.get(f) or re.escape(f) for f in one) for one in members)
+        groups = list(enumerate((f[0] for one in members for f in one if f[0] in "YMD"), start=1))
+        parts = ("".join(f"${group}" for group, held in groups if held == part) for part in "YMD")
+        rewrites.append((rf"(?s)\A(?:{'|'.join(shapes)}|.*)\z", century + "-".join(parts)))
+    return rewrites
+
+
+def parse_date(
+    column: ColumnOrName, strict: bool = False, formats: Sequence[str] = DATE_FORMATS
+) -> Column:
+    """The day that the whole text names under the first of ``formats`` that fits, else null.
+
+    A format is made of the :data:`FORMAT_FIELDS` and literal separators. ``M`` and ``D`` may lack
+    their leading zero, and ``YY`` means 2000 to 2099. Impossible days and outer spaces are no
+    dates. With ``strict``, such text fails the job; blanks still give null. Under the default
+    formats, a column that is already a date passes through.
     """
     text = as_column(column).cast("string")
-    # One rewrite puts either format year first and reduces any other text to two dashes.
-    year_first = F.regexp_replace(F.when(text != "", text), WHOLE_TEXT, "$3$4-$1$5-$2$6")
-    day = year_first.try_cast("date")
-    if not strict:
-        return day
-    refusal = F.raise_error(F.concat(F.lit("not a date: "), text))
-    return F.coalesce(day, F.when(is_filled(text), refusal))
+    readings = [
+        F.regexp_replace(F.when(text != "", text), *rewrite).try_cast("date")
+        for rewrite in date_rewrites(tuple(formats))
+    ]
+    if strict:
+        refusal = F.raise_error(F.concat(F.lit("not a date: "), text))
+        readings.append(F.when(is_filled(text), refusal))
+    return F.coalesce(*readings)
+
+
+def utc_day(moment: ColumnOrName) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    micros = F.unix_micros(moment)
+    days = (micros - F.pmod(micros, MICROS_PER_DAY)) / MICROS_PER_DAY
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def month_index(day: ColumnOrName, base_year: int = BASE_YEAR) -> Column:

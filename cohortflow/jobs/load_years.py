@@ -16,8 +16,16 @@ from cohortflow.operators.cleaning import interpret, is_stay, stay_columns
 from cohortflow.operators.shaping import constant_rows
 from cohortflow.schemas import STAYS
 from cohortflow.sources import files
+from cohortflow.sources.csv_files import BadInputError, refusing_broken_files
 from cohortflow.sources.receipts import read_receipt, void_receipt, write_receipt
-from cohortflow.sources.yearly_files import scan_years, year_of_path, year_path, years_present
+from cohortflow.sources.yearly_files import (
+    USUAL_DIALECT,
+    Dialect,
+    scan_years,
+    year_of_path,
+    year_path,
+    years_present,
+)
 
 log = logging.getLogger(__name__)
 
@@ -70,11 +78,16 @@ def _replace_years(records: DataFrame, years: Sequence[int], table: str) -> dict
 
 
 def load_years(
-    spark: SparkSession, input_folder: str, destination: str, years_per_commit: int = 12
+    spark: SparkSession,
+    input_folder: str,
+    destination: str,
+    years_per_commit: int = 12,
+    dialect: Dialect = USUAL_DIALECT,
 ) -> list[int]:
     """Load the folder's new, changed and half-written years, and return which those were.
 
     ``years_per_commit`` years share one Spark job, which is also the most that a stop can undo.
+    A broken file stops the load, and leaves what was stored for its year as it was.
     """
     loaded = receipts(spark, destination)
     deliveries = _deliveries(spark, input_folder)
@@ -85,10 +98,17 @@ def load_years(
     ]
     for start in range(0, len(due), years_per_commit):
         years = due[start : start + years_per_commit]
-        records = scan_years(spark, input_folder, years)
+        records = scan_years(spark, input_folder, years, dialect)
         for year in loaded.keys() & years:
             void_receipt(spark, _receipt_path(destination, year))
-        for year, rows in _replace_years(records, years, f"{destination}/stays").items():
+        try:
+            with refusing_broken_files():
+                rows_read = _replace_years(records, years, f"{destination}/stays")
+        except BadInputError:
+            for year in loaded.keys() & years:
+                write_receipt(spark, _receipt_path(destination, year), loaded[year])
+            raise
+        for year, rows in rows_read.items():
             receipt = {"source_year": year, "rows_read": rows, "delivery": deliveries[year]}
             write_receipt(spark, _receipt_path(destination, year), receipt)
             log.info("loaded %d rows of %d", rows, year)

@@ -22,11 +22,11 @@ from cohortflow.operators.numbering import number_by_key
 from cohortflow.operators.quality import latest_filings
 from cohortflow.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from cohortflow.session import run_together
-from cohortflow.sources.csv_files import BadInputError, write_csv_stamped
+from cohortflow.sources.csv_files import BadInputError, refusing_broken_files, write_csv_stamped
 from cohortflow.sources.receipts import read_receipt, void_receipt, write_receipt
 from cohortflow.sources.saved_files import SAVED_POPULATION_FILE, read_saved
 from cohortflow.sources.tables import read_parquet
-from cohortflow.sources.yearly_files import scan_years
+from cohortflow.sources.yearly_files import USUAL_DIALECT, Dialect, scan_years
 
 log = logging.getLogger(__name__)
 
@@ -90,17 +90,17 @@ class Run:
     paths: Mapping[str, str]
 
 
-def report_funnel(tallies: Tallies) -> dict[str, int]:
-    """Log and return the number of rows left by each cleaning step."""
-    funnel = tallies.funnel.first().asDict()
+def _tally_records(
+    records: DataFrame, assumptions: Assumptions, store: bool = True
+) -> tuple[Tallies, dict[str, int]]:
+    """Read all records, and log and return the number of rows left by each cleaning step."""
+    with refusing_broken_files():
+        if assumptions.drop_repeats:
+            records = latest_filings(essential_columns(records))
+        tallies = tally(records, cap=assumptions.cap, store=store)
+        funnel = tallies.funnel.first().asDict()
     log.info("rows: %s", ", ".join(f"{step} {rows}" for step, rows in funnel.items()))
-    return funnel
-
-
-def _tally_records(records: DataFrame, assumptions: Assumptions, store: bool = True) -> Tallies:
-    if assumptions.drop_repeats:
-        records = latest_filings(essential_columns(records))
-    return tally(records, cap=assumptions.cap, store=store)
+    return tallies, funnel
 
 
 def _checked(tag: str) -> str:
@@ -161,16 +161,16 @@ def publish_model_inputs(
     tag: str,
     years: Sequence[int] = YEARS,
     assumptions: Assumptions = USUAL_ASSUMPTIONS,
+    dialect: Dialect = USUAL_DIALECT,
 ) -> Run:
     """Build the model tables from the yearly files and publish them under a run tag.
 
-    A bad tag, a missing year or a missing column fails before anything is read or written.
+    A bad tag, a missing year or column, or a broken file fails before anything is written.
     """
     tag = _checked(tag)
-    tallies = _tally_records(scan_years(spark, input_folder, years), assumptions)
-    funnel = report_funnel(tallies)
+    tallies, funnel = _tally_records(scan_years(spark, input_folder, years, dialect), assumptions)
     tables = model_inputs(tallies, assumptions.rate, assumptions.time_step)
-    facts = {"years": list(years), **asdict(assumptions), **funnel}
+    facts = {"years": list(years), **asdict(assumptions), **asdict(dialect), **funnel}
     return Run(funnel, tables, write_published(tables, destination, tag, facts))
 
 
@@ -205,6 +205,7 @@ def export_model_inputs(
     destination: str,
     years: Sequence[int] = YEARS,
     assumptions: Assumptions = USUAL_ASSUMPTIONS,
+    dialect: Dialect = USUAL_DIALECT,
     *,
     save: bool = True,
     stamp: int | None = None,
@@ -214,8 +215,8 @@ def export_model_inputs(
 
     With ``save`` off, the files are checked and counted, and nothing is written anywhere.
     """
-    tallies = _tally_records(scan_years(spark, input_folder, years), assumptions, store=save)
-    funnel = report_funnel(tallies)
+    records = scan_years(spark, input_folder, years, dialect)
+    tallies, funnel = _tally_records(records, assumptions, store=save)
     tables = undiscounted_inputs(tallies, assumptions.rate, assumptions.time_step)
     paths = write_exports(tables, destination, stamp, row_numbers) if save else {}
     return Run(funnel, tables, paths)
@@ -227,14 +228,15 @@ def export_no_return_inputs(
     destination: str,
     years: Sequence[int] = YEARS,
     assumptions: Assumptions = USUAL_ASSUMPTIONS,
+    dialect: Dialect = USUAL_DIALECT,
     *,
     save: bool = True,
     stamp: int | None = None,
     row_numbers: bool = False,
 ) -> Run:
     """Like :func:`export_model_inputs`, for a model in which nobody returns to prison."""
-    tallies = _tally_records(scan_years(spark, input_folder, years), assumptions, store=save)
-    funnel = report_funnel(tallies)
+    records = scan_years(spark, input_folder, years, dialect)
+    tallies, funnel = _tally_records(records, assumptions, store=save)
     tables = no_return_inputs(tallies, assumptions.time_step)
     paths = write_exports(tables, destination, stamp, row_numbers) if save else {}
     return Run(funnel, tables, paths)

@@ -12,9 +12,15 @@ from cohortflow.operators.cleaning import clean_stays
 from cohortflow.operators.life_tables import daily_hazard, order_by_frequency, release_hazard
 from cohortflow.operators.model_tables import tally
 from cohortflow.schemas import DOUBLE, INT, TEXT, schema_of
-from cohortflow.sources.csv_files import read_csv, write_csv, write_csv_stamped
+from cohortflow.session import materialize
+from cohortflow.sources.csv_files import (
+    read_csv,
+    refusing_broken_files,
+    write_csv,
+    write_csv_stamped,
+)
 from cohortflow.sources.saved_files import SAVED_ADMISSIONS_FILE
-from cohortflow.sources.yearly_files import scan_records, year_path
+from cohortflow.sources.yearly_files import USUAL_DIALECT, Dialect, scan_years
 
 DAILY_HAZARD_FILE = schema_of(LOS=INT, transition=DOUBLE, CRIME=TEXT)
 
@@ -31,17 +37,31 @@ def _write_daily_hazard(hazard: DataFrame, destination: str, year: int) -> str:
     return write_csv(rates.toDF(*DAILY_HAZARD_FILE.names), destination, f"transitions{year}")
 
 
-def export_daily_hazard(spark: SparkSession, input_folder: str, destination: str, year: int) -> str:
+def export_daily_hazard(
+    spark: SparkSession,
+    input_folder: str,
+    destination: str,
+    year: int,
+    dialect: Dialect = USUAL_DIALECT,
+) -> str:
     """Write the year's daily release rates, largest offence first, to ``transitions<year>.csv``."""
-    stays = clean_stays(scan_records(spark, year_path(input_folder, year)))
-    return _write_daily_hazard(daily_hazard(stays), destination, year)
+    stays = clean_stays(scan_years(spark, input_folder, [year], dialect))
+    with refusing_broken_files():
+        hazard = materialize(daily_hazard(stays))
+    return _write_daily_hazard(hazard, destination, year)
 
 
 def export_year(
-    spark: SparkSession, input_folder: str, destination: str, year: int, stamp: int | None = None
+    spark: SparkSession,
+    input_folder: str,
+    destination: str,
+    year: int,
+    stamp: int | None = None,
+    dialect: Dialect = USUAL_DIALECT,
 ) -> YearExports:
     """Export the year's monthly admissions under a time stamp, and its daily release rates."""
-    tallies = tally(scan_records(spark, year_path(input_folder, year)), "los_days", CAP_DAYS)
+    with refusing_broken_files():
+        tallies = tally(scan_years(spark, input_folder, [year], dialect), "los_days", CAP_DAYS)
     counts = tallies.admissions.orderBy("time_step", "crime_type")
     prefix = f"admissions{year}_"
     saved = write_csv_stamped(

@@ -3,29 +3,68 @@
 An export is a folder of part files, each with a header, so that no task has to write all of it.
 """
 
+import re
 import time
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortflow.functions.text import or_blank
+from cohortflow.functions.csv_lines import field_count, is_well_formed, without_carriage_return
+from cohortflow.functions.text import occurrences, or_blank
+from cohortflow.operators.shaping import computed_once
 from cohortflow.schemas import TEXT, schema_of
 from cohortflow.session import run_together
 from cohortflow.sources import files
 
 MINIMUMS_FILE = schema_of(CRIME=TEXT, MM=TEXT)
+DECIMAL = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})? *\z"
 
 # Inner quotes are doubled. By default Spark would also give backslash and NUL a meaning.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# Signs in Spark's errors that a file is broken, and what they mean.
+READ_FAULTS = {
+    "header does not conform": "has a header that differs from that of the first part",
+    "Unescaped quote": "has a stray or unclosed quote",
+    "MALFORMED_": "has a record with broken quoting or the wrong number of fields",
+}
+
 
 class BadInputError(ValueError):
     """An input is missing or cannot be used. Raised before anything is written."""
 
 
+def refuse_row(reason: Column) -> Column:
+    """Fail the job, in a way that :func:`refusing_broken_files` reports as bad input."""
+    return F.raise_error(F.format_string("refused: <<%s>>", reason))
+
+
+@contextmanager
+def refusing_broken_files() -> Iterator[None]:
+    """Turn a job's failure on a broken file into a :class:`BadInputError` that names the file.
+
+    Spark's own error quotes the record, which may hold personal details, so it is not passed on.
+    """
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        text = str(error)
+        if refusal := re.search("refused: <<(.*?)>>", text):
+            raise BadInputError(refusal[1]) from None
+        named = re.search(r"error while reading file (\S+)\.\s", text)
+        fault = next((fault for sign, fault in READ_FAULTS.items() if sign in text), None)
+        if named and fault:
+            raise BadInputError(f"{unquote(named[1])} {fault}") from None
+        raise
+
+
 def file_path() -> Column:
     """``_path``, the file from which a row was read."""
     return F.col("_metadata.file_path").alias("_path")
@@ -36,6 +75,46 @@ def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return spark.read.schema(schema).options(header=True, multiLine=True, **QUOTING)
 
 
+def survey_lines(spark: SparkSession, paths: list[str], least_fields: int) -> DataFrame:
+    """What a plain text scan shows of each file ``_path``, before Spark's reader is trusted with it.
+
+    It is ``broken`` if it has a quote that the reader would let pass, such as one left open: a line
+    with an odd number must open or close a field, and there must be as many of the one as of the
+    other. It is ``spanning`` if a field holds a line break. ``crlf`` and ``lf`` say how the lines
+    end that look like whole records. Lines are only counted, so any file is split between tasks.
+    """
+    raw, line, odd = F.col("value"), F.col("line"), F.col("quotes") % 2 == 1
+    lines = spark.read.text(list(map(files.literal, paths)), lineSep="\n").select(
+        file_path(),
+        without_carriage_return(raw).alias("line"),
+        raw.endswith("\r").alias("crlf"),
+        occurrences(raw, '"').alias("quotes"),
+    )
+    opens, closes = is_well_formed(line, unclosed=True), is_well_formed(line, opened=True)
+    is_blank = (line != "") & ~line.rlike(r"[^\x00- ]")
+    fields = F.when(F.col("quotes") == 0, occurrences(line, ",") + 1).otherwise(field_count(line))
+    role = (
+        F.when(odd, F.when(opens & closes, "either").when(opens, "opens").when(closes, "closes"))
+        .when(fields > least_fields, "record")
+        .when(is_well_formed(line) & ~is_blank, "short")
+        .when(is_well_formed(line, opened=True, unclosed=True), "inside")
+    )
+    spans = F.count_if(odd) / 2
+    opening, closing, inside = (F.count_if(F.col("role") == r) for r in ("opens", "closes", "inside"))
+    unmatched = F.greatest(opening, closing, F.ceil(spans), F.sign(inside)) > spans
+    is_record = F.col("role") == "record"
+    return (
+        computed_once(lines.withColumn("role", role), "role")
+        .groupBy("_path")
+        .agg(
+            (F.bool_or(F.isnull("role")) | unmatched).alias("broken"),
+            F.bool_or(odd | line.contains("\r")).alias("spanning"),
+            F.bool_or(F.col("crlf") & is_record).alias("crlf"),
+            F.bool_or(~F.col("crlf") & is_record).alias("lf"),
+        )
+    )
+
+
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer whose files :func:`csv_reader` reads back unchanged."""
     return frame.write.options(
@@ -85,12 +164,12 @@ def write_csv_stamped(
 
 def scan_minimums(spark: SparkSession, path: str) -> DataFrame:
     """Load the ``CRIME, MM`` lookup, refusing a repeated key or a minimum that is no number."""
+    number = F.when(F.col("MM").rlike(DECIMAL), F.col("MM").try_cast("double"))
     minimums = read_csv(spark, path, MINIMUMS_FILE).select(
-        or_blank("CRIME").alias("crime"), F.col("MM").try_cast("double").alias("mm")
+        or_blank("CRIME").alias("crime"), number.alias("mm")
     )
-    unreadable = F.col("mm").isNull() | F.isnan("mm")
     fault = F.when(F.count("*") > 1, "is listed more than once").when(
-        F.bool_or(unreadable), "has a minimum that is not a number"
+        F.count("mm") == 0, "has a minimum that is not a number"
     )
     faulty = minimums.groupBy("crime").agg(fault.alias("fault")).dropna().first()
     if faulty:

@@ -1,22 +1,31 @@
 """The yearly record files, ``inmates<year>.csv``, read into the layout of the records table.
 
 A year is one file, or a folder of that name with part files that share a header. The first column
-is the record's label; the others are bound by name, in whatever order a year has them.
+is the record's label; the others are bound by name, in whatever order a year has them. A file is
+read whole or refused: no record is ever repaired or skipped, and its size plays no part.
+
+Spark splits a file between tasks unless a field of it spans lines. Deliver a large year that has
+such fields as many parts, which are read side by side.
 """
 
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.conventions import YEARS
+from cohortflow.conventions import LIFE, NONE, YEARS
+from cohortflow.functions.csv_lines import without_carriage_return
+from cohortflow.functions.dates import DATE_FORMATS, date_rewrites, parse_date
 from cohortflow.schemas import (
+    DATE_COLUMNS,
+    DATE_OR_TOKEN_COLUMNS,
     FILE_COLUMNS,
     RECORDS,
     REQUIRED_COLUMNS,
@@ -26,19 +35,50 @@ from cohortflow.schemas import (
     year_file_name,
 )
 from cohortflow.sources import files
-from cohortflow.sources.csv_files import BadInputError, csv_reader, file_path
-from cohortflow.sources.large_csv import is_large, read_large_files
+from cohortflow.sources.csv_files import (
+    BadInputError,
+    csv_reader,
+    file_path,
+    refuse_row,
+    survey_lines,
+)
 
 YEAR_FILE = r"inmates(0|-?[1-9]\d*)\.csv"
+ALL_DATE_COLUMNS = (*DATE_COLUMNS, *DATE_OR_TOKEN_COLUMNS)
+
+# With pruning, the parser would not count the fields of columns that a query leaves out.
+STRICT_READING = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How an extract writes its dates.
+
+    ``date_formats`` are tried in order; see :func:`parse_date`. With ``strict_dates``, a required
+    date that is not blank, a token or in one of them fails the job.
+    """
+
+    date_formats: Sequence[str] = DATE_FORMATS
+    strict_dates: bool = False
+
+    def __post_init__(self) -> None:
+        try:
+            date_rewrites(tuple(self.date_formats))
+        except ValueError as fault:
+            raise BadInputError(str(fault)) from None
+
+
+USUAL_DIALECT = Dialect()
 
 
 class _Layout(NamedTuple):
     """What files must have in common to be read by one scan."""
 
     header: tuple[str, ...]
-    ending: str
     in_parts: bool
-    is_large: bool
+    spanning: bool = False
+    crlf: bool = False
+    lf: bool = False
 
 
 def year_path(folder: str, year: int) -> str:
@@ -68,26 +108,9 @@ def _layout(spark: SparkSession, path: str) -> _Layout:
     lacking = [name for name in map(header_name, REQUIRED_COLUMNS) if name not in header[1:]]
     if lacking:
         raise BadInputError(f"{path} lacks the columns {', '.join(lacking)}")
-    ending = line[len(line.rstrip("\r\n")) :] or "\n"
-    in_parts = first.name != path.rpartition("/")[2]
-    can_be_split = not in_parts or first.name.endswith(".csv")
-    return _Layout(header, ending, in_parts, can_be_split and is_large(spark, first.size))
-
-
-def _pieces(spark: SparkSession, path: str) -> dict[str, _Layout]:
-    """The paths to read for a file or folder, each with its layout.
-
-    Parts are read one per task, unless they are large and too few to keep the cluster busy. Then
-    each is taken as a file of its own, which can be split.
-    """
-    layout = _layout(spark, path)
-    if not (layout.in_parts and layout.is_large):
-        return {path: layout}
-    cores = spark.sparkContext.defaultParallelism
-    parts = list(islice(files.data_files(spark, path), cores))
-    if len(parts) == cores:
-        return {path: layout._replace(is_large=False)}
-    return {part.path: _layout(spark, part.path) for part in parts}
+    if line.endswith("\r"):
+        raise BadInputError(f"{path} ends its lines with neither LF nor CRLF")
+    return _Layout(header, in_parts=first.name != path.rpartition("/")[2])
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:
@@ -99,25 +122,24 @@ def _distinct_names(header: Sequence[str]) -> list[str]:
     ]
 
 
-def _read_fields(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    """Each row's file ``_path``, then its fields. Spark checks that all parts repeat the header."""
-    schema = schema_of(**dict.fromkeys(_distinct_names(layout.header), TEXT))
-    patterns = list(map(files.literal, paths))
-    split = read_large_files(spark, patterns, schema, layout.ending) if layout.is_large else None
-    if split is not None:
-        return split
-    options = {"lineSep": layout.ending, "enforceSchema": not layout.in_parts}
-    return csv_reader(spark, schema).options(**options).csv(patterns).select(file_path(), "*")
-
-
 def _scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    """One scan of files of the same layout."""
+    """One scan of files of the same layout. Spark checks that all parts repeat the header."""
     header = layout.header
+    schema = schema_of(**dict.fromkeys(_distinct_names(header), TEXT))
+    lines = {"multiLine": False}
+    if layout.spanning:
+        lines = {"lineSep": "\r\n" if layout.crlf and not layout.lf else "\n"}
     fields = (
-        _read_fields(spark, paths, layout)
+        csv_reader(spark, schema)
+        .options(enforceSchema=not layout.in_parts, **lines, **STRICT_READING)
+        .csv(list(map(files.literal, paths)))
+        .select(file_path(), "*")
         .toDF("_path", *(f"field{place}" for place in range(len(header))))
         .withColumn("source_year", year_of_path("_path"))
     )
+    if layout.crlf and layout.lf:
+        last = f"field{len(header) - 1}"
+        fields = fields.withColumn(last, without_carriage_return(last))
 
     def bound(column: str) -> str:
         name, kind = header_name(column), RECORDS[column].dataType.simpleString()
@@ -137,26 +159,63 @@ def union_years(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _scan_all(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+def _with_usual_dates(records: DataFrame, dialect: Dialect) -> DataFrame:
+    """Check the dates if asked, and rewrite other formats so that later steps need not know them."""
+
+    def is_no_date(name: str) -> Column:
+        return F.col(name).isin("", NONE, LIFE)
+
+    def day(name: str) -> Column:
+        return parse_date(name, formats=dialect.date_formats)
+
+    for name in ALL_DATE_COLUMNS if dialect.strict_dates else ():
+        if name in REQUIRED_COLUMNS:
+            reason = f"the year %s has a {header_name(name)} in no listed format: '%s'"
+            refusal = refuse_row(F.format_string(reason, "source_year", name)).isNull()
+            records = records.where(is_no_date(name) | day(name).isNotNull() | refusal)
+    if tuple(dialect.date_formats) == DATE_FORMATS:
+        return records
+    return records.withColumns(
+        {
+            name: F.when(is_no_date(name), F.col(name)).otherwise(day(name).cast("string"))
+            for name in ALL_DATE_COLUMNS
+        }
+    )
+
+
+def _scan_all(spark: SparkSession, paths: Mapping[int, str], key: Column) -> DataFrame:
+    """Check and read the files at some paths; ``key`` tells which of them a file belongs to."""
+    layouts = {name: _layout(spark, path) for name, path in paths.items()}
+    survey = survey_lines(spark, list(paths.values()), len(REQUIRED_COLUMNS)).groupBy(key)
+    first_broken = F.min(F.when(F.col("broken"), F.col("_path")))
+    findings = survey.agg(first_broken, *map(F.bool_or, ("spanning", "crlf", "lf")))
+    for name, broken, spanning, crlf, lf in findings.collect():
+        if broken:
+            raise BadInputError(f"{unquote(broken)} has a stray or unclosed quote, or a blank record")
+        if spanning:
+            layouts[name] = layouts[name]._replace(spanning=True, crlf=crlf, lf=lf)
     by_layout = defaultdict(list)
-    for path in paths:
-        for piece, layout in _pieces(spark, path).items():
-            by_layout[layout].append(piece)
-    return union_years(_scan(spark, pieces, layout) for layout, pieces in by_layout.items())
+    for name, layout in layouts.items():
+        by_layout[layout].append(paths[name])
+    return union_years(_scan(spark, alike, layout) for layout, alike in by_layout.items())
 
 
-def scan_records(spark: SparkSession, path: str) -> DataFrame:
+def scan_records(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """Read one record file. Empty fields are ``''``, and columns that it lacks are null.
 
-    ``source_year`` comes from the file's name, and is null if that is not a yearly one.
+    ``source_year`` comes from the file's name, and is null if that is not a yearly one. Under
+    other than the usual date formats, dates come back as ``YYYY-MM-DD``, or null if unreadable.
     """
-    return _scan_all(spark, [path])
+    return _with_usual_dates(_scan_all(spark, {0: path}, F.lit(0).alias("only")), dialect)
 
 
-def scan_years(spark: SparkSession, folder: str, years: Iterable[int] = YEARS) -> DataFrame:
-    """Read the files of ``years``; a missing file or required column fails at once.
+def scan_years(
+    spark: SparkSession, folder: str, years: Iterable[int] = YEARS, dialect: Dialect = USUAL_DIALECT
+) -> DataFrame:
+    """Read the files of ``years`` like :func:`scan_records`; those with one header share a scan.
 
-    Years with the same header share one scan. Small files and parts are read side by side, and a
-    large one is split between tasks; see :mod:`cohortflow.sources.large_csv`.
+    A missing file, a missing required column or an unclosed quote fails at once. A record of the
+    wrong width fails the first job that reads it; see :func:`refusing_broken_files`.
     """
-    return _scan_all(spark, (year_path(folder, year) for year in years))
+    paths = {year: year_path(folder, year) for year in years}
+    return _with_usual_dates(_scan_all(spark, paths, year_of_path("_path")), dialect)

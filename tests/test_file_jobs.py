@@ -15,6 +15,7 @@ from cohortflow.session import shared_folder
 from cohortflow.sources.csv_files import BadInputError
 from cohortflow.sources.saved_files import scan_saved_populations
 from cohortflow.sources.tables import read_records
+from cohortflow.sources.yearly_files import Dialect
 from tests.support import assert_rows, record, select, write_record_file, write_year_files
 
 IN_YEARS = "(FROM custody_records WHERE source_year BETWEEN 2000 AND 2020)"
@@ -137,6 +138,44 @@ def test_bad_input_fails_before_any_write(spark, tmp_path):
     assert not destination.exists()
 
 
+@pytest.mark.parametrize("damaged", ['"THEFT', "THEFT, GRAND"])
+def test_no_job_writes_anything_of_a_broken_file(spark, tmp_path, damaged):
+    folder, out = write_year_files(tmp_path / "in", [record()] * 9, [2010]), str(tmp_path / "out")
+    jobs = [
+        lambda: model_inputs.publish_model_inputs(spark, folder, out, "base", [2010]),
+        lambda: model_inputs.export_model_inputs(spark, folder, out, [2010]),
+        lambda: one_year.export_year(spark, folder, out, 2010),
+        lambda: one_year.export_daily_hazard(spark, folder, out, 2010),
+        lambda: load_years.load_years(spark, folder, out),
+    ]
+    for job in jobs[3:]:
+        job()
+    before, path = contents(out), Path(folder, "inmates2010.csv")
+    path.write_text(path.read_text().replace("THEFT", damaged, 1))
+    for job in jobs:
+        with pytest.raises(BadInputError, match="inmates2010.csv has"):
+            job()
+    assert contents(out) == before
+
+
+def test_listed_date_formats_are_read_and_others_refused_if_strict(spark, tmp_path):
+    dates = {"date_received_original": "4.3.2018", "date_received_current": "2018-03-04 09:30:00"}
+    rows = [record("2018-03-04", None, conditional_release_date="LIFE", **dates)]
+    folder, out = write_year_files(tmp_path / "in", rows, [2018]), tmp_path / "out"
+
+    def publish(dialect):
+        return model_inputs.publish_model_inputs(spark, folder, str(out), "t", [2018], dialect=dialect)
+
+    with pytest.raises(BadInputError, match="2018 has a dateReceivedCurrent in no listed format"):
+        publish(Dialect(["D.M.YYYY"], strict_dates=True))
+    assert not out.exists()
+    assert publish(Dialect()).funnel["stays"] == 0
+    run = publish(Dialect(["D.M.YYYY", "YYYY-MM-DD hh:mm:ss"], strict_dates=True))
+    assert_rows(run.tables.outflows.select("time_step"), [(219,)])
+    with pytest.raises(BadInputError, match="one year, month and day"):
+        Dialect(["yyyy-MM-dd"])
+
+
 def test_exports_hold_whole_counts_and_spare_earlier_ones(spark, year_files, stated, tmp_path):
     first = model_inputs.export_model_inputs(spark, year_files, str(tmp_path), stamp=1600000000)
     assert first.paths["outflows"] == f"{tmp_path}/outflows1600000000.csv"

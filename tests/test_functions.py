@@ -138,3 +138,23 @@ def test_typo_keys_survive_any_single_slip_and_part_strangers(spark, parts):
     own, other = (text.typo_keys(side, parts) for side in (F.lit(word), "value"))
     shared = evaluate(spark, F.arrays_overlap(own, other), [*slips, stranger])
     assert shared == [True] * len(slips) + [False]
+
+
+def test_the_first_listed_format_that_names_a_real_day_wins(spark):
+    formats = ["M/D/YYYY", "YYYY-MM-DD hh:mm:ss", "YYYYMMDD", "M/D/YY", "D/M/YYYY", "D.M.YYYY"]
+    expected = {
+        "2/3/2001": "2001-02-03",
+        "13/3/2001": "2001-03-13",
+        "2.3.2001": "2001-03-02",
+        "2x3x2001": None,
+        "2/29/00": "2000-02-29",
+        "20010203": "2001-02-03",
+        "00000203": None,
+        "2001-02-03 23:59:59": "2001-02-03",
+        "2001-02-03 24:00:00": None,
+        "2001-02-03": None,
+        "31/31/2001": None,
+    }
+    texts = spark.range(1).select(F.explode(F.lit(list(expected))).alias("text"))
+    day = dates.parse_date("text", formats=formats).cast("string")
+    assert dict(texts.select("text", day).collect()) == expected

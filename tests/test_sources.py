@@ -1,11 +1,12 @@
 """CSV files in and out, versioned tables, and the shared folder."""
 
 import gzip
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import example, given
+from hypothesis import Phase, example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
@@ -14,15 +15,15 @@ from pyspark.sql import functions as F
 from cohortflow.schemas import FILE_COLUMNS, RECORDS, REQUIRED_COLUMNS, TEXT, schema_of
 from cohortflow.session import SHARED_FOLDER_SETTING, materialize, shared_folder
 from cohortflow.sources import csv_files, files, yearly_files
-from cohortflow.sources.csv_files import BadInputError
-from cohortflow.sources.large_csv import LARGE_FILE_SETTING
+from cohortflow.sources.csv_files import BadInputError, refusing_broken_files
 from cohortflow.sources.versions import VersionedTable
 from tests.support import assert_rows, frame, record, settings, write_record_file, write_year_files
 
 TRICKY_TEXTS = st.lists(st.text(' ,"\\#\n\r\t\'aé😀\x00', min_size=1), min_size=40, max_size=80)
 KNOWN_TRAPS = ["#a", '"', '""', " ", "a\r\nb", "\r", "\\", 'a\\"', "NULL", "\\N", "\ufeffa"]
-IN_TINY_BLOCKS = {LARGE_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "700"}
-A_FEW = hypothesis_settings(max_examples=6, deadline=None, derandomize=True, database=None)
+IN_TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700"}
+NO_SHRINKING = (Phase.explicit, Phase.generate)
+A_FEW = hypothesis_settings(max_examples=6, deadline=None, derandomize=True, phases=NO_SHRINKING)
 
 
 @A_FEW
@@ -35,7 +36,7 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     assert_rows(csv_files.read_csv(spark, path, schema), zip(texts, texts))
 
 
-@pytest.mark.parametrize("reading", [{}, IN_TINY_BLOCKS], ids=["whole", "split"])
+@pytest.mark.parametrize("reading", [{}, IN_TINY_BLOCKS], ids=["small", "large"])
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @A_FEW
 @given(texts=TRICKY_TEXTS)
@@ -54,7 +55,7 @@ def test_any_text_survives_a_yearly_file(spark, tmp_path_factory, reading, endin
     ["one line", 'looks like\nr9,RELEASED,""\n\n' + "," * 29 + "\nrecords", "many blocks\n" * 300],
     ids=["no breaks", "deceptive lines", "longer than a block"],
 )
-def test_large_files_are_read_by_many_tasks(spark, tmp_path, remark):
+def test_fields_may_span_lines_and_blocks(spark, tmp_path, remark):
     rows = [
         record(record_id=f"r{i}", source_year=2001 + i % 2, remarks=remark * (i % 7 == 0))
         for i in range(100)
@@ -62,14 +63,15 @@ def test_large_files_are_read_by_many_tasks(spark, tmp_path, remark):
     folder = write_year_files(tmp_path, rows, [2001, 2002])
     with settings(spark, IN_TINY_BLOCKS):
         read = yearly_files.scan_years(spark, folder, [2001, 2002])
-        assert read.select(F.spark_partition_id()).distinct().count() > 8
+        assert all(path.endswith(".csv") for path in read.inputFiles())
         columns = ["record_id", "source_year", "remarks"]
         assert_rows(read.select(columns), [tuple(map(row.get, columns)) for row in rows])
 
 
-def test_a_year_in_one_large_part_is_read_by_many_tasks(spark, tmp_path):
-    rows = [record(record_id=f"r{i}", remarks="two\nlines" * (i % 7 == 0)) for i in range(100)]
-    write_record_file(tmp_path / "inmates2010.csv" / "part-0.csv", rows)
+@pytest.mark.parametrize("name", ["inmates2010.csv", "inmates2010.csv/part-0.csv"])
+def test_a_large_file_of_single_lines_is_read_by_many_tasks(spark, tmp_path, name):
+    rows = [record(record_id=f"r{i}", remarks='a, "b"' * (i % 7 == 0)) for i in range(100)]
+    write_record_file(tmp_path / name, rows)
     with settings(spark, IN_TINY_BLOCKS):
         read = yearly_files.scan_years(spark, str(tmp_path), [2010])
         assert read.select(F.spark_partition_id()).distinct().count() > 8
@@ -77,23 +79,49 @@ def test_a_year_in_one_large_part_is_read_by_many_tasks(spark, tmp_path):
         assert_rows(read.select(columns), [tuple(map(row.get, columns)) for row in rows])
 
 
-def test_large_parts_that_fill_the_cluster_are_read_without_a_copy(spark, tmp_path):
-    parts = spark.sparkContext.defaultParallelism
-    for part in range(parts):
-        write_record_file(tmp_path / "inmates2010.csv" / f"{part}.csv", [record(remarks="a\nb")])
-    with settings(spark, IN_TINY_BLOCKS):
-        read = yearly_files.scan_years(spark, str(tmp_path), [2010])
-    assert all(path.endswith(".csv") for path in read.inputFiles())
-    assert_rows(read.select("remarks"), [("a\nb",)] * parts)
-
-
-def test_stray_quotes_in_a_large_file_do_not_glue_records_together(spark, tmp_path):
-    path = tmp_path / "any.csv"
-    write_record_file(path, [record(crime1="BLADE 5 INCH")] * 50)
-    path.write_text(path.read_text().replace(" INCH", '"'))
-    with settings(spark, IN_TINY_BLOCKS):
-        read = yearly_files.scan_records(spark, str(path))
-    assert_rows(read.select("crime1", "class1"), [('BLADE 5"', "D")] * 50)
+@pytest.fixture(params=["one line", "two\nlines"])
+def hundred(request, tmp_path):
+    """A header and a hundred records as text, and their remarks. The last may span lines."""
+    remarks = ["", "plain", "a, b"] * 33 + [request.param]
+    rows = [record(record_id=f"r{at}", remarks=remark) for at, remark in enumerate(remarks)]
+    text = Path(write_record_file(tmp_path / "lines", rows)).read_text()
+    return text.rstrip("\n").split("\n", 100), remarks
+
+
+@pytest.mark.parametrize("crlf", [range(1), range(51), range(1, 101), range(0, 101, 2)])
+def test_mixed_line_endings_lose_and_change_nothing_at_any_size(spark, tmp_path, hundred, crlf):
+    lines, remarks = hundred
+    ended = (line + ("\r\n" if at in crlf else "\n") for at, line in enumerate(lines))
+    (tmp_path / "any.csv").write_bytes(f"{''.join(ended)}\n".encode())
+    for reading in ({}, IN_TINY_BLOCKS):
+        with settings(spark, reading):
+            read = yearly_files.scan_records(spark, str(tmp_path / "any.csv"))
+            expected = [(f"r{at}", remark) for at, remark in enumerate(remarks)]
+            assert_rows(read.select("record_id", "remarks"), expected)
+
+
+# Deliberate damage to one record, made up for the test.
+DAMAGE = {
+    "unclosed quote": lambda line: line.replace("THEFT", '"THEFT'),
+    "unclosed last field": lambda line: line + '"see notes',
+    "stray quote": lambda line: line.replace("THEFT", 'BLADE 5"'),
+    "two stray quotes": lambda line: line.replace("THEFT", 'THE "FT"'),
+    "text after a quote": lambda line: line.replace("THEFT", '"THE"FT'),
+    "bare comma": lambda line: line.replace("THEFT", "THEFT, GRAND"),
+    "cut short": lambda line: line[:-1],
+    "spaces": lambda line: "   ",
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_a_broken_file_is_refused_even_if_no_column_is_used(spark, tmp_path, hundred, damage):
+    lines, path = hundred[0], tmp_path / "a b.csv"
+    lines[13] = DAMAGE[damage](lines[13])
+    path.write_text("\n".join(lines))
+    with pytest.raises(BadInputError, match="a b.csv has") as refusal:
+        with settings(spark, IN_TINY_BLOCKS), refusing_broken_files():
+            yearly_files.scan_records(spark, str(path)).count()
+    assert "RELEASED" not in str(refusal.value)
 
 
 def test_years_are_bound_by_header_whatever_the_order(spark, awkward, tmp_path):
@@ -145,6 +173,9 @@ def test_a_part_with_another_header_fails_instead_of_swapping_columns(spark, tmp
         ("A|B,life", "not a number"),
         ("A|B,", "not a number"),
         ("A|B,NaN", "not a number"),
+        ("A|B,30D", "not a number"),
+        ("A|B,5f", "not a number"),
+        ("A|B,Infinity", "not a number"),
     ],
 )
 def test_a_faulty_lookup_is_refused(spark, tmp_path, lines, fault):
@@ -191,3 +222,17 @@ def test_only_the_folder_of_an_intermediate_table_is_removed_at_exit(spark, monk
     before = set(Path(shared_folder(spark)).glob("*"))
     assert_rows(materialize(spark.range(2)), [(0,), (1,)])
     assert len(marked) == 1 and set(marked) == set(Path(shared_folder(spark)).glob("*")) - before
+
+
+def test_the_shuffle_files_of_a_stored_table_are_freed_at_once(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for top in disk.localDirsString() for path in Path(top).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    stored = materialize(spark.range(99).repartition(3))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before and stored.count() == 99
