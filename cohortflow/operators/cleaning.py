@@ -28,46 +28,51 @@ def essential_columns(records: DataFrame) -> DataFrame:
 
 
 @cache
-def _date_columns() -> tuple[dict[str, Column], dict[str, Column]]:
-    """The dates that are always parsed, and those that mostly follow from them without parsing."""
-    parsed = {
-        "admitted": parse_date("date_received_original"),
-        "released_on": parse_date("latest_release_date"),
-    }
+def _admission_steps() -> tuple[Column, Column, dict[str, Column]]:
     written_alike = F.col("date_received_current") == F.col("date_received_original")
-    following = {
-        "last_received": F.when(written_alike, F.col("admitted")).otherwise(
-            parse_date("date_received_current")
-        ),
-        "end_date": end_date("released_on", projected_release()),
-    }
-    return parsed, following
+    description, felony_class = most_serious_offence()
+    return (
+        parse_date("date_received_original"),
+        F.when(written_alike, F.col("admitted")).otherwise(parse_date("date_received_current")),
+        {
+            "time_step": month_index("admitted"),
+            "crime_class": felony_class,
+            "crime_type": offence_key(description, felony_class),
+        },
+    )
 
 
 @cache
-def _derived_columns() -> dict[str, Column]:
+def _release_steps() -> tuple[Column, Column, dict[str, Column]]:
     days = stay_days("admitted", "end_date")
-    description, felony_class = most_serious_offence()
-    return {
-        "los_days": days,
-        "los_months": stay_months(days),
-        "time_step": month_index("admitted"),
-        "crime_class": felony_class,
-        "crime_type": offence_key(description, felony_class),
-    }
+    return (
+        parse_date("latest_release_date"),
+        end_date("released_on", projected_release()),
+        {"los_days": days, "los_months": stay_months(days)},
+    )
+
+
+def interpret_admissions(records: DataFrame) -> DataFrame:
+    """Add what a record says about its admission, without reading any of its release dates.
+
+    ``admitted`` and ``last_received`` are the first and the latest receipt, and ``time_step`` is
+    the month of the first. The most serious charge gives ``crime_class`` and ``crime_type``.
+    """
+    admitted, last_received, derived = _admission_steps()
+    dated = records.withColumn("admitted", admitted).withColumn("last_received", last_received)
+    return computed_once(dated, "admitted", "last_received").withColumns(derived)
 
 
 def interpret(records: DataFrame) -> DataFrame:
     """Add what a record's text means, keeping every row and every raw column.
 
-    The dates are ``admitted`` and ``last_received`` (first and latest receipt), ``released_on``
-    (actual release) and ``end_date`` (actual, else projected). From them follow the length of
-    stay in ``los_days`` and ``los_months`` and the admission month ``time_step``. The most serious
-    charge gives ``crime_class`` and the offence key ``crime_type``.
+    Beyond :func:`interpret_admissions`, that is ``released_on`` (actual release) and ``end_date``
+    (actual, else projected), and the length of stay in ``los_days`` and ``los_months``.
     """
-    parsed, following = _date_columns()
-    dated = computed_once(records.withColumns(parsed).withColumns(following), *parsed, *following)
-    return dated.withColumns(_derived_columns())
+    released_on, end, derived = _release_steps()
+    dated = interpret_admissions(records).withColumn("released_on", released_on)
+    ended = dated.withColumn("end_date", end)
+    return computed_once(ended, "released_on", "end_date").withColumns(derived)
 
 
 def is_first_admission() -> Column:
@@ -120,9 +125,9 @@ def clean_stays(records: DataFrame) -> DataFrame:
     return positive_stays(first_admissions(interpret(known_offence(records))))
 
 
-def stay_columns(stays: DataFrame) -> DataFrame:
-    """Narrow stays to the columns in which they are stored and reported."""
-    return stays.select(STAYS.names).fillna("", ["record_id", "custody_status"])
+def stay_columns(stays: DataFrame, *leading: str) -> DataFrame:
+    """Narrow stays to the columns in which they are stored and reported, after any ``leading``."""
+    return stays.select(*leading, *STAYS.names).fillna("", ["record_id", "custody_status"])
 
 
 def drop_reason() -> Column:

@@ -40,6 +40,12 @@ def test_cleaning_parses_each_of_its_four_dates_once(spark, small_tables):
     assert final_plan(QUERIES["transitions"](spark, small_tables)).count("as date)") == 4
 
 
+@pytest.mark.parametrize("name", ["first_admissions", "reentry_flows"])
+def test_queries_on_admissions_neither_read_nor_parse_release_dates(spark, small_tables, name):
+    plan = final_plan(QUERIES[name](spark, small_tables))
+    assert plan.count("as date)") == 2 and "release_date" not in plan
+
+
 @pytest.mark.parametrize("name", WITH_KEYED_JOINS)
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_tables, name):
     expected = tuples(QUERIES[name](spark, awkward_tables))
