@@ -1,20 +1,22 @@
 """Learned matching of records to people, where misspellings and aliases defeat exact links.
 
-A *rule* turns a record into keys that survive one kind of error. A key that exactly two groups of
-records hold proposes that they are one person; a key that more hold is too common to say. Person
-ids show how far each rule can be trusted, and the proposals of trusted rules are accepted. Keys are
-only ever aggregated, so no pairs are compared, and a rule that coincidence overwhelms in a larger
-population drops out by itself.
+A *rule* turns a record into keys that survive one kind of error. The groups of records that hold a
+key are each proposed as the same person as one of them, the key's hub, so a key costs one edge per
+group. Person ids show how far a rule can be trusted, separately for rare and for crowded keys, and
+the trusted proposals are accepted. No pairs are compared, and a rule that coincidence overwhelms in
+a larger population drops out by itself.
 """
 
+import json
 import logging
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import typo_key
 from cohortflow.operators.components import connected_components
-from cohortflow.operators.joins import join_keyed
+from cohortflow.operators.joins import join_keyed, with_group_totals
 from cohortflow.operators.linkage import name_groups, with_identity, with_linked_group
 from cohortflow.operators.shaping import computed_once, row_of
 from cohortflow.session import materialize
@@ -25,6 +27,12 @@ TRAITS = ("sex", "ethnicity", "county")
 TYPO_PARTS = 3
 # Ids are taken to be at least this stable, so that a rule without trials is never trusted.
 LEAST_ID_STABILITY = 0.75
+# Keys are told apart by their crowd: 2 variants, 3 or 4, 5 to 8, and so on.
+CROWDS = 16
+# Without trials, each further variant of a key is taken as one more chance of a wrong match, of at
+# least this size. That expectation counts for as much as so many trials.
+LEAST_RISK = 0.02
+PRIOR_TRIALS = 20
 
 # What two records must share under each rule. The first is the exact link, which only measures
 # how often one person keeps one id. The last two need a record without a readable birth date.
@@ -44,7 +52,7 @@ def _keys(rows: DataFrame) -> DataFrame:
     """Each row's ``(rule, key)``, whether the rule ``applies`` to it, and its ``variant``.
 
     Rows are of one variant if the exact link joins them anyway. Those without a birth date get the
-    negative variants.
+    negative variants. ``lot`` picks at random whose id stands for a variant.
     """
     undated = F.col("born").isNull()
     by_record = F.shiftrightunsigned(F.xxhash64("record_id"), 1)
@@ -79,53 +87,63 @@ def _keys(rows: DataFrame) -> DataFrame:
         .withColumn("rule", F.lit(rules)[F.col("place")])
         .withColumn("applies", undated | uses_birth[rule])
         .withColumn("variant", F.when(rule == 0, by_record).otherwise(F.col("identity")))
-        .select("group", "person_id", "rule", "key", "applies", "variant")
+        .withColumn("lot", F.when(F.col("person_id").isNotNull(), by_record))
+        .select("group", "person_id", "lot", "rule", "key", "applies", "variant")
     )
 
 
 def _evidence(keys: DataFrame) -> DataFrame:
-    """Per shared key, the groups ``a`` and ``b`` that it would join, and its trial of the rule.
+    """For each variant of a shared key but its hub: the two groups ``a`` and ``b``, and a trial.
 
-    The trial asks whether two different variants with the key have the ``same_id``.
+    The trial asks whether the two have the ``same_id``. ``rivals`` are the variants with a birth
+    date under a rule that ignores it. They are other people, so a record fits only one of them.
     """
-
-    def identified(name: str) -> Column:
-        return F.when(F.col("person_id").isNotNull(), F.col(name))
-
-    variant = identified("variant")
-    has_trial = (F.min(variant) != F.max(variant)) & F.bool_or(identified("applies"))
-    same_id = F.min_by("person_id", variant) == F.max_by("person_id", variant)
-    # Each group sets one of 64 bits, which tells two groups from more without collecting them.
-    two_groups = F.expr("min(group) != max(group) AND bit_count(bit_or(1L << int(group & 63))) < 3")
-    return (
-        keys.groupBy("rule", "key")
+    by_key = ["rule", "key"]
+    is_shared = (F.min("variant") != F.max("variant")) & F.bool_or("applies")
+    shared = keys.groupBy(by_key).agg(is_shared.alias("is_shared")).where("is_shared")
+    variants = materialize(
+        join_keyed(keys, materialize(shared.select(by_key)), by_key, "left_semi")
+        .groupBy("rule", F.xxhash64(*by_key).alias("key"), "variant")
         .agg(
-            F.when(has_trial, same_id).alias("same_id"),
-            (two_groups & F.bool_or("applies")).alias("proposes"),
-            F.min("group").alias("a"),
-            F.max("group").alias("b"),
-            (F.min(identified("group")) != F.max(identified("group"))).alias("ids_differ"),
+            F.min("group").alias("group"),
+            F.min("applies").alias("applies"),
+            F.min_by("person_id", "lot").alias("person_id"),
         )
-        .where(F.col("proposes") | F.col("same_id").isNotNull())
-        .drop("key")
+    )
+    dated, hub = ~F.col("applies"), F.col("hub")
+    standing = F.struct(dated, F.col("person_id").isNotNull(), "variant", "group", "person_id")
+    spokes = with_group_totals(
+        variants, "key", hub=F.max(standing), variants=F.count("*"), rivals=F.count_if(dated)
+    )
+    return spokes.where(F.col("applies") & (F.col("variant") != hub["variant"])).select(
+        "rule",
+        F.least(F.length(F.bin(F.col("variants") - 1)) - 1, F.lit(CROWDS - 1)).alias("crowd"),
+        "rivals",
+        (F.col("person_id") == hub["person_id"]).alias("same_id"),
+        hub["group"].alias("a"),
+        F.col("group").alias("b"),
     )
 
 
 def _confidence(evidence: DataFrame) -> Column:
-    """The chance that a proposal is right, learned from the trials.
+    """The chance that a proposal is right, learned from the trials of its rule and crowd.
 
     Ids are reissued, so even a perfect rule meets different ids as often as the exact link does.
     Only the excess is coincidence, and it all falls on the proposals whose ids differ.
     """
-    agreement = (F.count_if("same_id") + 1) / (F.count("same_id") + 2)
-    measured = dict(evidence.groupBy("rule").agg(agreement).collect())
-    shares = [measured.get(number, 0.5) for number in range(len(RULES))]
-    ceiling = max(shares[0], LEAST_ID_STABILITY)
-    precisions = [min(share / ceiling, 1.0) for share in shares]
-    despite_ids = [right * (1 - ceiling) / (1 - right * ceiling) for right in precisions]
-    log.info("precision of the match rules: %s", dict(zip(RULES, precisions)))
-    by_rule = F.when(F.col("ids_differ"), F.lit(despite_ids)).otherwise(F.lit(precisions))
-    return by_rule[F.col("rule")]
+    counts = evidence.groupBy("rule", "crowd").agg(F.count_if("same_id"), F.count("same_id"))
+    agreed, trials = np.zeros((2, len(RULES), CROWDS))
+    for rule, crowd, *found in counts.collect():
+        agreed[rule, crowd], trials[rule, crowd] = found
+    ceiling = max((agreed[0].sum() + 1) / (trials[0].sum() + 2), LEAST_ID_STABILITY)
+    of_pairs = np.minimum((agreed[:, :1] + 1) / (trials[:, :1] + 2) / ceiling, 1)
+    expected = of_pairs * np.minimum(of_pairs, 1 - LEAST_RISK) ** (2 ** np.arange(CROWDS) - 1)
+    learned = np.minimum((agreed / ceiling + PRIOR_TRIALS * expected) / (trials + PRIOR_TRIALS), 1)
+    log.info("precision of the match rules: %s", dict(zip(RULES, learned[:, :3].round(3).tolist())))
+    table = F.from_json(F.lit(json.dumps(learned.tolist())), "array<array<double>>")
+    right = table[F.col("rule")][F.col("crowd")]
+    despite_ids = right * float(1 - ceiling) / (1 - right * float(ceiling))
+    return F.when(~F.col("same_id"), despite_ids).otherwise(right)
 
 
 def match_persons_fuzzy(records: DataFrame, min_confidence: float = 0.8) -> DataFrame:
@@ -138,8 +156,8 @@ def match_persons_fuzzy(records: DataFrame, min_confidence: float = 0.8) -> Data
     linked = with_linked_group(with_identity(records), "person_id", "name", "born", *TRAITS)
     # Numbers aggregate without sorting. A 64-bit collision is far rarer than a wrong match.
     rows = linked.withColumn("group", F.xxhash64("group"))
-    evidence = materialize(_evidence(_keys(rows)))
-    links = evidence.where("proposes").withColumn("confidence", _confidence(evidence))
+    evidence = materialize(_evidence(_keys(rows)).where("rivals < 2"))
+    links = evidence.where("a <> b").withColumn("confidence", _confidence(evidence))
     links = links.where(F.col("confidence") >= min_confidence)
 
     reason = row_of(confidence=F.col("confidence"), matched_by=F.lit(list(RULES))[F.col("rule")])

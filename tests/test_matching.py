@@ -124,6 +124,27 @@ def test_learned_links_join_reissued_ids_and_keep_strangers_apart(spark):
     assert len(added & true) > 0.85 * len(true - exact)
 
 
+def test_many_variants_of_a_rare_name_are_joined_but_namesakes_are_not(spark, sample_tables):
+    # These people and their misspellings are made up for the test.
+    spellings = ["VANDERQUILL", "VANDERQUIL", "VANDERQUELL", "VANDERQUILLE", "VANDERQILL"]
+    people = {
+        "undated": [("ZORBRUCK, QUILLON", dob) for dob in ("3/4/1961", "", "UNKNOWN")],
+        "thrice": [(f"{name}, YSOLDINE", "5/6/1962") for name in spellings[:3]],
+        "five times": [(f"{name}, OSWALDO", "7/8/1963") for name in spellings],
+        "namesake": [("COMMONER, JOHN", f"{n + 1}/{n + 2}/19{50 + n}" * (n < 9)) for n in range(11)],
+    }
+    traits = {"sex": "MALE", "ethnicity": "X", "county": "NOWHERE"}
+    planted = [
+        record(record_id=f"~{label}/{n:02}", full_name=name, dob=dob, **traits)
+        for label, variants in people.items()
+        for n, (name, dob) in enumerate(variants)
+    ]
+    found = match_persons_fuzzy(frame(spark, stored_records(sample_tables) + planted))
+    ids = [row["record_id"] for row in planted]
+    expected = [(own, own if "namesake" in own else f"{own[:-2]}00") for own in ids]
+    assert_rows(found.where("record_id LIKE '~%'").select("record_id", "person_key"), expected)
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 def test_suggestions_equal_a_search_of_the_whole_lookup(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
