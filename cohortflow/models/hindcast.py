@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.conventions import CAP_MONTHS, SNAPSHOT_STEP
+from cohortflow.functions.dates import month_index
 from cohortflow.functions.lengths import cap_duration
 from cohortflow.operators.shaping import one_row_each, row_of
 
@@ -17,8 +18,9 @@ def hindcast_population(stays: DataFrame, last_step: int = SNAPSHOT_STEP) -> Dat
     """Each offence's past ``population``, beside the one that its pooled release curve implies.
 
     The modelled population applies the curve to the actual admissions, so the two part where stays
-    ran longer or shorter than over all years. In both, a stay of n capped months counts in its
-    first n months. A task sees one offence's monthly counts, never its stays.
+    ran longer or shorter than over all years. A stay really leaves in the month of its end date,
+    whereas the model holds it for its begun and capped months, so that rounding shows as well.
+    A task sees one offence's monthly counts, never its stays.
     """
 
     # Nested functions travel to the executors by value, so the package need not be installed there.
@@ -43,7 +45,7 @@ def hindcast_population(stays: DataFrame, last_step: int = SNAPSHOT_STEP) -> Dat
     step = F.col("time_step")
     events = one_row_each(
         row_of(event=ENTERS, month=step),
-        row_of(event=LEAVES, month=step + cap_duration()),
+        row_of(event=LEAVES, month=month_index("end_date")),
         row_of(event=LASTS, month=cap_duration()),
     )
     return (

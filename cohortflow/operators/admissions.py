@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortflow.conventions import MODEL_START_STEP, YEARS
 from cohortflow.functions.dates import month_index
 from cohortflow.functions.lengths import cap_duration
-from cohortflow.operators.cleaning import interpret, is_in_custody, known_offence
+from cohortflow.operators.cleaning import interpret_admissions, is_in_custody, known_offence
 from cohortflow.operators.outflows import monthly_admissions, step_bounds
 from cohortflow.operators.series import fill_steps, up_to_here, with_ranks
 from cohortflow.session import materialize
@@ -96,7 +96,7 @@ def reentry_flows(records: DataFrame) -> DataFrame:
     """Re-entries per month of the latest receipt and offence: the flow that cleaning drops."""
     days_since_first = F.datediff("last_received", "admitted")
     return (
-        interpret(known_offence(records))
+        interpret_admissions(known_offence(records))
         .where(days_since_first > 0)
         .groupBy(month_index("last_received").alias("time_step"), "crime_type")
         .agg(
@@ -113,17 +113,20 @@ def admission_completeness(stays: DataFrame, years: range = YEARS) -> DataFrame:
     Records reach the yearly files late, so the last years look quieter than they were. This is
     the chain-ladder estimate: older years show how much a count grows in each further year of
     filing, and ``share_filed`` is what the growth still to come implies. All offences share it.
+
+    Admissions before the first of ``years`` have nothing more to come, and their first filings were
+    not seen, so they are listed but show no growth. Those after the last get no estimate.
     """
     year, delay = F.col("admit_year"), F.col("delay")
     counts = materialize(
         stays.where(F.col("source_year").between(years[0], years[-1]))
         .withColumn("admit_year", F.year("admitted"))
-        .where(year.between(years[0], years[-1]))
         .withColumn("delay", F.greatest(F.col("source_year") - year, F.lit(0)))
         .groupBy("admit_year", "crime_type", "delay")
         .count()
     )
-    filings = counts.groupBy("admit_year", "delay").agg(F.sum("count").alias("filed"))
+    observed = counts.where(year.between(years[0], years[-1]))
+    filings = observed.groupBy("admit_year", "delay").agg(F.sum("count").alias("filed"))
     triangle = fill_steps(filings, ["admit_year"], "delay", 0, years[-1] - year).withColumn(
         "so_far", F.sum("filed").over(up_to_here(["admit_year"], "delay"))
     )
@@ -140,6 +143,6 @@ def admission_completeness(stays: DataFrame, years: range = YEARS) -> DataFrame:
         counts.groupBy("admit_year", "crime_type")
         .agg(F.sum("count").alias("stays"))
         .join(shares, "admit_year", "left")
-        .fillna(1.0, ["share_filed"])
+        .withColumn("share_filed", F.when(year <= years[-1], F.nvl("share_filed", F.lit(1.0))))
         .withColumn("expected_stays", F.try_divide("stays", "share_filed"))
     )
