@@ -5,8 +5,8 @@ class, period of admission, sex, age and having a second charge. Unlisted offenc
 their minimum is unknown, and many are misspellings of offences that have one.
 
 The estimate is causal only as far as those traits account for how grave an offence is. The gravest
-classes have no offence without a minimum and borrow the controls of the nearest class that has;
-there ``same_class`` is false, and the effect is an upper bound.
+classes have no offence without a minimum, so no effect can be told for them. They are set beside
+the nearest class that has, but that gap mixes the minimum with the difference between the classes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +49,8 @@ def minimum_effect_estimate(stays: DataFrame, minimums: DataFrame) -> DataFrame:
 
     ``mean_months`` and ``comparison_months`` are the means of the ``matched_stays`` and of their
     controls. ``effect_months`` is the difference, with its ``std_error`` and as an ``effect_share``
-    of the mean. All are null for an offence with no match.
+    of the mean. All are null for an offence with no match. Where the controls are not of the
+    ``same_class`` there is no effect either, and the difference is given as ``class_gap_months``.
     """
     traits, months = _traits(), cap_duration().cast("double")
     counts = (
@@ -85,7 +86,7 @@ def minimum_effect_estimate(stays: DataFrame, minimums: DataFrame) -> DataFrame:
     gap_variance = F.sum(squares - 2 * usual * total + size * usual**2) / matched - effect**2
     variance = F.try_divide(gap_variance, matched - 1)
     variance += F.sum(size**2 * F.col("usual_variance")) / matched**2
-    comparison = F.sum(size * usual) / matched
+    comparison, same_class = F.sum(size * usual) / matched, F.col("same_class")
     return (
         cells.where(F.col("mm") > 0)
         .withColumn("control_class", _control_class(available))
@@ -97,8 +98,9 @@ def minimum_effect_estimate(stays: DataFrame, minimums: DataFrame) -> DataFrame:
             F.zeroifnull(matched).alias("matched_stays"),
             (comparison + effect).alias("mean_months"),
             comparison.alias("comparison_months"),
-            effect.alias("effect_months"),
-            F.sqrt(F.abs(variance)).alias("std_error"),
-            (effect / (comparison + effect)).alias("effect_share"),
+            F.when(same_class, effect).alias("effect_months"),
+            F.when(same_class, F.sqrt(F.abs(variance))).alias("std_error"),
+            F.when(same_class, effect / (comparison + effect)).alias("effect_share"),
+            F.when(~same_class, effect).alias("class_gap_months"),
         )
     )

@@ -1,37 +1,39 @@
 """Raking (iterative proportional fitting) of all stays to the mix of recent intake."""
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.conventions import RECENT_YEARS
 from cohortflow.functions.text import or_blank
-from cohortflow.operators.joins import join_keyed
 from cohortflow.session import materialize
 
+# Each value of a margin has one factor, and the factors are fitted on the driver.
+MAX_MARGIN_VALUES = 100_000
 
-def _rake_in_one_task(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
-    def rake(table: pd.DataFrame) -> pd.DataFrame:
-        for margin in list(margins) * sweeps:
-            target = table["recent"].groupby(table[margin]).transform("sum")
-            current = (table["stays"] * table["weight"]).groupby(table[margin]).transform("sum")
-            table["weight"] *= (target / current).where(current > 0, 0.0)
-        return table
 
-    return cells.groupBy().applyInPandas(rake, cells.schema)
+def _literal(values: Sequence[object], kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
-def _rake_distributed(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
-    factor = F.zeroifnull(F.try_divide(F.sum("recent"), F.sum(F.col("stays") * F.col("weight"))))
-    for _ in range(sweeps):
-        for margin in margins:
-            factors = materialize(cells.groupBy(margin).agg(factor.alias("factor")))
-            adjusted = join_keyed(cells, factors, [margin])
-            cells = adjusted.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-        cells = materialize(cells)
-    return cells
+def _with_codes(cells: DataFrame, margins: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Number each margin's values from 0 as ``<margin>_code``; return how many each has."""
+    coded, sizes = cells, {}
+    for margin in margins:
+        values = sorted(value for value, in cells.select(margin).distinct().take(MAX_MARGIN_VALUES))
+        if len(values) == MAX_MARGIN_VALUES:
+            raise ValueError(f"{margin} has too many values to serve as a margin")
+        numbered = F.posexplode(_literal(values, "string")).alias(f"{margin}_code", margin)
+        coded = coded.join(F.broadcast(cells.sparkSession.range(1).select(numbered)), margin)
+        sizes[f"{margin}_code"] = len(values)
+    return materialize(coded), sizes
+
+
+def _weight(factors: Mapping[str, list[float]]) -> Column:
+    return math.prod(_literal(values, "double")[F.col(code)] for code, values in factors.items())
 
 
 def reweight_stays(
@@ -39,21 +41,22 @@ def reweight_stays(
     margins: Sequence[str] = ("crime_class", "sex", "county"),
     years: range = RECENT_YEARS,
     sweeps: int = 20,
-    max_cells_in_one_task: int = 200_000,
 ) -> DataFrame:
     """Per cell of ``margins``, the weight of one stay that matches the intake of ``years``.
 
-    A sweep scales the weights to each margin's totals in turn. All stays of a cell share a weight,
-    so the stays are counted once and the sweeps run on the cells: in one task if there are at most
-    ``max_cells_in_one_task``, else as one aggregation and join per margin.
+    A sweep scales the weights to each margin's totals in turn. A cell's weight is the product of
+    one factor per margin, so the stays are counted once, and an adjustment is a single aggregate
+    over the stored cells that returns one number per value of its margin.
     """
     is_recent = F.year("admitted").between(years[0], years[-1])
-    cells = materialize(
-        stays.groupBy(*(or_blank(name).alias(name) for name in margins)).agg(
-            F.count("*").alias("stays"),
-            F.count_if(is_recent).alias("recent"),
-            F.lit(1.0).alias("weight"),
-        )
+    counts = stays.groupBy(*(or_blank(name).alias(name) for name in margins)).agg(
+        F.count("*").alias("stays"), F.count_if(is_recent).alias("recent")
     )
-    rake = _rake_in_one_task if cells.count() <= max_cells_in_one_task else _rake_distributed
-    return rake(cells, margins, sweeps).select(*margins, "stays", "weight")
+    cells, sizes = _with_codes(materialize(counts), margins)
+    factors = {code: [1.0] * size for code, size in sizes.items()}
+    for code in list(factors) * sweeps:
+        current = F.sum(F.col("stays") * _weight(factors))
+        changes = cells.groupBy(code).agg(F.zeroifnull(F.try_divide(F.sum("recent"), current)))
+        for value, change in changes.collect():
+            factors[code][value] *= change
+    return cells.select(*margins, "stays", _weight(factors).alias("weight"))

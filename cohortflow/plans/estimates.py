@@ -8,6 +8,7 @@ from cohortflow.models import (
     cox,
     forecast,
     hindcast,
+    inferred_minimums,
     minimum_effect,
     offence_class,
     raking,
@@ -36,6 +37,12 @@ def minimum_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return minimum_effect.minimum_effect_estimate(stays, lookup)
 
 
+def infer_minimums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offence's mandatory minimum as its sentences suggest it, listed in the lookup or not."""
+    stays, lookup = read_stays(spark, data_dir), read_minimums(spark, data_dir)
+    return inferred_minimums.infer_minimums(stays, lookup)
+
+
 def reweight_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that give all stays the class, sex and county mix of recent intake."""
     return raking.reweight_stays(read_stays(spark, data_dir))

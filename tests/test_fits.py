@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 
 from cohortflow.models import bootstrap, clusters, cox, minimum_effect, raking, weibull
+from cohortflow.models.inferred_minimums import infer_minimums
 from cohortflow.plans import estimates
 from cohortflow.schemas import MINIMUMS
-from cohortflow.sources.tables import read_stays
+from cohortflow.sources.tables import read_minimums, read_stays
 from tests.support import assert_rows, frame, record, select, stays_of, tuples
 
 
@@ -109,14 +110,13 @@ def test_cox_fit_recovers_from_a_first_step_that_overshoots(spark):
     assert gradient == pytest.approx(0, abs=1e-9)
 
 
-@pytest.mark.parametrize(("sweeps", "max_cells"), [(20, 10_000), (2, 0)])
-def test_raking_equals_adjusting_every_stay(spark, awkward_tables, sweeps, max_cells):
+def test_twenty_rounds_of_raking_equal_adjusting_every_stay(spark, awkward_tables):
     body = """
         SELECT (crime_class, coalesce(sex, ''), coalesce(county, '')), admit_year = 2019 FROM stays
     """
     cells, recent = zip(*select(awkward_tables, body))
     weights = [1.0] * len(cells)
-    for margin in [0, 1, 2] * sweeps:
+    for margin in [0, 1, 2] * 20:
         targets, totals = Counter(), Counter()
         for cell, is_recent, weight in zip(cells, recent, weights):
             targets[cell[margin]] += is_recent
@@ -126,12 +126,7 @@ def test_raking_equals_adjusting_every_stay(spark, awkward_tables, sweeps, max_c
     assert 0.0 in weights
     sizes = Counter(zip(cells, weights))
     expected = [(*cell, size, weight) for (cell, weight), size in sizes.items()]
-    found = raking.reweight_stays(
-        read_stays(spark, awkward_tables),
-        years=range(2019, 2020),
-        sweeps=sweeps,
-        max_cells_in_one_task=max_cells,
-    )
+    found = raking.reweight_stays(read_stays(spark, awkward_tables), years=range(2019, 2020))
     assert_rows(found, expected)
 
 
@@ -189,6 +184,7 @@ def test_nearly_equal_profiles_still_fill_the_clusters(spark, profiles, expected
 
 def test_minimum_effect_is_recovered_despite_a_confounder(spark):
     # Men stay 20 months longer and are commoner under the minimum, which itself adds 10 months.
+    # The grave offence runs 40 months longer for its class alone.
     draw, rows = random.Random(0), []
     offences = [("BOUND", "D", 0.9, 10), ("FREE", "D", 0.3, 0), ("GRAVE", "B", 0.5, 40)]
     for crime, grade, male_share, added in [*offences, ("UNLISTED", "D", 0.5, 100)]:
@@ -207,5 +203,25 @@ def test_minimum_effect_is_recovered_despite_a_confounder(spark):
     assert bound.std_error == pytest.approx(0.29, abs=0.06)
     assert (bound.same_class, bound.matched_stays) == (True, 400)
     assert (grave.same_class, grave.control_class) == (False, "D")
-    assert grave.effect_months == pytest.approx(40, abs=1)
+    assert (grave.effect_months, grave.std_error, grave.effect_share) == (None, None, None)
+    assert grave.class_gap_months == pytest.approx(40, abs=1)
     assert (alone.stays, alone.matched_stays, alone.effect_months) == (1, 0, None)
+
+
+def test_held_out_minimums_are_recovered_without_being_seen(spark, sample_tables):
+    found = estimates.infer_minimums(spark, sample_tables)
+    body = """
+        SELECT crime_type, count(*), mm, mm IS NOT NULL AND length(crime_type) % 2 = 0
+        FROM stays LEFT JOIN offence_minimums ON crime = crime_type
+        WHERE min_sentence = 'LIFE' OR term_days(min_sentence) IS NOT NULL GROUP BY ALL
+    """
+    assert_rows(found.drop("inferred_mm"), select(sample_tables, body))
+    rows = found.collect()
+    assert all(0 <= row.inferred_mm <= 100 for row in rows)
+    errors = [abs(row.inferred_mm - row.mm) for row in rows if row.held_out and row.sentences >= 50]
+    assert len(errors) >= 10 and np.mean(np.array(errors) <= 0.25) >= 0.9
+
+    lookup = read_minimums(spark, sample_tables)
+    spoilt = lookup.selectExpr("crime", "if(length(crime) % 2 = 0, mm * 2 + 1, mm) AS mm")
+    again = infer_minimums(read_stays(spark, sample_tables), spoilt)
+    assert_rows(again.drop("mm"), tuples(found.drop("mm")))

@@ -11,7 +11,7 @@ from cohortflow.plans.catalog import QUERIES
 from cohortflow.plans.statements import stated_queries, statement
 from tests.support import assert_matches_statement, executed_plan
 
-WITH_NUMPY = {"bootstrap_mean_stay", "fit_stay_weibull", "hindcast_population", "reweight_stays"}
+WITH_NUMPY = {"bootstrap_mean_stay", "fit_stay_weibull", "hindcast_population"}
 
 
 def assert_plan_scales(name, result):
