@@ -9,13 +9,15 @@ from cohortflow.operators.updates import apply_updates, winning_updates
 from cohortflow.session import materialize, run_together
 from cohortflow.sources.versions import VersionedTable
 
+MARK = ["record_id", "changed_at", "update_id"]
+
 
 class RecordStore:
     """A table of records and the batches of changes made to it.
 
-    Applying a batch writes only that batch's winning updates, to ``changes/version=<n>``, so its
-    cost does not depend on the size of the table. ``records/version=<n>`` is the whole table after
-    batch ``n``; :meth:`consolidate` writes one, and :meth:`read` merges any later batches into it.
+    Applying a batch writes only the updates that beat all earlier ones, to ``changes/version=<n>``,
+    and does not read the records. ``records/version=<n>`` is the whole table after batch ``n``;
+    :meth:`consolidate` writes one, and :meth:`read` merges any later batches into it.
 
     ``winners/version=<n>`` remembers when each record last changed, deletes included. That is why
     a late, older update can undo nothing, and why batches up to ``n`` are never read again.
@@ -33,8 +35,14 @@ class RecordStore:
 
     def apply(self, updates: DataFrame) -> None:
         """Apply a batch of updates, all or nothing. Applying one again changes no record."""
-        last_batch = max(self._pending(), default=self._consolidated())
-        self._changes.write(winning_updates(updates), last_batch + 1)
+        pending = self._pending()
+        known = self._history(pending, like=updates).select(MARK)
+        both = updates.withColumn("is_new", F.lit(True)).unionByName(
+            known.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+        )
+        winners = winning_updates(both, ~F.col("is_new"))
+        batch = max(pending, default=self._consolidated()) + 1
+        self._changes.write(winners.where("is_new").drop("is_new"), batch)
 
     def read(self) -> DataFrame:
         """The current records, each with the ``update_id`` that wrote it, or null."""
@@ -43,8 +51,9 @@ class RecordStore:
         return self._records.latest()
 
     def consolidate(self) -> None:
-        """Write the current records out as one plain Parquet table, if any batch is pending."""
-        if pending := self._pending():
+        """Write the current records out as one plain Parquet table, if any of them has changed."""
+        pending = self._pending()
+        if pending and not self._changes.read(pending).isEmpty():
             winners, batch = self._winners_after(pending), pending[-1]
             self._winners.write(winners, batch)
             self._records.write(self._merged(self._winners.read([batch], like=winners)), batch)
@@ -56,12 +65,14 @@ class RecordStore:
         done = self._consolidated()
         return [batch for batch in self._changes.versions() if batch > done]
 
-    def _winners_after(self, pending: list[int]) -> DataFrame:
-        """Each record's winning update. One already in the table has no ``op`` or values."""
-        changes, done = self._changes.read(pending), self._consolidated()
+    def _history(self, pending: list[int], like: DataFrame | None = None) -> DataFrame:
+        """The stored updates. Those that are already in the table have no ``op`` or values."""
+        changes, done = self._changes.read(pending, like), self._consolidated()
         earlier = self._winners.read([done] if done else [], like=changes)
-        marks = earlier.select("record_id", "changed_at", "update_id")
-        return winning_updates(changes.unionByName(marks, allowMissingColumns=True))
+        return changes.unionByName(earlier.select(MARK), allowMissingColumns=True)
+
+    def _winners_after(self, pending: list[int]) -> DataFrame:
+        return winning_updates(self._history(pending))
 
     def _merged(self, winners: DataFrame) -> DataFrame:
         return apply_updates(self._records.latest(), winners.where(F.col("op").isNotNull()))
@@ -84,7 +95,8 @@ def merge_record_updates(
 ) -> DataFrame:
     """Store the records, apply the feed in batches by arrival, and return the merged table.
 
-    The table is rewritten once at the end, however many batches there are.
+    Only changes are written. Fold them into the table now and then with
+    :meth:`RecordStore.consolidate`, which keeps reading cheap.
     """
     store = RecordStore(records.sparkSession, destination)
 
@@ -93,5 +105,4 @@ def merge_record_updates(
             store.apply(batch)
 
     run_together(records.sparkSession, lambda: store.create(records), apply_feed)
-    store.consolidate()
     return store.read()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import or_blank
-from cohortflow.operators.cleaning import interpret, is_stay
+from cohortflow.operators.cleaning import interpret, is_in_custody, is_stay
 from cohortflow.operators.joins import join_keyed
 from cohortflow.session import materialize
 
@@ -23,14 +23,21 @@ def precedence() -> Column:
     return F.struct("changed_at", "update_id")
 
 
-def winning_updates(updates: DataFrame) -> DataFrame:
+def winning_updates(updates: DataFrame, *tie_breakers: Column) -> DataFrame:
     """One row per ``record_id``: its winning update, which may be a delete."""
     others = [name for name in updates.columns if name != "record_id"]
-    winner = F.max_by(F.struct(*others), precedence()).alias("winner")
+    winner = F.max_by(F.struct(*others), F.struct(precedence(), *tie_breakers)).alias("winner")
     winners = updates.groupBy("record_id").agg(winner).select("record_id", "winner.*")
     return winners.select(*updates.columns)
 
 
+def with_held_offence(updates: DataFrame) -> DataFrame:
+    """Each update's ids and times, and the ``crime_type`` for which it holds its record, or null."""
+    offence = F.when(~is_delete() & is_in_custody() & is_stay(), F.col("crime_type"))
+    kept = ("record_id", "update_id", "changed_at", "arrived_at")
+    return interpret(updates).select(*kept, offence.alias("crime_type"))
+
+
 def apply_updates(records: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace all rows of each updated record by its winning update, or by nothing.
 

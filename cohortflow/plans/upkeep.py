@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.conventions import MODEL_START_STEP
-from cohortflow.jobs import record_store, refresh, saved_exports
+from cohortflow.jobs import backfill, record_store, refresh, saved_exports
 from cohortflow.operators import snapshots, updates
 from cohortflow.session import new_work_folder
 from cohortflow.sources.tables import read_records, read_table, read_updates, write_new_tables
@@ -21,6 +21,12 @@ def refresh_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_admissions(records, feed, new_work_folder(spark, "admissions"))
 
 
+def backfill_population_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored population of each month since the snapshot, as revised and as known then."""
+    records, feed = read_records(spark, data_dir), read_updates(spark, data_dir)
+    return backfill.backfill_population_snapshots(records, feed, new_work_folder(spark, "months"))
+
+
 def custody_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's stored history of custody status, with validity periods."""
     history = updates.custody_status_history(read_updates(spark, data_dir))

@@ -13,11 +13,12 @@ class VersionedTable:
     """The folders ``<root>/version=<n>``. One counts once Spark has marked its write complete.
 
     There must be one writer at a time. Old versions stay as history: expire them with the
-    storage's own retention rules.
+    storage's own retention rules. With ``partition_by``, versions must be read one at a time.
     """
 
     spark: SparkSession
     root: str
+    partition_by: tuple[str, ...] = ()
 
     def versions(self, before: int | None = None) -> list[int]:
         """The complete versions in rising order, optionally only those below ``before``."""
@@ -28,7 +29,7 @@ class VersionedTable:
     def write(self, frame: DataFrame, version: int) -> None:
         """Write a version, in place of any earlier attempt at that same version."""
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._path(version))
+        writer.mode("overwrite").partitionBy(*self.partition_by).parquet(self._path(version))
 
     def append(self, frame: DataFrame) -> int:
         """Write the version after the latest and return its number."""

@@ -1,15 +1,20 @@
 """What the streaming jobs share: the file source, the trigger, and dropping of repeats."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortflow.session import unless_set
 from cohortflow.sources import files
 from cohortflow.sources.versions import VersionedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -45,17 +50,24 @@ def start_batches(
     )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the update output mode.
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have streams that start in this block keep their state in RocksDB, unless a store is set."""
+    return unless_set(spark, STATE_STORE_SETTING, ROCKSDB)
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key, in the batch that first brings it. Needs the update output mode.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row sent over
-    and over does not pile up in one task. There is no watermark, as a repeat may come at any time.
+    and over does not pile up in one task. There is no watermark, as a repeat may come at any time,
+    so start the stream within :func:`state_on_disk`.
     """
     batch_time = F.col("_batch_time")
+    values = (F.min(name).alias(name) for name in stream.columns if name not in keys)
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+        .groupBy(*keys)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"), *values)
         .where(F.col("_is_new"))
-        .drop("_is_new")
+        .select(stream.columns)
     )

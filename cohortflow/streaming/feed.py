@@ -1,17 +1,19 @@
 """Streaming jobs over the feed of record changes, which come late, unordered and repeated."""
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.operators.cleaning import clean_stays, in_custody, interpret, is_in_custody, is_stay
+from cohortflow.functions.dates import MICROS_PER_DAY, utc_day
+from cohortflow.operators.cleaning import clean_stays, in_custody
 from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.minimums import early_releases
 from cohortflow.operators.population import as_population
-from cohortflow.operators.updates import is_delete, precedence, winning_updates
-from cohortflow.streaming.batches import first_arrivals, start_batches, stored_table
-
-MICROS_PER_DAY = 86_400_000_000
+from cohortflow.operators.updates import is_delete, precedence, winning_updates, with_held_offence
+from cohortflow.sources.receipts import read_receipt, write_receipt
+from cohortflow.streaming.batches import first_arrivals, start_batches, state_on_disk, stored_table
 
 # The version that holds the state before the first batch.
 OPENING = -1
@@ -31,13 +33,9 @@ def _opening_holdings(records: DataFrame) -> DataFrame:
 
 def _batch_holdings(updates: DataFrame, batch: int) -> DataFrame:
     """What each record adds to the population according to its winning update in one batch."""
-    is_held = ~is_delete() & is_in_custody() & is_stay()
-    holdings = interpret(updates).select(
-        "record_id",
-        F.when(is_held, F.col("crime_type")).alias("crime_type"),
-        F.when(is_held, 1).otherwise(0).cast("long").alias("population"),
-        "changed_at",
-        "update_id",
+    population = F.col("crime_type").isNotNull().cast("long").alias("population")
+    holdings = with_held_offence(updates).select(
+        "record_id", "crime_type", population, "changed_at", "update_id"
     )
     return winning_updates(holdings).withColumn("batch", F.lit(batch))
 
@@ -58,6 +56,15 @@ def _ranked(holdings: DataFrame, batch: int) -> DataFrame:
     )
 
 
+def _bucket(spark: SparkSession, destination: str, buckets: int | None) -> Column:
+    """A record's bucket among the holdings. Their number is fixed when the job first starts."""
+    path = f"{destination}/holdings/_layout.json"
+    if (layout := read_receipt(spark, path)) is None:
+        layout = {"buckets": buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))}
+        write_receipt(spark, path, layout)
+    return F.pmod(F.xxhash64("record_id"), layout["buckets"]).cast("int")
+
+
 def _population_table(entries: DataFrame) -> DataFrame:
     totals = entries.groupBy("crime_type").agg(F.sum("population").alias("population"))
     return as_population(totals.where(F.col("population") > 0)).drop("time_step")
@@ -69,18 +76,22 @@ def stream_total_population(
     destination: str,
     interval: str | None = None,
     batches_per_compaction: int = 50,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep ``total_population`` current, starting from the batch table ``records``.
 
     The records are read once, on the first start. From then on the narrow table ``holdings`` says
-    what each record adds to the population, and a batch shuffles only the records it touches. Each
-    batch adds its own ``holding_changes``, which are folded into the holdings now and then.
+    what each record adds to the population. It is stored in hash ``buckets``, by default one per
+    shuffle partition, and a batch reads only the buckets and shuffles only the records it touches.
+    Each batch adds its own ``holding_changes``, which are folded into the holdings now and then.
     """
     holdings, changes, population = (
         stored_table(updates.sparkSession, destination, name)
         for name in ("holdings", "holding_changes", "total_population")
     )
-    opening = _opening_holdings(records)
+    holdings = replace(holdings, partition_by=("bucket",))
+    bucket = _bucket(updates.sparkSession, destination, buckets)
+    opening = _opening_holdings(records).withColumn("bucket", bucket).repartition("bucket")
     if not population.versions():
         holdings.write(opening, OPENING)
         population.write(_population_table(holdings.read([OPENING], like=opening)), OPENING)
@@ -88,20 +99,23 @@ def stream_total_population(
     gain = (F.col("now").cast("int") - F.col("before").cast("int")) * F.col("population")
 
     def update(batch: DataFrame, version: int) -> None:
-        changes.write(_batch_holdings(batch, version), version)
+        changes.write(_batch_holdings(batch, version).withColumn("bucket", bucket), version)
         folded = holdings.versions(before=version)[-1]
         recent = changes.read(range(folded + 1, version + 1), like=opening)
         known = holdings.read([folded], like=opening).unionByName(recent)
 
-        touched = changes.read([version], like=opening).select("record_id")
-        ranked = _ranked(join_keyed(known, touched, ["record_id"], "left_semi"), version)
+        touched = changes.read([version], like=opening)
+        nearby = known.where(F.col("bucket").isin(touched.agg(F.collect_set("bucket")).first()[0]))
+        affected = join_keyed(nearby, touched.select("record_id"), ["record_id"], "left_semi")
+        ranked = _ranked(affected, version)
         previous = population.latest(before=version, like=layout).select(
             "crime_type", F.col("total_population").alias("population")
         )
         entries = previous.unionByName(ranked.select("crime_type", gain.alias("population")))
         population.write(_population_table(entries), version)
         if version - folded >= batches_per_compaction:
-            holdings.write(_ranked(known, version).where("now").select(known.columns), version)
+            current = _ranked(known, version).where("now").select(known.columns)
+            holdings.write(current.repartition("bucket"), version)
 
     return start_batches(updates, "append", update, destination, interval)
 
@@ -115,10 +129,9 @@ def stream_daily_updates(
     """
     table = stored_table(updates.sparkSession, destination, "daily_updates")
     changed, arrived = F.unix_micros("changed_at"), F.unix_micros("arrived_at")
-    utc_day = (changed - F.pmod(changed, MICROS_PER_DAY)) / MICROS_PER_DAY
     facts = updates.select(
         "update_id",
-        F.date_from_unix_date(utc_day.cast("int")).alias("change_day"),
+        utc_day("changed_at").alias("change_day"),
         F.lit(1).cast("long").alias("updates"),
         is_delete().cast("long").alias("deletes"),
         (arrived - changed > MICROS_PER_DAY).cast("long").alias("late"),
@@ -130,7 +143,9 @@ def stream_daily_updates(
         totals = (F.sum(name).alias(name) for name in ("updates", "deletes", "late"))
         table.write(both.groupBy("change_day").agg(*totals), version)
 
-    return start_batches(first_arrivals(facts), "update", add, destination, interval)
+    fresh = first_arrivals(facts, ["update_id"])
+    with state_on_disk(updates.sparkSession):
+        return start_batches(fresh, "update", add, destination, interval)
 
 
 def stream_early_releases(
@@ -138,8 +153,11 @@ def stream_early_releases(
 ) -> StreamingQuery:
     """Append to ``early_releases``, once each, releases before the offence's minimum had run.
 
-    A version holds the flags that its batch raised. Later changes withdraw no flag.
+    A version holds the flags that its batch raised. Later changes withdraw no flag, and a restart
+    with a revised lookup repeats none.
     """
     table = stored_table(updates.sparkSession, destination, "early_releases")
     flags = early_releases(clean_stays(updates.where(~is_delete())), minimums)
-    return start_batches(first_arrivals(flags), "update", table.write, destination, interval)
+    fresh = first_arrivals(flags, ["record_id", "crime_type", "admitted", "end_date"])
+    with state_on_disk(updates.sparkSession):
+        return start_batches(fresh, "update", table.write, destination, interval)

@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortflow.schemas import MINIMUMS, UPDATES
 from cohortflow.sources.tables import TABLE_SCHEMAS, read_minimums, read_records
 from cohortflow.sources.versions import VersionedTable
 from cohortflow.streaming import feed, records
-from cohortflow.streaming.batches import arriving_files, stored_table
-from tests.support import arrow_table, assert_rows, select, settings
+from cohortflow.streaming.batches import STATE_STORE_SETTING, arriving_files, stored_table
+from tests.support import arrow_table, assert_rows, frame, record, select, settings, update
 
 
 @pytest.fixture
@@ -91,3 +92,42 @@ def test_each_early_release_is_flagged_once(spark, play, awkward_tables):
     expected = select(awkward_tables, body, "(FROM record_updates WHERE op <> 'delete')")
     assert expected
     assert_rows(flags.read(flags.versions()), expected)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land one more file of updates, and return the stream of all that have landed."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def land(*updates):
+        pq.write_table(arrow_table(updates, UPDATES), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        return arriving_files(spark, str(inbox), UPDATES)
+
+    return land
+
+
+def test_a_revised_lookup_repeats_no_flag_and_the_keys_are_kept_on_disk(spark, deliver, tmp_path):
+    early = update(1, changed=1, latest_release_date="2010-02-11")
+    for years in (1.0, 2.0):
+        lookup = frame(spark, [{"crime": "THEFT|D", "mm": years}], MINIMUMS)
+        query = feed.stream_early_releases(deliver(early), lookup, str(tmp_path))
+        query.awaitTermination()
+        assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+    flags = stored_table(spark, str(tmp_path), "early_releases")
+    assert_rows(flags.read(flags.versions()).select("record_id", "mm"), [("r1", 1.0)])
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def test_a_small_batch_reads_only_its_own_bucket_of_the_holdings(spark, deliver, tmp_path):
+    held = frame(spark, [record(days=None, record_id=f"r{number}") for number in range(99)])
+    feed.stream_total_population(deliver(update(1, 1)), held, str(tmp_path)).awaitTermination()
+    parts = list(tmp_path.glob("holdings/*/bucket=*/part-*"))
+    others = [p for p in parts if "r1" not in pq.ParquetFile(p).read()["record_id"].to_pylist()]
+    assert len(others) == len(parts) - 1 > 3
+    for part in others:
+        part.write_bytes(b"deliberately unreadable")
+    stream = deliver(update(2, 2, op="delete"))
+    feed.stream_total_population(stream, held, str(tmp_path), buckets=3).awaitTermination()
+    population = stored_table(spark, str(tmp_path), "total_population").latest()
+    assert_rows(population, [("prison", 98, "THEFT|D")])

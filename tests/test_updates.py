@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cohortflow.jobs.record_store import RecordStore
+from cohortflow.jobs.backfill import backfill_population_snapshots
+from cohortflow.jobs.record_store import RecordStore, merge_record_updates
 from cohortflow.jobs.refresh import refresh_admissions
 from cohortflow.operators.updates import custody_status_history
 from cohortflow.schemas import UPDATES
@@ -61,6 +62,51 @@ def test_consolidated_batches_can_be_expired_without_forgetting_a_delete(spark,
     assert_rows(store.read().select("record_id", "update_id"), [("new", 6)])
 
 
+def test_a_replayed_feed_writes_no_change_and_no_new_records(spark, awkward_tables, tmp_path):
+    inputs = read_records(spark, awkward_tables), read_updates(spark, awkward_tables)
+    records, changes = (VersionedTable(spark, str(tmp_path / name)) for name in ("records", "changes"))
+    merge_record_updates(*inputs, str(tmp_path))
+    assert records.versions() == [0]
+    for _ in range(2):
+        RecordStore(spark, str(tmp_path)).consolidate()
+        merged = merge_record_updates(*inputs, str(tmp_path), batches=1)
+        assert records.versions() == [0, 3] and changes.latest().isEmpty()
+    assert_rows(merged, select(awkward_tables, f"FROM {MERGED}"))
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
+def test_each_backfilled_month_equals_a_recount(spark, request, tables, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    originals = select(data_dir, "SELECT record_id, crime_type FROM stays WHERE held")
+    body = """
+        SELECT record_id, if(op <> 'delete' AND held AND outcome = 'stay', crime_type, NULL),
+            month_no(changed_at), greatest(month_no(changed_at), month_no(arrived_at))
+        FROM interpreted ORDER BY changed_at, update_id
+    """
+    feed, expected = select(data_dir, body, "record_updates"), []
+
+    def recount(step, column):
+        winners = {row[0]: row[1] for row in feed if row[column] <= step}
+        untouched = [key for record_id, key in originals if record_id not in winners]
+        return Counter(untouched + [key for key in winners.values() if key])
+
+    for step in range(254, max(254, *(row[3] for row in feed)) + 1):
+        revised, known = recount(step, 2), recount(step, 3)
+        expected += [(step, key, revised[key], known[key]) for key in revised | known]
+    inputs = read_records(spark, data_dir), read_updates(spark, data_dir)
+    assert_rows(backfill_population_snapshots(*inputs, str(tmp_path)), expected)
+
+
+def test_a_second_backfill_replaces_its_months_even_by_nothing(spark, tmp_path):
+    def backfill(arrived):
+        feed = [update(1, changed=1, arrived=arrived, op="delete"), update(2, 1000, op="delete")]
+        inputs = frame(spark, [record(days=None)] * 2), frame(spark, feed, UPDATES)
+        return backfill_population_snapshots(*inputs, str(tmp_path))
+
+    assert_rows(backfill(arrived=1000), [(254, "THEFT|D", 2, 2), (255, "THEFT|D", 0, 2)])
+    assert_rows(backfill(arrived=2), [(254, "THEFT|D", 2, 2)])
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_a_refresh_equals_a_recount_and_repeats_without_a_write(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
