@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.conventions import CAP_MONTHS, MODEL_START_STEP, RETURN_RATE, SNAPSHOT_STEP, YEARS
+from cohortflow.functions.dates import DATE_FORMATS
 from cohortflow.jobs import (
+    backfill,
     intake,
     load_years,
     model_inputs,
@@ -59,6 +61,11 @@ def _assumptions(args: Arguments) -> model_inputs.Assumptions:
     return model_inputs.Assumptions(args.rate, args.month, args.cap, args.drop_repeats)
 
 
+def _dialect(args: Arguments) -> yearly_files.Dialect:
+    formats = args.date_format or DATE_FORMATS
+    return yearly_files.Dialect(formats, args.strict_dates)
+
+
 def _write_or_show(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -74,13 +81,14 @@ def _print_run(run: model_inputs.Run) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Build the three model tables from yearly files and publish them under a run tag."""
     where = args.input, args.destination, args.tag
-    _print_run(model_inputs.publish_model_inputs(spark, *where, args.years, _assumptions(args)))
+    given = args.years, _assumptions(args), _dialect(args)
+    _print_run(model_inputs.publish_model_inputs(spark, *where, *given))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Build the three model tables from yearly files and export them as time-stamped CSV."""
     job = model_inputs.export_model_inputs if args.returns else model_inputs.export_no_return_inputs
-    options = {"save": args.save, "row_numbers": args.row_numbers}
+    options = {"save": args.save, "row_numbers": args.row_numbers, "dialect": _dialect(args)}
     _print_run(job(spark, args.input, args.destination, args.years, _assumptions(args), **options))
 
 
@@ -109,17 +117,19 @@ def _one_year(spark: SparkSession, args: Arguments) -> None:
     """Export one yearly file's monthly admissions and its release rates by day."""
     where = args.input, args.destination, args.year
     if args.rates_only:
-        print(one_year.export_daily_hazard(spark, *where))
+        print(one_year.export_daily_hazard(spark, *where, dialect=_dialect(args)))
     else:
-        print(*one_year.export_year(spark, *where), sep="\n")
+        print(*one_year.export_year(spark, *where, dialect=_dialect(args)), sep="\n")
 
 
 def _import_years(spark: SparkSession, args: Arguments) -> None:
     """Stack yearly files, and a lookup of minimums, into the tables that the queries read."""
-    found = {"custody_records": yearly_files.scan_years(spark, args.input, args.years)}
+    stacked = yearly_files.scan_years(spark, args.input, args.years, _dialect(args))
+    found = {"custody_records": stacked}
     if args.minimums:
         found["offence_minimums"] = csv_files.scan_minimums(spark, args.minimums)
-    tables.write_new_tables(args.destination, **found)
+    with csv_files.refusing_broken_files():
+        tables.write_new_tables(args.destination, **found)
 
 
 def _import_snapshots(spark: SparkSession, args: Arguments) -> None:
@@ -130,7 +140,8 @@ def _import_snapshots(spark: SparkSession, args: Arguments) -> None:
 
 def _load_years(spark: SparkSession, args: Arguments) -> None:
     """Load new and changed yearly files into a stored table of stays."""
-    print("loaded:", *load_years.load_years(spark, args.input, args.destination))
+    loaded = load_years.load_years(spark, args.input, args.destination, dialect=_dialect(args))
+    print("loaded:", *loaded)
 
 
 def _reshape_admissions(spark: SparkSession, args: Arguments) -> None:
@@ -144,6 +155,12 @@ def _load_deliveries(spark: SparkSession, args: Arguments) -> None:
     intake.load_deliveries(lines, args.destination, args.years)
 
 
+def _load_whole_files(spark: SparkSession, args: Arguments) -> None:
+    """Store the stays of the sound files among delivered lines, and list the refused ones."""
+    lines = tables.read_table(spark, args.tables, "record_lines")
+    intake.load_whole_files(lines, args.destination, args.years)["refused"].show(truncate=False)
+
+
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Split the records into stays and a quarantine of dropped records."""
     intake.quarantine_records(tables.read_records(spark, args.tables), args.destination)
@@ -155,6 +172,17 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     record_store.merge_record_updates(*inputs, args.destination)
 
 
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Fold the changes that merges have stored into one plain table of records."""
+    record_store.RecordStore(spark, args.destination).consolidate()
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the population of each month since the snapshot from the feed of changes."""
+    inputs = tables.read_records(spark, args.tables), tables.read_updates(spark, args.tables)
+    backfill.backfill_population_snapshots(*inputs, args.destination, args.month)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Revise the stored monthly admissions from the feed of changes."""
     inputs = tables.read_records(spark, args.tables), tables.read_updates(spark, args.tables)
@@ -207,10 +235,13 @@ def build_parser() -> argparse.ArgumentParser:
         "month": {"type": int, "default": SNAPSHOT_STEP, "help": "the snapshot's month number"},
         "cap": {"type": int, "default": CAP_MONTHS, "help": "the longest stay, in months"},
         "drop-repeats": {"action": "store_true", "help": "count each record once, as last filed"},
+        "date-format": {"action": "append", "help": "such as D.M.YYYY; repeat it to list several"},
+        "strict-dates": {"action": "store_true", "help": "fail on a date in no listed format"},
         "published": {"required": True, "help": "the folder that runs were published to"},
         "output": {"help": "a new folder for the result; without it, the first rows are shown"},
     }
-    modelling = ("input", "destination", "years", "rate", "month", "cap", "drop-repeats")
+    from_files = ("input", "destination", "date-format", "strict-dates")
+    modelling = (*from_files, "years", "rate", "month", "cap", "drop-repeats")
     repeatable = {"action": "append", "type": assignment, "default": [], "metavar": "KEY=VALUE"}
 
     def command(name: str, handler: Handler, *options: str) -> argparse.ArgumentParser:
@@ -237,11 +268,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--returns", help="whether released people return in the model", **switch)
     sub.add_argument("--save", help="whether to export, or only check and count", **switch)
 
-    sub = command("one-year", _one_year, "input", "destination")
+    sub = command("one-year", _one_year, *from_files)
     sub.add_argument("--year", type=int, required=True, help="the year in the file's name")
     sub.add_argument("--rates-only", action="store_true", help="leave out the admissions")
 
-    sub = command("import-years", _import_years, "input", "destination", "years")
+    sub = command("import-years", _import_years, *from_files, "years")
     sub.add_argument("--minimums", help="a CSV file with the header CRIME,MM")
 
     sub = command("import-snapshots", _import_snapshots, "input", "destination")
@@ -250,10 +281,13 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("reshape-admissions", _reshape_admissions, "input", "destination")
     sub.add_argument("--prefix", required=True, help="the files are named <prefix><stamp>.csv")
 
-    command("load-years", _load_years, "input", "destination")
+    command("load-years", _load_years, *from_files)
     command("load-deliveries", _load_deliveries, "tables", "destination", "years")
+    command("load-whole-files", _load_whole_files, "tables", "destination", "years")
     command("quarantine", _quarantine, "tables", "destination")
     command("merge", _merge, "tables", "destination")
+    command("consolidate", _consolidate, "destination")
+    command("backfill", _backfill, "tables", "destination", "month")
     command("refresh", _refresh, "tables", "destination")
 
     sub = command("restamp", _restamp, "tables", "destination")

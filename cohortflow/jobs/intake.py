@@ -1,10 +1,14 @@
 """Jobs that split incoming data into what can be used and what is set aside for review."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortflow.conventions import YEARS
+from cohortflow.functions.csv_lines import without_carriage_return
 from cohortflow.operators.cleaning import clean_stays, dropped_records, stay_columns
-from cohortflow.operators.deliveries import parse_deliveries
+from cohortflow.operators.deliveries import FILE, audit_record_files, parse_deliveries, source_year
+from cohortflow.operators.joins import join_keyed
+from cohortflow.session import Scratch
 from cohortflow.sources.tables import write_new_tables
 
 
@@ -15,6 +19,43 @@ def load_deliveries(
     return write_new_tables(destination, **parse_deliveries(lines, years)._asdict())
 
 
+def load_whole_files(
+    lines: DataFrame, destination: str, years: range = YEARS
+) -> dict[str, DataFrame]:
+    """Write the ``stays`` of each delivered file that is sound throughout, and none of any other.
+
+    A file is refused if its header lacks a required column, or if a line has broken quoting or the
+    wrong number of fields. Empty lines, and the CR of a CRLF ending, are skipped. ``refused`` lists
+    those files by name and reason, and ``report`` says what is stored of every file present.
+    """
+    lines = lines.withColumn("line_text", without_carriage_return("line_text"))
+    lines = lines.where("line_text <> '' OR line_no = 1")
+    is_sound = F.col("status") == "ok"
+    with Scratch() as scratch:
+        audit = audit_record_files(lines, years).where("status NOT IN ('missing', 'unexpected')")
+        audit = scratch.keep(audit)
+        sound = join_keyed(lines, audit.where(is_sound).select(FILE), FILE, "left_semi")
+        stays = clean_stays(parse_deliveries(sound, years).records)
+        stored = write_new_tables(
+            destination,
+            stays=stay_columns(stays, "delivery_id"),
+            refused=audit.where(~is_sound).withColumnRenamed("status", "reason"),
+        )
+        totals = stored["stays"].groupBy("delivery_id", "source_year").agg(
+            F.count("*").alias("stays"),
+            F.count_distinct("crime_type").alias("offences"),
+            F.sum("los_days").alias("total_days"),
+        )
+        verdicts = audit.select(
+            "delivery_id",
+            source_year(),
+            F.when(is_sound, "loaded").otherwise(F.col("status")).alias("status"),
+            F.when(is_sound, F.col("data_lines")).alias("records"),
+        )
+        report = verdicts.join(totals, ["delivery_id", "source_year"], "left").fillna(0)
+        return stored | write_new_tables(destination, report=report)
+
+
 def quarantine_records(records: DataFrame, destination: str) -> dict[str, DataFrame]:
     """Write the ``stays``, and every other record, raw and with its reason, as ``quarantine``."""
     stays = stay_columns(clean_stays(records))

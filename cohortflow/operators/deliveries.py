@@ -31,6 +31,11 @@ class ParsedLines(NamedTuple):
     rejected: DataFrame
 
 
+def source_year() -> Column:
+    """The year in the ``file_name`` of a yearly file."""
+    return F.regexp_substr("file_name", F.lit(r"\d+")).cast("int").alias("source_year")
+
+
 def _header_names(fields: str) -> Column:
     """A header's names after the first, which labels the record whatever it is called."""
     return F.transform(F.slice(fields, 2, F.array_size(fields)), unquote)
@@ -71,7 +76,7 @@ def parse_deliveries(lines: DataFrame, years: range = YEARS) -> ParsedLines:
     split = computed_once(bound.withColumn("fields", split_fields("line_text")), "fields")
     texts = split.where(F.array_size("fields") == width).select(
         "delivery_id",
-        F.regexp_substr("file_name", F.lit(r"\d+")).cast("int").alias("source_year"),
+        source_year(),
         "line_no",
         unquote(F.get("fields", 0)).alias("record_id"),
         *(unquote(F.get("fields", name)).alias(name) for name in COMMITMENT_COLUMNS),

@@ -19,6 +19,12 @@ def scan_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.load_deliveries(lines, new_work_folder(spark, "deliveries"))["records"]
 
 
+def refuse_broken_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered files were loaded whole and which refused, with what is stored of each."""
+    lines = read_table(spark, data_dir, "record_lines")
+    return intake.load_whole_files(lines, new_work_folder(spark, "deliveries"))["report"]
+
+
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that cleaning drops, with the reason, as stored beside the stays."""
     folder = new_work_folder(spark, "quarantine")

@@ -8,7 +8,7 @@ from cohortflow.functions import dates, lengths
 from cohortflow.functions import offences as slots
 from cohortflow.operators import cleaning, life_tables, offences, outflows, population, transitions
 from cohortflow.schemas import DATE_COLUMNS
-from cohortflow.session import new_work_folder
+from cohortflow.session import materialize, new_work_folder
 from cohortflow.sources import csv_files
 from cohortflow.sources.tables import read_records, read_stays
 
@@ -28,7 +28,7 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are not re-entries, with their day of admission."""
-    records = cleaning.interpret(read_records(spark, data_dir))
+    records = cleaning.interpret_admissions(read_records(spark, data_dir))
     return cleaning.first_admissions(records).select(*RECORD, "admitted")
 
 
@@ -215,6 +215,26 @@ def absorbing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.absorbing_rows(distinct_offences(spark, data_dir))
 
 
+def append_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release rates with either schedule of edges after release appended, matched by name."""
+    edges = materialize(as_transitions(spark, data_dir))
+    keys = edges.select("crime_type").distinct()
+    ends = ("compartment", "outflow_to")
+    extras = {
+        "returns": transitions.schedule_per_offence(keys).select(
+            *ends, "compartment_duration", "total_population", "crime_type"
+        ),
+        "absorbing": transitions.absorbing_rows(keys).select(
+            "crime_type", *ends, "total_population", "compartment_duration"
+        ),
+    }
+    returns, absorbing = (
+        transitions.append_transitions(edges, extra).select(F.lit(name).alias("schedule"), "*")
+        for name, extra in extras.items()
+    )
+    return returns.unionByName(absorbing)
+
+
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays as they come back from a CSV export to a fixed name."""
     stays = cleaning.stay_columns(read_stays(spark, data_dir))

@@ -65,6 +65,7 @@ def test_a_missing_year_is_an_error_message(spark, years, tmp_path, capsys):
         ("one-year --year 2011", 2),
         ("one-year --year 2011 --rates-only", 1),
         ("load-years", 2),
+        ("load-years --strict-dates --date-format YYYY-MM-DD --date-format D/M/YYYY", 2),
     ],
 )
 def test_jobs_on_yearly_files(run, years, tmp_path, words, count):
@@ -85,7 +86,9 @@ def test_reshape_admissions(run, tmp_path):
     assert written(tmp_path) == ["export_id=7"]
 
 
-@pytest.mark.parametrize("job", ["load-deliveries", "quarantine", "merge", "refresh", "restamp"])
+@pytest.mark.parametrize(
+    "job", "load-deliveries load-whole-files quarantine merge backfill refresh restamp".split()
+)
 def test_jobs_on_tables(run, small_tables, tmp_path, job):
     run(job, "--tables", small_tables)
     assert written(tmp_path)

@@ -5,13 +5,13 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from cohortflow.jobs.intake import load_deliveries
+from cohortflow.jobs.intake import load_deliveries, load_whole_files
 from cohortflow.operators.cleaning import clean_stays
 from cohortflow.plans import quality
 from cohortflow.schemas import COMMITMENT_COLUMNS, DATE_COLUMNS, REQUIRED_COLUMNS, header_name
-from cohortflow.sources.tables import read_table
+from cohortflow.sources.tables import TABLE_SCHEMAS, read_table
 from tests.brute_force import day_of, fields_of
-from tests.support import assert_rows
+from tests.support import assert_rows, frame, tuples
 
 EXPECTED = {f"inmates{year}.csv": year for year in range(2000, 2021)}
 
@@ -63,3 +63,30 @@ def test_audit_reports_the_first_thing_wrong_with_each_file(spark, data_dir):
         report[delivery, name] = (status, lacking, len(lines), bad)
     expected_rows = [key + findings for key, findings in report.items()]
     assert_rows(quality.audit_record_files(spark, data_dir), expected_rows)
+
+
+def test_a_file_is_loaded_whole_or_not_at_all_whatever_its_line_endings(spark, data_dir, tmp_path):
+    rows = pq.read_table(f"{data_dir}/record_lines.parquet").to_pylist()
+    empty = {(r["delivery_id"], r["file_name"], r["line_no"]) for r in rows if not r["line_text"]}
+    salvaged = clean_stays(quality.scan_years(spark, data_dir))
+    stays = tuples(salvaged.select("delivery_id", "source_year", "crime_type", "los_days"))
+    report, refused = [], []
+    for delivery, name, header, lines in delivered_files(data_dir):
+        if name not in EXPECTED:
+            continue
+        filled = [fields for n, fields in lines.items() if (delivery, name, n) not in empty]
+        lacking = set(map(header_name, REQUIRED_COLUMNS)) - set(header[1:])
+        own = [stay[2:] for stay in stays if stay[:2] == (delivery, EXPECTED[name])]
+        outcome = ("loaded", len(filled), len(own), len(dict(own)), sum(days for _, days in own))
+        if lacking or None in filled:
+            outcome = ("bad_header" if lacking else "bad_lines", 0, 0, 0, 0)
+            refused.append((delivery, name, outcome[0]))
+        report.append((delivery, EXPECTED[name], *outcome))
+    assert 0 < len(refused) < len(report)
+
+    rows += [row | {"line_no": 10**6, "line_text": ""} for row in rows if row["line_no"] == 1]
+    mixed = [row | {"line_text": row["line_text"] + "\r" * (row["line_no"] % 2)} for row in rows]
+    stored = load_whole_files(frame(spark, mixed, TABLE_SCHEMAS["record_lines"]), str(tmp_path))
+    assert_rows(stored["report"], report)
+    assert_rows(stored["refused"].select("delivery_id", "file_name", "reason"), refused)
+    assert stored["stays"].count() == sum(row[4] for row in report)
