@@ -65,7 +65,7 @@ class Search:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     def block_keys(self, flips: int) -> Column:
-        """A row for each block of the ``fingerprint``, with each choice of up to ``flips`` flipped."""
+        """A row for each block of the ``fingerprint`` with each choice of up to ``flips`` flips."""
         edges = [FINGERPRINT_BITS * block // self.blocks for block in range(self.blocks + 1)]
         keys = []
         for block, (low, high) in enumerate(zip(edges, edges[1:])):
@@ -99,10 +99,13 @@ def simhash(terms: DataFrame, keys: list[str]) -> DataFrame:
     return counted.selectExpr(*keys, "total", f"{majority} AS fingerprint")
 
 
-def within_radius(windows: DataFrame, items: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+def within_radius(
+    windows: DataFrame, items: DataFrame, search: Search, scratch: Scratch
+) -> DataFrame:
     """Each window with every item of its ``size`` whose fingerprint is within the radius."""
     variants = search.block_keys(search.radius // search.blocks).alias("block_key")
-    index = scratch.keep(items.select("item", "size", F.col("fingerprint").alias("wanted"), variants))
+    wanted = F.col("fingerprint").alias("wanted")
+    index = scratch.keep(items.select("item", "size", wanted, variants))
     probes = windows.withColumn("block_key", search.block_keys(0))
     return (
         join_keyed(probes, index, ["size", "block_key"])
@@ -113,7 +116,9 @@ def within_radius(windows: DataFrame, items: DataFrame, search: Search, scratch:
     )
 
 
-def _dense_windows(texts: DataFrame, item_terms: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+def _dense_windows(
+    texts: DataFrame, item_terms: DataFrame, search: Search, scratch: Scratch
+) -> DataFrame:
     """The ``words`` of each window in which benchmark shingles have at least the threshold's share.
 
     Any other shingle has the greatest weight, so that share bounds the similarity to every item.
@@ -148,8 +153,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     """
     texts = one_row_per_id(documents.select("doc_id", "text"))
     with Scratch() as scratch:
-        distinct = benchmark.select("item_id", "text").distinct()
-        items, n_items = scratch.keep_counted(distinct.withColumn("item", F.xxhash64("text", "item_id")))
+        keyed = benchmark.selectExpr("item_id", "text", "xxhash64(text, item_id) AS item")
+        items, n_items = scratch.keep_counted(keyed.distinct())
         bags = scratch.keep(
             _shingles(_with_words(items), search.width, "item", "item_id")
             .groupBy("item", "item_id", F.col("n_shingles").alias("size"), "shingle")
@@ -166,7 +171,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
         item_terms = weighted(bags)
         item_prints = scratch.keep(simhash(item_terms, ["item", "item_id", "size"]))
         windows = _dense_windows(texts, item_terms, search, scratch)
-        terms = weighted(_shingles(windows, search.width, *WINDOW).groupBy(*WINDOW, "shingle").count())
+        shingles = _shingles(windows, search.width, *WINDOW)
+        terms = weighted(shingles.groupBy(*WINDOW, "shingle").count())
         candidates = within_radius(simhash(terms, WINDOW), item_prints, search, scratch)
         return materialize(_verify(candidates, terms, item_terms, item_prints, search.bar))
 
@@ -189,14 +195,15 @@ def _verify(
         .where(f"shared * {bar.denominator} >= either * {bar.numerator}")
         .groupBy("doc_id", "item_id")
         .agg(F.expr(best))
-        .selectExpr("doc_id", "item_id", "best.similarity", "best.distance", "-best.earliness first_word")
+        .selectExpr("doc_id", "item_id", "best.*", "-best.earliness AS first_word")
+        .drop("earliness")
     )
 
 
 def contamination_report(
     documents: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """Per document: whether it is ``contaminated``, by which ``item_ids``, at what ``similarity``."""
+    """Per document: if it is ``contaminated``, by which ``item_ids``, at what ``similarity``."""
     leaks = (
         find_leaks(documents, benchmark, search)
         .groupBy("doc_id")

@@ -27,6 +27,7 @@ CASED = r"\p{Ll}\p{Lu}"
 CAPITALIZED = r"\p{Lu}\p{Ll}[\p{Ll}\p{Lu}]*+"
 WORD_START = rf"(?<![{CASED}0-9])"
 NUMBER_END = r"(?![0-9]|[.-][0-9])"
+SECRET_NAME = "(?i:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
 
@@ -54,7 +55,7 @@ IDENTIFIERS = (
     Kind(
         "secret",
         r"""(?=[^\s"'0-9]*+[0-9])[^\s"']{7,}[\p{Alnum}=]""",
-        prefix=r"""(?i:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)["']? {0,3}[:=] {0,3}["']?""",
+        prefix=SECRET_NAME + r"""["']? {0,3}[:=] {0,3}["']?""",
     ),
     Kind("secret", r"[\w-]{15,}\p{Alnum}", prefix="AKIA|gh[oprsu]_|sk-|xox[abp]-"),
     Kind("ip", rf"(?<![0-9]\.){OCTET}(?:\.{OCTET}){{3}}", suffix=r"(?![0-9]|\.[0-9])"),
@@ -85,7 +86,8 @@ NUMBERS = ("ssn", "card", "phone")
 
 # A title or a known given name, and up to three capitalized words in all.
 PERSON = (
-    rf"(?=\p{{Lu}}){WORD_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?=(?:{GIVEN}) \p{{Lu}}\p{{Ll}}))"
+    rf"(?=\p{{Lu}}){WORD_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
+    rf"|(?=(?:{GIVEN}) \p{{Lu}}\p{{Ll}}))"
     rf"({CAPITALIZED}(?:[ -]{CAPITALIZED}){{0,2}})"
 )
 
@@ -97,9 +99,9 @@ def people_named(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """What to replace in a text: all identifiers, and its people's ``names`` wherever they recur."""
+    """What to replace in a text: all identifiers, and its people's ``names`` at every mention."""
     identifiers = "|".join(f"(?:{k.prefix})(?:{k.body})(?:{k.suffix})" for k in IDENTIFIERS)
-    people = F.when(names != "", F.concat(F.lit(r"|(?=\p{Lu})(?:"), names, F.lit(f")(?![{CASED}])")))
+    people = F.when(names != "", F.format_string(rf"|(?=\p{{Lu}})(?:%s)(?![{CASED}])", names))
     return F.concat_ws("", F.lit(f"{WORD_START}(?:{identifiers}"), people, F.lit(")"))
 
 
@@ -116,6 +118,6 @@ def dissect(mention: Column) -> Column:
 
 
 def identity(kind: Column, body: Column) -> Column:
-    """What all mentions of one entity have in common: a number's digits, an address in lower case."""
+    """What all mentions of an entity share: a number's digits, or an address in lower case."""
     digits = F.regexp_replace(body, "[^0-9]", "")
     return F.when(kind.isin(*NUMBERS), digits).when(kind == "email", F.lower(body)).otherwise(body)

@@ -113,7 +113,8 @@ def _slots(patterns: Sequence[Pattern]) -> pa.Table:
     for pattern in patterns:
         offset, filled = 0, pattern.filled
         for length, repeats in pattern.contents:
-            places.append((length, pattern.count * repeats, first_sequence, offset, repeats, filled))
+            pieces = pattern.count * repeats
+            places.append((length, pieces, first_sequence, offset, repeats, filled))
             offset += length * repeats
         first_sequence += pattern.count
     _, pieces, *placement = np.array(sorted(places), np.int64).reshape(-1, 6).T

@@ -155,11 +155,11 @@ def _measure(texts: Ragged, insults: Sequence[str]) -> dict[str, np.ndarray]:
 
 
 def rule_ledger(documents: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
-    """``doc_id``, the :data:`MEASUREMENTS` and the ``failures`` bits of each row, without a shuffle.
+    """``doc_id``, the :data:`MEASUREMENTS` and the ``failures`` bits of each row, in one scan.
 
     Words are runs of anything but ASCII white space, and ``word_chars`` counts their code points.
     Lines end at a line feed and count only if they hold a word. ``n_dup_lines`` are those equal to
-    an earlier line, and ``n_repeat_words`` the words in three-word windows that occur twice or more.
+    an earlier line, and ``n_repeat_words`` the words in three-word windows that recur.
 
     Each row is judged alone, so a repeated row is listed again and a null id stays null. A null or
     empty text measures 0 throughout and fails ``too_few_words``. Texts of any length are read

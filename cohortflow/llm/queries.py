@@ -85,7 +85,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with surrogates for its personal data, and the number of replacements."""
-    return surrogates.pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, data_dir, "documents")
+    return surrogates.pseudonymize(documents.select("doc_id", "text"))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +101,5 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, and which."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.contamination_report(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    return decontamination.contamination_report(documents, read_table(spark, data_dir, "benchmark"))

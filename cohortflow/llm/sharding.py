@@ -24,7 +24,7 @@ SPARE_BITS = 3
 
 
 class Page(NamedTuple):
-    """A stored part of the directory: the shard of each hash prefix (``slot``) of ``depth`` bits."""
+    """A stored part of the directory: the shard of each prefix (``slot``) of ``depth`` bits."""
 
     depth: int
     slots: DataFrame
@@ -101,7 +101,8 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
     """
 
     def look_up(rows: DataFrame, page: Page) -> DataFrame:
-        joined = join_keyed(rows.withColumn("slot", _slot(page.depth)), page.slots, ["slot"], "left")
+        slotted = rows.withColumn("slot", _slot(page.depth))
+        joined = join_keyed(slotted, page.slots, ["slot"], "left")
         found = F.when(F.col("shard").isNotNull(), F.struct("shard", "depth", "shard_bytes"))
         return joined.select("row", "hash", F.coalesce("entry", found).alias("entry"))
 

@@ -2,7 +2,7 @@
 
 Suffixes are ranked by :mod:`cohortflow.llm.prefix_doubling`. Before that, text that cannot hold a
 repeat is set aside: a window whose anchor occurs once in the corpus is unique, so only the regions
-around repeated anchors are ranked. This loses nothing, and what to remove is decided by ranks alone.
+around repeated anchors are ranked. This loses nothing, and ranks alone decide what is removed.
 """
 
 from collections.abc import Iterator
@@ -38,8 +38,9 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join the byte spans ``(doc_id, start, end)`` of a document that overlap or touch."""
     along = Window.partitionBy("doc_id").orderBy("start")
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    after_a_gap = F.coalesce(reach, F.lit(-1)) < F.col("start")
     return (
-        spans.withColumn("opens", F.when(F.coalesce(reach < F.col("start"), F.lit(True)), F.col("start")))
+        spans.withColumn("opens", F.when(after_a_gap, F.col("start")))
         .withColumn("start", F.max("opens").over(along))
         .groupBy("doc_id", "start")
         .agg(F.max("end").alias("end"))
@@ -69,7 +70,9 @@ def _suspect_regions(texts: DataFrame, min_bytes: int) -> DataFrame:
     return _merge_spans(buckets.applyInArrow(spans, "doc_id long, start long, end long"))
 
 
-def _removed_spans(runs: DataFrame, regions: DataFrame, min_bytes: int, block_bits: int) -> DataFrame:
+def _removed_spans(
+    runs: DataFrame, regions: DataFrame, min_bytes: int, block_bits: int
+) -> DataFrame:
     """Carry runs of positions back to their documents: each lies in the last region before it."""
     laid_out = regions.selectExpr(
         "doc_id", "origin - start AS shift", "origin AS start", "origin + end - start AS end"
@@ -109,8 +112,8 @@ def remove_repeats(
     contents = texts.select("doc_id", utf8("text").alias("content"))
     with Scratch() as scratch:
         suspects = scratch.keep(_suspect_regions(texts, min_bytes))
-        with_gap = F.col("end") - F.col("start") + 1
-        regions = scratch.keep(with_running_total(suspects, ["doc_id", "start"], with_gap, "origin"))
+        spaced = F.col("end") - F.col("start") + 1
+        regions = scratch.keep(with_running_total(suspects, ["doc_id", "start"], spaced, "origin"))
         excerpts = scratch.keep(
             join_keyed(contents, regions, ["doc_id"]).selectExpr(
                 "origin", "substring(content, int(start) + 1, int(end - start)) AS content"

@@ -65,7 +65,8 @@ def _luhn_sum(digits: Column) -> Column:
         weighted = char.cast("int") * (1 + place % 2)
         return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda a, b: a + b)
+    terms = F.transform(F.split(F.reverse(digits), ""), term)
+    return F.aggregate(terms, F.lit(0), lambda total, one: total + one)
 
 
 def _card(real: Column, drawn: Column) -> Column:
@@ -76,13 +77,13 @@ def _card(real: Column, drawn: Column) -> Column:
 
 
 def _address(real: Column, widened: int) -> Column:
-    """Octets with as many digits; if those run out, any octets, and then an IPv6 example address."""
+    """Octets with as many digits; if those run out any octets, and at last an IPv6 address."""
     if widened > 1:
         groups = (F.substring("seed", start, 4) for start in range(1, 24, 4))
         return F.concat_ws(":", F.lit("2001:db8"), *groups)
 
     def octet(part: Column, place: Column) -> Column:
-        low, choices = (F.element_at(F.lit(v), F.length(part)) for v in ([1, 10, 100], [9, 90, 155]))
+        low, choices = (F.lit(each)[F.length(part) - 1] for each in ([1, 10, 100], [9, 90, 155]))
         return (_draw(place, 256) if widened else low + _draw(place, choices)).cast("string")
 
     return F.array_join(F.transform(F.split(real, r"\."), octet), ".")
@@ -137,7 +138,8 @@ def assign_surrogates(known: DataFrame, key: bytes, scratch: Scratch) -> DataFra
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, fillings, lambda gap, fill: F.concat_ws("", gap, fill)), "")
+    pieces = F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling))
+    return F.array_join(pieces, "")
 
 
 def _as_written() -> Column:
@@ -200,9 +202,9 @@ def pseudonymize(documents: DataFrame, key: bytes | None = None) -> DataFrame:
             .agg(F.max("names").alias("names"), in_order["written"].alias("replacements"))
         )
     replacements = F.col("replacements")
-    gaps = F.split("text", entities.mention_pattern(F.col("names")))
+    rewritten = _interleave(F.split("text", entities.mention_pattern(F.col("names"))), replacements)
     return unwrap(
         join_keyed(rows, rewrites, ["text_key"], "left"),
-        text=F.when(replacements.isNull(), F.col("text")).otherwise(_interleave(gaps, replacements)),
+        text=F.when(replacements.isNull(), F.col("text")).otherwise(rewritten),
         n_replaced=F.coalesce(F.array_size(replacements), F.lit(0)).cast("long"),
     )

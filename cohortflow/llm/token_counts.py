@@ -1,8 +1,8 @@
 """Counting the tokens of each document in flat token files that have no index.
 
 Such a file is just ids of a fixed width, with an end-of-document id after each document. Blocks are
-searched for that id independently, and a prefix scan over one summary per block tells each block how
-many documents came before it and where the one that reaches into it began.
+searched for that id independently, and a prefix scan over one summary per block tells each block
+how many documents came before it and where the one that reaches into it began.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,8 @@ def _find_ends(blocks: DataFrame, end_id: int, dtype: np.dtype, block_tokens: in
                 raise ValueError(f"{path} ends within a token of {dtype.itemsize} bytes")
             count = min(block_tokens, total - first)
             with open_file(path) as file:
-                ids = np.frombuffer(file.read_at(count * dtype.itemsize, first * dtype.itemsize), dtype)
+                content = file.read_at(count * dtype.itemsize, first * dtype.itemsize)
+            ids = np.frombuffer(content, dtype)
             ends = first + np.flatnonzero(ids == end_id) + 1
             cut_short = bool(first + count == total and ids[-1] != end_id)
             ends = np.append(ends, total) if cut_short else ends

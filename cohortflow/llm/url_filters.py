@@ -60,9 +60,9 @@ def _expand(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.collect_set(F.length("path_prefix")),
         F.collect_set(F.substring("path_prefix", -1, 1)),
     ).first()
-    host, path = F.col("host"), F.col("path")
+    host, path, dot = F.col("host"), F.col("path"), F.lit(".")
     counts, cuts = (F.lit(sorted(sizes)).cast("array<int>") for sizes in (label_counts, lengths))
-    suffixes = F.transform(counts, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    suffixes = F.transform(counts, lambda n: F.call_function("substring_index", host, dot, -n))
     prefixes = F.transform(cuts, lambda cut: F.left(path, cut))
     possible = F.filter(prefixes, lambda prefix: F.substring(prefix, -1, 1).isin(endings))
     return addresses.withColumn("path_prefix", F.explode(F.array_distinct(possible))).withColumn(

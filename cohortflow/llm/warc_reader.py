@@ -1,6 +1,6 @@
 """Reading WARC archives in parallel blocks, although nothing marks where a record begins.
 
-A payload may itself contain what looks like a record, so a task that starts in mid-file cannot tell.
+A payload may itself hold what looks like a record, so a task that starts in mid-file cannot tell.
 Each task therefore only lists candidates, with the offset at which the next record would follow.
 The true records are the chain that starts at byte 0, which pointer jumping follows first within
 each block and then, in logarithmically many joins, across the blocks of all files at once.
@@ -131,7 +131,9 @@ def find_candidates(blocks: DataFrame, block_bytes: int) -> DataFrame:
     return spread(blocks, "file", "block").mapInArrow(scan, schema)
 
 
-def _chain_entries(archives: DataFrame, candidates: DataFrame, hops: int, scratch: Scratch) -> DataFrame:
+def _chain_entries(
+    archives: DataFrame, candidates: DataFrame, hops: int, scratch: Scratch
+) -> DataFrame:
     """``(file, offset)`` wherever the chain from a file's start enters a block.
 
     Each round doubles both the part of the chain that is reached and the length of the jumps.
@@ -142,8 +144,9 @@ def _chain_entries(archives: DataFrame, candidates: DataFrame, hops: int, scratc
         return rows.join(further, ["file", "jump"]).selectExpr("file", "offset", "further AS jump")
 
     reached = archives.selectExpr("file", "0L AS offset", "0L AS jump")
-    targets = candidates.select(*reached.columns).union(reached).selectExpr("file", "jump AS offset")
-    jumps = candidates.drop("successor").join(targets.distinct(), ["file", "offset"], "left_semi")
+    jumps = candidates.select(reached.columns)
+    targets = jumps.union(reached).selectExpr("file", "jump AS offset").distinct()
+    jumps = jumps.join(targets, ["file", "offset"], "left_semi")
     for done in range(hops.bit_length()):
         jumps = scratch.keep(onward(jumps, jumps) if done else jumps)
         reached = scratch.keep(reached.union(onward(reached, jumps)))
@@ -181,7 +184,8 @@ def read_archives(
 
     ship_library(spark)
     with Scratch() as scratch:
-        blocks, most = scratch.keep_measured(file_blocks(spark, path, block_bytes), hops=F.max("block"))
+        listed = file_blocks(spark, path, block_bytes)
+        blocks, most = scratch.keep_measured(listed, hops=F.max("block"))
         archives = blocks.where("block = 0").drop("block")
         candidates = scratch.keep(find_candidates(blocks, block_bytes))
         entries = _chain_entries(archives, candidates, most["hops"] or 0, scratch)

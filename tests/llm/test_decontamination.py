@@ -84,7 +84,7 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark):
         table(spark, f"{key} int, size int, fingerprint long", [(n, 1, v - 2**63) for n, v in rows])
         for key, rows in (("item", enumerate(wanted)), ("start", enumerate(probes)))
     )
-    pairs = [(n, k, (a ^ b).bit_count()) for n, a in enumerate(probes) for k, b in enumerate(wanted)]
+    pairs = [(n, k, (probes[n] ^ wanted[k]).bit_count()) for n in range(600) for k in range(20)]
     with Scratch() as scratch:
         found = decontamination.within_radius(windows, items, Search(), scratch)
         assert_rows(found.select("start", "item", "distance"), [p for p in pairs if p[2] <= 14])

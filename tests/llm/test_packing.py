@@ -61,13 +61,14 @@ def test_documents_can_be_read_back_from_the_sequences(spark, ids_of):
     texts = dict(enumerate([*varied, *ODD_TEXTS, *["same length"] * 60, " a" * 63], start=-3))
     pieces = packing.cut_into_pieces(untidy(spark, texts, "length", "ids"), max_tokens=64)
     packed = packing.pack_pieces(pieces.selectExpr("*", "'kept' AS rank"), 64)
-    sequences = {n: np.frombuffer(ids, "<u4") for n, ids, _ in tuples(packing.assemble_sequences(packed))}
+    assembled = tuples(packing.assemble_sequences(packed))
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in assembled}
     assert sorted(sequences) == list(range(len(sequences)))
     assert {len(ids) for ids in sequences.values()} <= {1, 2, 4, 8, 16, 32, 64}
     restored = defaultdict(list)
     for piece in packed.orderBy("start").collect():
         assert (piece.doc_tokens, piece.rank) == (len(ids_of(texts[piece.doc_id])), "kept")
-        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
     assert restored == {doc_id: ids_of(text) for doc_id, text in texts.items()}
     reshuffled = packing.pack_pieces(pieces.repartition(5), 64)
     assert_rows(reshuffled, tuples(packed.drop("rank")))

@@ -58,7 +58,8 @@ def test_each_rule_sets_its_own_bit_and_policies_differ_on_one_ledger(spark):
 
 
 def test_ablations_count_what_dropping_a_rule_would_bring_back(spark):
-    ledger = quality.rule_ledger(documents(spark, enumerate([*junk().values(), "TOO SHORT TO KEEP."])))
+    texts = [*junk().values(), "TOO SHORT TO KEEP."]
+    ledger = quality.rule_ledger(documents(spark, enumerate(texts)))
     found = {row[:2]: row[2:] for row in tuples(quality.ablations(ledger))}
     assert len(found) == 2 * len(quality.RULES)
     assert found["v1", "too_few_words"] == (9, 2, 2, 53)
@@ -84,7 +85,7 @@ def test_verdicts_on_the_sample_agree_with_its_labels_without_a_shuffle(spark, s
         assert verdicts[doc_id][1:7] == (*base, words < 50 or 2 * repeated > words)
     languages = dict(stored_rows(sample_tables, "documents", "doc_id", "lang"))
     labels = stored_rows(sample_tables, "labels", "doc_id", "quality", "toxic")
-    judged = [(verdicts[n], good, toxic) for n, good, toxic in labels if not verdicts[n].base_failed]
+    judged = [(verdicts[n], *label) for n, *label in labels if not verdicts[n].base_failed]
     assert all(row.kept == good for row, good, toxic in judged if not toxic)
     # The default insults are English, so only English abuse can be expected to go.
     abusive = [row.kept for row, _, toxic in judged if toxic and languages[row.doc_id] == "en"]

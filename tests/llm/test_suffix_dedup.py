@@ -48,7 +48,8 @@ def test_passages_of_a_hundred_bytes(spark, monkeypatch, block_bits, crowded):
     monkeypatch.setattr(prefix_doubling, "CROWDED_STRETCHES", crowded)
     monkeypatch.setattr(exchange, "KEYS_PER_BUCKET", 1000)
     rows = untidy(spark, texts, "start", "kept", "content")
-    assert_rows(suffix_dedup.remove_repeats(rows, block_bits=block_bits), cleaned_by_hand(texts, 100))
+    found = suffix_dedup.remove_repeats(rows, block_bits=block_bits)
+    assert_rows(found, cleaned_by_hand(texts, 100))
 
 
 @pytest.mark.parametrize(("min_bytes", "limit"), [(1, "9999999"), (11, "-1")])

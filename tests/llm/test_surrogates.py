@@ -23,7 +23,7 @@ TEXTS = {
     "latin": "Mary Holt met Mr. Brandt. Ms. Holt and Brandt left, then Mary. Holtz stayed.",
     "cyrillic": "Ольга Смирнова и Иван Смирнов",
     "greek": "Ελένη Παππά",
-    "clean": "In 2020-01-02 version 1.2.3 cost 1,234.56, pi is 3.14159265358979 and 999.1.1.1 none.",
+    "clean": "On 2020-01-02 version 1.2.3 cost 1,234.56; pi is 3.14159265358979, not 999.1.1.1.",
 }
 
 
@@ -36,7 +36,8 @@ def digits(text):
 
 
 def passes_luhn(number):
-    return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(number[::-1])) % 10 == 0
+    weighted = (int(digit) * (1 + at % 2) for at, digit in enumerate(number[::-1]))
+    return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
 
 def replaced(spark, texts, key=b"test key"):
@@ -71,8 +72,10 @@ def test_names_keep_their_gender_script_and_later_mentions(found):
     story = r"(\w+) (\w+) met Mr\. (\w+)\. Ms\. \2 and \3 left, then \1\. Holtz stayed\."
     given, holt, brandt = re.fullmatch(story, found["latin"]).groups()
     assert given in set(GIVEN_NAMES["latin", "female"]) - {"Mary"}
-    assert (shape(holt), shape(brandt)) == ("Aaaa", "Aaaaaa") and holt != "Holt" and brandt != "Brandt"
-    wife, stem, husband = re.fullmatch(r"(\w+) ([А-Я][а-я]+)ова и (\w+) \2ов", found["cyrillic"]).groups()
+    assert (shape(holt), shape(brandt)) == ("Aaaa", "Aaaaaa")
+    assert holt != "Holt" and brandt != "Brandt"
+    couple = r"(\w+) ([А-Я][а-я]+)ова и (\w+) \2ов"
+    wife, stem, husband = re.fullmatch(couple, found["cyrillic"]).groups()
     assert wife in GIVEN_NAMES["cyrillic", "female"] and husband in GIVEN_NAMES["cyrillic", "male"]
     assert stem != "Смирн"
     assert re.fullmatch(r"\w+ [Α-Ω][α-ω]{4}", found["greek"]) and "Ελένη" not in found["greek"]
@@ -109,7 +112,8 @@ def test_every_row_is_kept_and_cleaned_with_or_without_an_id(spark, found):
 
 def test_no_identifier_of_the_sample_survives(spark, sample_tables):
     planted = re.compile(r"[\w.]+@[\w.]+|\(\d+\) \d+-\d+|\d{16}|\d+(?:\.\d+){3}|[0-9a-fA-F]{40}")
-    result = {row.doc_id: row for row in queries.pseudonymize_documents(spark, sample_tables).collect()}
+    rows = queries.pseudonymize_documents(spark, sample_tables).collect()
+    result = {row.doc_id: row for row in rows}
     for doc_id, text in stored_rows(sample_tables, "documents", "doc_id", "text"):
         values, row = planted.findall(text), result[doc_id]
         assert row.n_replaced == len(values)

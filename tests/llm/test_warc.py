@@ -26,7 +26,8 @@ def archived_by_hand(pages, min_bytes=0):
         payload = (html or "").encode()
         first = firsts.setdefault(payload, page_id) if len(payload) >= min_bytes else page_id
         kind = ("response", None) if first == page_id else ("revisit", first)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 @pytest.mark.parametrize(("block_bytes", "min_bytes"), [(1 << 20, 0), (700, 4)])
