@@ -38,7 +38,7 @@ def number_by_key(
 def with_running_total(
     frame: DataFrame, keys: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
-    """Add the sum of a whole ``amount`` over the rows that come earlier by their unique ``keys``."""
+    """Add the sum of a whole ``amount`` over the rows that are earlier by their unique ``keys``."""
     ranges = frame.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranges)
     so_far = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)

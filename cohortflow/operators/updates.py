@@ -32,7 +32,7 @@ def winning_updates(updates: DataFrame, *tie_breakers: Column) -> DataFrame:
 
 
 def with_held_offence(updates: DataFrame) -> DataFrame:
-    """Each update's ids and times, and the ``crime_type`` for which it holds its record, or null."""
+    """Each update's ids and times, and the ``crime_type`` that it holds its record for, or null."""
     offence = F.when(~is_delete() & is_in_custody() & is_stay(), F.col("crime_type"))
     kept = ("record_id", "update_id", "changed_at", "arrived_at")
     return interpret(updates).select(*kept, offence.alias("crime_type"))

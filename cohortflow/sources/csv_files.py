@@ -76,7 +76,7 @@ def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
 
 
 def survey_lines(spark: SparkSession, paths: list[str], least_fields: int) -> DataFrame:
-    """What a plain text scan shows of each file ``_path``, before Spark's reader is trusted with it.
+    """What a plain text scan shows of each file ``_path``, before Spark's reader parses it.
 
     It is ``broken`` if it has a quote that the reader would let pass, such as one left open: a line
     with an odd number must open or close a field, and there must be as many of the one as of the
@@ -100,7 +100,8 @@ def survey_lines(spark: SparkSession, paths: list[str], least_fields: int) -> Da
         .when(is_well_formed(line, opened=True, unclosed=True), "inside")
     )
     spans = F.count_if(odd) / 2
-    opening, closing, inside = (F.count_if(F.col("role") == r) for r in ("opens", "closes", "inside"))
+    telling = ("opens", "closes", "inside")
+    opening, closing, inside = (F.count_if(F.col("role") == name) for name in telling)
     unmatched = F.greatest(opening, closing, F.ceil(spans), F.sign(inside)) > spans
     is_record = F.col("role") == "record"
     return (

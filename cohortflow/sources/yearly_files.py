@@ -47,7 +47,11 @@ YEAR_FILE = r"inmates(0|-?[1-9]\d*)\.csv"
 ALL_DATE_COLUMNS = (*DATE_COLUMNS, *DATE_OR_TOKEN_COLUMNS)
 
 # With pruning, the parser would not count the fields of columns that a query leaves out.
-STRICT_READING = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
+STRICT_READING = {
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "columnPruning": False,
+}
 
 
 @dataclass(frozen=True)
@@ -160,7 +164,7 @@ def union_years(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _with_usual_dates(records: DataFrame, dialect: Dialect) -> DataFrame:
-    """Check the dates if asked, and rewrite other formats so that later steps need not know them."""
+    """Check the dates if asked, and rewrite other formats, which later steps do not know."""
 
     def is_no_date(name: str) -> Column:
         return F.col(name).isin("", NONE, LIFE)
@@ -191,7 +195,7 @@ def _scan_all(spark: SparkSession, paths: Mapping[int, str], key: Column) -> Dat
     findings = survey.agg(first_broken, *map(F.bool_or, ("spanning", "crlf", "lf")))
     for name, broken, spanning, crlf, lf in findings.collect():
         if broken:
-            raise BadInputError(f"{unquote(broken)} has a stray or unclosed quote, or a blank record")
+            raise BadInputError(f"{unquote(broken)} has a stray or open quote, or a blank record")
         if spanning:
             layouts[name] = layouts[name]._replace(spanning=True, crlf=crlf, lf=lf)
     by_layout = defaultdict(list)

@@ -164,7 +164,8 @@ def test_listed_date_formats_are_read_and_others_refused_if_strict(spark, tmp_pa
     folder, out = write_year_files(tmp_path / "in", rows, [2018]), tmp_path / "out"
 
     def publish(dialect):
-        return model_inputs.publish_model_inputs(spark, folder, str(out), "t", [2018], dialect=dialect)
+        where = folder, str(out), "tag"
+        return model_inputs.publish_model_inputs(spark, *where, [2018], dialect=dialect)
 
     with pytest.raises(BadInputError, match="2018 has a dateReceivedCurrent in no listed format"):
         publish(Dialect(["D.M.YYYY"], strict_dates=True))

@@ -131,7 +131,7 @@ def test_many_variants_of_a_rare_name_are_joined_but_namesakes_are_not(spark, sa
         "undated": [("ZORBRUCK, QUILLON", dob) for dob in ("3/4/1961", "", "UNKNOWN")],
         "thrice": [(f"{name}, YSOLDINE", "5/6/1962") for name in spellings[:3]],
         "five times": [(f"{name}, OSWALDO", "7/8/1963") for name in spellings],
-        "namesake": [("COMMONER, JOHN", f"{n + 1}/{n + 2}/19{50 + n}" * (n < 9)) for n in range(11)],
+        "namesake": [("COMMONER, JOHN", f"{n + 1}/{n + 2}/195{n}" * (n < 9)) for n in range(11)],
     }
     traits = {"sex": "MALE", "ethnicity": "X", "county": "NOWHERE"}
     planted = [

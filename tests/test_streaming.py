@@ -101,7 +101,8 @@ def deliver(spark, tmp_path):
     inbox.mkdir()
 
     def land(*updates):
-        pq.write_table(arrow_table(updates, UPDATES), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        landed = len(list(inbox.iterdir()))
+        pq.write_table(arrow_table(updates, UPDATES), inbox / f"{landed}.parquet")
         return arriving_files(spark, str(inbox), UPDATES)
 
     return land

@@ -64,7 +64,7 @@ def test_consolidated_batches_can_be_expired_without_forgetting_a_delete(spark,
 
 def test_a_replayed_feed_writes_no_change_and_no_new_records(spark, awkward_tables, tmp_path):
     inputs = read_records(spark, awkward_tables), read_updates(spark, awkward_tables)
-    records, changes = (VersionedTable(spark, str(tmp_path / name)) for name in ("records", "changes"))
+    records, changes = (VersionedTable(spark, f"{tmp_path}/{n}") for n in ("records", "changes"))
     merge_record_updates(*inputs, str(tmp_path))
     assert records.versions() == [0]
     for _ in range(2):
