@@ -17,8 +17,9 @@ from cohortflow.llm import arrays, tokens
 from cohortflow.llm.arrays import Ragged
 from cohortflow.llm.corpus import one_row_per_id, unwrap, whole_row
 from cohortflow.llm.tasks import ship_library
+from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.numbering import number_by_key
-from cohortflow.session import Scratch
+from cohortflow.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -127,16 +128,16 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
 
     A sequence is padded to ``max_tokens`` unless its length is a power of two. Pieces of equal
     length are ranked by ``doc_id`` and ``start`` in a range sort, so the result does not depend on
-    partitioning, and a frequent length is spread over tasks. Other columns are carried along, but
-    for those that the three replace. No pieces give no rows.
+    partitioning, and a frequent length is spread over tasks. The ids and any other columns stay
+    out of that sort and are kept, but for those that the three replace. No pieces give no rows.
     """
     keys = ["length", "doc_id", "start"]
-    with Scratch() as scratch:
-        stored = scratch.keep(pieces.select(*keys, whole_row(pieces)))
-        histogram = dict(stored.groupBy("length").count().collect())
-        if not all(length and 0 < length <= max_tokens for length in histogram):
-            raise ValueError(f"a piece must have from 1 to {max_tokens} tokens")
-        ranked = number_by_key(stored, keys, "rank")
+    piece = F.monotonically_increasing_id().alias("piece")
+    stored = materialize(pieces.select(*keys, piece, whole_row(pieces)))
+    histogram = dict(stored.groupBy("length").count().collect())
+    if not all(length and 0 < length <= max_tokens for length in histogram):
+        raise ValueError(f"a piece must have from 1 to {max_tokens} tokens")
+    ranked = number_by_key(stored.drop("row"), [*keys, "piece"], "rank")
 
     zone = max(1, sum(histogram.values()) // RANK_ZONES)
     slots = pieces.sparkSession.createDataFrame(_slots(shortest_pack_first(histogram, max_tokens)))
@@ -146,13 +147,15 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
         ranked.withColumn("zone", F.expr(f"rank div {zone}"))
         .join(F.broadcast(slots.withColumn("zone", zones)), "zone")
         .where("first_rank <= rank AND rank < end_rank")
+        .selectExpr(
+            "piece",
+            "first_sequence + (rank - first_rank) div repeats AS sequence_id",
+            "first_offset + (rank - first_rank) % repeats * length AS offset",
+            f"if(bit_count(filled) = 1, 0, {max_tokens} - filled) AS padding",
+        )
     )
-    return unwrap(
-        placed,
-        sequence_id=F.expr("first_sequence + (rank - first_rank) div repeats"),
-        offset=F.expr("first_offset + (rank - first_rank) % repeats * length"),
-        padding=F.expr(f"if(bit_count(filled) = 1, 0, {max_tokens} - filled)"),
-    )
+    joined = join_keyed(stored, materialize(placed), ["piece"])
+    return unwrap(joined, **{name: F.col(name) for name in placed.columns[1:]})
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int = 0) -> DataFrame:

@@ -41,16 +41,15 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filters.judge_urls(pages, url_filters.rule_table(spark, URL_RULES)).drop("url")
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece goes among sequences of 2048 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(documents)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+def checked_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces of at most 2048 tokens, each with the CRC-32 of its ``ids``."""
+    columns = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+    return packing.cut_into_pieces(documents).select(*columns)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents, and their places in the training sequences."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(checked_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +98,11 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ablate_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy and rule, the documents and words that would come back without that rule."""
+    return quality.ablations(quality.rule_ledger(read_table(spark, data_dir, "documents")))
+
+
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, and which."""
     documents = read_table(spark, data_dir, "documents")

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortflow.llm import queries
 from cohortflow.llm.corpus import SCHEMAS
 from cohortflow.session import materialize
 from tests.llm.support import prose, table
@@ -65,9 +64,9 @@ def test_each_stage_takes_untidy_rows_and_returns_their_columns(spark, folder, s
 def test_only_what_every_stage_kept_is_packed_with_its_surrogates(spark, folder):
     kept = table(spark, SCHEMAS["documents"], [ROWS[0], ROWS[2], ROWS[6]])
     cleaned = materialize(corpus_pipeline.replace_personal_data(spark, kept, folder))
-    expected = tuples(queries.packing_plan(cleaned))
+    expected = tuples(corpus_pipeline.pack_sequences(spark, cleaned, folder))
     assert_rows(corpus_pipeline.run(spark, folder), expected)
-    assert sorted(expected) != sorted(tuples(queries.packing_plan(kept)))
+    assert sorted(expected) != sorted(tuples(corpus_pipeline.pack_sequences(spark, kept, folder)))
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
