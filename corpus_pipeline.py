@@ -11,7 +11,7 @@ document. Texts of any length are read whole, and an empty table gives an empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import decontamination, jaccard, quality, queries, surrogates
+from cohortflow.llm import decontamination, jaccard, packing, quality, queries, surrogates
 from cohortflow.llm.corpus import one_row_per_id, read_table, unwrap, whole_row, without_ids
 from cohortflow.session import Scratch, materialize
 
@@ -32,7 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
     docs = one_row_per_id(docs)
-    return without_ids(docs, decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return without_ids(docs, leaks)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +45,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each piece of each document in a sequence. A null or empty text is one end token."""
-    return queries.packing_plan(docs)
+    """Each piece of token ids with its place in a sequence. A null or empty text is one token."""
+    return packing.pack_pieces(queries.checked_pieces(docs))
 
 
 STAGES = [
