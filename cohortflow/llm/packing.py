@@ -57,7 +57,8 @@ def cut_into_pieces(
 
     The pieces are ``(doc_id, start, length, doc_tokens, ids)``, with the ids as little-endian
     32-bit numbers. A null or empty text is one piece of just ``end_id``, and a long one as many
-    as it takes. Ids follow :func:`one_row_per_id`, and other columns are ignored.
+    as it takes. Ids follow :func:`one_row_per_id`, and other columns are ignored. Every executor
+    must be able to read the ``vocabulary`` file.
     """
     vocabulary = vocabulary or tokens.default_vocabulary()
 

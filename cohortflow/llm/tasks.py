@@ -32,7 +32,7 @@ def ship_library(spark: SparkSession) -> None:
     path = f"{new_work_folder(spark, 'library')}.zip"
     files.write_bytes(spark, path, content.getvalue())
     files.remove_at_exit(spark, path)
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(files.qualified(spark, path).removeprefix("file:"))
     _SHIPPED.add(spark.sparkContext)
 
 
