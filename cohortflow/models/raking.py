@@ -11,7 +11,7 @@ from cohortflow.conventions import RECENT_YEARS
 from cohortflow.functions.text import or_blank
 from cohortflow.session import materialize
 
-# Each value of a margin has one factor, and the factors are fitted on the driver.
+# Each value of a margin has one factor, and all factors are held in memory.
 MAX_MARGIN_VALUES = 100_000
 
 

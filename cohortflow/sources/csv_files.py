@@ -75,7 +75,7 @@ def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return spark.read.schema(schema).options(header=True, multiLine=True, **QUOTING)
 
 
-def survey_lines(spark: SparkSession, paths: list[str], least_fields: int) -> DataFrame:
+def inspect_lines(spark: SparkSession, paths: list[str], least_fields: int) -> DataFrame:
     """What a plain text scan shows of each file ``_path``, before Spark's reader parses it.
 
     It is ``broken`` if it has a quote that the reader would let pass, such as one left open: a line

@@ -69,7 +69,8 @@ def scan_saved_populations(spark: SparkSession, folder: str, prefix: str) -> Dat
 
     The rows of a snapshot without row numbers are numbered from 0 by offence.
     """
-    by_offence = F.row_number().over(Window.partitionBy("export_id").orderBy("crime_type")) - 1
+    unnumbered = Window.partitionBy("export_id", "row_no").orderBy("crime_type")
+    by_offence = F.row_number().over(unnumbered) - 1
     return (
         read_saved(spark, _saved_paths(spark, folder, prefix), SAVED_POPULATION_FILE)
         .fillna("")

@@ -39,8 +39,8 @@ from cohortflow.sources.csv_files import (
     BadInputError,
     csv_reader,
     file_path,
+    inspect_lines,
     refuse_row,
-    survey_lines,
 )
 
 YEAR_FILE = r"inmates(0|-?[1-9]\d*)\.csv"
@@ -190,9 +190,9 @@ def _with_usual_dates(records: DataFrame, dialect: Dialect) -> DataFrame:
 def _scan_all(spark: SparkSession, paths: Mapping[int, str], key: Column) -> DataFrame:
     """Check and read the files at some paths; ``key`` tells which of them a file belongs to."""
     layouts = {name: _layout(spark, path) for name, path in paths.items()}
-    survey = survey_lines(spark, list(paths.values()), len(REQUIRED_COLUMNS)).groupBy(key)
+    inspected = inspect_lines(spark, list(paths.values()), len(REQUIRED_COLUMNS)).groupBy(key)
     first_broken = F.min(F.when(F.col("broken"), F.col("_path")))
-    findings = survey.agg(first_broken, *map(F.bool_or, ("spanning", "crlf", "lf")))
+    findings = inspected.agg(first_broken, *map(F.bool_or, ("spanning", "crlf", "lf")))
     for name, broken, spanning, crlf, lf in findings.collect():
         if broken:
             raise BadInputError(f"{unquote(broken)} has a stray or open quote, or a blank record")
