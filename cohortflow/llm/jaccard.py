@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm import arrays, token_groups
 from cohortflow.llm.arrays import Ragged
 from cohortflow.llm.corpus import one_row_per_id, total_text_bytes
-from cohortflow.llm.exchange import RepeatSieve
+from cohortflow.llm.exchange import RepeatSieve, gathered, packed_schema, scatter
 from cohortflow.llm.tasks import ship_library
 from cohortflow.operators.components import connected_components
 from cohortflow.operators.joins import join_keyed, with_group_totals
@@ -61,23 +61,32 @@ def _shared_shingles(texts: DataFrame, width: int) -> DataFrame:
             sets = shingle_sets(batch["text"], width)
             yield sieve.send(sets.values, doc_id=np.repeat(batch["doc_id"].to_numpy(), sets.lengths))
 
-    def tally(rows: pa.Table) -> pa.Table:
+    def tally(doc_ids: np.ndarray, counts: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
+        starts = arrays.run_starts(doc_ids)
+        return {
+            "doc_id": doc_ids[starts],
+            "n_shared": np.add.reduceat(counts, starts, dtype=np.int32),
+            "min_tag": np.minimum.reduceat(tags, starts).astype(np.int32),
+        }
+
+    def reply(rows: pa.Table) -> pa.Table:
         shared = sieve.receive(rows)
-        starts = arrays.run_starts(shared["doc_id"])
-        return pa.table(
-            {
-                "doc_id": shared["doc_id"][starts],
-                "n_shared": np.diff(starts, append=len(shared["tag"])),
-                "min_tag": np.minimum.reduceat(shared["tag"], starts).astype(np.int32),
-            }
-        )
+        found = tally(shared["doc_id"], np.ones(len(shared["tag"]), np.int32), shared["tag"])
+        homes = arrays.mix(found["doc_id"].view(np.uint64)) % np.uint64(sieve.buckets)
+        return pa.table(scatter(homes, **found))
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        doc_ids = gathered(rows, "doc_id", "i8")
+        order = np.argsort(doc_ids)
+        parts = (gathered(rows, name, "i4")[order] for name in ("n_shared", "min_tag"))
+        return pa.table(tally(doc_ids[order], *parts))
 
     return (
         texts.mapInArrow(send, sieve.schema)
         .groupBy("bucket")
-        .applyInArrow(tally, "doc_id long, n_shared long, min_tag int")
-        .groupBy("doc_id")
-        .agg(F.sum("n_shared").alias("n_shared"), F.min("min_tag").alias("min_tag"))
+        .applyInArrow(reply, packed_schema("doc_id", "n_shared", "min_tag"))
+        .groupBy("bucket")
+        .applyInArrow(add_up, "doc_id long, n_shared int, min_tag int")
     )
 
 
