@@ -25,8 +25,8 @@ from cohortflow.llm import arrays, token_groups
 from cohortflow.llm.arrays import Ragged
 from cohortflow.llm.corpus import one_row_per_id, total_text_bytes
 from cohortflow.llm.exchange import RepeatSieve, gathered, packed_schema, scatter
+from cohortflow.llm.set_groups import reaches
 from cohortflow.llm.tasks import ship_library
-from cohortflow.operators.components import connected_components
 from cohortflow.operators.joins import join_keyed, with_group_totals
 from cohortflow.session import Scratch, materialize
 
@@ -59,7 +59,8 @@ def _shared_shingles(texts: DataFrame, width: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.bounded(batches):
             sets = shingle_sets(batch["text"], width)
-            yield sieve.send(sets.values, doc_id=np.repeat(batch["doc_id"].to_numpy(), sets.lengths))
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), sets.lengths)
+            yield sieve.send(sets.values, doc_id=doc_ids)
 
     def tally(doc_ids: np.ndarray, counts: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
         starts = arrays.run_starts(doc_ids)
@@ -96,7 +97,7 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.bounded(batches):
             sets = shingle_sets(batch["text"], width)
-            may_link = token_groups.reaches(batch["n_shared"].to_numpy(), sets.lengths, threshold)
+            may_link = reaches(batch["n_shared"].to_numpy(), sets.lengths, threshold)
             least_tags = np.repeat(batch["min_tag"].to_numpy(), sets.lengths)
             least = sets.where(RepeatSieve.tag(sets.values) == least_tags)
             min_hash = np.zeros(len(batch), np.int64)
@@ -124,13 +125,15 @@ def jaccard_join(
     width: int = 5,
     threshold: float = 0.8,
     group_size: int = token_groups.GROUP_SIZE,
+    count_links: bool = False,
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every document, as a stored table.
+    """``(doc_id, n_shingles, component_id)`` for every document, as a stored table.
 
     A document is the set of its runs of ``width`` words, split at ASCII white space and with A to
     Z in lower case; a shorter text is one such run. Two are linked if their Jaccard similarity is
     ``threshold`` or more, in exact arithmetic. ``component_id`` is the smallest id that links lead
-    to, and ``n_links`` counts the directly linked documents, copies included.
+    to. ``count_links`` adds ``n_links``, the directly linked documents with copies included; the
+    work for that grows with the square of a family's number of groups.
 
     A text that is null or has no words has no shingles and no links. Long texts are read whole,
     ids follow :func:`one_row_per_id`, other columns are ignored, and no documents give no rows.
@@ -152,8 +155,7 @@ def jaccard_join(
                 F.any_value("tokens").alias("tokens"),
             )
         )
-        links = scratch.keep(token_groups.link_sets(sets, bar, group_size, scratch))
-        components = connected_components(links.selectExpr("set_id AS a", "root AS b"))
+        components, links = token_groups.link_sets(sets, bar, group_size, count_links, scratch)
         named = with_group_totals(components, "label", smallest=F.min("node"))
         degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
         classes = scratch.keep(
@@ -165,11 +167,6 @@ def jaccard_join(
                 "copies - 1 + nvl(links, 0) AS n_links",
             )
         )
-        return materialize(
-            join_keyed(profiles, classes, ["digest"], "left").selectExpr(
-                "doc_id",
-                "n_shingles",
-                "nvl(component_id, doc_id) AS component_id",
-                "nvl(n_links, 0) AS n_links",
-            )
-        )
+        columns = ["doc_id", "n_shingles", "nvl(component_id, doc_id) AS component_id"]
+        columns += ["nvl(n_links, 0) AS n_links"] if count_links else []
+        return materialize(join_keyed(profiles, classes, ["digest"], "left").selectExpr(*columns))

@@ -1,68 +1,58 @@
 """The token-group matrix of :mod:`cohortflow.llm.jaccard`: building it, and opening its groups."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm import arrays
 from cohortflow.llm.arrays import Ragged
+from cohortflow.llm.set_groups import Group, Links, Probes, compare, rarest_tokens
+from cohortflow.llm.tasks import spread
+from cohortflow.operators.components import connected_components, relabel
 from cohortflow.operators.joins import join_keyed
 from cohortflow.session import Scratch
 
 # A group holds about this many sets or tokens at most, which bounds the work of a comparison.
 GROUP_SIZE = 512
 GROUP_TOKENS = 256_000
-# Overlaps are counted as matrix products over this many tokens at a time.
-SLAB_TOKENS = 4096
+# A group that many others must meet is copied out for them in up to this many tasks.
+LANES = 256
 
-GROUP_SCHEMA = (
-    "group_id long, set_ids array<long>, copies array<long>, sizes array<long>, "
-    "token_union array<long>, places array<int>"
-)
-GROUP_FIELDS = ("set_ids", "copies", "sizes", "token_union", "places")
+MEMBER_SCHEMA = "group_id long, set_ids array<long>, copies array<long>, sizes array<long>"
+BUILT_SCHEMA = "token_union array<long>, places array<int>, roots array<long>, links array<long>"
+PAIR = ["a_id", "b_id"]
+# Whether the sizes of two cells ``q`` and ``g`` of one token allow a link between their groups.
+MAY_LINK = "q.group_id <> g.group_id AND q.smallest <= g.reach AND g.smallest <= q.reach"
 
 
-class Group(NamedTuple):
-    """Some sets, the sorted union of their tokens, and each set as places in that union."""
+def _stacked(parts: Sequence[Links | Probes]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(np.concatenate, zip(*parts))), names=parts[0]._fields)
 
-    set_ids: np.ndarray
-    copies: np.ndarray
-    union: np.ndarray
-    members: Ragged
 
-    @classmethod
-    def read(cls, row: pa.StructScalar) -> "Group":
-        """A group from a struct of :data:`GROUP_FIELDS`."""
-        ids, copies, sizes, union, places = (row[name].values.to_numpy() for name in GROUP_FIELDS)
-        return cls(ids, copies, union, Ragged.of_lengths(places, sizes))
+def _schema(*names: str) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
 
-def reaches(part: np.ndarray, whole: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Whether ``part / whole`` is at least the threshold, without rounding."""
-    return part * threshold.denominator >= whole * threshold.numerator
+def _build_groups(sets: DataFrame, bar: Fraction, group_size: int, scratch: Scratch) -> DataFrame:
+    """Group the sets by min-hash, dealing out a crowded one, and link within each group."""
 
-
-def _build_groups(sets: DataFrame, group_size: int, scratch: Scratch) -> DataFrame:
-    """Group the sets by min-hash. A crowded min-hash is dealt into as many groups as it needs."""
+    def build_one(row: pa.StructScalar) -> tuple[np.ndarray, ...]:
+        tokens = Ragged.of_bytes(row["tokens"].values).values.view(np.int64)
+        union, places = np.unique(tokens, return_inverse=True)
+        group = Group(*(row[name].values.to_numpy() for name in Group._fields[:3]), union, places)
+        alone = Links(group.set_ids, group.set_ids, np.zeros(1, np.int64))
+        inner = compare(group, group, bar)[0] if len(group.set_ids) > 1 else alone
+        return union, places.astype(np.int32), inner.root, inner.links
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unions, places = [], []
-            for members in batch["tokens"]:
-                tokens = Ragged.of_bytes(members.values).values.view(np.int64)
-                union, inverse = np.unique(tokens, return_inverse=True)
-                unions.append(union)
-                places.append(inverse.astype(np.int32))
-            yield (
-                batch.drop_columns("tokens")
-                .append_column("token_union", pa.array(unions, pa.list_(pa.int64())))
-                .append_column("places", pa.array(places, pa.list_(pa.int32())))
-            )
+            given = batch.drop_columns("tokens")
+            built = map(pa.array, zip(*map(build_one, batch.to_struct_array())))
+            names = [*given.schema.names, "token_union", "places", "roots", "links"]
+            yield pa.record_batch([*given.columns, *built], names=names)
 
     load = F.greatest(F.count("*") / group_size, F.sum("n_shingles") / GROUP_TOKENS)
     crowded = sets.groupBy("min_hash").agg(F.ceil(load).alias("parts")).where("parts > 1")
@@ -79,154 +69,122 @@ def _build_groups(sets: DataFrame, group_size: int, scratch: Scratch) -> DataFra
             "members.n_shingles AS sizes",
             "members.tokens AS tokens",
         )
-        .mapInArrow(build, GROUP_SCHEMA)
+        .mapInArrow(build, f"{MEMBER_SCHEMA}, {BUILT_SCHEMA}")
     )
 
 
-def _rarest(members: Ragged, ordered: np.ndarray, overlap: Fraction) -> np.ndarray:
-    """The tokens that come so early in some member that a set with that overlap must have one."""
-    sizes = members.lengths
-    needed = -(-sizes * overlap.numerator // overlap.denominator)
-    return ordered[arrays.ranges(members.offsets[:-1], sizes - needed + 1)]
-
+def _probe_cells(groups: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame:
+    """The cells of the matrix through which a group's members can link to other groups."""
 
-def _probe_tokens(groups: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The cells of the matrix through which each group's members look for other groups.
-
-    Tokens are ordered by the number of groups that have them. If two sets are linked, the larger
-    one's probes include a token that is ``listed`` for the smaller (Xiao, Wang, Lin and Yu,
-    "Efficient similarity joins for near duplicate detection", 2008). Boilerplate comes last in that
-    order, so it is not used while a set has anything rarer.
-    """
-
-    def choose(row: pa.StructScalar, shared: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    def probes_of(row: pa.StructScalar) -> Probes:
         group = Group.read(row)
-        size = len(group.union)
-        holders = np.ones(size, np.int64)
-        known, counts = (field.to_numpy() for field in shared.flatten())
-        holders[np.searchsorted(group.union, known)] = counts
-        by_rarity = np.argsort(holders, kind="stable")
-        ranks = np.argsort(by_rarity)[group.members.values]
-        ordered = by_rarity[np.sort(group.members.owners * size + ranks) % size]
-        probed, listed = np.zeros((2, size), bool)
-        probed[_rarest(group.members, ordered, threshold)] = True
-        listed[_rarest(group.members, ordered, 2 * threshold / (1 + threshold))] = True
-        useful = probed & (holders > 1)
-        return group.union[useful], listed[useful]
+        shared, counts = (field.to_numpy() for field in row["shared"].values.flatten())
+        holders = np.ones(len(group.token_union), np.int64)
+        holders[np.searchsorted(group.token_union, shared)] = counts
+        return rarest_tokens(group, row["roots"].values.to_numpy(), holders, bar)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = (choose(g, shared.values) for g, shared in zip(batch["group"], batch["shared"]))
-            tokens, listed = zip(*chosen)
-            owners = np.repeat(np.arange(len(tokens)), list(map(len, tokens)))
-            yield (
-                batch.select(["group_id", "smallest", "largest"])
-                .take(owners)
-                .append_column("token", pa.array(np.concatenate(tokens)))
-                .append_column("listed", pa.array(np.concatenate(listed)))
-            )
-
-    cells = groups.select("group_id", F.explode("token_union").alias("token"))
-    columns = scratch.keep(cells.groupBy("token").count().where("count > 1"))
+            found = list(map(probes_of, batch.to_struct_array()))
+            ids = np.repeat(batch["group_id"].to_numpy(), [len(one.token) for one in found])
+            yield _stacked(found).append_column("group_id", pa.array(ids))
+
+    matrix = groups.select("group_id", F.explode("token_union").alias("token"))
+    columns = scratch.keep(matrix.groupBy("token").count().where("count > 1"))
     shared = (
-        join_keyed(cells, columns, ["token"])
+        join_keyed(matrix, columns, ["token"])
         .groupBy("group_id")
         .agg(F.collect_list(F.struct("token", "count")).alias("shared"))
     )
-    return (
-        groups.join(shared, "group_id")
-        .select(
-            "group_id",
-            F.array_min("sizes").alias("smallest"),
-            F.array_max("sizes").alias("largest"),
-            F.struct(*GROUP_FIELDS).alias("group"),
-            "shared",
-        )
-        .mapInArrow(probe, "group_id long, smallest long, largest long, token long, listed boolean")
-    )
+    return groups.join(shared, "group_id").mapInArrow(probe, _schema(*Probes._fields, "group_id"))
 
 
-def _group_pairs(probes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair of groups, once, in which one probes a token that the other lists at a fit size."""
-    return (
-        probes.alias("q")
-        .join(probes.where("listed").alias("g"), "token")
-        .where("q.group_id <> g.group_id AND g.smallest <= q.largest")
-        .where(f"g.largest * {threshold.denominator} >= q.smallest * {threshold.numerator}")
-        .selectExpr("least(q.group_id, g.group_id) a_id", "greatest(q.group_id, g.group_id) b_id")
-        .distinct()
-    )
+def _pairs(meetings: DataFrame) -> DataFrame:
+    ends = "least(q.group_id, g.group_id) AS a_id", "greatest(q.group_id, g.group_id) AS b_id"
+    return meetings.where(MAY_LINK).selectExpr(*ends).distinct()
+
+
+def _hub_pairs(cells: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each group with the most promising other one of each of its tokens: one pair a cell."""
+    promise = (F.col("reach") - F.col("smallest")).alias("promise")
+    best = F.max(F.struct(promise, "group_id", "smallest", "reach")).alias("g")
+    hubs = scratch.keep(cells.groupBy("token").agg(best).where("g.promise >= 0"))
+    return _pairs(join_keyed(cells.select("token", F.struct("*").alias("q")), hubs, ["token"]))
 
 
-def _qualifying(group: Group, common: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, Ragged]:
-    """The members whose bound against the other union passes, and their tokens within it."""
-    numbers = np.full(len(group.union), -1)
-    numbers[common] = np.arange(len(common))
-    renumbered = group.members._replace(values=numbers[group.members.values])
-    overlap = renumbered.where(renumbered.values >= 0)
-    passed = np.flatnonzero(reaches(overlap.lengths, group.members.lengths, threshold))
-    return passed, overlap.take(passed)
-
-
-def _overlaps(left: Ragged, right: Ragged, tokens: int) -> np.ndarray:
-    """The number of tokens that each left set shares with each right set."""
-
-    def slab(sets: Ragged, start: int) -> np.ndarray:
-        part = sets.where((sets.values >= start) & (sets.values < start + SLAB_TOKENS))
-        dense = np.zeros((len(part.lengths), min(SLAB_TOKENS, tokens - start)), np.float32)
-        dense[part.owners, part.values - start] = 1
-        return dense
-
-    starts = range(0, tokens, SLAB_TOKENS)
-    return sum((slab(left, start) @ slab(right, start).T).astype(np.int64) for start in starts)
-
-
-def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For the left sets and then the right ones, the smallest id that these links lead to."""
-    none = np.iinfo(np.int64).max
-    while True:
-        right = np.minimum(right, np.where(linked, left[:, None], none).min(axis=0))
-        lowered = np.minimum(left, np.where(linked, right, none).min(axis=1))
-        if np.array_equal(lowered, left):
-            return np.concatenate((left, right))
-        left = lowered
-
-
-def _compare(a: Group, b: Group, threshold: Fraction) -> np.ndarray:
-    """Rows of set id, root and number of links, for the sets that the two groups link."""
-    _, in_a, in_b = np.intersect1d(a.union, b.union, assume_unique=True, return_indices=True)
-    (rows, left), (columns, right) = _qualifying(a, in_a, threshold), _qualifying(b, in_b, threshold)
-    if not len(rows) or not len(columns):
-        return np.empty((0, 3), np.int64)
-    shared = _overlaps(left, right, len(in_a))
-    either = a.members.lengths[rows, None] + b.members.lengths[columns] - shared
-    left_ids, right_ids = a.set_ids[rows], b.set_ids[columns]
-    linked = reaches(shared, either, threshold)
-    if a.set_ids[0] == b.set_ids[0]:
-        linked &= left_ids[:, None] < right_ids
-    links = np.concatenate((linked @ b.copies[columns], a.copies[rows] @ linked))
-    ids = np.concatenate((left_ids, right_ids))
-    return np.column_stack((ids, _roots(linked, left_ids, right_ids), links))[links > 0]
-
-
-def link_sets(sets: DataFrame, threshold: Fraction, group_size: int, scratch: Scratch) -> DataFrame:
-    """``(set_id, root, links)`` for stored ``(set_id, copies, n_shingles, min_hash, tokens)``.
-
-    Links are never listed. Each comparison of two groups gives a set one row, with its number of
-    links there and a ``root`` that it is connected to. A family of near copies too large for one
-    group costs one such comparison per pair of its groups, and those are spread over all tasks.
+def _open_pairs(cells: DataFrame) -> DataFrame:
+    """All pairs of groups whose cells may link, except those known to be connected already.
+
+    Cells are connected if they have the same ``root``. Those that are ``settled`` in their token's
+    largest component are not even joined with each other. Of two linked sets the smaller could
+    also link to its own size, so one side of the join is only such cells.
     """
+    one_root = F.when(F.min("root") == F.max("root"), F.min("root")).alias("root")
+    merged = cells.groupBy("token", "group_id", "settled").agg(
+        F.min("smallest").alias("smallest"), F.max("reach").alias("reach"), one_root
+    )
+    queries = merged.withColumn("asks_settled", F.col("settled"))
+    answers = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("settled"))))
+    listed = merged.where("reach >= smallest").withColumn("asks_settled", answers)
+    meetings = queries.alias("q").join(listed.alias("g"), ["token", "asks_settled"])
+    return _pairs(meetings.where("nvl(q.root <> g.root, true)"))
+
+
+def _unsettled_cells(cells: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """The cells of tokens that several components have, with ``root`` now naming the component."""
+    labelled = scratch.keep(relabel(cells, "root", components))
+    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+    tokens = labelled.groupBy("token", "root").count().groupBy("token")
+    contested = scratch.keep(tokens.agg(largest, F.count("*").alias("roots")).where("roots > 1"))
+    settled = F.col("root") == F.col("largest")
+    return join_keyed(labelled, contested, ["token"]).withColumn("settled", settled)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _compare_pairs(groups: DataFrame, pairs: DataFrame, bar: Fraction) -> DataFrame:
+    """The :class:`Links` of the sets that stored pairs of groups link."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(map(Group.read, batch["a"]), map(Group.read, batch["b"]))
-            found = np.concatenate([_compare(a, b, threshold) for a, b in pairs])
-            yield pa.record_batch(list(found.T), names=["set_id", "root", "links"])
-
-    groups = scratch.keep(_build_groups(sets, group_size, scratch))
-    probes = scratch.keep(_probe_tokens(groups, threshold, scratch))
-    whole = F.struct(*GROUP_FIELDS)
-    a, b = (groups.select(F.col("group_id").alias(f"{side}_id"), whole.alias(side)) for side in "ab")
-    across = _group_pairs(probes, threshold).join(a, "a_id").join(b, "b_id").select("a", "b")
-    within = groups.where(F.size("set_ids") > 1).select(whole.alias("a"), whole.alias("b"))
-    return within.union(across).mapInArrow(compare, "set_id long, root long, links long")
+            both = zip(map(Group.read, batch["a"]), map(Group.read, batch["b"]))
+            found = _stacked([side for a, b in both for side in compare(a, b, bar)])
+            yield found.filter(found["links"].to_numpy() > 0)
+
+    def side(name: str) -> DataFrame:
+        lane = F.pmod(F.xxhash64(*PAIR), LANES).alias("lane")
+        wanted = pairs.groupBy(F.col(f"{name}_id").alias("group_id"), lane)
+        requests = wanted.agg(F.collect_list(F.struct(*PAIR)).alias("pairs"))
+        copies = spread(requests.join(groups, "group_id"), "group_id", "lane")
+        return copies.select(F.inline("pairs"), F.struct(*Group._fields).alias(name))
+
+    return side("a").join(side("b"), PAIR).mapInArrow(link, _schema(*Links._fields))
+
+
+def link_sets(
+    sets: DataFrame, bar: Fraction, group_size: int, count_links: bool, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The components of stored ``(set_id, copies, n_shingles, min_hash, tokens)``, and their links.
+
+    Links are never listed: a comparison gives each set one row of :class:`Links`. Groups first
+    meet only the hubs of their tokens, which connects a family of near copies in one comparison per
+    group, however large it is. Then all other pairs that the matrix admits are compared; those
+    within one component can change nothing, and are skipped unless links are to be counted.
+    """
+
+    def connect(links: DataFrame) -> DataFrame:
+        return connected_components(links.selectExpr("set_id AS a", "root AS b"))
+
+    groups = scratch.keep(_build_groups(sets, bar, group_size, scratch))
+    cells = scratch.keep(_probe_cells(groups, bar, scratch))
+    first = scratch.keep(_hub_pairs(cells, scratch))
+    inner = groups.selectExpr("inline(arrays_zip(set_ids, roots, links))")
+    links = scratch.keep(_compare_pairs(groups, first, bar).union(inner))
+    components = connect(links)
+    if count_links:
+        remaining = cells.withColumns({"root": F.col("group_id"), "settled": F.lit(False)})
+    else:
+        remaining = _unsettled_cells(cells, components, scratch)
+    rest, count = scratch.keep_counted(_open_pairs(remaining).join(first, PAIR, "left_anti"))
+    if count:
+        more, count = scratch.keep_counted(_compare_pairs(groups, rest, bar))
+        links = links.union(more)
+    return connect(links) if count else components, links

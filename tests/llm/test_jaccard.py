@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from cohortflow.llm import exchange, jaccard, queries
+from cohortflow.llm import exchange, jaccard, queries, token_groups
 from cohortflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.brute_force import components
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, untidy
@@ -32,7 +32,7 @@ def joined_by_hand(texts, width, percent):
 
 
 def families(draw):
-    """Made-up near copies: stars, chains that drift apart, and strangers with shared boilerplate."""
+    """Made-up near copies: stars, chains that drift apart, and strangers with one boilerplate."""
     boilerplate = prose(draw, 40)
     for size in (2, 3, 8, 40):
         words = original = prose(draw, draw.randint(30, 150)) + boilerplate * (size % 2)
@@ -49,30 +49,47 @@ def families(draw):
     yield from (" ".join(long), " ".join(long[300:]), "É", "é")
 
 
-@pytest.mark.parametrize(
-    ("width", "percent", "group_size", "limit"),
-    [(3, 90, 512, "9999999"), (5, 80, 3, "-1"), (1, 50, 7, "9999999")],
-)
-def test_no_link_is_lost_however_the_groups_fall(spark, monkeypatch, width, percent, group_size, limit):
+@pytest.mark.parametrize("counted", [False, True], ids=["classes", "counted"])
+@pytest.mark.parametrize("case", [(3, 90, 512, "9999999"), (5, 80, 3, "-1"), (1, 50, 2, "9999999")])
+def test_no_link_is_lost_however_the_groups_fall(spark, monkeypatch, case, counted):
+    width, percent, group_size, limit = case
     draw = random.Random(width)
     texts = [*families(draw), *ODD_TEXTS * 2]
     texts = dict(zip(draw.sample(range(-(2**40), 2**40), len(texts)), texts))
     monkeypatch.setattr(exchange, "KEYS_PER_BUCKET", 5000)
     rows = untidy(spark, texts, "tokens", "digest", "n_shingles")
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
-        found = jaccard.jaccard_join(rows, width, percent / 100, group_size)
-    assert_rows(found, joined_by_hand(texts, width, percent))
+        found = jaccard.jaccard_join(rows, width, percent / 100, group_size, counted)
+    assert_rows(found, [row[: 3 + counted] for row in joined_by_hand(texts, width, percent)])
+
+
+def test_a_large_family_costs_a_few_comparisons_per_group(spark, monkeypatch):
+    draw, compared = random.Random(0), []
+    original = prose(draw, 200)
+    edits = (draw.randrange(200) for _ in range(4000))
+    texts = [" ".join(original[:at] + prose(draw, 1) + original[at + 1 :]) for at in edits]
+    compare_pairs = token_groups._compare_pairs
+
+    def counting(groups, pairs, bar):
+        compared.append(pairs.count())
+        return compare_pairs(groups, pairs, bar)
+
+    monkeypatch.setattr(token_groups, "_compare_pairs", counting)
+    found = jaccard.jaccard_join(documents(spark, enumerate(texts)), 3, 0.9, group_size=20)
+    assert_rows(found.select("component_id"), [(0,)] * 4000)
+    assert sum(compared) < 3 * 4000 / 20
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = {1: "a b c d e f g h i j", 2: "a b c d e f g h i", 3: "a b c d e f g h"}
-    found = jaccard.jaccard_join(documents(spark, texts.items()), 1, 0.9, group_size=1)
+    found = jaccard.jaccard_join(documents(spark, texts.items()), 1, 0.9, 1, count_links=True)
     assert_rows(found, [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)])
 
 
 def test_the_sample_equals_comparing_all_pairs(spark, sample_tables):
     texts = dict(stored_rows(sample_tables, "documents", "doc_id", "text"))
-    assert_rows(queries.link_near_copies(spark, sample_tables), joined_by_hand(texts, 3, 90))
+    expected = [row[:3] for row in joined_by_hand(texts, 3, 90)]
+    assert_rows(queries.link_near_copies(spark, sample_tables), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]], ids=["no rows", "no texts"])
