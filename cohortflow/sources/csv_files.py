@@ -3,6 +3,7 @@
 An export is a folder of part files, each with a header, so that no task has to write all of it.
 """
 
+import math
 import re
 import time
 from collections.abc import Iterator, Mapping
@@ -24,7 +25,7 @@ from cohortflow.session import run_together
 from cohortflow.sources import files
 
 MINIMUMS_FILE = schema_of(CRIME=TEXT, MM=TEXT)
-DECIMAL = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})? *\z"
+DECIMAL = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 
 # Inner quotes are doubled. By default Spark would also give backslash and NUL a meaning.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -165,7 +166,8 @@ def write_csv_stamped(
 
 def scan_minimums(spark: SparkSession, path: str) -> DataFrame:
     """Load the ``CRIME, MM`` lookup, refusing a repeated key or a minimum that is no number."""
-    number = F.when(F.col("MM").rlike(DECIMAL), F.col("MM").try_cast("double"))
+    value = F.col("MM").try_cast("double")
+    number = F.when(F.col("MM").rlike(DECIMAL) & (F.abs(value) < math.inf), value)
     minimums = read_csv(spark, path, MINIMUMS_FILE).select(
         or_blank("CRIME").alias("crime"), number.alias("mm")
     )
