@@ -16,7 +16,7 @@ from cohortflow.llm import (
     warc_writer,
 )
 from cohortflow.llm.corpus import read_table
-from cohortflow.session import new_work_folder
+from cohortflow.session import materialize, new_work_folder
 
 # The crawl's rules, as host, path and verdict.
 URL_RULES = (
@@ -88,9 +88,13 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return surrogates.pseudonymize(documents.select("doc_id", "text"))
 
 
+def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(quality.rule_ledger(read_table(spark, data_dir, "documents")))
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failed rules and verdict under the production policy."""
-    ledger = quality.apply_policy(quality.rule_ledger(read_table(spark, data_dir, "documents")))
+    ledger = quality.apply_policy(_stored_ledger(spark, data_dir))
     base_failed = (~quality.BASE_POLICY.keeps(F.col("failures"))).alias("base_failed")
     base, others = quality.MEASUREMENTS[:5], quality.MEASUREMENTS[5:]
     return ledger.select(
@@ -100,7 +104,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ablate_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per policy and rule, the documents and words that would come back without that rule."""
-    return quality.ablations(quality.rule_ledger(read_table(spark, data_dir, "documents")))
+    return quality.ablations(_stored_ledger(spark, data_dir))
 
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

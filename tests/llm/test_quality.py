@@ -21,13 +21,14 @@ def measured_by_hand(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
-def test_measurements_equal_a_count_by_hand(spark):
+def test_measurements_equal_a_count_by_hand_and_need_no_shuffle(spark):
     draw = random.Random(0)
     noise = ["".join(draw.choices("ab é#\n\r\x0b\x1c ", k=draw.randrange(60))) for _ in range(400)]
     texts = [*ODD_TEXTS, *noise, "a a a a", "a b c\na b c\r\na b c\n \n \n", "ab " * 1_000_000]
     ledger = quality.rule_ledger(documents(spark, enumerate(texts)))
     expected = [(doc_id, *measured_by_hand(text)) for doc_id, text in enumerate(texts)]
     assert_rows(ledger.select("doc_id", *quality.MEASUREMENTS[:5]), expected)
+    assert "Exchange" not in executed_plan(ledger)
 
 
 def junk():
@@ -76,10 +77,9 @@ def test_every_row_is_judged_alone_and_none_give_none(spark):
     assert nothing.isEmpty() and quality.ablations(nothing).isEmpty()
 
 
-def test_verdicts_on_the_sample_agree_with_its_labels_without_a_shuffle(spark, sample_tables):
+def test_verdicts_on_the_sample_agree_with_its_labels(spark, sample_tables):
     result = queries.judge_quality(spark, sample_tables)
     verdicts = {row.doc_id: row for row in result.collect()}
-    assert "Exchange" not in executed_plan(result)
     for doc_id, text in stored_rows(sample_tables, "documents", "doc_id", "text"):
         words, *_, repeated = base = measured_by_hand(text)
         assert verdicts[doc_id][1:7] == (*base, words < 50 or 2 * repeated > words)
