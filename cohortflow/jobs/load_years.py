@@ -3,7 +3,7 @@
 ``<destination>/stays`` is Parquet partitioned by ``source_year``, so a year can be read or
 replaced alone. ``<destination>/loaded/<year>.json`` is written once that year is complete, and
 names the delivery it came from by size and time of change. A year without such a receipt, or
-whose file has changed since, is loaded again.
+whose file or date formats have changed since, is loaded again.
 """
 
 import logging
@@ -90,7 +90,8 @@ def load_years(
     A broken file stops the load, and leaves what was stored for its year as it was.
     """
     loaded = receipts(spark, destination)
-    deliveries = _deliveries(spark, input_folder)
+    reading = f", dates as {' or '.join(dialect.date_formats)}"
+    deliveries = {year: mark + reading for year, mark in _deliveries(spark, input_folder).items()}
     due = [
         year
         for year, delivery in deliveries.items()

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.updates import apply_updates, winning_updates
 from cohortflow.session import materialize, run_together
 from cohortflow.sources.versions import VersionedTable
@@ -36,12 +37,14 @@ class RecordStore:
     def apply(self, updates: DataFrame) -> None:
         """Apply a batch of updates, all or nothing. Applying one again changes no record."""
         pending = self._pending()
+        batch = max(pending, default=self._consolidated()) + 1
         known = self._history(pending, like=updates).select(MARK)
+        if batch > 1:
+            known = join_keyed(known, updates.select("record_id").distinct(), ["record_id"], "semi")
         both = updates.withColumn("is_new", F.lit(True)).unionByName(
             known.withColumn("is_new", F.lit(False)), allowMissingColumns=True
         )
         winners = winning_updates(both, ~F.col("is_new"))
-        batch = max(pending, default=self._consolidated()) + 1
         self._changes.write(winners.where("is_new").drop("is_new"), batch)
 
     def read(self) -> DataFrame:

@@ -273,6 +273,8 @@ def test_a_part_rewritten_at_the_same_size_counts_as_a_redelivery(spark, tmp_pat
         os.utime(write_record_file(part, [record(days=days)]), (changed, changed))
         assert load_years.load_years(spark, str(tmp_path), store) == [2010]
     assert_rows(load_years.load_summary(spark, store), [(2010, 1, 1, 1, 11)])
+    other_dates = Dialect(["D.M.YYYY"])
+    assert load_years.load_years(spark, str(tmp_path), store, dialect=other_dates) == [2010]
 
 
 def test_saved_admissions_are_rewritten_elsewhere_and_never_lost(spark, tmp_path):
