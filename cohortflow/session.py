@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -25,6 +24,14 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# In force while an intermediate table is written, unless the session has values of its own.
+STORING_DEFAULTS = {
+    # Nothing reads the shuffle files of a stored table again, so they need not wait for a GC.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Every batch for Python is copied several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's defaults, which ``settings`` override.
@@ -57,24 +64,23 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the session has its own."""
-    if spark.conf.get(setting, None):
-        yield
-        return
-    spark.conf.set(setting, value)
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give settings values for the length of a block, unless the session has its own."""
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     try:
+        for setting in unset:
+            spark.conf.set(setting, defaults[setting])
         yield
     finally:
-        spark.conf.unset(setting)
+        for setting in unset:
+            spark.conf.unset(setting)
 
 
 def _store(frame: DataFrame) -> tuple[DataFrame, str]:
     """The write refuses a folder that exists, so the returned path is always this call's own."""
     spark = frame.sparkSession
     path = new_work_folder(spark, "step")
-    # Nothing reads the shuffle files of a stored table again, so they need not wait for a GC.
-    with unless_set(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+    with unless_set(spark, STORING_DEFAULTS):
         frame.write.mode("errorifexists").parquet(path)
     files.remove_at_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(files.literal(path)), path

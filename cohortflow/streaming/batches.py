@@ -52,7 +52,7 @@ def start_batches(
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Have streams that start in this block keep their state in RocksDB, unless a store is set."""
-    return unless_set(spark, STATE_STORE_SETTING, ROCKSDB)
+    return unless_set(spark, {STATE_STORE_SETTING: ROCKSDB})
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
