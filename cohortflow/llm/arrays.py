@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 2 << 20
+# The working arrays of a batch take some forty times the size of its text.
+BATCH_BYTES = 1 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -76,9 +77,16 @@ def bounded(
     """The same rows in batches whose ``column`` holds at most ``limit`` bytes plus one value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = run_starts(np.cumsum(sizes, dtype=np.int64) // limit)
+        starts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // limit)
         for start, length in zip(starts, np.diff(starts, append=len(sizes))):
             yield batch.slice(start, length)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 
-from cohortflow.llm.arrays import Ragged, changes, codes_of, first_places, run_starts
+from cohortflow.llm.arrays import Ragged, changes, codes_of, first_places, release_memory, run_starts
 
 KEYS_PER_BUCKET = 2 << 20
 
@@ -66,9 +66,13 @@ class RepeatSieve:
     def receive(self, rows: pa.Table) -> dict[str, np.ndarray]:
         """The repeated records of a bucket in the order sent, each with its ``tag``."""
         tags = gathered(rows, "tags", "u4")
-        ranked = np.sort((tags >> 1).astype(np.int64) << 32 | np.arange(len(tags)))
-        follows = ~changes(ranked >> 32)
+        ranked = np.empty((len(tags), 2), "<u4")
+        places, ordered = ranked.T
+        places[:], ordered[:] = np.arange(len(tags), dtype="u4"), tags >> 1
+        ranked.view("<u8").ravel().sort()
+        follows = ~changes(ordered)
         repeats = (tags & 1).astype(bool)
-        repeats[ranked[follows | np.roll(follows, -1)] & 0xFFFFFFFF] = True
+        repeats[places[follows | np.roll(follows, -1)]] = True
         found = {name: gathered(rows, name, kind)[repeats] for name, kind in self.columns.items()}
+        release_memory()
         return {"tag": tags[repeats] >> 1, **found}

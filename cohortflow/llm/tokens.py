@@ -1,20 +1,19 @@
 """Token ids of batches of texts, from a byte-level BPE file of the ``tokenizers`` library."""
 
-import json
 import os
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortflow.llm.arrays import Ragged, is_space
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-REMEMBERED_CHUNKS = 500_000
-CHUNKS_PER_CALL = 16_384
+REMEMBERED_CHUNKS = 100_000
 CHUNKS_PER_TEXT = 128
 # The second to last UTF-8 bytes of all white space beyond ASCII, from U+0085 to U+3000.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -49,52 +48,46 @@ class Encoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[bytes, bytes] = {}
-        setup = json.loads(self._tokenizer.to_str())
-        splitter = setup["pre_tokenizer"] or {}
-        plain = splitter.get("use_regex") and not splitter.get("add_prefix_space")
-        if setup["normalizer"] or not plain or any(t["rstrip"] for t in setup["added_tokens"]):
+        splitter = self._tokenizer.pre_tokenizer
+        specials = self._tokenizer.get_added_tokens_decoder()
+        plain = isinstance(splitter, ByteLevel) and splitter.use_regex
+        stripping = any(special.rstrip for special in specials.values())
+        if not plain or splitter.add_prefix_space or self._tokenizer.normalizer or stripping:
             raise ValueError(f"{vocabulary} is not a plain byte-level BPE vocabulary")
         # A byte-level token is spelled with one character per byte, unless it is a special one.
-        self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
-        for token, number in setup["model"]["vocab"].items():
-            self._token_bytes[number] = len(token)
-        for special in setup["added_tokens"]:
-            self._token_bytes[special["id"]] = len(special["content"].encode())
-
-    def _encode_new(self, chunks: list[bytes]) -> list[bytes]:
-        """Encode chunks end to end wherever they would be cut apart again, which saves calls."""
-        joined = Ragged.of_bytes(pa.array(chunks, pa.binary()))
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter(map(len, spellings), np.int64)
+        for number, special in specials.items():
+            self._token_bytes[number] = len(special.content.encode())
+        self._known = pa.array([], pa.binary())
+        self._known_ids = Ragged(np.empty(0, "<u4"), np.zeros(1, np.int64))
+
+    def _with_new(self, chunks: pa.Array) -> Ragged:
+        """The ids of the known chunks, followed by those of the given ones.
+
+        Chunks are encoded end to end wherever they would be cut apart again, which saves calls.
+        """
+        joined, known = Ragged.of_bytes(chunks), self._known_ids
         natural = _chunk_bounds(Ragged(joined.values, joined.offsets[[0, -1]]))
         forced = np.append(joined.offsets[::CHUNKS_PER_TEXT], joined.offsets[-1])
         breaks = np.union1d(np.setdiff1d(joined.offsets, natural, assume_unique=True), forced)
         texts = Ragged(joined.values, breaks).to_binary().cast(pa.string()).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
-        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), joined.offsets, side="right")
-        return Ragged(ids, offsets).to_binary().to_numpy(zero_copy_only=False).tolist()
-
-    def _look_up(self, chunks: list[bytes]) -> Ragged:
-        known = self._known
-        found = list(map(known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), CHUNKS_PER_CALL):
-            places = missing[start : start + CHUNKS_PER_CALL]
-            for place, ids in zip(places, self._encode_new([chunks[place] for place in places])):
-                found[place] = known[chunks[place]] = ids
-        # Frequent chunks were met early, so the latest arrivals are the ones to forget.
-        while len(known) > REMEMBERED_CHUNKS:
-            known.popitem()
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return Ragged.of_lengths(np.frombuffer(b"".join(found), "<u4"), lengths)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([text])[0].ids for text in texts), "<u4")
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), joined.offsets[1:], side="right")
+        ends += len(known.values)
+        return Ragged(np.append(known.values, ids), np.append(known.offsets, ends))
 
     def encode(self, column: pa.Array, end_id: int) -> Ragged:
         """The ids of each valid UTF-8 text, followed by ``end_id``; a null text has only that."""
-        texts = Ragged.of_bytes(column)
+        texts, n_known = Ragged.of_bytes(column), len(self._known)
         bounds = _chunk_bounds(texts)
-        chunks = pc.dictionary_encode(Ragged(texts.values, bounds).to_binary())
-        distinct = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = distinct.take(chunks.indices.to_numpy())
+        chunks = pa.concat_arrays([self._known, Ragged(texts.values, bounds).to_binary()])
+        numbered = pc.dictionary_encode(chunks)
+        distinct = self._with_new(numbered.dictionary[n_known:])
+        if len(numbered.dictionary) <= REMEMBERED_CHUNKS:
+            self._known, self._known_ids = numbered.dictionary, distinct
+        ids = distinct.take(numbered.indices.to_numpy()[n_known:])
         offsets = ids.offsets[np.searchsorted(bounds, texts.offsets)]
         ended = np.insert(ids.values, offsets[1:], end_id)
         return Ragged(ended, offsets + np.arange(len(offsets)))
