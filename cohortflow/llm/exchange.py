@@ -9,7 +9,14 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 
-from cohortflow.llm.arrays import Ragged, changes, codes_of, first_places, release_memory, run_starts
+from cohortflow.llm.arrays import (
+    Ragged,
+    changes,
+    codes_of,
+    first_places,
+    release_memory,
+    run_starts,
+)
 
 KEYS_PER_BUCKET = 2 << 20
 

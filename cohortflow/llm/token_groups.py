@@ -36,8 +36,8 @@ def _schema(*names: str) -> str:
     return ", ".join(f"{name} long" for name in names)
 
 
-def _build_groups(sets: DataFrame, bar: Fraction, group_size: int, scratch: Scratch) -> DataFrame:
-    """Group the sets by min-hash, dealing out a crowded one, and link within each group."""
+def _build(dealt: DataFrame, bar: Fraction) -> DataFrame:
+    """One group for each ``min_hash`` and ``part``, with the links among its own members."""
 
     def build_one(row: pa.StructScalar) -> tuple[np.ndarray, ...]:
         tokens = Ragged.of_bytes(row["tokens"].values).values.view(np.int64)
@@ -54,13 +54,9 @@ def _build_groups(sets: DataFrame, bar: Fraction, group_size: int, scratch: Scra
             names = [*given.schema.names, "token_union", "places", "roots", "links"]
             yield pa.record_batch([*given.columns, *built], names=names)
 
-    load = F.greatest(F.count("*") / group_size, F.sum("n_shingles") / GROUP_TOKENS)
-    crowded = sets.groupBy("min_hash").agg(F.ceil(load).alias("parts")).where("parts > 1")
     member = F.struct("set_id", "copies", "n_shingles", "tokens")
     return (
-        join_keyed(sets, scratch.keep(crowded), ["min_hash"], "left")
-        .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
-        .groupBy("min_hash", "part")
+        dealt.groupBy("min_hash", "part")
         .agg(F.min("set_id").alias("group_id"), F.collect_list(member).alias("members"))
         .selectExpr(
             "group_id",
@@ -73,6 +69,34 @@ def _build_groups(sets: DataFrame, bar: Fraction, group_size: int, scratch: Scra
     )
 
 
+def _build_groups(sets: DataFrame, bar: Fraction, group_size: int, scratch: Scratch) -> DataFrame:
+    """Group the sets by min-hash, dealing a crowded one into as many parts as it needs.
+
+    Sets that are not connected to most of their part are dealt again among themselves. Left where
+    they are, a few such strays in every part would make all the parts meet each other.
+    """
+    load = F.greatest(F.count("*") / group_size, F.sum("n_shingles") / GROUP_TOKENS)
+
+    def deal(rows: DataFrame) -> tuple[DataFrame, int]:
+        parts = rows.groupBy("min_hash").agg(F.ceil(load).alias("parts"))
+        crowded, count = scratch.keep_counted(parts.where("parts > 1"))
+        part = F.pmod(F.xxhash64("set_id"), "parts")
+        return join_keyed(rows, crowded, ["min_hash"], "left").withColumn("part", part), count
+
+    dealt, any_crowded = deal(sets)
+    if not any_crowded:
+        return _build(dealt, bar)
+    strays = scratch.keep(
+        _build(dealt.where("parts > 1"), bar)
+        .selectExpr("roots", "inline(arrays_zip(set_ids, roots)) AS (set_id, root)")
+        .where("2 * size(array_remove(roots, root)) > size(roots)")
+        .select("set_id")
+    )
+    pooled = join_keyed(sets, strays, ["set_id"]).withColumn("min_hash", F.bitwise_not("min_hash"))
+    apart, _ = deal(pooled)
+    return _build(join_keyed(dealt, strays, ["set_id"], "left_anti").unionByName(apart), bar)
+
+
 def _probe_cells(groups: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame:
     """The cells of the matrix through which a group's members can link to other groups."""
 
@@ -105,11 +129,18 @@ def _pairs(meetings: DataFrame) -> DataFrame:
 
 
 def _hub_pairs(cells: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each group with the most promising other one of each of its tokens: one pair a cell."""
+    """Two pairs for each ``root``: its group with the hubs of two of its tokens.
+
+    A token's hub is its group with most room for a link. A root meets the best of its hubs, and
+    one drawn by hash, so that the hubs of a large family are all connected with each other.
+    """
     promise = (F.col("reach") - F.col("smallest")).alias("promise")
     best = F.max(F.struct(promise, "group_id", "smallest", "reach")).alias("g")
     hubs = scratch.keep(cells.groupBy("token").agg(best).where("g.promise >= 0"))
-    return _pairs(join_keyed(cells.select("token", F.struct("*").alias("q")), hubs, ["token"]))
+    offers = join_keyed(cells.select("token", F.struct("*").alias("q")), hubs, ["token"])
+    offer = F.struct("g", "q")
+    choices = F.array(F.max(offer), F.max_by(offer, F.xxhash64("q.root", "token"))).alias("choices")
+    return _pairs(offers.where(MAY_LINK).groupBy("q.root").agg(choices).select(F.inline("choices")))
 
 
 def _open_pairs(cells: DataFrame) -> DataFrame:
@@ -165,9 +196,9 @@ def link_sets(
     """The components of stored ``(set_id, copies, n_shingles, min_hash, tokens)``, and their links.
 
     Links are never listed: a comparison gives each set one row of :class:`Links`. Groups first
-    meet only the hubs of their tokens, which connects a family of near copies in one comparison per
-    group, however large it is. Then all other pairs that the matrix admits are compared; those
-    within one component can change nothing, and are skipped unless links are to be counted.
+    meet only hubs, which connects a family of near copies in two comparisons per group, however
+    large it is. Then all other pairs that the matrix admits are compared; those within one
+    component can change nothing, and are skipped unless links are to be counted.
     """
 
     def connect(links: DataFrame) -> DataFrame:

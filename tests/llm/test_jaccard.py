@@ -63,11 +63,18 @@ def test_no_link_is_lost_however_the_groups_fall(spark, monkeypatch, case, count
     assert_rows(found, [row[: 3 + counted] for row in joined_by_hand(texts, width, percent)])
 
 
-def test_a_large_family_costs_a_few_comparisons_per_group(spark, monkeypatch):
+@pytest.mark.parametrize(("stray_edits", "per_group"), [(1, 3), (6, 15)], ids=["tight", "strays"])
+def test_a_large_family_costs_a_few_comparisons_per_group(
+    spark, monkeypatch, stray_edits, per_group
+):
     draw, compared = random.Random(0), []
     original = prose(draw, 200)
-    edits = (draw.randrange(200) for _ in range(4000))
-    texts = [" ".join(original[:at] + prose(draw, 1) + original[at + 1 :]) for at in edits]
+    texts = []
+    for number in range(4000):
+        # Every fortieth copy may lack so many words that it hardly links, yet shares its tokens.
+        lacking = draw.sample(range(0, 200, 4), 1 if number % 40 else stray_edits)
+        words = [word for at, word in enumerate(original) if at not in lacking]
+        texts.append(" ".join([*words, str(number)]))
     compare_pairs = token_groups._compare_pairs
 
     def counting(groups, pairs, bar):
@@ -76,8 +83,8 @@ def test_a_large_family_costs_a_few_comparisons_per_group(spark, monkeypatch):
 
     monkeypatch.setattr(token_groups, "_compare_pairs", counting)
     found = jaccard.jaccard_join(documents(spark, enumerate(texts)), 3, 0.9, group_size=20)
-    assert_rows(found.select("component_id"), [(0,)] * 4000)
-    assert sum(compared) < 3 * 4000 / 20
+    assert found.where("doc_id % 40 > 0").select("component_id").distinct().count() == 1
+    assert sum(compared) < per_group * 4000 / 20, "all pairs would be 100 a group"
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
@@ -94,4 +101,5 @@ def test_the_sample_equals_comparing_all_pairs(spark, sample_tables):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]], ids=["no rows", "no texts"])
 def test_nothing_to_link(spark, rows):
-    assert_rows(jaccard.jaccard_join(documents(spark, rows)), [(n, 0, n, 0) for n, _ in rows])
+    found = jaccard.jaccard_join(documents(spark, rows), count_links=True)
+    assert_rows(found, [(doc_id, 0, doc_id, 0) for doc_id, _ in rows])
