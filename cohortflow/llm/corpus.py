@@ -37,11 +37,6 @@ def unwrap(frame: DataFrame, **added: Column) -> DataFrame:
     return frame.select(row.alias("row")).select("row.*")
 
 
-def utf8(column: str) -> Column:
-    """The bytes of a text column; a null text has none."""
-    return F.coalesce(column, F.lit("")).cast("binary")
-
-
 def total_text_bytes(documents: DataFrame) -> int:
     """The size of all texts, by which exchanges choose their number of buckets."""
     return documents.select(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -2,8 +2,8 @@
 
 After a round, two positions have the same rank exactly if their suffixes agree on the first
 ``length`` bytes. The next round sorts the pairs ``(rank[i], rank[i + offset])`` and ranks those,
-which nearly doubles ``length``. The rank of a class of suffixes is its earliest position rather than
-its place in the alphabet. That is all deduplication needs, and it keeps the table small:
+which nearly doubles ``length``. The rank of a class of suffixes is its earliest position rather
+than its place in the alphabet. That is all deduplication needs, and it keeps the table small:
 
 - A position that is its own rank, as every unique suffix is, has no row.
 - Along a repeated passage ranks rise with positions, so one run ``(start, end, back)`` stands for
@@ -28,7 +28,7 @@ from cohortflow.session import Scratch
 
 # The first ranks compare this many bytes directly.
 SEED_BYTES = 32
-# One call handles about 2 ** BLOCK_BITS positions, and ranks are compared 2 ** TILE_BITS at a time.
+# One call handles up to 2 ** BLOCK_BITS positions, and ranks are compared 2 ** TILE_BITS at a time.
 BLOCK_BITS = 20
 TILE_BITS = 6
 # An anchor in this many distinct stretches is crowded. Only so many of those are sent to the tasks.
@@ -37,7 +37,7 @@ MOST_CROWDED_ANCHORS = 100_000
 
 
 def cut_at(runs: DataFrame, bits: int) -> DataFrame:
-    """Cut rows from ``start`` up to ``end`` at multiples of ``2 ** bits``, numbered as ``block``."""
+    """Cut rows from ``start`` to ``end`` at multiples of ``2 ** bits``, numbered as ``block``."""
     blocks = F.sequence(F.shiftright("start", bits), F.shiftright(F.col("end") - 1, bits))
     return runs.withColumn("block", F.explode(blocks)).withColumns(
         {
@@ -47,6 +47,14 @@ def cut_at(runs: DataFrame, bits: int) -> DataFrame:
     )
 
 
+def in_blocks(texts: DataFrame, width: int, bits: int) -> DataFrame:
+    """Cut ``(origin, content)`` into overlapping pieces, one for each block's ``width``-grams."""
+    placed = texts.selectExpr("*", "origin AS start", "origin + length(content) AS end")
+    own_part = f"substring(content, int(start - origin) + 1, int(end - start) + {width - 1})"
+    pieces = cut_at(placed.where("start < end"), bits)
+    return pieces.withColumn("content", F.expr(own_part)).drop("origin", "end")
+
+
 def _crowded_anchors(pieces: DataFrame, width: int) -> np.ndarray:
     """The anchors that would fill a bucket, such as the end of a line that most texts have."""
 
@@ -89,11 +97,10 @@ def seed_ranks(texts: DataFrame, width: int, block_bits: int = BLOCK_BITS) -> Da
     anchor. There they meet all equal windows and learn the earliest.
     """
     record_bytes = width + most_windows(width)
-    placed = texts.selectExpr("*", "origin AS start", "origin + length(content) AS end")
-    own_part = f"substring(content, int(start - origin) + 1, int(end - start) + {width - 1})"
-    pieces = cut_at(placed, block_bits).selectExpr("block", "start", f"{own_part} AS content")
+    pieces = in_blocks(texts, width, block_bits)
     crowded = _crowded_anchors(pieces, width)
-    buckets = math.ceil((placed.select(F.max("end")).first()[0] or 1) / (1 << block_bits))
+    extent = texts.selectExpr("nvl(max(origin + length(content)), 1)").first()[0]
+    buckets = math.ceil(2 * extent / (1 << block_bits))
 
     def records_of(block: pa.Table) -> tuple[Stretches, np.ndarray, np.ndarray, np.ndarray]:
         """The stretches, their bytes and count, their positions, and that of their first copy."""
@@ -161,13 +168,11 @@ def _rank_pairs(runs: DataFrame, offset: int, block_bits: int) -> DataFrame:
             row_of(start=start - offset, end=end - offset, near=0, far=back),
         )
     )
+    opening, closing = row_of(at=start, near=near, far=far), row_of(at=end, near=-near, far=-far)
     steps = (
         cut_at(halves, block_bits)
         .repartition("block")
-        .select(
-            "block",
-            one_row_each(row_of(at=start, near=near, far=far), row_of(at=end, near=-near, far=-far)),
-        )
+        .select("block", one_row_each(opening, closing))
         .groupBy("block", "at")
         .agg(F.sum("near").alias("near"), F.sum("far").alias("far"))
         .where("near <> 0 OR far <> 0")
@@ -181,14 +186,14 @@ def _rank_pairs(runs: DataFrame, offset: int, block_bits: int) -> DataFrame:
     ).where("near > 0 OR far > 0")
 
 
-# The least ``near`` between each two neighbouring ends of a tile's ``spans``.
-EARLIEST_BY_RANK = """
-    inline(transform(slice(ends, 2, size(ends)), (high, place) -> struct(
-        ends[place] AS low,
-        high AS high,
-        array_min(filter(spans, span -> span.start < high AND high <= span.end).near) AS earliest
-    )))
+# From each of the ``ends`` of a tile's ``spans`` on, the least ``near`` among the spans there.
+LEVELS = """
+    transform(ends, low -> struct(
+        low AS low,
+        array_min(filter(spans, span -> span.start <= low AND low < span.end).near) AS earliest
+    ))
 """
+CHANGES = "filter(levels, (level, i) -> NOT level.earliest <=> get(levels, i - 1).earliest)"
 
 
 def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -207,15 +212,23 @@ def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
         tiled.groupBy("block", "slant", "start", "end")
         .agg(F.min("near").alias("near"), F.count("*").alias("copies"))
         .groupBy("block", "slant")
-        .agg(F.collect_list(F.struct("start", "end", "near")).alias("spans"), F.sum("copies").alias("n"))
+        .agg(F.expr("collect_list(struct(start, end, near)) AS spans"), F.sum("copies").alias("n"))
         .where("n > 1")
         .withColumn("ends", F.sort_array(F.array_union("spans.start", "spans.end")))
-        .selectExpr("block", "slant", EARLIEST_BY_RANK)
+        .withColumn("levels", F.expr(LEVELS))
+        .withColumn("levels", F.expr(CHANGES))
+        .withColumn("high", F.expr("slice(levels.low, 2, size(levels))"))
+        .selectExpr("block", "slant", "inline(arrays_zip(levels.low, high, levels.earliest))")
+        .dropna()
     )
     moved = (
         join_keyed(tiled, earliest, ["block", "slant"])
-        .where("start <= low AND high <= end AND near > earliest")
-        .selectExpr("low + near AS start", "high + near AS end", "near - earliest AS back")
+        .where("start < high AND low < end AND near > earliest")
+        .selectExpr(
+            "greatest(start, low) + near AS start",
+            "least(end, high) + near AS end",
+            "near - earliest AS back",
+        )
     )
     return settled.union(moved)
 

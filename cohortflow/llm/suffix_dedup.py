@@ -8,15 +8,15 @@ around repeated anchors are ranked. This loses nothing, and ranks alone decide w
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm import arrays, prefix_doubling
 from cohortflow.llm.arrays import Ragged
-from cohortflow.llm.corpus import one_row_per_id, total_text_bytes, utf8
+from cohortflow.llm.corpus import one_row_per_id, total_text_bytes
 from cohortflow.llm.exchange import RepeatSieve
 from cohortflow.llm.minimizers import most_windows, stretches
-from cohortflow.llm.prefix_doubling import BLOCK_BITS, SEED_BYTES, cut_at
+from cohortflow.llm.prefix_doubling import BLOCK_BITS, SEED_BYTES, cut_at, in_blocks
 from cohortflow.llm.tasks import ship_library
 from cohortflow.operators.joins import join_keyed
 from cohortflow.operators.numbering import with_running_total
@@ -34,6 +34,10 @@ KEPT_BYTES = """
 """
 
 
+def _content() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary").alias("content")
+
+
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join the byte spans ``(doc_id, start, end)`` of a document that overlap or touch."""
     along = Window.partitionBy("doc_id").orderBy("start")
@@ -47,16 +51,17 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def _suspect_regions(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _suspect_regions(texts: DataFrame, min_bytes: int, block_bits: int) -> DataFrame:
     """Spans that hold every occurrence of every window that occurs twice."""
     expected = 2 * total_text_bytes(texts) / most_windows(min_bytes)
     sieve = RepeatSieve(expected, {"doc_id": "i8", "start": "i4", "windows": "i4"})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.bounded(batches):
-            content = Ragged.of_bytes(batch["text"])
+        for batch in arrays.bounded(batches, "content"):
+            content = Ragged.of_bytes(batch["content"])
             found = stretches(content, min_bytes)
             owners, starts = found.locate(content)
+            starts += batch["start"].to_numpy()[owners]
             ids = batch["doc_id"].to_numpy()[owners]
             yield sieve.send(found.anchors, doc_id=ids, start=starts, windows=found.counts)
 
@@ -66,7 +71,9 @@ def _suspect_regions(texts: DataFrame, min_bytes: int) -> DataFrame:
         ends = starts + found["windows"] + min_bytes - 1
         return pa.table({"doc_id": found["doc_id"], "start": starts, "end": ends})
 
-    buckets = texts.mapInArrow(send, sieve.schema).groupBy("bucket")
+    contents = texts.select("doc_id", F.lit(0).cast("long").alias("origin"), _content())
+    pieces = in_blocks(contents, min_bytes, block_bits)
+    buckets = pieces.mapInArrow(send, sieve.schema).groupBy("bucket")
     return _merge_spans(buckets.applyInArrow(spans, "doc_id long, start long, end long"))
 
 
@@ -109,9 +116,9 @@ def remove_repeats(
         raise ValueError("min_bytes must be positive, and seed_bytes from 1 to 256")
     ship_library(documents.sparkSession)
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
-    contents = texts.select("doc_id", utf8("text").alias("content"))
+    contents = texts.select("doc_id", _content())
     with Scratch() as scratch:
-        suspects = scratch.keep(_suspect_regions(texts, min_bytes))
+        suspects = scratch.keep(_suspect_regions(texts, min_bytes, block_bits))
         spaced = F.col("end") - F.col("start") + 1
         regions = scratch.keep(with_running_total(suspects, ["doc_id", "start"], spaced, "origin"))
         excerpts = scratch.keep(
