@@ -9,22 +9,29 @@ shingles, in which a shingle weighs less the more items have it. The search narr
    share of the radius (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
    hashing", 2012).
 3. Those candidates are verified by their exact weighted Jaccard similarity.
+
+Neighbouring windows differ by two shingles, so they are never spelled out. A stretch of them is
+read once, and both the SimHash votes and the overlaps are running sums along it. The work for a
+leak therefore grows with its length, not with the square of that.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.corpus import one_row_per_id
 from cohortflow.operators.joins import join_keyed
+from cohortflow.operators.shaping import one_row_each, row_of
 from cohortflow.session import Scratch, materialize
 
 FINGERPRINT_BITS = 64
 WORD = r"[\p{L}\p{N}]+"
-WINDOW = ["doc_id", "size", "start"]
+STRETCH = ["doc_id", "size", "first_start", "last_start"]
+WINDOW = [*STRETCH, "start"]
+VOTES = [f"vote{bit}" for bit in range(FINGERPRINT_BITS)]
 
 # The starts of the windows that hold ``needed`` of the sorted ``places``, each found through the
 # first place in it. A document that is shorter than the item is one window.
@@ -41,6 +48,15 @@ DENSE_STARTS = """
     ))
 """
 
+# For each of a shingle's sorted ``places``, the start of the first window that counts it and of
+# the first that is past it. A window counts only the first ``quota`` places that lie in it.
+COUNTED_SPANS = """
+    transform(places, (place, i) -> struct(
+        greatest(first_start, place - size + 1, get(places, i - quota) + 1) AS enters,
+        place + 1 AS leaves
+    ))
+"""
+
 
 @dataclass(frozen=True)
 class Search:
@@ -90,13 +106,41 @@ def _shingles(worded: DataFrame, width: int, *keys: str) -> DataFrame:
     )
 
 
+def _votes(terms: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the ``total`` weight and the part of it whose shingles have each bit set."""
+    votes = (f"sum(weight * getbit(shingle, {bit})) AS {vote}" for bit, vote in enumerate(VOTES))
+    return terms.groupBy(*keys).agg(F.sum("weight").alias("total"), *map(F.expr, votes))
+
+
+def _fingerprints(votes: DataFrame, keys: list[str]) -> DataFrame:
+    bits = (f"shiftleft(bigint(2 * {vote} > total), {bit})" for bit, vote in enumerate(VOTES))
+    return votes.selectExpr(*keys, "total", f"{' | '.join(bits)} AS fingerprint")
+
+
 def simhash(terms: DataFrame, keys: list[str]) -> DataFrame:
     """The ``fingerprint`` and ``total`` weight of each bag of ``(shingle, weight)``."""
-    bits = range(FINGERPRINT_BITS)
-    votes = (F.expr(f"sum(weight * getbit(shingle, {bit})) AS vote{bit}") for bit in bits)
-    majority = " | ".join(f"shiftleft(bigint(2 * vote{bit} > total), {bit})" for bit in bits)
-    counted = terms.groupBy(*keys).agg(F.sum("weight").alias("total"), *votes)
-    return counted.selectExpr(*keys, "total", f"{majority} AS fingerprint")
+    return _fingerprints(_votes(terms, keys), keys)
+
+
+def _weight_changes(terms: DataFrame, *carried: str) -> DataFrame:
+    """Two rows for each place of a term: its ``weight`` is added at one start and later removed."""
+    kept, rarity = [*STRETCH, *carried], F.col("rarity")
+    added = row_of(start=F.col("enters"), weight=rarity)
+    removed = row_of(start=F.col("leaves"), weight=-rarity)
+    return (
+        terms.select(*kept, rarity, F.inline(F.expr(COUNTED_SPANS)))
+        .select(*kept, one_row_each(added, removed))
+        .where("start <= last_start")
+    )
+
+
+def sliding_simhash(terms: DataFrame) -> DataFrame:
+    """The :func:`simhash` of every window, from its stretch's ``(shingle, rarity, places)``."""
+    unlimited = terms.withColumn("quota", F.col("size")).repartition(*STRETCH)
+    changes = _votes(_weight_changes(unlimited, "shingle"), WINDOW)
+    so_far = f"PARTITION BY {', '.join(STRETCH)} ORDER BY start ROWS UNBOUNDED PRECEDING"
+    sums = (f"sum({name}) OVER ({so_far}) AS {name}" for name in ("total", *VOTES))
+    return _fingerprints(changes.selectExpr(*WINDOW, *sums), WINDOW)
 
 
 def within_radius(
@@ -116,27 +160,33 @@ def within_radius(
     )
 
 
-def _dense_windows(
+def _dense_stretches(
     texts: DataFrame, item_terms: DataFrame, search: Search, scratch: Scratch
 ) -> DataFrame:
-    """The ``words`` of each window in which benchmark shingles have at least the threshold's share.
+    """The ``words`` around all windows in which benchmark shingles have the threshold's share.
 
     Any other shingle has the greatest weight, so that share bounds the similarity to every item.
+    A stretch has at most ``size`` starts, so it is shorter than two items in any document.
     """
     sizes = scratch.keep(item_terms.select("shingle", "size").distinct())
     top, bottom = search.bar.as_integer_ratio()
-    starts = scratch.keep(
+    stretches = scratch.keep(
         join_keyed(_shingles(_with_words(texts), search.width, "doc_id"), sizes, ["shingle"])
         .groupBy("doc_id", "n_shingles", "size")
         .agg(F.sort_array(F.collect_list("place")).alias("places"))
         .withColumn("needed", F.expr(f"int((size * {top}L + {bottom - 1}) div {bottom})"))
         .where("size(places) >= needed")
-        .selectExpr("doc_id", "size", f"{DENSE_STARTS} AS starts")
+        .selectExpr("doc_id", "size", f"explode({DENSE_STARTS}) AS start")
+        .groupBy("doc_id", "size", F.expr("start div size"))
+        .agg(F.min("start").alias("first_start"), F.max("start").alias("last_start"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("size", "first_start", "last_start")).alias("stretches"))
     )
+    n_words = f"last_start - first_start + size + {search.width - 1}"
     return (
-        _with_words(join_keyed(texts, starts, ["doc_id"]))
-        .select("doc_id", "size", "words", F.explode("starts").alias("start"))
-        .withColumn("words", F.expr(f"slice(words, start + 1, size + {search.width - 1})"))
+        _with_words(join_keyed(texts, stretches, ["doc_id"]))
+        .select("doc_id", "words", F.inline("stretches"))
+        .withColumn("words", F.expr(f"slice(words, first_start + 1, {n_words})"))
     )
 
 
@@ -162,31 +212,39 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
         )
         holders = scratch.keep(bags.groupBy("shingle").agg(F.count("*").alias("holders")))
 
-        def weighted(counts: DataFrame) -> DataFrame:
+        def with_rarity(terms: DataFrame) -> DataFrame:
             rarity = F.expr(f"length(bin({n_items} div nvl(holders, 1)))")
-            joined = join_keyed(counts, holders, ["shingle"], "left")
-            weights = joined.withColumn("weight", F.col("count") * rarity)
-            return scratch.keep(weights.drop("count", "holders"))
+            joined = join_keyed(terms, holders, ["shingle"], "left")
+            return scratch.keep(joined.withColumn("rarity", rarity).drop("holders"))
 
-        item_terms = weighted(bags)
+        item_terms = with_rarity(bags).withColumn("weight", F.col("count") * F.col("rarity"))
         item_prints = scratch.keep(simhash(item_terms, ["item", "item_id", "size"]))
-        windows = _dense_windows(texts, item_terms, search, scratch)
-        shingles = _shingles(windows, search.width, *WINDOW)
-        terms = weighted(shingles.groupBy(*WINDOW, "shingle").count())
-        candidates = within_radius(simhash(terms, WINDOW), item_prints, search, scratch)
-        return materialize(_verify(candidates, terms, item_terms, item_prints, search.bar))
+        stretches = _dense_stretches(texts, item_terms, search, scratch)
+        terms = with_rarity(
+            _shingles(stretches, search.width, *STRETCH)
+            .groupBy(*STRETCH, "shingle")
+            .agg(F.expr("sort_array(collect_list(first_start + place)) AS places"))
+        )
+        near = scratch.keep(within_radius(sliding_simhash(terms), item_prints, search, scratch))
+        return materialize(_best_leaks(_overlaps(near, terms, item_terms), item_prints, search.bar))
 
 
-def _verify(
-    candidates: DataFrame, terms: DataFrame, item_terms: DataFrame, items: DataFrame, bar: Fraction
-) -> DataFrame:
-    """Keep the best candidate per document and item, if its exact similarity reaches the bar."""
-    wanted = item_terms.selectExpr("item", "shingle", "weight AS item_weight")
-    overlaps = (
-        join_keyed(candidates.join(terms, WINDOW), wanted, ["item", "shingle"])
-        .groupBy(*candidates.columns)
-        .agg(F.sum(F.least("weight", "item_weight")).alias("shared"))
+def _overlaps(candidates: DataFrame, terms: DataFrame, item_terms: DataFrame) -> DataFrame:
+    """Add the exact weight that each stored candidate window has ``shared`` with its item."""
+    pairs = candidates.select(*STRETCH, "item").distinct()
+    quotas = item_terms.selectExpr("item", "shingle", "int(count) AS quota")
+    common = join_keyed(pairs.join(terms, STRETCH), quotas, ["item", "shingle"])
+    along = Window.partitionBy(*STRETCH, "item").orderBy("start")
+    so_far = along.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        candidates.unionByName(_weight_changes(common, "item"), allowMissingColumns=True)
+        .withColumn("shared", F.sum("weight").over(so_far))
+        .where(F.col("distance").isNotNull())
     )
+
+
+def _best_leaks(overlaps: DataFrame, items: DataFrame, bar: Fraction) -> DataFrame:
+    """Keep the best window per document and item, if its exact similarity reaches the bar."""
     totals = items.selectExpr("item", "item_id", "total AS item_total")
     best = "max(struct(shared / either AS similarity, -start AS earliness, distance)) AS best"
     return (

@@ -75,6 +75,47 @@ def test_the_usual_radius_finds_all_verbatim_and_nearly_all_edited_items(spark,
     assert len(edited) >= 8 and len(found & edited) >= 0.9 * len(edited)
 
 
+def test_windows_over_few_words_count_each_shingle_no_more_often_than_the_item_has_it(spark):
+    draw = random.Random(1)
+    texts = {n: " ".join(draw.choices("abc", k=draw.randint(2, 120))) for n in range(25)}
+    items = [(n, " ".join(draw.choices("abc", k=draw.randint(3, 40)))) for n in range(6)]
+    search = Search(width=2, threshold=0.6, radius=64, blocks=16)
+    rows, benchmark = documents(spark, texts.items()), table(spark, ITEMS, items)
+    found = decontamination.find_leaks(rows, benchmark, search)
+    assert_rows(found.drop("distance"), leaks_by_hand(texts, items, 2, Fraction(3, 5)))
+
+
+def test_a_very_long_item_is_found_whole_and_edited(spark):
+    draw = random.Random(2)
+    before, item, after = (prose(draw, 30_000) for _ in range(3))
+    edited = ["edit" if place % 100 == 50 else word for place, word in enumerate(item)]
+    texts = [" ".join(before + middle + after) for middle in (item, edited, item[:20_000])]
+    rows, benchmark = documents(spark, enumerate(texts)), table(spark, ITEMS, [(7, " ".join(item))])
+    found = decontamination.find_leaks(rows, benchmark).drop("distance")
+    size, changed = 30_000 - 4, 300 * 5
+    assert_rows(found, [(0, 7, 1.0, 30_000), (1, 7, (size - changed) / (size + changed), 30_000)])
+
+
+def test_sliding_fingerprints_equal_those_of_each_window_alone(spark):
+    draw, size, first, last = random.Random(3), 9, 5, 13
+    rarities = {draw.getrandbits(64) - 2**63: draw.randint(1, 8) for _ in range(7)}
+    run = {place: draw.choice(list(rarities)) for place in range(first, last + size)}
+    terms = table(
+        spark,
+        "shingle long, rarity int, places array<int>",
+        [(one, rarities[one], [at for at in run if run[at] == one]) for one in set(run.values())],
+    ).selectExpr("*", "1 doc_id", f"{size} size", f"{first} first_start", f"{last} last_start")
+    spelled_out = [
+        (start, run[place], rarities[run[place]])
+        for start in range(first, last + 1)
+        for place in range(start, start + size)
+    ]
+    alone = decontamination.simhash(
+        table(spark, "start int, shingle long, weight int", spelled_out), ["start"]
+    )
+    assert_rows(decontamination.sliding_simhash(terms).select(alone.columns), tuples(alone))
+
+
 def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark):
     draw = random.Random(0)
     wanted = [draw.getrandbits(64) for _ in range(20)]
