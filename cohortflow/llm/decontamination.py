@@ -63,12 +63,12 @@ class Search:
     """Words per shingle, the similarity that counts as a leak, and the index's radius and blocks.
 
     A verbatim window has the item's own fingerprint. One at a similarity of just 0.8 differs in
-    about ten bits, and lies within 14 of them nineteen times in twenty.
+    about ten bits, and in more than 19 about once in a thousand times.
     """
 
     width: int = 5
     threshold: float = 0.8
-    radius: int = 14
+    radius: int = 19
     blocks: int = 5
 
     def __post_init__(self) -> None:

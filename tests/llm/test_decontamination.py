@@ -75,6 +75,16 @@ def test_the_usual_radius_finds_all_verbatim_and_nearly_all_edited_items(spark,
     assert len(edited) >= 8 and len(found & edited) >= 0.9 * len(edited)
 
 
+def test_hardly_any_item_edited_down_to_the_threshold_is_missed(spark):
+    draw = random.Random(4)
+    items = [prose(draw, 49) for _ in range(300)]
+    # One changed word spoils 5 of 45 shingles, and the text has no other window to offer.
+    rows = documents(spark, enumerate(" ".join([*w[:24], "edit", *w[25:]]) for w in items))
+    found = decontamination.find_leaks(rows, table(spark, ITEMS, enumerate(map(" ".join, items))))
+    leaks = tuples(found.select("doc_id", "item_id", "similarity"))
+    assert set(leaks) <= {(n, n, 0.8) for n in range(300)} and len(leaks) >= 297
+
+
 def test_windows_over_few_words_count_each_shingle_no_more_often_than_the_item_has_it(spark):
     draw = random.Random(1)
     texts = {n: " ".join(draw.choices("abc", k=draw.randint(2, 120))) for n in range(25)}
@@ -116,10 +126,11 @@ def test_sliding_fingerprints_equal_those_of_each_window_alone(spark):
     assert_rows(decontamination.sliding_simhash(terms).select(alone.columns), tuples(alone))
 
 
-def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark):
+@pytest.mark.parametrize("radius", [14, Search().radius])
+def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark, radius):
     draw = random.Random(0)
     wanted = [draw.getrandbits(64) for _ in range(20)]
-    flips = (sum(1 << bit for bit in draw.sample(range(64), n % 19)) for n in range(600))
+    flips = (sum(1 << bit for bit in draw.sample(range(64), n % 24)) for n in range(600))
     probes = [draw.choice(wanted) ^ mask for mask in flips]
     items, windows = (
         table(spark, f"{key} int, size int, fingerprint long", [(n, 1, v - 2**63) for n, v in rows])
@@ -127,8 +138,8 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(spark):
     )
     pairs = [(n, k, (probes[n] ^ wanted[k]).bit_count()) for n in range(600) for k in range(20)]
     with Scratch() as scratch:
-        found = decontamination.within_radius(windows, items, Search(), scratch)
-        assert_rows(found.select("start", "item", "distance"), [p for p in pairs if p[2] <= 14])
+        found = decontamination.within_radius(windows, items, Search(radius=radius), scratch)
+        assert_rows(found.select("start", "item", "distance"), [p for p in pairs if p[2] <= radius])
 
 
 def test_the_report_on_the_sample_flags_just_the_leaks(spark, sample_tables):
