@@ -5,20 +5,32 @@ key are each proposed as the same person as one of them, the key's hub, so a key
 group. Person ids show how far a rule can be trusted, separately for rare and for crowded keys, and
 the trusted proposals are accepted. No pairs are compared, and a rule that coincidence overwhelms in
 a larger population drops out by itself.
+
+Every rule asks for the same day of birth or the same name, so all holders of a key lie in one such
+*block*. Records are shuffled by block, and their many keys are made and used up within a task.
 """
 
 import json
 import logging
+import math
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import typo_key
-from cohortflow.operators.components import connected_components
-from cohortflow.operators.joins import join_keyed, with_group_totals
-from cohortflow.operators.linkage import name_groups, with_identity, with_linked_group
+from cohortflow.operators.components import connected_components, relabel
+from cohortflow.operators.joins import HOT_KEY_SHARE, join_keyed, with_group_totals
+from cohortflow.operators.linkage import (
+    LINK_COLUMNS,
+    linked_groups,
+    name_groups,
+    starting_group,
+    with_identity,
+)
 from cohortflow.operators.shaping import computed_once, row_of
+from cohortflow.operators.sketches import frequent_values
 from cohortflow.session import materialize
 
 log = logging.getLogger(__name__)
@@ -33,6 +45,8 @@ CROWDS = 16
 # least this size. That expectation counts for as much as so many trials.
 LEAST_RISK = 0.02
 PRIOR_TRIALS = 20
+# The keys of so many records take about 100 MB, which a task sorts without spilling.
+RECORDS_PER_TASK = 100_000
 
 # What two records must share under each rule. The first is the exact link, which only measures
 # how often one person keeps one id. The last two need a record without a readable birth date.
@@ -46,10 +60,16 @@ RULES = {
     "no_birth_date": ("name", "sex", "ethnicity"),
     "no_birth_date_same_county": ("name", "sex", "county"),
 }
+BLOCKS = ("born", "name")
+
+
+def _group() -> Column:
+    # Numbers aggregate without sorting. A 64-bit collision is far rarer than a wrong match.
+    return F.xxhash64(starting_group())
 
 
-def _keys(rows: DataFrame) -> DataFrame:
-    """Each row's ``(rule, key)``, whether the rule ``applies`` to it, and its ``variant``.
+def _keys(rows: DataFrame, block: str) -> DataFrame:
+    """Each row's ``key`` under the rules of a block, whether one ``applies``, and its ``variant``.
 
     Rows are of one variant if the exact link joins them anyway. Those without a birth date get the
     negative variants. ``lot`` picks at random whose id stands for a variant.
@@ -58,20 +78,29 @@ def _keys(rows: DataFrame) -> DataFrame:
     by_record = F.shiftrightunsigned(F.xxhash64("record_id"), 1)
     by_name = F.shiftrightunsigned(F.xxhash64("name", "born"), 1)
     near_names = [typo_key("name", TYPO_PARTS, F.lit(place)) for place in range(2 * TYPO_PARTS)]
-    named = rows.where(F.col("name").isNotNull()).withColumns(
+    derived = {
+        "near_name": F.array(*near_names),
+        "surname": F.substring_index("name", ",", 1),
+        "given_name": F.substring_index("name", ",", -1),
+        "birthday": F.month("born") * 100 + F.day("born"),
+    }
+    named = rows.withColumns(
         {
-            "near_names": F.array(*near_names),
-            "surname": F.substring_index("name", ",", 1),
-            "given_name": F.substring_index("name", ",", -1),
-            "birthday": F.month("born") * 100 + F.day("born"),
+            **derived,
+            "block": F.xxhash64(block),
+            "group": _group(),
+            "record": by_record,
             "identity": F.when(undated, -by_record).otherwise(by_name),
         }
     )
-    rules, keys = [], []
+    rules, keys, used = [], [], set()
     for number, parts in enumerate(RULES.values()):
+        if block != next(name for name in BLOCKS if name in parts):
+            continue
+        used.update(parts)
         exact = [part for part in parts if part != "near_name"]
         known = " AND ".join(f"{part} IS NOT NULL" for part in exact)
-        spellings = [f"near_names[{place}]" for place in range(len(near_names))]
+        spellings = [f"near_name[{place}]" for place in range(len(near_names))]
         for spelling in spellings if "near_name" in parts else ["0"]:
             rules.append(number)
             keys.append(F.expr(f"if({known}, xxhash64({spelling}, {', '.join(exact)}), NULL)"))
@@ -81,40 +110,63 @@ def _keys(rows: DataFrame) -> DataFrame:
     named = named.replace("", None, ["surname", "given_name", *TRAITS])
     # In a single step, the keys would make a generated method too long for the JVM to compile.
     return (
-        computed_once(named, "near_names", "surname", "given_name")
+        computed_once(named, *(name for name in derived if name in used))
         .select("*", F.posexplode(F.array(*keys)).alias("place", "key"))
         .where(F.col("key").isNotNull())
         .withColumn("rule", F.lit(rules)[F.col("place")])
+        .withColumn("key", F.xxhash64("rule", "key"))
         .withColumn("applies", undated | uses_birth[rule])
-        .withColumn("variant", F.when(rule == 0, by_record).otherwise(F.col("identity")))
-        .withColumn("lot", F.when(F.col("person_id").isNotNull(), by_record))
-        .select("group", "person_id", "lot", "rule", "key", "applies", "variant")
+        .withColumn("variant", F.when(rule == 0, F.col("record")).otherwise(F.col("identity")))
+        .withColumn("lot", F.when(F.col("person_id").isNotNull(), F.col("record")))
+        .select("block", "group", "person_id", "lot", "rule", "key", "applies", "variant")
+    )
+
+
+def _variants(keys: DataFrame) -> DataFrame:
+    """One row for each variant of a key, with one of its groups and the id that stands for it."""
+    return keys.groupBy("key", "block", "rule", "variant").agg(
+        F.min("group").alias("group"),
+        F.min("applies").alias("applies"),
+        F.min_by("person_id", "lot").alias("person_id"),
+    )
+
+
+def _spokes(rows: DataFrame, block: str, **totals: Column) -> DataFrame:
+    """The variants of at least the shared keys of one kind of block, with ``totals`` of the key.
+
+    A block too large for a task, such as a placeholder date, is spread by its keys instead.
+    """
+    rows = rows.where(F.col("name").isNotNull() & F.col(block).isNotNull())
+    place = F.xxhash64(block)
+    frequent = frequent_values(rows.select(place.alias("block")), "block", HOT_KEY_SHARE)
+    large = [row.block for row in frequent.collect() if row.estimated_rows > RECORDS_PER_TASK]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows.count() / RECORDS_PER_TASK))
+
+    by_key = Window.partitionBy("key", "block")
+    differ = F.min("variant").over(by_key) != F.max("variant").over(by_key)
+    shared = (
+        _keys(rows.where(~place.isin(large)).repartition(tasks, place), block)
+        .withColumn("is_shared", differ & F.bool_or("applies").over(by_key))
+        .where("is_shared")
     )
+    spokes = _variants(shared).withColumns({name: of.over(by_key) for name, of in totals.items()})
+    if not large:
+        return spokes
+    spread = materialize(_variants(_keys(rows.where(place.isin(large)), block)))
+    return spokes.unionByName(with_group_totals(spread, "key", **totals))
 
 
-def _evidence(keys: DataFrame) -> DataFrame:
-    """For each variant of a shared key but its hub: the two groups ``a`` and ``b``, and a trial.
+def _evidence(rows: DataFrame) -> DataFrame:
+    """For each variant of a shared key but its hub: starting groups ``a`` and ``b``, and a trial.
 
     The trial asks whether the two have the ``same_id``. ``rivals`` are the variants with a birth
     date under a rule that ignores it. They are other people, so a record fits only one of them.
     """
-    by_key = ["rule", "key"]
-    is_shared = (F.min("variant") != F.max("variant")) & F.bool_or("applies")
-    shared = keys.groupBy(by_key).agg(is_shared.alias("is_shared")).where("is_shared")
-    variants = materialize(
-        join_keyed(keys, materialize(shared.select(by_key)), by_key, "left_semi")
-        .groupBy("rule", F.xxhash64(*by_key).alias("key"), "variant")
-        .agg(
-            F.min("group").alias("group"),
-            F.min("applies").alias("applies"),
-            F.min_by("person_id", "lot").alias("person_id"),
-        )
-    )
     dated, hub = ~F.col("applies"), F.col("hub")
     standing = F.struct(dated, F.col("person_id").isNotNull(), "variant", "group", "person_id")
-    spokes = with_group_totals(
-        variants, "key", hub=F.max(standing), variants=F.count("*"), rivals=F.count_if(dated)
-    )
+    totals = {"hub": F.max(standing), "variants": F.count("*"), "rivals": F.count_if(dated)}
+    spokes = reduce(DataFrame.unionByName, (_spokes(rows, block, **totals) for block in BLOCKS))
     return spokes.where(F.col("applies") & (F.col("variant") != hub["variant"])).select(
         "rule",
         F.least(F.length(F.bin(F.col("variants") - 1)) - 1, F.lit(CROWDS - 1)).alias("crowd"),
@@ -146,6 +198,24 @@ def _confidence(evidence: DataFrame) -> Column:
     return F.when(~F.col("same_id"), despite_ids).otherwise(right)
 
 
+def _moves(exact: DataFrame, links: DataFrame) -> DataFrame:
+    """A stored table of each linked starting ``group``: its final ``label`` and best learned link.
+
+    ``exact`` labels the starting groups, and the learned ``links`` join those labels.
+    """
+    reason = row_of(confidence=F.col("confidence"), matched_by=F.lit(list(RULES))[F.col("rule")])
+    learned = materialize(
+        links.withColumn("node", F.explode(F.array("a", "b")))
+        .groupBy("node")
+        .agg(F.max(reason).alias("best"))
+        .join(connected_components(links.select("a", "b")), "node")
+        .select("node", "label", "best.*")
+    )
+    starts = exact.toDF("group", "node").union(learned.select("node", "node")).distinct()
+    moves = join_keyed(starts, learned, ["node"], "left")
+    return materialize(moves.withColumn("label", F.coalesce("label", "node")).drop("node"))
+
+
 def match_persons_fuzzy(records: DataFrame, min_confidence: float = 0.8) -> DataFrame:
     """Each record with its person, after exact links and then learned ones.
 
@@ -153,22 +223,16 @@ def match_persons_fuzzy(records: DataFrame, min_confidence: float = 0.8) -> Data
     ``matched_by`` and ``confidence`` give the best learned link of the record's exactly linked
     group, and are null if it has none.
     """
-    linked = with_linked_group(with_identity(records), "person_id", "name", "born", *TRAITS)
-    # Numbers aggregate without sorting. A 64-bit collision is far rarer than a wrong match.
-    rows = linked.withColumn("group", F.xxhash64("group"))
-    evidence = materialize(_evidence(_keys(rows)).where("rivals < 2"))
+    rows = materialize(with_identity(records).select(*LINK_COLUMNS, *TRAITS))
+    exact = linked_groups(rows).withColumns({end: F.xxhash64(end) for end in ("node", "label")})
+    evidence = materialize(_evidence(rows).where("rivals < 2"))
     links = evidence.where("a <> b").withColumn("confidence", _confidence(evidence))
     links = links.where(F.col("confidence") >= min_confidence)
+    # Exact links are applied to the few accepted proposals, so records are joined only at the end.
+    links = materialize(relabel(relabel(links, "a", exact), "b", exact).where("a <> b"))
 
-    reason = row_of(confidence=F.col("confidence"), matched_by=F.lit(list(RULES))[F.col("rule")])
-    moves = (
-        links.withColumn("node", F.explode(F.array("a", "b")))
-        .groupBy("node")
-        .agg(F.max(reason).alias("best"))
-        .join(connected_components(links.select("a", "b")), "node")
-        .select(F.col("node").alias("group"), "label", "best.*")
-    )
-    members = rows.select("record_id", "group").distinct()
-    members = join_keyed(members, materialize(moves), ["group"], "left")
-    people = name_groups(members.withColumn("group", F.coalesce("label", "group")).drop("label"))
+    members = rows.select("record_id", _group().alias("group"))
+    members = join_keyed(members, _moves(exact, links), ["group"], "left")
+    members = members.withColumn("group", F.coalesce("label", "group")).drop("label")
+    people = name_groups(members.distinct())
     return people.select("record_id", "person_key", "records", "matched_by", "confidence")

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.operators.joins import HOT_KEY_SHARE, JoinProfile, join_keyed, total_bytes
+from cohortflow.operators.joins import (
+    HOT_KEY_SHARE,
+    JoinProfile,
+    join_keyed,
+    total_bytes,
+    with_group_totals,
+)
 from cohortflow.operators.shaping import one_row_each, row_of
 from cohortflow.session import Scratch, materialize
 
@@ -22,14 +28,8 @@ def edges_through_keys(memberships: DataFrame) -> DataFrame:
 
     Each node is tied to its key's smallest node, so a key with n nodes costs n - 1 edges.
     """
-    hubs = (
-        memberships.groupBy("key")
-        .agg(F.min("node").alias("a"), F.max("node").alias("greatest"))
-        .where(F.col("a") != F.col("greatest"))
-        .select("key", "a")
-    )
-    spokes = join_keyed(memberships, materialize(hubs), ["key"])
-    return spokes.select("a", F.col("node").alias("b"))
+    spokes = with_group_totals(memberships, "key", a=F.min("node"))
+    return spokes.select("a", F.col("node").alias("b")).where("a <> b")
 
 
 def _tidy(edges: DataFrame) -> DataFrame:

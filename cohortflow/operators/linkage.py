@@ -1,6 +1,6 @@
 """Grouping records into people across missing or reissued person ids and aliases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import parse_date
@@ -9,6 +9,8 @@ from cohortflow.operators.components import connected_components, edges_through_
 from cohortflow.operators.joins import with_group_totals
 from cohortflow.session import materialize
 
+LINK_COLUMNS = ("record_id", "person_id", "name", "born")
+
 
 def with_identity(records: DataFrame) -> DataFrame:
     """Add ``name``, the plain form of the full name, and the day ``born``; null if unusable."""
@@ -16,29 +18,40 @@ def with_identity(records: DataFrame) -> DataFrame:
     return plain.withColumn("name", F.nullif("name", F.lit("")))
 
 
+def _link_keys() -> list[Column]:
+    """A row's person id, its name and day of birth, and its record id: the strongest first."""
+    return [
+        F.concat(F.lit("p"), F.col("person_id").cast("string")),
+        F.concat(F.lit("n"), F.unix_date("born").cast("string"), F.lit(" "), F.col("name")),
+        F.concat(F.lit("r"), F.col("record_id")),
+    ]
+
+
+def starting_group() -> Column:
+    """The group that a row is in before any link is followed: that of its strongest key."""
+    return F.coalesce(*_link_keys())
+
+
+def linked_groups(rows: DataFrame) -> DataFrame:
+    """``(node, label)`` for the starting groups of stored rows that exact links join to others.
+
+    The graph to solve holds only the few keys on which the groups disagree.
+    """
+    memberships = rows.select(
+        starting_group().alias("node"), F.explode(F.array(*_link_keys()[1:])).alias("key")
+    ).where(F.col("key").isNotNull())
+    return connected_components(edges_through_keys(memberships))
+
+
 def with_linked_group(identities: DataFrame, *keep: str) -> DataFrame:
     """``record_id``, the ``keep`` columns and a ``group`` shared by exactly linked rows.
 
     Rows are linked by the same record id, the same person id, or the same name and day of birth,
-    and by chains of such links. Every row starts in the group of the strongest of these that it
-    has, so the graph to solve holds only the few keys on which groups disagree.
+    and by chains of such links.
     """
-    person_key = F.concat(F.lit("p"), F.col("person_id").cast("string"))
-    name_key = F.concat(F.lit("n"), F.unix_date("born").cast("string"), F.lit(" "), F.col("name"))
-    record_key = F.concat(F.lit("r"), F.col("record_id"))
-    rows = materialize(
-        identities.withColumn("name_key", name_key).select(
-            "record_id",
-            *keep,
-            "name_key",
-            F.coalesce(person_key, "name_key", record_key).alias("group"),
-        )
-    )
-    memberships = rows.select(
-        F.explode(F.array("name_key", record_key)).alias("key"), F.col("group").alias("node")
-    ).where(F.col("key").isNotNull())
-    labels = connected_components(edges_through_keys(memberships))
-    return relabel(rows.drop("name_key"), "group", labels)
+    rows = materialize(identities.select(*dict.fromkeys([*LINK_COLUMNS, *keep])))
+    started = rows.select("record_id", *keep, starting_group().alias("group"))
+    return relabel(started, "group", linked_groups(rows))
 
 
 def name_groups(members: DataFrame) -> DataFrame:

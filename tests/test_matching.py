@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import string
 from collections import defaultdict
 from datetime import date, timedelta
@@ -9,6 +10,8 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from cohortflow import session
+from cohortflow.models import person_matching
 from cohortflow.models.person_matching import match_persons_fuzzy
 from cohortflow.operators.linkage import link_persons
 from cohortflow.operators.offences import canonical_offences
@@ -124,6 +127,36 @@ def test_learned_links_join_reissued_ids_and_keep_strangers_apart(spark):
     assert len(added & true) > 0.85 * len(true - exact)
 
 
+def test_matching_shuffles_records_rather_than_their_thirteen_keys(spark, monkeypatch, capsys):
+    store = session._store
+
+    def explain_and_store(table):
+        table.toArrow()
+        table.explain("formatted")
+        return store(table)
+
+    rows = list(people_with_errors(300))
+    monkeypatch.setattr(session, "_store", explain_and_store)
+    assert match_persons_fuzzy(frame(spark, rows)).count() == len(rows)
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert len(rows) <= max(map(float, shuffled)) <= 2 * len(rows)
+
+
+def test_placeholders_too_common_for_one_task_are_matched_all_the_same(spark, monkeypatch):
+    rows = list(people_with_errors(300))
+    for row in rows[:150]:
+        row["dob"] = "1/1/1950"
+    for row in rows[120:270]:
+        row["full_name"] = "DOE, JOHN"
+    records = frame(spark, rows + rows[::7])
+    expected = tuples(match_persons_fuzzy(records))
+    matched = {record_id for record_id, _, _, rule, _ in expected if rule}
+    assert matched & {row["record_id"] for row in rows[:120]}
+    assert matched & {row["record_id"] for row in rows[150:270]}
+    monkeypatch.setattr(person_matching, "RECORDS_PER_TASK", 100)
+    assert_rows(match_persons_fuzzy(records), expected)
+
+
 def test_many_variants_of_a_rare_name_are_joined_but_namesakes_are_not(spark, sample_tables):
     # These people and their misspellings are made up for the test.
     spellings = ["VANDERQUILL", "VANDERQUIL", "VANDERQUELL", "VANDERQUILLE", "VANDERQILL"]
