@@ -1,6 +1,7 @@
 """Writing and reading CSV exports, and the lookup of minimums that comes as a CSV file.
 
 An export is a folder of part files, each with a header, so that no task has to write all of it.
+The parts are of bounded length, since one whose fields span lines can only be read by one task.
 """
 
 import math
@@ -30,6 +31,10 @@ DECIMAL = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 # Inner quotes are doubled. By default Spark would also give backslash and NUL a meaning.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+PART_ROWS_SETTING = "spark.sql.files.maxRecordsPerFile"
+# About 27 MB of custody records, so that a reading task takes a few whole parts.
+DEFAULT_PART_ROWS = 100_000
+
 # Signs in Spark's errors that a file is broken, and what they mean.
 READ_FAULTS = {
     "header does not conform": "has a header that differs from that of the first part",
@@ -118,8 +123,13 @@ def inspect_lines(spark: SparkSession, paths: list[str], least_fields: int) -> D
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer whose files :func:`csv_reader` reads back unchanged."""
-    return frame.write.options(
+    """A writer whose files :func:`csv_reader` reads back unchanged, and side by side.
+
+    A part holds at most :data:`DEFAULT_PART_ROWS`, unless the session has a limit of its own.
+    """
+    own_limit = int(frame.sparkSession.conf.get(PART_ROWS_SETTING))
+    part_rows = own_limit if own_limit > 0 else DEFAULT_PART_ROWS
+    return frame.write.option("maxRecordsPerFile", part_rows).options(
         header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **QUOTING
     )
 

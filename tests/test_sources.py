@@ -2,6 +2,7 @@
 
 import gzip
 import time
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cohortflow.schemas import FILE_COLUMNS, RECORDS, REQUIRED_COLUMNS, TEXT, schema_of
+from cohortflow.schemas import FILE_COLUMNS, RECORDS, REQUIRED_COLUMNS, TEXT, header_name, schema_of
 from cohortflow.session import SHARED_FOLDER_SETTING, materialize, shared_folder
 from cohortflow.sources import csv_files, files, yearly_files
 from cohortflow.sources.csv_files import BadInputError, refusing_broken_files
@@ -79,6 +80,23 @@ def test_a_large_file_of_single_lines_is_read_by_many_tasks(spark, tmp_path, nam
         assert_rows(read.select(columns), [tuple(map(row.get, columns)) for row in rows])
 
 
+def test_a_large_export_whose_fields_span_lines_is_read_by_many_tasks(spark, tmp_path):
+    texts = (F.lit("a\nb" * (name == "crime1")).alias(header_name(name)) for name in FILE_COLUMNS)
+    table = spark.range(250_000, numPartitions=1).select("id", *texts)
+    path = csv_files.write_csv(table, str(tmp_path), "records")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        read = yearly_files.scan_records(spark, path).where(F.col("crime1") == "a\nb")
+        found = read.select("record_id", F.spark_partition_id().alias("task")).toArrow()
+    assert sorted(map(int, found["record_id"].to_pylist())) == list(range(250_000))
+    assert max(Counter(found["task"].to_pylist()).values()) <= 100_000
+
+
+def test_an_export_keeps_to_the_part_length_of_the_session(spark, tmp_path):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "4"}):
+        path = csv_files.write_csv(spark.range(10, numPartitions=1), str(tmp_path), "ids")
+    assert len(list(files.data_files(spark, path))) == 3
+
+
 @pytest.fixture(params=["one line", "two\nlines"])
 def hundred(request, tmp_path):
     """A header and a hundred records as text, and their remarks. The last may span lines."""
